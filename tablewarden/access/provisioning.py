@@ -1,0 +1,72 @@
+"""A personal catalog, with one database, for everyone who has a home folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewarden.access.grants import grants_for_each, record_grants
+from tablewarden.functions.text import home_folder_user, user_identifier
+from tablewarden.functions.times import utc_now
+from tablewarden.names import ALL_STAFF, HOME_FOLDERS
+from tablewarden.operators.joins import skew_join
+from tablewarden.operators.mutations import unmatched
+from tablewarden.schemas import SECURABLES
+from tablewarden.scratch import materialize
+from tablewarden.sources.stored_table import StoredTable
+from tablewarden.sources.warehouse import Warehouse
+
+
+def registry_table(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("securables")
+
+
+def provision_user_catalogs(
+    warehouse: Warehouse, storage_listing: DataFrame, prefix: str = "demos_", database: str = "acl"
+) -> DataFrame:
+    """Register and share the missing personal catalogs, and return which catalog each user gets.
+
+    Different user names can give the same catalog name; `users_sharing` shows where that happens.
+    """
+    users = (
+        storage_listing.where(F.col("entry_path").startswith(HOME_FOLDERS))
+        .select(home_folder_user(F.col("entry_name")).alias("user_name"))
+        .distinct()
+        .withColumn("catalog_name", F.concat(F.lit(prefix), user_identifier(F.col("user_name"))))
+    )
+    wanted = users.groupBy("catalog_name").agg(F.count("*").alias("users_sharing"))
+    catalogs = provision_catalogs(warehouse, wanted, database)
+    return skew_join(users, catalogs, "catalog_name").select("user_name", "catalog_name", "existed", "users_sharing")
+
+
+def provision_catalogs(warehouse: Warehouse, wanted: DataFrame, database: str) -> DataFrame:
+    """Make sure that each distinct `catalog_name` is registered and holds `database`. Adds the column `existed`.
+
+    All staff get CREATE and USAGE on what is new, and own the new databases. A name that another kind of
+    object has taken is left alone.
+    """
+    registry = registry_table(warehouse).create(SECURABLES)
+    registered = registry.read()
+    kinds = registered.select(F.col("securable").alias("catalog_name"), F.col("securable_type").alias("_kind"))
+    catalogs = materialize(wanted.join(kinds, "catalog_name", "left"))
+
+    name = F.col("catalog_name")
+    entries = F.array(
+        _entry(name, "CATALOG", parent=F.lit(None), owner=F.current_user()),
+        _entry(F.concat(name, F.lit(f".{database}")), "DATABASE", parent=name, owner=F.lit(ALL_STAFF)),
+    )
+    usable = catalogs.where(F.coalesce("_kind", F.lit("CATALOG")) == "CATALOG")
+    new = unmatched(usable.select(F.inline(entries)), registered, ["securable"])
+    # Grants go first: once registered, an object no longer counts as new for a run that resumes after a stop.
+    record_grants(warehouse, grants_for_each(new, ALL_STAFF, ["CREATE", "USAGE"]))
+    registry.append(new.withColumn("created_at", utc_now()))
+    return catalogs.select(*wanted.columns, F.col("_kind").eqNullSafe("CATALOG").alias("existed"))
+
+
+def _entry(name: Column, kind: str, parent: Column, owner: Column) -> Column:
+    return F.struct(
+        name.alias("securable"),
+        F.lit(kind).alias("securable_type"),
+        parent.cast("string").alias("parent_name"),
+        owner.alias("first_owner"),
+    )
