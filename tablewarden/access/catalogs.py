@@ -1,11 +1,12 @@
-"""A personal catalog, with one database, for everyone who has a home folder."""
+"""Catalogs: what the registered ones hold, and a personal one for everyone who has a home folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.access.grants import grants_for_each, record_grants
+from tablewarden.access.grants import grants_for_each, is_table_or_view, record_grants
+from tablewarden.access.owners import with_current_owner
 from tablewarden.functions.text import home_folder_user, user_identifier
 from tablewarden.functions.times import utc_now
 from tablewarden.names import ALL_STAFF, HOME_FOLDERS
@@ -21,6 +22,29 @@ def registry_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("securables")
 
 
+def inventory(securables: DataFrame, grant_log: DataFrame) -> DataFrame:
+    """Each catalog's owner, databases, tables and views. The `untagged` ones were never checked for personal data."""
+    kind = F.col("securable_type")
+    figures = {"tables": kind == "TABLE", "views": kind == "VIEW", "untagged": F.col("pii_columns").isNull()}
+    per_database = (
+        securables.where(is_table_or_view())
+        .groupBy(F.col("parent_name").alias("securable"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in figures.items()))
+    )
+    per_catalog = (
+        securables.where(kind == "DATABASE")
+        .join(per_database, "securable", "left")
+        .groupBy(F.col("parent_name").alias("catalog_name"))
+        .agg(F.count("*").alias("databases"), *(F.sum(name).alias(name) for name in figures))
+    )
+    return (
+        with_current_owner(securables.where(kind == "CATALOG"), grant_log)
+        .select(F.col("securable").alias("catalog_name"), "owner_name")
+        .join(per_catalog, "catalog_name", "left")
+        .fillna(0)
+    )
+
+
 def provision_user_catalogs(
     warehouse: Warehouse, storage_listing: DataFrame, prefix: str = "demos_", database: str = "acl"
 ) -> DataFrame:

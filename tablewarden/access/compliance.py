@@ -47,15 +47,21 @@ def with_is_granted(
 
 def unexplained_access(audit_events: DataFrame, grant_log: DataFrame, group_members: DataFrame) -> DataFrame:
     """Successful table requests for which the user held no grant at the time, per user, table and privilege."""
-    successful = table_requests(audit_events).where(succeeded() & F.col("operation").isin(*TABLE_PRIVILEGES))
-    requests = each_once(successful.dropna(subset=["email", "table_name"]), "email", "table_name", "operation", "event_ms")
-    checked = with_is_granted(
-        requests.withColumnRenamed("table_name", "securable"), TABLE_PRIVILEGES, grant_log, group_members
+    requests = (
+        table_requests(audit_events)
+        .where(succeeded() & F.col("operation").isin(*TABLE_PRIVILEGES))
+        .select("event_id", "email", F.col("table_name").alias("securable"), "operation", "event_ms")
+        .dropna()
     )
     return (
-        checked.where(~F.col("is_granted"))
+        with_is_granted(requests, TABLE_PRIVILEGES, grant_log, group_members)
+        .where(~F.col("is_granted"))
         .groupBy("email", F.col("securable").alias("table_name"), "privilege")
-        .agg(F.count("*").alias("requests"), F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"))
+        .agg(
+            F.count_distinct("event_id").alias("requests"),
+            F.min("event_ms").alias("first_ms"),
+            F.max("event_ms").alias("last_ms"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.access import compliance, exposure, grants, groups, owners, permissions, provisioning, views
+from tablewarden.access import catalogs, compliance, exposure, grants, groups, owners, permissions, views
 from tablewarden.access.rollout import roll_out_access_control
 from tablewarden.names import CUSTOMER_TABLE, DEFAULT_READER
 from tablewarden.schemas import ANALYST_PERMISSIONS
@@ -122,8 +122,14 @@ def customer_reads_as_of_permission(spark: SparkSession, data_dir: str, table: s
 def user_catalog_provision(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Name every user's personal catalog, and register and share those that don't exist yet."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
-    provisioning.registry_table(warehouse).create_as(inputs.read("securables"))
-    return provisioning.provision_user_catalogs(warehouse, inputs.read("storage_listing"))
+    catalogs.registry_table(warehouse).create_as(inputs.read("securables"))
+    return catalogs.provision_user_catalogs(warehouse, inputs.read("storage_listing"))
+
+
+def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog with its owner and what it holds, including the tables not yet checked for personal data."""
+    inputs = Inputs(spark, data_dir)
+    return catalogs.inventory(inputs.read("securables"), inputs.read("grant_log"))
 
 
 def grants_expand(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -150,7 +156,8 @@ def owners_current(spark: SparkSession, data_dir: str, root: str | None = None)
     """Store each registered object's present owner."""
     inputs = Inputs(spark, data_dir)
     table = owners.owners_table(Warehouse(spark, root))
-    table.overwrite(owners.current_owners(inputs.read("securables"), inputs.read("grant_log")))
+    owned = owners.with_current_owner(inputs.read("securables"), inputs.read("grant_log"))
+    table.overwrite(owned.select(owners.OWNER_COLUMNS))
     return table.read()
 
 

@@ -11,17 +11,18 @@ from tablewarden.sources.inputs import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
+OWNER_COLUMNS = ["securable", "securable_type", "owner_name", "owner_since", "changes"]
 
-def current_owners(securables: DataFrame, grant_log: DataFrame) -> DataFrame:
-    """Each registered object's owner after its latest change-of-owner statement, or else its first owner."""
+
+def with_current_owner(securables: DataFrame, grant_log: DataFrame) -> DataFrame:
+    """Add each object's `owner_name` and `owner_since` by its latest change of owner, and its `changes`."""
     changes = (
         grant_log.where((F.col("verb") == "OWNER") & F.col("principal").isNotNull())
         .groupBy("securable")
         .agg(F.max(F.struct("issued_at", "statement_id", "principal")).alias("last"), F.count("*").alias("changes"))
     )
     return securables.join(changes, "securable", "left").select(
-        "securable",
-        "securable_type",
+        *securables.columns,
         F.coalesce("last.principal", "first_owner").alias("owner_name"),
         F.coalesce("last.issued_at", "created_at").alias("owner_since"),
         F.coalesce("changes", F.lit(0)).alias("changes"),

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.access.grants import grants_for_each, record_grants
 from tablewarden.audit.bronze import BRONZE, bronze_table, read_events
-from tablewarden.audit.upkeep import mark_for_compaction
+from tablewarden.audit.upkeep import compaction_list, mark_for_compaction
 from tablewarden.functions.text import folder_key
 from tablewarden.functions.times import instant, utc_date
 from tablewarden.names import ALL_PRIVILEGES, ALL_STAFF, AUDIT_DATABASE
+from tablewarden.operators.compaction import compact
 from tablewarden.scratch import materialize
 from tablewarden.sources.inputs import literal_rows
 from tablewarden.sources.stored_table import Batch, StoredTable
@@ -60,6 +61,15 @@ def publish_audit_tables(warehouse: Warehouse, audit_events: DataFrame) -> None:
     mark_for_compaction(warehouse, tables)
 
 
+def compact_audit_tables(warehouse: Warehouse, slack: float = 4.0) -> None:
+    """Compact the audit tables that are marked for it, wherever appends have left `slack` times too many files."""
+    is_bronze = F.col("securable") == f"{AUDIT_DATABASE}.{BRONZE}"
+    marks = compaction_list(warehouse).read().select(F.bool_or(is_bronze), F.bool_or(~is_bronze)).first()
+    for table, is_marked in zip([bronze_table(warehouse).table, service_tables(warehouse)], marks, strict=True):
+        if is_marked and not table.is_blank():
+            compact(table, slack=slack)
+
+
 def update_audit_tables(warehouse: Warehouse, lines: DataFrame) -> None:
     """Take a stream of delivered lines through bronze into the per-service tables, and publish them all.
 

@@ -35,7 +35,3 @@ def value_at(value: Column, path: Sequence[str]) -> Column:
     for name in path:
         value = members(value)[name]
     return value
-
-
-def is_blank(text: Column) -> Column:
-    return F.trim(text) == ""

@@ -5,27 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, is_blank, json_object
+from tablewarden.functions.json_values import STRICT_JSON, json_object
+from tablewarden.ingest.lines import NOT_AN_OBJECT, UNFIT_VALUE, parsed_once, rejected_lines
 from tablewarden.operators.joins import skew_join
 from tablewarden.operators.mutations import unmatched
-from tablewarden.scratch import materialize, materialize_and_measure
-from tablewarden.session import session_settings
+from tablewarden.scratch import materialize_and_measure
 from tablewarden.sources.json_folder import stream_lines
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
 
-NOT_AN_OBJECT = "not one JSON object"
-UNFIT_VALUE = "a value doesn't fit its column"
-
 _LOADS = "file loads"
 
 
-def rejected_lines(warehouse: Warehouse, table: StoredTable) -> StoredTable:
-    """The lines that couldn't be loaded into `table`, each with its file and a `reason`."""
-    return warehouse.table(f"{table.name}_rejected")
-
-
 def loaded_files(warehouse: Warehouse, table: StoredTable) -> StoredTable:
     """The files taken for `table`, each with the number of the load that took it."""
     return warehouse.table(f"{table.name}_files")
@@ -61,20 +53,18 @@ def load_folder(warehouse: Warehouse, folder: str, table: StoredTable, schema: s
     )
 
 
-def validate(lines: DataFrame, schema: str) -> DataFrame:
-    """Add to each non-blank line its parsed `record`, and the `reason` for rejecting it if there is one."""
-    text = F.col("line_text")
-    record = F.from_json(text, f"{schema}, _unfit string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_unfit"})
-    reason = F.when(json_object(text).isNull(), NOT_AN_OBJECT).when(F.col("record._unfit").isNotNull(), UNFIT_VALUE)
-    parsed = lines.where(~is_blank(text)).withColumn("record", record)
-    return parsed.withColumns({"reason": reason, "record": F.col("record").dropFields("_unfit")})
-
-
 def _store_load(warehouse: Warehouse, lines: DataFrame, table: StoredTable, schema: str, load: Batch) -> None:
     files = loaded_files(warehouse, table).read().where(F.col("load_number") == load.number)
-    checked = validate(skew_join(lines, files.select("file_path"), "file_path", "semi"), schema)
+    taken = skew_join(lines, files.select("file_path"), "file_path", "semi")
     is_rejected = F.col("reason").isNotNull()
-    with session_settings(lines.sparkSession, REPEATED_NAMES_ALLOWED):
-        checked = materialize(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
-    rejected_lines(warehouse, table).append(checked.where(is_rejected).drop("record"), load)
-    table.append(checked.where(~is_rejected).select("record.*"), load)
+    with parsed_once(taken, lambda rows: _validated(rows, schema)) as checked:
+        rejected_lines(warehouse, table).append(checked.where(is_rejected).drop("record"), load)
+        table.append(checked.where(~is_rejected).select("record.*").drop("_unfit"), load)
+
+
+def _validated(lines: DataFrame, schema: str) -> DataFrame:
+    """Add to each line its parsed `record`, and the `reason` for rejecting it if there is one."""
+    text = F.col("line_text")
+    record = F.from_json(text, f"{schema}, _unfit string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_unfit"})
+    reason = F.when(json_object(text).isNull(), NOT_AN_OBJECT).when(F.col("record._unfit").isNotNull(), UNFIT_VALUE)
+    return lines.withColumn("record", record).withColumn("reason", reason)

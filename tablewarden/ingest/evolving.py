@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, is_blank, json_object, value_at
-from tablewarden.ingest.declared import NOT_AN_OBJECT, rejected_lines
+from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, json_object, value_at
 from tablewarden.ingest.fields import (
     EMPTY_OBJECT,
     MAX_COLUMNS,
@@ -30,7 +29,7 @@ from tablewarden.ingest.fields import (
     leaf_paths,
     widened,
 )
-from tablewarden.scratch import materialize
+from tablewarden.ingest.lines import NOT_AN_OBJECT, parsed_once, rejected_lines
 from tablewarden.session import session_settings
 from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
@@ -64,30 +63,32 @@ class EvolvingTable:
         if self.table.has_batch(batch):
             return
         text, is_object = F.col("line_text"), F.col("value").isNotNull()
-        with session_settings(lines.sparkSession, REPEATED_NAMES_ALLOWED):
-            parsed = materialize(_on_all_cores(lines.where(~is_blank(text))).withColumn("value", json_object(text)))
-        self.rejected.append(parsed.where(~is_object).drop("value").withColumn("reason", F.lit(NOT_AN_OBJECT)), batch)
-
-        objects = parsed.where(is_object)
-        schema, needs_rescue = _adapt(_field_schema(self.table.read()), objects)
-        rows = objects.select(
-            F.inline(F.array(F.from_json(text, schema, STRICT_JSON))),
-            F.col("file_path").alias(SOURCE_FILE),
-            F.lit(self.table.version() + 1).cast("bigint").alias(INGEST_BATCH),
-            F.when(needs_rescue, text).alias(RESCUED_LINE),
-        )
-        self.table.append(rows, batch, widen=True)
+        with parsed_once(lines, lambda rows: rows.withColumn("value", json_object(text))) as parsed:
+            unreadable = parsed.where(~is_object).drop("value")
+            self.rejected.append(unreadable.withColumn("reason", F.lit(NOT_AN_OBJECT)), batch)
+
+            objects = parsed.where(is_object)
+            schema, needs_rescue = _adapt(_field_schema(self.table.schema()), objects)
+            rows = objects.withColumn("record", F.from_json(text, schema, STRICT_JSON)).select(
+                "record.*",
+                F.col("file_path").alias(SOURCE_FILE),
+                F.lit(self.table.version() + 1).cast("bigint").alias(INGEST_BATCH),
+                F.when(needs_rescue, text).alias(RESCUED_LINE),
+            )
+            self.table.append(rows, batch, widen=True)
 
     def read_as(self, schema: str, after_batch: int = -1) -> DataFrame:
         """The rows in a declared schema, as if their lines had been parsed with it: unfit values are null."""
         wanted = T.StructType.fromDDL(schema)
         rows = self.table.read().where(F.col(INGEST_BATCH) > after_batch)
-        stored = _field_schema(rows)
+        stored = _field_schema(rows.schema)
         rescued = F.from_json(RESCUED_LINE, wanted, STRICT_JSON)
 
         def column(field: T.StructField) -> Column:
             stored_type = stored[field.name].dataType if field.name in stored.names else None
             from_columns = _converted(_column([field.name]), stored_type, field.dataType)
+            if field.name == self.table.partition_by:
+                return from_columns
             return F.when(F.col(RESCUED_LINE).isNull(), from_columns).otherwise(rescued[field.name])
 
         return rows.select(*(column(field).alias(field.name) for field in wanted))
@@ -95,7 +96,7 @@ class EvolvingTable:
     def field_profile(self) -> DataFrame:
         """Each `field_path` with a value somewhere: its `filled_rows`, `empty_rows` and `first_batch`."""
         rows = self.table.read()
-        schema = _field_schema(rows)
+        schema = _field_schema(rows.schema)
         filled = (F.when(_column(path).isNotNull(), ".".join(path)) for path in leaf_paths(schema))
         in_columns = rows.where(F.col(RESCUED_LINE).isNull()).select(
             F.explode(F.array(*filled)).alias("field_path"), INGEST_BATCH, F.lit(1).alias("rows")
@@ -146,14 +147,8 @@ def _converted(value: Column, stored: T.DataType | None, wanted: T.DataType) ->
     return F.lit(None).cast(wanted)
 
 
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """Parsing is the costly part, so a batch of few files is first dealt over the idle cores."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
-
-
-def _field_schema(rows: DataFrame) -> T.StructType:
-    return T.StructType([field for field in rows.schema if field.name not in OWN_COLUMNS])
+def _field_schema(table_schema: T.StructType) -> T.StructType:
+    return T.StructType([field for field in table_schema if field.name not in OWN_COLUMNS])
 
 
 def _maps(schema: T.StructType) -> list[str]:

@@ -76,6 +76,14 @@ def pii_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.personal_data_columns(inputs.read("securables"), inputs.read("lineage_log"))
 
 
+def pii_untagged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that receive personal data in columns nobody has tagged, and how many users have been at them."""
+    inputs = Inputs(spark, data_dir)
+    return reach.untagged_personal_data(
+        inputs.read("securables"), inputs.read("lineage_log"), inputs.read("audit_events")
+    )
+
+
 def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of tables that feed each other in a circle."""
     return structure.circles(_log(spark, data_dir))

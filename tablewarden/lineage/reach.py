@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablewarden.audit.events import succeeded, table_requests
 from tablewarden.lineage.edges import column_graph, table_graph
-from tablewarden.operators.graph.paths import distances, transitive_closure
+from tablewarden.operators.graph.paths import directed_node, distances, transitive_closure, with_mirror_image
 from tablewarden.plans.column_flow import HASH
+from tablewarden.scratch import materialize
 from tablewarden.sources.inputs import literal_rows
 
 
@@ -19,28 +20,26 @@ def table_closure(lineage_log: DataFrame) -> DataFrame:
 
 def impact_of(lineage_log: DataFrame, audit_events: DataFrame, table: str) -> DataFrame:
     """The tables upstream and downstream of one table, with the number of users that each has."""
-    # The graph and its mirror image lie side by side, so that one search covers both directions.
-    directions = {"downstream": ("src", "dst"), "upstream": ("dst", "src")}
-    both_ways = (
-        F.struct(*(F.struct(F.lit(direction).alias("direction"), F.col(end).alias("table_name")) for end in ends))
-        for direction, ends in directions.items()
+    ends = literal_rows(lineage_log.sparkSession, [(True, table), (False, table)], "forward boolean, name string")
+    origins = ends.select(directed_node(F.col("forward"), "name").alias("origin"))
+    reached = (
+        distances(with_mirror_image(table_graph(lineage_log)), origins)
+        .where(F.col("depth") > 0)
+        .select(
+            F.when(F.col("node.forward"), "downstream").otherwise("upstream").alias("direction"),
+            F.col("node.name").alias("table_name"),
+            "depth",
+        )
     )
-    edges = table_graph(lineage_log).select(F.inline(F.array(*both_ways))).toDF("src", "dst")
-    starts = literal_rows(
-        lineage_log.sparkSession, [(direction, table) for direction in directions], "direction string, table_name string"
-    ).select(F.col("table_name").alias("origin"), F.struct("direction", "table_name").alias("node"))
-    reached = distances(edges, starts).where(F.col("depth") > 0).select("node.*", "depth")
-
-    requests = table_requests(audit_events).where(succeeded())
-    users = requests.groupBy("table_name").agg(F.count_distinct("email").alias("users"))
-    return reached.join(users, "table_name", "left").select(*reached.columns, "users").fillna(0)
+    return _with_users(reached, audit_events)
 
 
 def origins_of_columns(lineage_log: DataFrame) -> DataFrame:
     """Each derived column with the columns that it stems from and that are themselves derived from nothing."""
     edges = column_graph(lineage_log).where(F.col("src") != F.col("dst"))
-    origins = edges.select("src").distinct().join(edges.select(F.col("dst").alias("src")).distinct(), "src", "anti")
-    reached = distances(edges, origins.select(F.col("src").alias("origin"), F.col("src").alias("node")))
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_target", "origin"))
+    origins = ends.groupBy("origin").agg(F.max("is_target").alias("is_target")).where(F.col("is_target") == 0)
+    reached = distances(edges, materialize(origins))
     return reached.where(F.col("depth") > 0).select(
         "node.*",
         F.col("origin.table_name").alias("origin_table"),
@@ -52,10 +51,27 @@ def origins_of_columns(lineage_log: DataFrame) -> DataFrame:
 def personal_data_columns(securables: DataFrame, lineage_log: DataFrame) -> DataFrame:
     """The columns tagged as personal data, and all that such data flows into without being hashed."""
     tags = securables.select(F.col("securable").alias("table_name"), F.explode("pii_columns").alias("column_name"))
-    column = F.struct("table_name", "column_name")
     carrying = column_graph(lineage_log.where(~F.col("transform_kind").eqNullSafe(HASH)))
     return (
-        distances(carrying, tags.dropna().select(column.alias("origin"), column.alias("node")))
+        distances(carrying, tags.dropna().select(F.struct("table_name", "column_name").alias("origin")))
         .groupBy("node.table_name", "node.column_name")
         .agg(F.min("depth").alias("depth"), F.count("*").alias("tagged_sources"))
     )
+
+
+def untagged_personal_data(securables: DataFrame, lineage_log: DataFrame, audit_events: DataFrame) -> DataFrame:
+    """The tables into which personal data flows without being tagged there, with their number of users."""
+    tables = (
+        personal_data_columns(securables, lineage_log)
+        .where(F.col("depth") > 0)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("untagged_columns"), F.min("depth").alias("depth"))
+    )
+    return _with_users(tables, audit_events)
+
+
+def _with_users(tables: DataFrame, audit_events: DataFrame) -> DataFrame:
+    """Add the number of distinct `users` who have successfully requested each `table_name`."""
+    requests = table_requests(audit_events).where(succeeded())
+    users = requests.groupBy("table_name").agg(F.count_distinct("email").alias("users"))
+    return tables.join(users, "table_name", "left").select(*tables.columns, "users").fillna(0)

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.locations import path_access, storage
+from tablewarden.locations import path_access, registry, storage
 from tablewarden.sources.inputs import Inputs
 
 
+def external_locations_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every external location with its URL, credential, owner, overlapping locations and file grants."""
+    inputs = Inputs(spark, data_dir)
+    return registry.describe_locations(inputs.read("securables"), inputs.read("grant_log"))
+
+
+def storage_credentials_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every storage credential with its owner, and the locations and principals that depend on it."""
+    inputs = Inputs(spark, data_dir)
+    return registry.describe_credentials(inputs.read("securables"), inputs.read("grant_log"))
+
+
 def location_storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored file attributed to its external location, with the files outside any location or table."""
     inputs = Inputs(spark, data_dir)

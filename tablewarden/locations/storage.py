@@ -21,10 +21,10 @@ def registered_folders(securables: DataFrame, *types: str) -> DataFrame:
     return objects.select("securable", "securable_type", as_folder(F.col("storage_url")).alias("folder")).dropna()
 
 
-def innermost_location() -> Column:
+def innermost_location(among: Column | bool = True) -> Column:
     """An aggregate over covering folders: the location with the longest one, or the first by name of several."""
-    candidate = F.struct(-F.length("folder"), "securable")
-    return F.min(F.when(F.col("securable_type") == EXTERNAL_LOCATION, candidate))["securable"]
+    is_candidate = (F.col("securable_type") == EXTERNAL_LOCATION) & among
+    return F.min(F.when(is_candidate, F.struct(-F.length("folder"), "securable")))["securable"]
 
 
 def usage_per_location(storage_listing: DataFrame, securables: DataFrame) -> DataFrame:

@@ -19,16 +19,16 @@ def file_counts(table: StoredTable) -> DataFrame:
     return per_file.groupBy(*partition).agg(F.sum("count").alias("row_count"), F.count("*").alias("files"))
 
 
-def compact(table: StoredTable, target_rows: int = TARGET_ROWS) -> None:
+def compact(table: StoredTable, target_rows: int = TARGET_ROWS, slack: float = 1.0) -> None:
     """Rewrite the partitions that have more files than their rows need, into files of about `target_rows`.
 
     Each new file is written by a task of its own, so a large partition is rewritten in parallel. Partitions
-    that are already compact aren't touched.
+    with at most `slack` times the files they need aren't touched; a frequent job should allow several times.
     """
     crowded, new_files = materialize_and_measure(
         file_counts(table)
         .withColumn("_files", F.ceil(F.col("row_count") / target_rows))
-        .where(F.col("files") > F.col("_files")),
+        .where(F.col("files") > F.col("_files") * slack),
         F.sum("_files"),
     )
     if not new_files:

@@ -14,6 +14,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.graph.paths import with_mirror_image
+from tablewarden.operators.graph.propagation import propagate
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize, materialize_and_measure
 
@@ -56,30 +58,14 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_ranked_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """`node`, `ancestor` and `descendant`, by passing the lowest rank along and against the edges at once.
-
-    A node also adopts the label of its label, so a long chain takes far fewer passes than it has nodes.
-    """
-    steps = edges.select(F.lit(True).alias("forward"), F.col("src").alias("node"), F.col("dst").alias("next")).union(
-        edges.select(F.lit(False), "dst", "src")
-    )
-    ends = steps.select("forward", F.explode(F.array("node", "next")).alias("node")).distinct()
-    labels = ends.withColumn("label", F.struct(F.xxhash64(F.lit(seed), "node").alias("rank"), "node"))
-    changes = None
-    while changes != 0:
-        shortcuts = labels.select("forward", "label.node", F.col("node").alias("next"))
-        offers = skew_join(steps.union(shortcuts), labels, ["forward", "node"])
-        candidates = labels.withColumn("own", F.col("label")).unionByName(
-            offers.select("forward", F.col("next").alias("node"), "label"), allowMissingColumns=True
-        )
-        lowest = candidates.groupBy("forward", "node").agg(
-            F.min("label").alias("label"), (F.min("label") < F.min("own")).alias("changed")
-        )
-        labels, changes = materialize_and_measure(lowest, F.count_if("changed"))
-        labels = labels.drop("changed")
+    """`node`, `ancestor` and `descendant`, by passing the lowest rank along and against the edges at once."""
+    both_ways = materialize(with_mirror_image(edges))
+    nodes = both_ways.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    own_label = F.struct(F.xxhash64(F.lit(seed), "node.name").alias("rank"), "node.name")
+    labels = propagate(nodes.withColumns({"label": own_label, "depth": F.lit(0)}), 0, both_ways)
     return materialize(
-        labels.groupBy("node").agg(
-            F.max(F.when(F.col("forward"), F.col("label.node"))).alias("ancestor"),
-            F.max(F.when(~F.col("forward"), F.col("label.node"))).alias("descendant"),
+        labels.groupBy(F.col("node.name").alias("node")).agg(
+            F.max(F.when(F.col("node.forward"), F.col("label.name"))).alias("ancestor"),
+            F.max(F.when(~F.col("node.forward"), F.col("label.name"))).alias("descendant"),
         )
     )

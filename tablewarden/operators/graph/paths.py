@@ -1,55 +1,43 @@
-"""Reachability and distances."""
+"""Reachability and path lengths."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize, materialize_and_measure
+from tablewarden.operators.graph.propagation import propagate
+from tablewarden.scratch import materialize
 
 
-def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Breadth-first search from many places at once.
-
-    `starts` has the columns `origin` and `node`; an origin may have several nodes. The result has `origin`,
-    `node` and `depth` for everything that an origin reaches, with its own nodes at depth 0.
-    """
-    return _search(materialize(edges), starts.select("origin", "node", F.lit(0).alias("depth")), depth=0)
+def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """`origin`, `node` and `depth` of the shortest path from each `origin` to all it reaches, itself included."""
+    return propagate(origins.select("origin", F.col("origin").alias("node"), _depth(0)), 0, materialize(edges))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """`src`, `dst` and `depth` of the shortest path between each pair of different, connected nodes."""
     edges = materialize(edges.where(F.col("src") != F.col("dst")))
-    direct = edges.select(F.col("src").alias("origin"), F.col("dst").alias("node"), F.lit(1).alias("depth"))
-    return _search(edges, direct, depth=1).toDF("src", "dst", "depth").where(F.col("src") != F.col("dst"))
+    pairs = propagate(edges.select("src", F.col("dst").alias("node"), _depth(1)), 1, edges)
+    return pairs.where(F.col("src") != F.col("node")).select("src", F.col("node").alias("dst"), "depth")
 
 
 def longest_path_lengths(acyclic_edges: DataFrame) -> DataFrame:
     """`node` and the `length` of the longest path that ends in it, for each node that an edge enters."""
-    steps = materialize(acyclic_edges).withColumnRenamed("src", "node")
-    lengths = steps.select(F.col("dst").alias("node"), F.lit(1).alias("length")).distinct()
-    longest = 1
-    while True:
-        further = skew_join(lengths.where(F.col("length") == longest), steps, "node")
-        candidates = lengths.union(further.select("dst", F.col("length") + 1))
-        lengths, reached = materialize_and_measure(
-            candidates.groupBy("node").agg(F.max("length").alias("length")), F.max("length")
-        )
-        if reached != longest + 1:
-            return lengths
-        longest = reached
-
-
-def _search(edges: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
-    """Extend `reached`, which is complete up to `depth`, from its outermost pairs until nothing is new."""
-    steps = edges.withColumnRenamed("src", "node")
-    while True:
-        further = skew_join(reached.where(F.col("depth") == depth), steps, "node")
-        candidates = reached.union(further.select("origin", "dst", F.col("depth") + 1))
-        reached, deepest = materialize_and_measure(
-            candidates.groupBy("origin", "node").agg(F.min("depth").alias("depth")), F.max("depth")
-        )
-        if deepest != depth + 1:
-            return reached
-        depth = deepest
+    edges = materialize(acyclic_edges)
+    entered = edges.select(F.col("dst").alias("node"), _depth(1)).distinct()
+    return propagate(entered, 1, edges, best=F.max).withColumnRenamed("depth", "length")
+
+
+def with_mirror_image(edges: DataFrame) -> DataFrame:
+    """The graph next to its reverse, so that one search runs both ways. Nodes become `directed_node` values."""
+    along = F.struct(directed_node(F.lit(True), "src").alias("src"), directed_node(F.lit(True), "dst").alias("dst"))
+    against = F.struct(directed_node(F.lit(False), "dst").alias("src"), directed_node(F.lit(False), "src").alias("dst"))
+    return edges.select(F.inline(F.array(along, against)))
+
+
+def directed_node(forward: Column, column: str) -> Column:
+    return F.struct(forward.alias("forward"), F.col(column).alias("name"))
+
+
+def _depth(depth: int) -> Column:
+    return F.lit(depth).alias("depth")

@@ -23,7 +23,7 @@ class Files:
         return self._system.getContentSummary(self._folder).getLength()
 
     def subfolders(self, name: str) -> list[str]:
-        entries = self._system.listStatus(self._path(self._folder, name))
+        entries = self._system.listStatus(self._path(self._folder, name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, name: str) -> str:

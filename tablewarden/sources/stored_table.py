@@ -96,12 +96,13 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions only."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.location}")
+        version = self._existing()
         folders = [name for name in version.folders if partitions is None or _partition(name) in partitions]
         return self._scan(folders, StructType.fromJson(version.schema))
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._existing().schema)
+
     def expose(self, view_name: str) -> None:
         """Make the table readable from SQL under a name that follows every later write through this object."""
         self._view_names.add(view_name)
@@ -143,6 +144,14 @@ class StoredTable:
     def has_batch(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batch(batch.source)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders left by earlier versions and stopped writes. Deleted rows exist until these are removed."""
+        live = set(self._current().folders)
+        writes = [f"data/{name}" for name in self._files.subfolders("data")]
+        if self.partition_by is not None:
+            writes = [f"{write}/{name}" for write in writes for name in self._files.subfolders(write)]
+        return [f"{self.location}/{folder}" for folder in writes if folder not in live]
+
     def _store(
         self, rows: DataFrame, replaces: Collection[Partition] | None, batch: Batch | None, rebalance: bool = True
     ) -> None:
@@ -168,10 +177,9 @@ class StoredTable:
         return [f"{folder}/{name}" for name in self._files.subfolders(folder)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        declared = self._current().schema
-        if declared is None:
+        if not self.exists():
             return rows
-        schema = StructType.fromJson(declared)
+        schema = self.schema()
         if unknown := sorted(set(rows.columns) - set(schema.names)):
             raise ValueError(f"Table {self.name} has no columns named {unknown}")
         return rows.to(schema)
@@ -185,6 +193,12 @@ class StoredTable:
         rows = self.spark.read.schema(schema).option("basePath", f"{self.location}/data").parquet(*paths)
         return rows.to(schema)
 
+    def _existing(self) -> _Version:
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.location}")
+        return version
+
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +37,19 @@ def maintain_current_permissions(warehouse: Warehouse, permission_feed: DataFram
     return table.read().drop("bucket")
 
 
-def deliver_masked_customers(
-    warehouse: Warehouse, table_name: str, customers: DataFrame, permissions: Source, reader: str
-) -> DataFrame:
+def reader_table_name(reader: str) -> str:
+    return f"customers_for_{hashlib.sha256(reader.encode()).hexdigest()[:16]}"
+
+
+def deliver_masked_customers(warehouse: Warehouse, customers: DataFrame, permissions: Source, reader: str) -> DataFrame:
     """Append to a reader's own table what the masked view shows of a stream of customers, and return it.
 
     Permissions that are a stored table are read anew for every batch, so a change applies from the next on.
     """
-    table = warehouse.table(table_name).create(customers.select(masked_columns()).schema)
+    table = warehouse.table(reader_table_name(reader)).create(customers.select(masked_columns()).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         table.append(masked_customers(rows, current_rows(permissions), reader), batch)
 
-    run_batches(customers.drop("address"), warehouse.checkpoint(table_name), store)
+    run_batches(customers.drop("address"), warehouse.checkpoint(table.name), store)
     return table.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.names import DEFAULT_READER
@@ -51,7 +49,6 @@ def stream_masked_customers(
 ) -> DataFrame:
     """Deliver newly arriving customers to a reader's own table, filtered and masked for that reader."""
     inputs = Inputs(spark, data_dir)
-    table_name = f"customers_for_{hashlib.sha256(reader.encode()).hexdigest()[:16]}"
     return access.deliver_masked_customers(
-        Warehouse(spark, root), table_name, inputs.stream("customers"), inputs.read("analyst_permissions"), reader
+        Warehouse(spark, root), inputs.stream("customers"), inputs.read("analyst_permissions"), reader
     )

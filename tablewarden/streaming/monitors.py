@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tablewarden.audit.events import flatten, table_requests, was_denied
 from tablewarden.functions.times import HOUR_MS, epoch_micros, floor_div, monday_of, utc_date
 from tablewarden.operators.mutations import replace_by_key
+from tablewarden.scratch import materialize
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.deduplication import WEEK, event_week
-from tablewarden.streaming.runner import run_batches, run_to_parquet
+from tablewarden.streaming.runner import run_batches
 
 
 def maintain_request_totals(warehouse: Warehouse, audit_events: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -91,7 +92,9 @@ def match_grants_with_use(
         .dropDuplicates(["statement_id", "event_id", "date_time"])
         .drop("date_time")
     )
-    return run_to_parquet(matches, warehouse.checkpoint("grants_used"), warehouse.folder("grants_used"))
+    table = warehouse.table("grants_used").create(matches.schema)
+    run_batches(matches, warehouse.checkpoint(table.name), lambda rows, batch: table.append(materialize(rows), batch))
+    return table.read()
 
 
 def _watermarked(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from tablewarden.session import session_settings
 from tablewarden.sources.stored_table import Batch
@@ -33,17 +32,7 @@ def run_batches(
         with session_settings(rows.sparkSession, batch_settings):
             store(rows, Batch(stream_id, number))
 
-    _run(spark, stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
-
-
-def run_to_parquet(stream: DataFrame, checkpoint: str, folder: str) -> DataFrame:
-    """Append a stream to a folder through Spark's exactly-once file sink, stop, and return all its rows."""
-    spark = stream.sparkSession
-    _run(spark, stream.writeStream.format("parquet").option("path", folder), checkpoint)
-    return spark.read.schema(stream.schema).parquet(folder)
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, unset):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

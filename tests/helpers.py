@@ -3,22 +3,96 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewarden.names import TABLE_REQUEST
 from tablewarden.schemas import INPUT_TABLES
-
-
-def frame(spark: SparkSession, table: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
-    """Rows of an input table, as tuples or as mappings whose missing columns are null."""
-    schema = StructType.fromDDL(INPUT_TABLES[table])
-    values = [tuple(map(row.get, schema.names)) if isinstance(row, Mapping) else row for row in rows]
-    return spark.createDataFrame(values, schema)
+from tablewarden.sources.stored_table import StoredTable
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    """Tuples, or mappings whose missing columns are null, in a DDL schema or in that of a named input table."""
+    row_type = StructType.fromDDL(INPUT_TABLES.get(schema, schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(row_type)), row_type)
+
+
+def event(event_id: int, event_ms: int, email: str | None = "a@x", status: int | None = 200, **changes) -> dict:
+    """A row of `audit_events`: by default, a successful request to read table `t`."""
+    params = {"table_full_name": changes.pop("table", "t"), "operation": changes.pop("operation", "READ")}
+    return {
+        "event_id": event_id,
+        "workspace_id": 1,
+        "event_ms": event_ms,
+        "received_at": at(event_ms),
+        "service_name": "dataCatalog",
+        "action_name": TABLE_REQUEST,
+        "user_identity": {"email": email},
+        "request_params": params,
+        "response": {"status_code": status},
+        **changes,
+    }
+
+
+def grant(statement_id: int, securable: str, principal: str | None, privileges: str | None, **changes) -> dict:
+    """A row of `grant_log`: by default, a grant on a table issued at the start of the epoch."""
+    return {
+        "statement_id": statement_id,
+        "issued_at": at(0),
+        "verb": "GRANT",
+        "securable_type": "TABLE",
+        "securable": securable,
+        "principal": principal,
+        "privilege_list": privileges,
+        **changes,
+    }
+
+
+def at(epoch_ms: float) -> dt.datetime:
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=epoch_ms)
+
+
+def deliver(data_dir: Path, table: str, rows: DataFrame | pa.Table) -> None:
+    """Add one file to an input table that is a folder."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.toArrow() if isinstance(rows, DataFrame) else rows, folder / f"{uuid.uuid4().hex}.parquet")
+
+
+@contextmanager
+def stopped(table: str, after_switch: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, a write to the named stored table takes effect."""
+    switch = StoredTable._switch_to
+
+    def dying_switch(self, version):
+        is_target = self.name == table and (self.exists() or version.folders)
+        if after_switch or not is_target:
+            switch(self, version)
+        if is_target:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(StoredTable, "_switch_to", dying_switch), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
