@@ -25,9 +25,10 @@ def user_identifier(user_name: Column) -> Column:
 def folder_key(value: Column) -> Column:
     """A partition folder name for any text. Plain words stay readable; all other texts are hashed.
 
-    Spark would file empty text with null, and file systems reject or alter long and unusual names.
+    Spark would file empty text and its own null marker with null, and file systems reject or alter long and
+    unusual names.
     """
-    return F.when(value.rlike(r"\A[\w-]{1,64}\z"), value).otherwise(F.concat(F.lit("~"), F.sha1(value)))
+    return F.when(value.rlike(r"\A(?!_)[\w-]{1,64}\z"), value).otherwise(F.concat(F.lit("~"), F.sha1(value)))
 
 
 def as_folder(url: Column) -> Column:
