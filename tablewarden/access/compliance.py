@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,49 +13,58 @@ from tablewarden.access.permissions import with_permission_in_force
 from tablewarden.audit.events import each_once, succeeded, table_requests
 from tablewarden.functions.text import is_user
 from tablewarden.functions.times import first_ms_from
-from tablewarden.operators.joins import skew_join
+from tablewarden.operators.joins import fan_out_join, skew_join
 from tablewarden.scratch import materialize
 
 # The privilege that each requested operation on a table needs.
 TABLE_PRIVILEGES = {"READ": "SELECT", "READ_WRITE": "MODIFY"}
 
+# What a request needs. Grants are looked up once per need, however often it occurs.
+NEED = ["email", "securable", "privilege"]
 
-def with_is_granted(
-    requests: DataFrame, needed: Mapping[str, str], grant_log: DataFrame, group_members: DataFrame
-) -> DataFrame:
-    """Add to requests the `privilege` that their operation needs, and whether it `is_granted` at the time.
 
-    `requests` has `email`, `securable`, `operation` and `event_ms`. Grants are looked up once per distinct
-    user, object and privilege, however often that was requested.
-    """
-    privilege = F.create_map(*(F.lit(text) for pair in needed.items() for text in pair))[F.col("operation")]
-    requests = requests.withColumn("privilege", privilege)
-    need = ["email", "securable", "privilege"]
+def needed_privilege(privileges: Mapping[str, str]) -> Column:
+    """The `privilege` that a request's `operation` needs; null for an operation that `privileges` doesn't know."""
+    return F.create_map(*(F.lit(text) for pair in privileges.items() for text in pair))[F.col("operation")]
+
+
+def held_since(
+    needs: DataFrame, privileges: Collection[str], grant_log: DataFrame, group_members: DataFrame
+) -> DataFrame:
+    """Of distinct needs, those that some grant meets, with `granted_ms`: the first event time that it covers."""
     grants = (
-        grants_of(issued_grants(grant_log), list(needed.values()))
+        grants_of(issued_grants(grant_log), privileges)
         .groupBy("principal", "securable", "privilege")
         .agg(first_ms_from(F.min("issued_at")).alias("granted_ms"))
     )
-    held_since = (
-        join_held_grants(requests.select(need).dropna().distinct(), grants, group_members, ["securable", "privilege"])
-        .groupBy(need)
-        .agg(F.min("granted_ms").alias("granted_ms"))
-    )
-    is_granted = (F.col("granted_ms") <= F.col("event_ms")).eqNullSafe(True)
-    return skew_join(requests, held_since, need, "left").select(*requests.columns, is_granted.alias("is_granted"))
+    held = join_held_grants(needs.select(NEED), grants, group_members, ["securable", "privilege"])
+    return held.groupBy(NEED).agg(F.min("granted_ms").alias("granted_ms"))
+
+
+def is_granted() -> Column:
+    """Whether the `granted_ms` of a request's need, if it has one, lies at or before its `event_ms`."""
+    return (F.col("granted_ms") <= F.col("event_ms")).eqNullSafe(True)
 
 
 def unexplained_access(audit_events: DataFrame, grant_log: DataFrame, group_members: DataFrame) -> DataFrame:
-    """Successful table requests for which the user held no grant at the time, per user, table and privilege."""
+    """Successful table requests for which the user held no grant at the time, per user, table and privilege.
+
+    Nothing is revoked, so a need whose first request was granted is settled for good. A first pass over the log
+    finds the few other needs, and the second one looks at their requests alone.
+    """
     requests = (
         table_requests(audit_events)
-        .where(succeeded() & F.col("operation").isin(*TABLE_PRIVILEGES))
-        .select("event_id", "email", F.col("table_name").alias("securable"), "operation", "event_ms")
+        .where(succeeded())
+        .withColumns({"securable": F.col("table_name"), "privilege": needed_privilege(TABLE_PRIVILEGES)})
+        .select(*NEED, "event_id", "event_ms")
         .dropna()
     )
+    first_requests = materialize(requests.groupBy(NEED).agg(F.min("event_ms").alias("event_ms")))
+    held = held_since(first_requests, TABLE_PRIVILEGES.values(), grant_log, group_members)
+    unsettled = materialize(first_requests.join(held, NEED, "left").where(~is_granted()).drop("event_ms"))
     return (
-        with_is_granted(requests, TABLE_PRIVILEGES, grant_log, group_members)
-        .where(~F.col("is_granted"))
+        skew_join(requests, unsettled, NEED)
+        .where(~is_granted())
         .groupBy("email", F.col("securable").alias("table_name"), "privilege")
         .agg(
             F.count_distinct("event_id").alias("requests"),
@@ -101,7 +110,8 @@ def grants_lacking_usage(grant_log: DataFrame, group_members: DataFrame, securab
     """
     grants = issued_grants(grant_log)
     usage = materialize(grants_of(grants, ["USAGE"]).select("principal", "securable").distinct())
-    table_grants = skew_join(grants.select("principal", "securable").distinct(), _table_parents(securables), "securable")
+    granted = grants.select("principal", "securable").distinct()
+    table_grants = skew_join(granted, _table_parents(securables), "securable")
     for parent in ("database", "catalog"):
         on_parent = usage.select("principal", F.col("securable").alias(parent), F.lit(True).alias(f"uses_{parent}"))
         table_grants = skew_join(table_grants, on_parent, ["principal", parent], "left")
@@ -110,7 +120,7 @@ def grants_lacking_usage(grant_log: DataFrame, group_members: DataFrame, securab
     holders = account_memberships(group_members).union(doubtful.select("principal", "principal").distinct())
     holders = holders.toDF("email", "principal").where(is_user(F.col("email")))
     places = doubtful.select("principal", F.struct("database", "catalog").alias("place"), "securable")
-    visitors = materialize(skew_join(holders, places.drop("securable").distinct(), "principal", fans_out=True))
+    visitors = materialize(fan_out_join(holders, places.drop("securable").distinct(), "principal"))
 
     needs = visitors.select("email", "place").distinct()
     needs = needs.withColumn("securable", F.explode(F.array("place.database", "place.catalog")))
@@ -126,7 +136,7 @@ def grants_lacking_usage(grant_log: DataFrame, group_members: DataFrame, securab
         .agg(has_usage("database"), has_usage("catalog"))
         .where(~(F.col("has_database_usage") & F.col("has_catalog_usage")))
     )
-    findings = skew_join(skew_join(visitors, lacking, ["email", "place"]), places, ["principal", "place"], fans_out=True)
+    findings = fan_out_join(skew_join(visitors, lacking, ["email", "place"]), places, ["principal", "place"])
     return findings.select("email", "securable", "has_database_usage", "has_catalog_usage").distinct()
 
 

@@ -13,6 +13,7 @@ from tablewarden.access.views import masks
 from tablewarden.functions.text import is_user
 from tablewarden.names import ANALYST_GROUP_PREFIX
 from tablewarden.operators.joins import skew_join
+from tablewarden.scratch import sized
 
 
 def customers_per_analyst(customers: DataFrame, permissions: DataFrame) -> DataFrame:
@@ -66,4 +67,4 @@ def policy_conflicts(customers: DataFrame, permissions: DataFrame, group_members
 
 
 def _rows_per_country(customers: DataFrame) -> DataFrame:
-    return customers.groupBy("country").agg(F.count("*").alias("customer_rows"))
+    return sized(customers.groupBy("country").agg(F.count("*").alias("customer_rows")))

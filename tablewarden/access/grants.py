@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def grants_on(grants: DataFrame, securable_type: str, securable: str) -> DataFra
     return grants.where(on_object).select("principal", "privilege").distinct()
 
 
-def grants_of(grants: DataFrame, privileges: Sequence[str]) -> DataFrame:
+def grants_of(grants: DataFrame, privileges: Collection[str]) -> DataFrame:
     """The grants that give one of `privileges`, with `ALL PRIVILEGES` spelled out as each of them."""
     given = F.when(F.col("privilege") == ALL_PRIVILEGES, F.lit(list(privileges))).otherwise(F.array("privilege"))
     return grants.where(F.col("privilege").isin(*privileges, ALL_PRIVILEGES)).withColumn("privilege", F.explode(given))
@@ -68,12 +68,14 @@ def grants_table(warehouse: Warehouse) -> StoredTable:
 
 def record_grants(warehouse: Warehouse, grants: DataFrame | Iterable[Grant]) -> None:
     """Add grants to the warehouse's grants table. Granting something again changes nothing."""
-    if not isinstance(grants, DataFrame):
-        grants = literal_rows(warehouse.spark, grants, ", ".join(f"{name} string" for name in GRANT_COLUMNS))
-    insert_missing(grants_table(warehouse), grants.select(GRANT_COLUMNS).distinct(), GRANT_COLUMNS)
+    if isinstance(grants, DataFrame):
+        rows = grants.select(GRANT_COLUMNS).distinct()
+    else:
+        rows = literal_rows(warehouse.spark, set(grants), ", ".join(f"{name} string" for name in GRANT_COLUMNS))
+    insert_missing(grants_table(warehouse), rows, GRANT_COLUMNS)
 
 
-def grants_for_each(objects: DataFrame, principal: str, privileges: Sequence[str]) -> DataFrame:
+def grants_for_each(objects: DataFrame, principal: str, privileges: Collection[str]) -> DataFrame:
     """The same privileges for one principal on every row of `securable_type` and `securable`."""
     return objects.select(
         "securable_type",

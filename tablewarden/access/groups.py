@@ -11,9 +11,9 @@ from tablewarden.access.grants import GRANT_COLUMNS, grants_of, is_table_or_view
 from tablewarden.functions.text import is_user
 from tablewarden.names import ANALYST_GROUP_PREFIX
 from tablewarden.operators.graph.paths import transitive_closure
-from tablewarden.operators.joins import skew_join
+from tablewarden.operators.joins import fan_out_join, skew_join
 from tablewarden.operators.sets import union_sizes
-from tablewarden.scratch import materialize_and_measure
+from tablewarden.scratch import materialize, reusable, sized
 
 MANY_GROUPS = 100
 
@@ -43,16 +43,16 @@ def with_membership_flags(rows: DataFrame, group_members: DataFrame, user: str)
         .agg(*(F.bool_or(F.col("group_scope") == scope).alias(flag) for flag, scope in scopes.items()))
     )
     flags = (F.coalesce(flag, F.lit(False)).alias(flag) for flag in scopes)
-    return skew_join(rows, groups, "group_name", "left").select(*rows.columns, *flags)
+    return skew_join(rows, sized(groups), "group_name", "left").select(*rows.columns, *flags)
 
 
 def nested_memberships(group_members: DataFrame) -> DataFrame:
     """Every group that a user or group is in, through groups inside groups, with the length of the chain."""
-    links = account_memberships(group_members).toDF("src", "dst")
+    links = materialize(account_memberships(group_members).toDF("src", "dst"))
     # Most members are people, in whom no chain continues. They stay out of the loop and are attached last.
     groups = links.select(F.col("dst").alias("src")).distinct()
     above = transitive_closure(skew_join(links, groups, "src", "semi")).toDF("dst", "group_name", "depth")
-    chains = skew_join(links, above, "dst").select("src", "group_name", (F.col("depth") + 1).alias("depth"))
+    chains = fan_out_join(links, above, "dst").select("src", "group_name", (F.col("depth") + 1).alias("depth"))
     return (
         chains.union(links.withColumn("depth", F.lit(1)))
         .where(F.col("src") != F.col("group_name"))
@@ -65,7 +65,7 @@ def held_privileges(grants: DataFrame, group_members: DataFrame) -> DataFrame:
     """What each user or group holds, as the principal of a grant or as a direct member of its principal."""
     grants = grants.select(GRANT_COLUMNS).distinct()
     members = account_memberships(group_members).toDF("holder", "principal")
-    through_groups = skew_join(members, grants, "principal", fans_out=True).withColumn("is_direct", F.lit(False))
+    through_groups = fan_out_join(members, grants, "principal").withColumn("is_direct", F.lit(False))
     direct = grants.withColumns({"holder": F.col("principal"), "is_direct": F.lit(True)})
     return (
         direct.unionByName(through_groups)
@@ -83,17 +83,12 @@ def join_held_grants(needs: DataFrame, grants: DataFrame, group_members: DataFra
     the other way, from the object's grants to the memberships.
     """
     links = account_memberships(group_members).toDF("email", "principal").where(F.col("email") != F.col("principal"))
-    in_many, how_many = materialize_and_measure(
-        links.groupBy("email").count().where(F.col("count") > MANY_GROUPS).select("email"), F.count("*")
-    )
-    few_links = skew_join(links, in_many, "email", "anti") if how_many else links
-    groups = few_links.groupBy("email").agg(F.collect_list("principal").alias("_groups"))
-    acts_as = F.array_append(F.coalesce("_groups", F.array()), F.col("email"))
-    tries = skew_join(needs, groups, "email", "left").withColumn("principal", F.explode(acts_as)).drop("_groups")
-    held = skew_join(tries, grants, ["principal", *on])
-    if not how_many:
-        return held
-    offered = skew_join(skew_join(needs, in_many, "email", "semi"), grants, on, fans_out=True)
+    in_many = links.groupBy("email").count().where(F.col("count") > MANY_GROUPS).select("email")
+    if in_many.isEmpty():
+        return _join_under_each_name(needs, grants, links, on)
+    needs, grants, in_many = reusable(needs), reusable(grants), sized(in_many)
+    held = _join_under_each_name(needs, grants, skew_join(links, in_many, "email", "anti"), on)
+    offered = fan_out_join(skew_join(needs, in_many, "email", "semi"), grants, on)
     return held.unionByName(skew_join(offered, links, ["email", "principal"], "semi"))
 
 
@@ -132,3 +127,11 @@ def count_table_users(securables: DataFrame, grants: DataFrame, group_members: D
         )
     )
     return tables.join(counts, "securable", "left").fillna(0)
+
+
+def _join_under_each_name(needs: DataFrame, grants: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Try each need under its own email and under its groups, of which `links` has at most `MANY_GROUPS`."""
+    groups = links.groupBy("email").agg(F.collect_list("principal").alias("_groups"))
+    names = F.array_append(F.coalesce("_groups", F.array()), F.col("email"))
+    tries = skew_join(needs, groups, "email", "left").withColumn("principal", F.explode(names)).drop("_groups")
+    return skew_join(tries, grants, ["principal", *on])

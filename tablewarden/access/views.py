@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tablewarden.access.grants import Grant, record_grants
 from tablewarden.customers.masking import OPEN_COLUMNS, PERSONAL_COLUMNS, masked_columns
 from tablewarden.names import ALL_STAFF, ANALYST_GROUP_PREFIX, CUSTOMER_DATABASE
-from tablewarden.operators.joins import measures_small, skew_join
+from tablewarden.operators.joins import skew_join
+from tablewarden.plans.size import fits_broadcast
+from tablewarden.scratch import sized
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
@@ -44,19 +46,15 @@ LATERAL VIEW explode(sequence(1, copies)) AS copy
 
 def masked_customers(customers: DataFrame, permissions: DataFrame, reader: str) -> DataFrame:
     """Each customer once per permission of the reader for its country, masked where that row's flag is 1."""
-    allowed = (
-        _rows_of(permissions, reader)
-        .groupBy("country", masks().alias("masks"))
-        .agg(F.count("*").alias("copies"))
-    )
-    repeated = skew_join(customers, allowed, "country").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    allowed = sized(_rows_of(permissions, reader).groupBy("country", masks().alias("masks")).count())
+    repeated = skew_join(customers, allowed, "country").withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     return repeated.select(masked_columns(F.col("masks")))
 
 
 def strictly_masked_customers(customers: DataFrame, permissions: DataFrame, reader: str) -> DataFrame:
     """Each permitted customer once, in clear only if all the reader's rows for its country have flag 0."""
     cleared = F.bool_and(F.col("gdpr_filter").eqNullSafe(0)).alias("cleared")
-    allowed = _rows_of(permissions, reader).groupBy("country").agg(cleared)
+    allowed = sized(_rows_of(permissions, reader).groupBy("country").agg(cleared))
     return skew_join(customers, allowed, "country").select(masked_columns(~F.col("cleared")))
 
 
@@ -95,7 +93,7 @@ def _define(warehouse: Warehouse, name: str, text: str, customers: Source, rules
     spark.sql("DECLARE OR REPLACE VARIABLE view_reader STRING DEFAULT current_user()")
     sources = {"customers": _expose(customers, f"{view}_rows"), "rules": _expose(rules, f"{view}_rules")}
     if not spark.catalog.tableExists(view):
-        hint = "/*+ BROADCAST(allowed) */" if measures_small(widest) else ""
+        hint = "/*+ BROADCAST(allowed) */" if fits_broadcast(sized(widest)) else ""
         spark.sql(f"CREATE TEMPORARY VIEW {view} AS {text.format(hint=hint, **sources)}")
     record_grants(warehouse, [Grant("VIEW", f"{CUSTOMER_DATABASE}.{name}", ALL_STAFF, "SELECT")])
     return view

@@ -43,8 +43,7 @@ def audit_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = N
 
 def audit_silver_split(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the per-service tables from all audit events, and return the main fields of their rows."""
-    tables = silver.service_tables(Warehouse(spark, root))
-    tables.overwrite(silver.cleaned(_events(spark, data_dir)))
+    tables = silver.rebuild_service_tables(Warehouse(spark, root), _events(spark, data_dir))
     return tables.read().select(
         "silver_table",
         "event_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.access.grants import is_table_or_view
 from tablewarden.audit.events import each_once, flatten, succeeded, table_requests, was_denied
-from tablewarden.functions.times import monday_of, utc_time
+from tablewarden.functions.times import HOUR_MS, floor_div, monday_of, utc_date
 from tablewarden.operators.joins import skew_join
 from tablewarden.sources.inputs import literal_rows
 
@@ -16,12 +16,17 @@ _LONG_VALUE = 64
 
 def local_hours(audit_events: DataFrame, zone: str) -> DataFrame:
     """Events and users per service, by the date and hour that clocks in `zone` showed."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(F.col("event_ms")))
-    local_date, local_hour = local.cast("date").alias("local_date"), F.hour(local).alias("local_hour")
+    clock_ms = F.unix_millis(F.from_utc_timestamp("date_time", zone))
     return (
-        each_once(flatten(audit_events), "service_name", local_date, local_hour, "email")
-        .groupBy("service_name", "local_date", "local_hour")
-        .agg(F.count("*").alias("events"), F.count_distinct("email").alias("users"))
+        each_once(flatten(audit_events), "service_name", floor_div(clock_ms, HOUR_MS).alias("hour"), "email")
+        .groupBy("service_name", "hour")
+        .agg(
+            utc_date(F.col("hour") * HOUR_MS).alias("local_date"),
+            F.pmod("hour", F.lit(24)).cast("int").alias("local_hour"),
+            F.count("*").alias("events"),
+            F.count_distinct("email").alias("users"),
+        )
+        .drop("hour")
     )
 
 

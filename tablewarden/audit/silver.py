@@ -19,7 +19,10 @@ from tablewarden.sources.warehouse import Warehouse
 
 
 def service_tables(warehouse: Warehouse) -> StoredTable:
-    """All per-service tables. Each is one partition, so that a single pass over bronze writes them all."""
+    """All per-service tables. Each is one partition, so that a single pass over bronze writes them all.
+
+    Services are few, so every task writes its own file for each and the log is never shuffled on the way.
+    """
     return warehouse.table("services", partition_by="service_key")
 
 
@@ -42,6 +45,13 @@ def cleaned(audit_events: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_service_tables(warehouse: Warehouse, audit_events: DataFrame) -> StoredTable:
+    """Replace all per-service tables by those of the services that occur in `audit_events`."""
+    tables = service_tables(warehouse)
+    tables.overwrite(cleaned(audit_events), rebalance=False)
+    return tables
+
+
 def read_service(warehouse: Warehouse, name: str) -> DataFrame:
     """One service's table. No file of another service is opened."""
     is_service = (F.col("service_key") == folder_key(F.lit(name))) & (F.col("silver_table") == name)
@@ -81,4 +91,4 @@ def update_audit_tables(warehouse: Warehouse, lines: DataFrame) -> None:
     if not services.has_batch(up_to):
         events = read_events(bronze, after_batch=services.last_batch(BRONZE))
         publish_audit_tables(warehouse, events)
-        services.append(cleaned(events), up_to)
+        services.append(cleaned(events), up_to, rebalance=False)

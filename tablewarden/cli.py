@@ -8,6 +8,7 @@ import inspect
 from collections.abc import Sequence
 
 from tablewarden.job_index import Job, all_jobs
+from tablewarden.scratch import discarding_steps
 from tablewarden.session import build_session
 
 _PARSERS = {int: int, dt.date: dt.date.fromisoformat}
@@ -23,11 +24,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     arguments = vars(parser.parse_args(argv))
     job, output = jobs[arguments.pop("job")], arguments.pop("output")
-    result = job(build_session(), **arguments)
-    if output is None:
-        result.show(truncate=60)
-    else:
-        result.write.parquet(output)
+    spark = build_session()
+    with discarding_steps(spark):
+        result = job(spark, **arguments)
+        if output is None:
+            result.show(truncate=60)
+        else:
+            result.write.parquet(output)
 
 
 def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, json_object
+from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, is_json_object
 from tablewarden.ingest.declared import load_new_files
 from tablewarden.operators.mutations import unmatched
 from tablewarden.operators.numbering import with_row_numbers
@@ -39,7 +39,7 @@ def append_with_new_ids(table: StoredTable, lines: DataFrame) -> None:
     if set(LINE) <= set(stored.columns):
         lines = unmatched(lines, stored.where(F.col("file_path").isNotNull()), LINE)
     with session_settings(lines.sparkSession, REPEATED_NAMES_ALLOWED):
-        objects = lines.where(json_object(F.col("line_text")).isNotNull())
+        objects = lines.where(is_json_object(F.col("line_text")))
         parsed = materialize(objects.select(*LINE, F.from_json("line_text", CUSTOMERS, STRICT_JSON).alias("customer")))
     previous_max = F.lit(stored.select(F.max("id")).first()[0] or 0).cast("bigint")
     numbered = with_row_numbers(parsed, "number", LINE).withColumn(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.times import month_first_date
 from tablewarden.operators.joins import skew_join
+from tablewarden.scratch import sized
 
 
 def quality_report(customers: DataFrame, permissions: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def quality_report(customers: DataFrame, permissions: DataFrame) -> DataFrame:
 
     variants = customers.groupBy(customers.columns).agg(F.count("*").alias("rows"))
     per_id = (
-        skew_join(variants, reachable, "country", "left")
+        skew_join(variants, sized(reachable), "country", "left")
         .groupBy("id")
         .agg(
             F.sum("rows").alias("rows"),

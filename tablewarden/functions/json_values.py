@@ -13,16 +13,16 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 REPEATED_NAMES_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object."""
+    return _is_one_object(text, _sealed(text)).eqNullSafe(True)
 
-    Spark's parsers stop after the first value and ignore whatever follows it. So the text is parsed as the
-    head of an array that ends with the text's own hash, which comes second only if nothing lies between.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+
+def json_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null."""
+    # Going through an array of one lets the check and the result share a single parse.
+    whole = F.filter(F.array(_sealed(text)), lambda sealed: _is_one_object(text, sealed))
+    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
 def members(value: Column) -> Column:
@@ -35,3 +35,17 @@ def value_at(value: Column, path: Sequence[str]) -> Column:
     for name in path:
         value = members(value)[name]
     return value
+
+
+def _sealed(text: Column) -> Column:
+    """The text parsed as the head of an array that ends with the text's own hash.
+
+    Spark's parsers stop after the first value and ignore whatever follows it. In this array, the hash comes
+    second only if the text is one value and nothing else.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _is_one_object(text: Column, sealed: Column) -> Column:
+    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return opens_object & (F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text))

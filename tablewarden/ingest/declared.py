@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.json_values import STRICT_JSON, json_object
+from tablewarden.functions.json_values import STRICT_JSON, is_json_object
 from tablewarden.ingest.lines import NOT_AN_OBJECT, UNFIT_VALUE, parsed_once, rejected_lines
 from tablewarden.operators.joins import skew_join
 from tablewarden.operators.mutations import unmatched
-from tablewarden.scratch import materialize_and_measure
+from tablewarden.scratch import materialize_and_measure, sized
 from tablewarden.sources.json_folder import stream_lines
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def load_folder(warehouse: Warehouse, folder: str, table: StoredTable, schema: s
 
 def _store_load(warehouse: Warehouse, lines: DataFrame, table: StoredTable, schema: str, load: Batch) -> None:
     files = loaded_files(warehouse, table).read().where(F.col("load_number") == load.number)
-    taken = skew_join(lines, files.select("file_path"), "file_path", "semi")
+    taken = skew_join(lines, sized(files.select("file_path")), "file_path", "semi")
     is_rejected = F.col("reason").isNotNull()
     with parsed_once(taken, lambda rows: _validated(rows, schema)) as checked:
         rejected_lines(warehouse, table).append(checked.where(is_rejected).drop("record"), load)
@@ -66,5 +66,5 @@ def _validated(lines: DataFrame, schema: str) -> DataFrame:
     """Add to each line its parsed `record`, and the `reason` for rejecting it if there is one."""
     text = F.col("line_text")
     record = F.from_json(text, f"{schema}, _unfit string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_unfit"})
-    reason = F.when(json_object(text).isNull(), NOT_AN_OBJECT).when(F.col("record._unfit").isNotNull(), UNFIT_VALUE)
+    reason = F.when(~is_json_object(text), NOT_AN_OBJECT).when(F.col("record._unfit").isNotNull(), UNFIT_VALUE)
     return lines.withColumn("record", record).withColumn("reason", reason)

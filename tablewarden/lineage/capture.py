@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,44 +11,48 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.times import utc_now
 from tablewarden.lineage.edges import COLUMN_EDGE
-from tablewarden.operators.mutations import replace_by_key
+from tablewarden.operators.mutations import latest
 from tablewarden.plans.column_flow import KINDS, ColumnTracer
-from tablewarden.scratch import materialize_listeners
+from tablewarden.scratch import watching_steps
 from tablewarden.sources.inputs import literal_rows
 from tablewarden.sources.stored_table import Write
 from tablewarden.sources.warehouse import Warehouse
 
 _EDGE_SCHEMA = ", ".join(f"{name} string" for name in [*COLUMN_EDGE, "transform_kind"])
 
+# Edges are filed by a hash of their target, so that recording one write rewrites a small part of the table.
+_BUCKETS = 256
 
-class LineageRecorder:
-    """Keeps the warehouse's `lineage` table: one row per edge, from the latest write that produced it.
 
-    Its rows have the columns of `lineage_log`, so every lineage report runs on them, plus the `target_rows`
-    that were written. An edge between tables as a whole has null columns.
-    """
+class LineageRecorder:
+    """Keeps the warehouse's `lineage` table: one row per edge, from the latest write that produced it."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("lineage")
+        self.table = warehouse.table("lineage", partition_by="bucket")
         self.tracer = ColumnTracer()
 
+    def edges(self) -> DataFrame:
+        """The recorded edges in the columns of `lineage_log`, so that every lineage report runs on them.
+
+        `target_rows` is the number of rows written. An edge between tables as a whole has null columns.
+        """
+        return self.table.read().drop("bucket")
+
     def record(self, target_table: str, query: DataFrame, target_rows: int) -> None:
         """Store the edges of a write that has succeeded, wherever it went."""
-        flow = self.tracer.trace(query)
-        kinds = {(table, None, target_table, None): None for table in flow.tables}
-        for column, origins in zip(query.columns, flow.columns, strict=True):
-            # Of several ways from one column to another, the most revealing is kept.
-            for origin in sorted(origins, key=lambda origin: -KINDS.index(origin.kind)):
-                kinds[origin.table, origin.column, target_table, column] = origin.kind
-        edges = [(*edge, kind) for edge, kind in kinds.items()] or [(None, None, target_table, None, "LOAD")]
-        rows = literal_rows(self.table.spark, edges, _EDGE_SCHEMA).select(
+        bucket = zlib.crc32(target_table.encode()) % _BUCKETS
+        rows = literal_rows(self.table.spark, self._edges_into(target_table, query), _EDGE_SCHEMA).select(
             F.lit(self.table.version() + 1).cast("bigint").alias("run_id"),
             utc_now().alias("run_at"),
             F.current_user().alias("run_by"),
             "*",
             F.lit(target_rows).cast("bigint").alias("target_rows"),
+            F.lit(bucket).alias("bucket"),
         )
-        replace_by_key(self.table, rows, COLUMN_EDGE)
+        partition = {str(bucket)}
+        if not self.table.is_blank(partition):
+            rows = latest(self.table.read(partition).union(rows), COLUMN_EDGE, ["run_id"])
+        self.table.overwrite(rows, partition, rebalance=False)
 
     def save_as_table(self, query: DataFrame, name: str, mode: str = "error") -> None:
         """Write a table of Spark's own catalog and record its lineage."""
@@ -56,10 +61,19 @@ class LineageRecorder:
         table = spark.catalog.getTable(name)
         self.record(".".join([table.catalog, *table.namespace, table.name]), query, spark.table(name).count())
 
+    def _edges_into(self, target_table: str, query: DataFrame) -> list[tuple]:
+        flow = self.tracer.trace(query)
+        kinds = {(table, None, target_table, None): None for table in flow.tables}
+        for column, origins in zip(query.columns, flow.columns, strict=True):
+            # Of several ways from one column to another, the most revealing is kept.
+            for origin in sorted(origins, key=lambda origin: -KINDS.index(origin.kind)):
+                kinds[origin.table, origin.column, target_table, column] = origin.kind
+        return [(*edge, kind) for edge, kind in kinds.items()] or [(None, None, target_table, None, "LOAD")]
+
 
 @contextmanager
 def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
-    """Record the lineage of every table of `warehouse` that is written inside the block."""
+    """Record the lineage of every table of `warehouse` that a batch job or a stream writes inside the block."""
     recorder = LineageRecorder(warehouse)
 
     def on_write(write: Write) -> None:
@@ -67,9 +81,8 @@ def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
             recorder.record(write.table.name, write.query, write.stored.count())
 
     warehouse.write_listeners.append(on_write)
-    materialize_listeners.append(recorder.tracer.see_through)
     try:
-        yield recorder
+        with watching_steps(lambda step: recorder.tracer.see_through(step.query, step.rows)):
+            yield recorder
     finally:
         warehouse.write_listeners.remove(on_write)
-        materialize_listeners.remove(recorder.tracer.see_through)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.joins import skew_join
-from tablewarden.operators.mutations import delete_where
+from tablewarden.operators.joins import fan_out_join
 from tablewarden.schemas import MENU
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
@@ -15,7 +14,7 @@ from tablewarden.sources.warehouse import Warehouse
 def reload_menu(warehouse: Warehouse, menu: DataFrame) -> StoredTable:
     """Empty the stored menu and fill it again, matching columns by name."""
     table = warehouse.table("menu").create(MENU)
-    delete_where(table, F.lit(True))
+    table.truncate()
     table.append(menu)
     return table
 
@@ -27,5 +26,5 @@ def build_dinner_prices(warehouse: Warehouse, menu: DataFrame, recipe_prices: Da
     price = warehouse.table("price")
     price.overwrite(recipe_prices)
     dinner_price = warehouse.table("dinner_price")
-    dinner_price.overwrite(skew_join(dinner.read(), price.read(), "recipe_id"))
+    dinner_price.overwrite(fan_out_join(dinner.read(), price.read(), "recipe_id"))
     return dinner_price

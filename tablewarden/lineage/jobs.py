@@ -25,7 +25,7 @@ def dinner_lineage_record(spark: SparkSession, data_dir: str, root: str | None =
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     with capture_lineage(warehouse) as recorder:
         dinners.build_dinner_prices(warehouse, inputs.read("menu"), inputs.read("recipe_prices"))
-    return recorder.table.read().select(*edges.COLUMN_EDGE, "target_rows").dropna()
+    return recorder.edges().select(*edges.COLUMN_EDGE, "target_rows").dropna()
 
 
 def lineage_capture_any_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def lineage_capture_any_job(spark: SparkSession, data_dir: str, root: str | None
         dinners.build_dinner_prices(warehouse, inputs.read("menu"), inputs.read("recipe_prices"))
         warehouse.table("customers_masked").overwrite(customers.select(masked_columns()))
         warehouse.table("analyst_exposure").overwrite(customers_per_analyst(customers, permissions))
-    return recorder.table.read().select(*edges.COLUMN_EDGE, "transform_kind", "target_rows")
+    return recorder.edges().select(*edges.COLUMN_EDGE, "transform_kind", "target_rows")
 
 
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

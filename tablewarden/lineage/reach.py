@@ -36,10 +36,10 @@ def impact_of(lineage_log: DataFrame, audit_events: DataFrame, table: str) -> Da
 
 def origins_of_columns(lineage_log: DataFrame) -> DataFrame:
     """Each derived column with the columns that it stems from and that are themselves derived from nothing."""
-    edges = column_graph(lineage_log).where(F.col("src") != F.col("dst"))
+    edges = materialize(column_graph(lineage_log).where(F.col("src") != F.col("dst")))
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_target", "origin"))
     origins = ends.groupBy("origin").agg(F.max("is_target").alias("is_target")).where(F.col("is_target") == 0)
-    reached = distances(edges, materialize(origins))
+    reached = distances(edges, origins)
     return reached.where(F.col("depth") > 0).select(
         "node.*",
         F.col("origin.table_name").alias("origin_table"),

@@ -15,7 +15,7 @@ from tablewarden.scratch import materialize
 
 def circles(lineage_log: DataFrame) -> DataFrame:
     """The tables that feed themselves, directly or through others. A circle is named after its first table."""
-    edges = table_graph(lineage_log)
+    edges = materialize(table_graph(lineage_log))
     self_fed = edges.where(F.col("src") == F.col("dst")).withColumnRenamed("src", "node")
     return (
         strong_components(edges)
@@ -31,22 +31,23 @@ def circles(lineage_log: DataFrame) -> DataFrame:
 
 def rebuild_waves(lineage_log: DataFrame) -> DataFrame:
     """For each table, the earliest wave after all that it depends on. The tables of a circle share a wave."""
-    edges = table_graph(lineage_log)
-    tables = lineage_log.select(F.explode(F.array(*TABLE_EDGE)).alias("node")).dropna().distinct()
-    units = materialize(
-        tables.join(strong_components(edges), "node", "left").select(
-            F.col("node").alias("table_name"), F.coalesce("component", "node").alias("node")
-        )
-    )
-    for end in ("src", "dst"):
-        edges = skew_join(edges, units.toDF(end, "unit"), end).withColumn(end, F.col("unit")).drop("unit")
-    waves = longest_path_lengths(edges.where(F.col("src") != F.col("dst")).distinct())
-    return skew_join(units, waves, "node", "left").select("table_name", F.coalesce("length", F.lit(0)).alias("wave"))
+    pairs = materialize(lineage_log.select(TABLE_EDGE).distinct().toDF("src", "dst"))
+    circle_of = strong_components(pairs.dropna()).select("node", "component")
+
+    def by_unit(rows: DataFrame, column: str) -> DataFrame:
+        named = skew_join(rows, circle_of.toDF(column, "circle"), column, "left")
+        return named.withColumn(column, F.coalesce("circle", column)).select(rows.columns)
+
+    between_units = by_unit(by_unit(pairs, "src"), "dst").where(F.col("src") != F.col("dst")).distinct()
+    tables = pairs.select(F.explode(F.array("src", "dst")).alias("table_name")).dropna().distinct()
+    units = by_unit(tables.withColumn("node", F.col("table_name")), "node")
+    waves = skew_join(units, longest_path_lengths(between_units), "node", "left")
+    return waves.select("table_name", F.coalesce("length", F.lit(0)).alias("wave"))
 
 
 def importance(lineage_log: DataFrame) -> DataFrame:
     """A score that grows with what is built on a table: each table hands most of its own on to its sources."""
-    edges = table_graph(lineage_log).where(F.col("src") != F.col("dst"))
+    edges = materialize(table_graph(lineage_log).where(F.col("src") != F.col("dst")))
     scores = page_rank(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     targets = edges.groupBy(F.col("src").alias("node")).count()
     return scores.join(targets, "node", "left").select(

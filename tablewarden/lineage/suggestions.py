@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tablewarden.audit.events import succeeded, table_requests
 from tablewarden.functions.times import MINUTE_MS, floor_div
 from tablewarden.lineage.edges import TABLE_EDGE, table_graph
-from tablewarden.operators.joins import skew_join
+from tablewarden.operators.joins import fan_out_join
+from tablewarden.scratch import materialize
+
+_SLOT = ["session_id", "slot"]
 
 
 def suggested_edges(audit_events: DataFrame, lineage_log: DataFrame, within_ms: int = 10 * MINUTE_MS) -> DataFrame:
@@ -18,28 +21,38 @@ def suggested_edges(audit_events: DataFrame, lineage_log: DataFrame, within_ms:
     after that table's first read in its own slot, or soon enough after the last read in the slot before. So
     reads shrink to one row per session, slot and table, and a write meets each nearby table once.
     """
-    requests = table_requests(audit_events).where(succeeded()).dropna(subset=["table_name", "session_id"])
-    event_ms, slot = F.col("event_ms"), floor_div(F.col("event_ms"), within_ms)
-    reads = (
-        requests.where(F.col("operation") == "READ")
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .groupBy("session_id", "slot", F.col("table_name").alias("source_table"))
-        .agg(
-            F.min(F.when(F.col("slot") == slot, event_ms)).alias("feeds_from"),
-            F.max(F.when(F.col("slot") > slot, event_ms + within_ms)).alias("feeds_until"),
-        )
+    activity = materialize(_slotted_activity(audit_events, within_ms))
+    is_write = F.col("write_id").isNotNull()
+    reads = activity.where(~is_write).select(*_SLOT, F.col("table_name").alias("source_table"), "first_ms", "until_ms")
+    writes = activity.where(is_write).select(
+        *_SLOT, F.col("table_name").alias("target_table"), F.col("first_ms").alias("write_ms")
     )
-    writes = (
-        requests.where(F.col("operation") == "READ_WRITE")
-        .select("event_id", "session_id", slot.alias("slot"), F.col("table_name").alias("target_table"), "event_ms")
-        .distinct()
-    )
-    is_fed = (event_ms >= F.col("feeds_from")) | (event_ms <= F.col("feeds_until"))
+    is_fed = (F.col("write_ms") >= F.col("first_ms")) | (F.col("write_ms") <= F.col("until_ms"))
     suggested = (
-        skew_join(writes, reads, ["session_id", "slot"], fans_out=True)
+        fan_out_join(reads, writes, _SLOT)
         .where(is_fed & (F.col("source_table") != F.col("target_table")))
         .groupBy(TABLE_EDGE)
         .agg(F.count("*").alias("writes"), F.count_distinct("session_id").alias("sessions"))
     )
     recorded = table_graph(lineage_log).toDF(*TABLE_EDGE).withColumn("is_recorded", F.lit(True))
     return suggested.join(recorded, TABLE_EDGE, "left").fillna(False)
+
+
+def _slotted_activity(audit_events: DataFrame, within_ms: int) -> DataFrame:
+    """One row per write, with its `write_id`, and one per session, slot and table that reads extend into.
+
+    `first_ms` is the first request within the slot. `until_ms` is how far the reads of the slot before reach.
+    """
+    event_ms, own_slot = F.col("event_ms"), floor_div(F.col("event_ms"), within_ms)
+    is_read = F.col("operation") == "READ"
+    return (
+        table_requests(audit_events)
+        .where(succeeded() & F.col("operation").isin("READ", "READ_WRITE"))
+        .dropna(subset=["table_name", "session_id"])
+        .withColumn("slot", F.explode(F.sequence(own_slot, own_slot + is_read.cast("int"))))
+        .groupBy(*_SLOT, "table_name", F.when(~is_read, F.col("event_id")).alias("write_id"))
+        .agg(
+            F.min(F.when(F.col("slot") == own_slot, event_ms)).alias("first_ms"),
+            F.max(F.when(F.col("slot") > own_slot, event_ms + within_ms)).alias("until_ms"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.access.compliance import with_is_granted
+from tablewarden.access.compliance import NEED, held_since, is_granted, needed_privilege
 from tablewarden.audit.events import each_once, flatten
 from tablewarden.functions.text import parent_folder
 from tablewarden.locations.storage import EXTERNAL_LOCATION, innermost_location, registered_folders
@@ -23,7 +23,8 @@ def check_path_requests(
 ) -> DataFrame:
     """Each path request with its innermost location, and whether a grant on that allowed it at the time."""
     events = flatten(audit_events).where(F.col("action_name") == PATH_REQUEST)
-    requests = each_once(events, "email", F.col("request_params.url").alias("url"), "operation", "event_ms")
+    url, privilege = F.col("request_params.url").alias("url"), needed_privilege(FILE_PRIVILEGES).alias("privilege")
+    requests = materialize(each_once(events, "email", url, privilege, "event_ms"))
     requests = requests.withColumn("directory", parent_folder(F.col("url")))
     folders = registered_folders(securables, EXTERNAL_LOCATION)
     locations = (
@@ -32,6 +33,7 @@ def check_path_requests(
         .agg(innermost_location().alias("securable"))
     )
     located = materialize(skew_join(requests, locations, "directory", "left").drop("directory"))
-    return with_is_granted(located, FILE_PRIVILEGES, grant_log, group_members).select(
-        "event_id", "email", "url", F.col("securable").alias("location_name"), "is_granted"
+    held = held_since(located.select(NEED).dropna().distinct(), FILE_PRIVILEGES.values(), grant_log, group_members)
+    return skew_join(located, held, NEED, "left").select(
+        "event_id", "email", "url", F.col("securable").alias("location_name"), is_granted().alias("is_granted")
     )

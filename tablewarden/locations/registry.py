@@ -71,7 +71,7 @@ def _with_owner(securables: DataFrame, grant_log: DataFrame, securable_type: str
 
 
 def _file_grants(grant_log: DataFrame) -> DataFrame:
-    grants = grants_of(issued_grants(grant_log), list(FILE_PRIVILEGES.values()))
+    grants = grants_of(issued_grants(grant_log), FILE_PRIVILEGES.values())
     return grants.select("securable", "principal", "privilege")
 
 

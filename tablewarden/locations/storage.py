@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.text import as_folder, parent_folder
 from tablewarden.operators.folders import join_covering_folders
+from tablewarden.scratch import materialize
 
 EXTERNAL_LOCATION = "EXTERNAL LOCATION"
 SMALL_FILE_BYTES = 32 * 2**20
@@ -29,8 +30,9 @@ def innermost_location(among: Column | bool = True) -> Column:
 
 def usage_per_location(storage_listing: DataFrame, securables: DataFrame) -> DataFrame:
     """Files and bytes per external location, null for those outside all, and how many belong to no table."""
-    directories = _files(storage_listing).groupBy("directory").agg(*_totals())
-    covered = join_covering_folders(directories, "directory", registered_folders(securables, EXTERNAL_LOCATION, "TABLE"))
+    directories = materialize(_files(storage_listing).groupBy("directory").agg(*_totals()))
+    folders = registered_folders(securables, EXTERNAL_LOCATION, "TABLE")
+    covered = join_covering_folders(directories.select("directory"), "directory", folders)
     places = covered.groupBy("directory").agg(
         innermost_location().alias("location_name"), F.bool_or(F.col("securable_type") == "TABLE").alias("in_table")
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize_and_measure
+from tablewarden.sources.inputs import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 
 TARGET_ROWS = 1_000_000
@@ -25,27 +26,21 @@ def compact(table: StoredTable, target_rows: int = TARGET_ROWS, slack: float = 1
     Each new file is written by a task of its own, so a large partition is rewritten in parallel. Partitions
     with at most `slack` times the files they need aren't touched; a frequent job should allow several times.
     """
-    crowded, new_files = materialize_and_measure(
-        file_counts(table)
-        .withColumn("_files", F.ceil(F.col("row_count") / target_rows))
-        .where(F.col("files") > F.col("_files") * slack),
-        F.sum("_files"),
-    )
-    if not new_files:
+    needed = F.ceil(F.col("row_count") / target_rows)
+    crowded = file_counts(table).where(F.col("files") > needed * slack)
+    files = dict(crowded.select(table.partition_value(), needed).collect())
+    if not files:
         return
-    partition = _partition_key(table)
-    # This window has one row per partition folder.
-    last_task = F.sum("_files").over(Window.orderBy(partition)) - 1
-    tasks = crowded.select(partition.alias("_partition"), "_files", last_task.alias("_last_task"))
-
-    partitions = table.partitions_of(crowded)
-    rows = table.read(partitions)
+    # One row per partition, which is fewer than the table's pointer file has entries.
+    shares = literal_rows(
+        table.spark,
+        zip(files, files.values(), accumulate(files.values()), strict=True),
+        "_partition string, _files int, _tasks_so_far int",
+    )
+    rows = table.read(files)
     position = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
-    placed = skew_join(rows.withColumns({"_partition": partition, "_position": position}), tasks, "_partition")
-    task = (F.col("_last_task") - F.pmod("_position", "_files")).cast("int")
-    table.overwrite(placed.repartitionById(new_files, task).to(rows.schema), partitions, rebalance=False)
-
-
-def _partition_key(table: StoredTable) -> Column:
-    """The partition value inside a struct, where null equals null in a join."""
-    return F.struct((F.col(table.partition_by) if table.partition_by else F.lit(0)).alias("value"))
+    placed = rows.withColumn("_position", position).join(
+        F.broadcast(shares), table.partition_value().eqNullSafe(F.col("_partition"))
+    )
+    task = (F.col("_tasks_so_far") - 1 - F.pmod("_position", "_files")).cast("int")
+    table.overwrite(placed.repartitionById(sum(files.values()), task).to(rows.schema), files, rebalance=False)

@@ -1,5 +1,5 @@
 """Algorithms on directed graphs, given as a DataFrame of distinct edges with the columns `src` and `dst`.
 
-All of them are loops of joins and aggregates. Each pass is cut off by a checkpoint, and only a single number
-per pass leaves the executors. None has a limit on depth.
+All of them are loops of joins and aggregates. Each pass is written to the shared folder, and only a single
+number per pass leaves the executors. None has a limit on depth.
 """

@@ -17,55 +17,60 @@ from pyspark.sql import functions as F
 from tablewarden.operators.graph.paths import with_mirror_image
 from tablewarden.operators.graph.propagation import propagate
 from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize, materialize_and_measure
+from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
-_WORTH_TRIMMING_AGAIN = 0.7
+_LAYERS_TRIMMED = 4
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """`node`, `component` (its smallest node) and `size`, for the components with at least two nodes."""
     remaining = edges.where(F.col("src") != F.col("dst"))
-    found = [remaining.limit(0).select(F.col("src").alias("node"), F.col("dst").alias("pivot"))]
+    found = [remaining.limit(0).toDF("node", "pivot")]
+    is_settled = F.col("ancestor") == F.col("descendant")
     for seed in count():
-        remaining, edge_count = _trim(remaining)
-        if edge_count == 0:
+        remaining, edge_count = materialize_and_measure(_trimmed(reusable(remaining)), F.count("*"))
+        if not edge_count:
             break
-        labels = _lowest_ranked_relatives(remaining, seed)
-        is_settled = F.col("ancestor") == F.col("descendant")
+        labels, unsettled = materialize_and_measure(_lowest_ranked_relatives(remaining, seed), F.count_if(~is_settled))
         found.append(labels.where(is_settled).select("node", "ancestor"))
-        open_labels = labels.where(~is_settled)
-        labelled = skew_join(remaining, open_labels.withColumnRenamed("node", "src"), "src")
-        remaining = skew_join(
-            labelled, open_labels.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"], "semi"
-        ).select("src", "dst")
+        if not unsettled:
+            break
+        remaining = _edges_among(remaining, labels.where(~is_settled))
     pivots = reduce(DataFrame.union, found)
     components = pivots.groupBy("pivot").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return skew_join(pivots, components.where(F.col("size") > 1), "pivot").select("node", "component", "size")
-
-
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Peel off edges that start where nothing enters or end where nothing leaves, for as long as it pays."""
-    edges, size = materialize_and_measure(edges, F.count("*"))
-    while size:
-        entered = edges.select(F.col("dst").alias("src")).distinct()
-        left = edges.select(F.col("src").alias("dst")).distinct()
-        inner = skew_join(skew_join(edges, entered, "src", "semi"), left, "dst", "semi").select("src", "dst")
-        before = size
-        edges, size = materialize_and_measure(inner, F.count("*"))
-        if size > before * _WORTH_TRIMMING_AGAIN:
-            break
-    return edges, size
+    return materialize(skew_join(pivots, components.where(F.col("size") > 1), "pivot").drop("pivot"))
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Peel off a few layers of nodes that nothing enters or nothing leaves, which is most of a lineage graph."""
+    links = edges.select(F.stack(F.lit(2), "src", "dst", F.lit(True), "dst", "src", F.lit(False)))
+    links = links.toDF("node", "neighbour", "enters_neighbour")
+
+    def passed_through(live_links: DataFrame) -> DataFrame:
+        is_two_sided = F.bool_or("enters_neighbour") & ~F.bool_and("enters_neighbour")
+        sides = live_links.groupBy(F.col("neighbour").alias("node")).agg(is_two_sided.alias("is_two_sided"))
+        return sides.where("is_two_sided").select("node")
+
+    inner = passed_through(links)
+    for _ in range(_LAYERS_TRIMMED - 1):
+        inner = passed_through(skew_join(links, inner, "node"))
+    return _edges_among(edges, inner)
+
+
+def _edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges whose two ends are both a `node` of `nodes`, and agree in all its other columns."""
+    labels = nodes.columns[1:]
+    leaving = skew_join(edges, nodes.toDF("src", *labels), "src")
+    return skew_join(leaving, nodes.toDF("dst", *labels), ["dst", *labels], "semi").select("src", "dst")
 
 
 def _lowest_ranked_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """`node`, `ancestor` and `descendant`, by passing the lowest rank along and against the edges at once."""
-    both_ways = materialize(with_mirror_image(edges))
+    both_ways = with_mirror_image(edges)
     nodes = both_ways.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     own_label = F.struct(F.xxhash64(F.lit(seed), "node.name").alias("rank"), "node.name")
     labels = propagate(nodes.withColumns({"label": own_label, "depth": F.lit(0)}), 0, both_ways)
-    return materialize(
-        labels.groupBy(F.col("node.name").alias("node")).agg(
-            F.max(F.when(F.col("node.forward"), F.col("label.name"))).alias("ancestor"),
-            F.max(F.when(~F.col("node.forward"), F.col("label.name"))).alias("descendant"),
-        )
+    return labels.groupBy(F.col("node.name").alias("node")).agg(
+        F.max(F.when(F.col("node.forward"), F.col("label.name"))).alias("ancestor"),
+        F.max(F.when(~F.col("node.forward"), F.col("label.name"))).alias("descendant"),
     )

@@ -6,24 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.graph.propagation import propagate
-from tablewarden.scratch import materialize
+from tablewarden.scratch import reusable
 
 
 def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """`origin`, `node` and `depth` of the shortest path from each `origin` to all it reaches, itself included."""
-    return propagate(origins.select("origin", F.col("origin").alias("node"), _depth(0)), 0, materialize(edges))
+    return propagate(origins.select("origin", F.col("origin").alias("node"), _depth(0)), 0, edges)
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """`src`, `dst` and `depth` of the shortest path between each pair of different, connected nodes."""
-    edges = materialize(edges.where(F.col("src") != F.col("dst")))
+    edges = reusable(edges.where(F.col("src") != F.col("dst")))
     pairs = propagate(edges.select("src", F.col("dst").alias("node"), _depth(1)), 1, edges)
     return pairs.where(F.col("src") != F.col("node")).select("src", F.col("node").alias("dst"), "depth")
 
 
 def longest_path_lengths(acyclic_edges: DataFrame) -> DataFrame:
     """`node` and the `length` of the longest path that ends in it, for each node that an edge enters."""
-    edges = materialize(acyclic_edges)
+    edges = reusable(acyclic_edges)
     entered = edges.select(F.col("dst").alias("node"), _depth(1)).distinct()
     return propagate(entered, 1, edges, best=F.max).withColumnRenamed("depth", "length")
 

@@ -7,18 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize, materialize_and_measure
+from tablewarden.operators.graph.branching import branching
+from tablewarden.operators.joins import fan_out_join, skew_join
+from tablewarden.plans.size import fits_broadcast
+from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
-_HOPS_PER_CHECKPOINT = 4
+Aggregate = Callable[[Column | str], Column]
+
+_HOPS_PER_PASS = 4
+# From this depth on, steps are doubled in length up to the longest, as long as they hardly branch.
 _DEEP = 16
 _LONGEST_STEP = 16
 
 
-def propagate(
-    reached: DataFrame, depth: int, edges: DataFrame, best: Callable[[Column | str], Column] = F.min
-) -> DataFrame:
-    """Carry rows of `node` and `depth` along materialized `edges` until no node gets a better one.
+def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate = F.min) -> DataFrame:
+    """Carry rows of `node` and `depth` along `edges` until no node gets a better one.
 
     Rows compete at a node by their `label`, if they have that column, and then by `depth`; `best` is `min` or
     `max`. Rows that differ in any other column don't compete. Only the rows at the given depth set out, and
@@ -27,37 +30,39 @@ def propagate(
     A search that goes on for long is on chain-like edges. It then takes steps of several edges at once, so that
     a depth of thousands needs dozens of passes.
     """
-    steps = edges.select(F.col("src").alias("node"), "dst", F.lit(1).alias("length"))
+    steps = reusable(edges).selectExpr("src", "dst", "1 AS length")
     step_length = 1
     while True:
-        frontier = found = reached.where(F.col("depth") == depth)
-        for hop in range(1, _HOPS_PER_CHECKPOINT + 1):
-            moved = skew_join(found, steps, "node").withColumns({"node": F.col("dst"), "depth": F.expr("depth + length")})
-            known = reached if hop == _HOPS_PER_CHECKPOINT else frontier
-            found = _best_rows(known.unionByName(moved.drop("dst", "length")), best)
-        reached, deepest = materialize_and_measure(found, F.max("depth"))
-        depth += _HOPS_PER_CHECKPOINT * step_length
+        reached, deepest = materialize_and_measure(_one_pass(reached, depth, steps, best), F.max("depth"))
+        depth += _HOPS_PER_PASS * step_length
         if deepest != depth:
             return reached
-        if depth >= _DEEP and step_length < _LONGEST_STEP and _branching(steps) <= 2 * step_length:
+        if depth >= _DEEP and step_length < _LONGEST_STEP and branching(steps) <= 2 * step_length:
             steps, step_length = _doubled(steps, best), 2 * step_length
 
 
-def _best_rows(rows: DataFrame, best: Callable[[Column | str], Column]) -> DataFrame:
+def _one_pass(reached: DataFrame, depth: int, steps: DataFrame, best: Aggregate) -> DataFrame:
+    """Move the frontier several hops on. All that was reached before is shuffled in the last hop only."""
+    one_row_per_node = set(reached.columns) <= {"node", "label", "depth"}
+    join = skew_join if one_row_per_node or fits_broadcast(steps) else fan_out_join
+    leaving = steps.withColumnRenamed("src", "node")
+    arrival = {"node": F.col("dst"), "depth": F.expr("depth + length")}
+    frontier = found = reached.where(F.col("depth") == depth)
+    for hop in range(1, _HOPS_PER_PASS + 1):
+        moved = join(found, leaving, "node").withColumns(arrival)
+        known = reached if hop == _HOPS_PER_PASS else frontier
+        found = _best_rows(known.union(moved.select(known.columns)), best)
+    return found
+
+
+def _best_rows(rows: DataFrame, best: Aggregate) -> DataFrame:
     groups = rows.groupBy([name for name in rows.columns if name not in ("label", "depth")])
     if "label" not in rows.columns:
         return groups.agg(best("depth").alias("depth"))
     return groups.agg(best(F.struct("label", "depth")).alias("best")).select("*", "best.*").drop("best")
 
 
-def _branching(steps: DataFrame) -> float:
-    """How many steps can follow a step, on average. Counted from degrees, without forming the pairs."""
-    ends = steps.select("node", F.lit(1.0).alias("leaving")).union(steps.select("dst", F.lit(0.0)))
-    degrees = ends.groupBy("node").agg(F.sum("leaving").alias("outs"), F.sum(1 - F.col("leaving")).alias("ins"))
-    return degrees.select(F.sum(F.col("ins") * F.col("outs")) / F.sum("outs")).first()[0]
-
-
-def _doubled(steps: DataFrame, best: Callable[[Column | str], Column]) -> DataFrame:
-    pairs = skew_join(steps.toDF("node", "via", "first"), steps.toDF("via", "dst", "second"), "via")
-    both = steps.union(pairs.select("node", "dst", F.col("first") + F.col("second")))
-    return materialize(both.groupBy("node", "dst").agg(best("length").alias("length")))
+def _doubled(steps: DataFrame, best: Aggregate) -> DataFrame:
+    pairs = skew_join(steps.toDF("src", "via", "first"), steps.toDF("via", "dst", "second"), "via")
+    both = steps.union(pairs.selectExpr("src", "dst", "first + second"))
+    return materialize(both.groupBy("src", "dst").agg(best("length").alias("length")))

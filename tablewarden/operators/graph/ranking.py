@@ -1,52 +1,76 @@
-"""PageRank (Brin and Page, 1998) with a guaranteed relative error."""
+"""PageRank (Brin and Page, 1998) with a guaranteed relative error.
+
+With M the matrix of link shares and b the base scores, the scores are b + Mb + MMb + ... A cycle keeps that sum
+going for some fifty terms, and there are two ways to get through them in few passes. While the graph hardly
+branches, M is squared: the same sum arises from MM and b + Mb in half as many terms. After that, only the part
+of a score that hasn't been passed on yet travels, so nodes drop out of the work as they settle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.graph.branching import branching
 from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize, materialize_and_measure
+from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
-_STEPS_PER_CHECKPOINT = 4
+_SQUARINGS = 4
+_MAX_BRANCHING = 4
+_STEPS_PER_PASS = 4
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """`node` and `score`, where score = 1 - damping + damping * (the shares that its in-edges bring).
 
-    A node divides its score evenly among its out-edges; without any it passes nothing on. Only the part of a
-    score that hasn't been passed on yet travels, so nodes drop out of the work as they settle. Once that part
-    is below `tolerance` times the base score everywhere, every score is within `tolerance` of its true value.
+    A node divides its score evenly among its out-edges; without any it passes nothing on. Once the part that is
+    still to be passed on is below `tolerance` times the base score everywhere, every score is within `tolerance`
+    of its true value.
     """
     base = 1 - damping
-    edges = materialize(edges)
-    fan_out = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    links = materialize(skew_join(edges, fan_out, "src").withColumnRenamed("src", "node"))
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    state = materialize(nodes.select("node", F.lit(0.0).alias("passed"), F.lit(base).alias("pending")))
+    edges = reusable(edges)
+    shares = skew_join(edges, edges.groupBy("src").agg((damping / F.count("*")).alias("share")), "src")
+    # Base scores are kept as shares that come from no node, so that one join squares M and adds Mb to b.
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("dst")).distinct()
+    system = materialize(shares.unionByName(nodes.withColumn("share", F.lit(base)), allowMissingColumns=True))
+    for _ in range(_SQUARINGS):
+        if not 0 < branching(_links(system)) <= _MAX_BRANCHING:
+            break
+        system = materialize(_squared(system))
+
+    links = _links(system).withColumnRenamed("src", "node")
+    state = system.where("src IS NULL").selectExpr("dst AS node", "0D AS passed", "share AS pending")
     largest = base
     while largest is not None and largest > tolerance * base:
         state, largest = materialize_and_measure(_pass_on(state, links, tolerance * base), F.max("pending"))
-    return state.select("node", (F.col("passed") + F.col("pending")).alias("score"))
+    return state.selectExpr("node", "passed + pending AS score")
+
+
+def _links(system: DataFrame) -> DataFrame:
+    return system.where("src IS NOT NULL")
+
+
+def _squared(system: DataFrame) -> DataFrame:
+    pairs = skew_join(system.toDF("src", "via", "first"), _links(system).toDF("via", "dst", "second"), "via")
+    terms = system.where("src IS NULL").union(pairs.selectExpr("src", "dst", "first * second"))
+    return terms.groupBy("src", "dst").agg(F.sum("share").alias("share"))
 
 
 def _pass_on(state: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Move the pending amounts above `threshold` several edges on, booking them wherever they pass.
+    """Move the pending amounts above `threshold` several links on, booking them wherever they pass.
 
-    With M the link matrix and r those amounts, `passed` grows by r + M(r + M(r + ...)) and r becomes
-    M(M(M(... r))). Nested like this, both sums share one chain of joins.
+    With r those amounts, `passed` grows by r + M(r + M(r + ...)) and r becomes M(M(M(... r))). Nested like
+    this, both sums share one chain of joins.
     """
     is_active = F.col("pending") > threshold
     active = state.where(is_active)
-    booked = active.select("node", F.col("pending").alias("passed"), F.lit(0.0).alias("pending"))
+    booked = active.selectExpr("node", "pending AS passed", "0D AS pending")
     resting = state.withColumn("pending", F.when(is_active, 0.0).otherwise(F.col("pending")))
+    sums = [F.sum(name).alias(name) for name in ("passed", "pending")]
     flow = active.withColumn("passed", F.lit(0.0))
-    for step in range(1, _STEPS_PER_CHECKPOINT + 1):
-        moved = skew_join(flow, links, "node").select(
-            "dst", F.col("passed") * F.col("share"), F.col("pending") * F.col("share")
-        )
-        parts = booked.union(moved)
-        if step == _STEPS_PER_CHECKPOINT:
+    for step in range(1, _STEPS_PER_PASS + 1):
+        parts = booked.union(skew_join(flow, links, "node").selectExpr("dst", "passed * share", "pending * share"))
+        if step == _STEPS_PER_PASS:
             parts = parts.union(resting)
-        flow = parts.groupBy("node").agg(F.sum("passed").alias("passed"), F.sum("pending").alias("pending"))
+        flow = parts.groupBy("node").agg(*sums)
     return flow

@@ -1,91 +1,86 @@
-"""An equi-join in which no key, however frequent, is left to a single task."""
+"""Equi-joins in which no key, however frequent, is left to a single task.
+
+A key can overload a task in two ways. It may bring too many rows in, which adaptive execution sees and repairs
+if the plan allows it: `skew_join`. Or its few rows may have very many partners each, which no shuffle
+statistic shows and which takes salting: `fan_out_join`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.plans.size import fits_broadcast, is_scan
-from tablewarden.scratch import materialize
-from tablewarden.session import shuffle_partitions
-
+from tablewarden.plans.size import fits_broadcast
+from tablewarden.scratch import materialize_and_measure, reusable
+from tablewarden.session import shuffle_partitions, splits_skewed_joins
 
-def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", fans_out: bool = False
-) -> DataFrame:
-    """`left.join(right, on, how)` for `inner`, `left`, `semi` and `anti`, safe when keys are hot.
 
-    A side is broadcast only if its stored size is within the session's broadcast threshold. A side derived
-    from larger inputs is first computed and measured, because filters and aggregates often shrink it by
-    orders of magnitude that no estimate shows. If both sides stay large, the hot keys are salted.
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """`left.join(right, on, how)` for `inner`, `left`, `semi` and `anti`, where keys of `left` may be hot.
 
-    Set `fans_out` if a row may find very many partners: the rows of the side that isn't broadcast are then
-    dealt over all tasks, however few they are.
+    A right side within the broadcast threshold is broadcast. Beyond it, Spark splits an oversized partition only
+    if both sides come straight from a shuffle and nothing above relies on the join's partitioning. So it gives up
+    on the commonest cases: a right side that was aggregated by the key, and a further step on the same key.
+    Joining on the key's hash as well rules both out. In a session without adaptive execution, hot keys are salted.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), keys, how)
+    if not splits_skewed_joins(left.sparkSession):
+        return _salted_join(reusable(left), reusable(right), keys, how)
+    key_hash = _key_hash(left, keys)
+    return left.select("*", key_hash).join(right.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
-    def dealt(side: DataFrame) -> DataFrame:
-        return side.repartition(shuffle_partitions(side.sparkSession)) if fans_out else side
-
-    if not fits_broadcast(right):
-        right = _stored(right)
-        if not fits_broadcast(right):
-            left = _stored(left)
-            if how == "inner" and fits_broadcast(left):
-                return F.broadcast(left).join(dealt(right), keys)
-            return salted_join(left, right, keys, how)
-    # Small inputs may still derive a large side, so only stored rows get the hint. Spark measures the others.
-    return dealt(left).join(F.broadcast(right) if is_scan(right) else right, keys, how)
 
+def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join whose result may be far larger than its sides, because keys repeat in both.
 
-def measures_small(rows: DataFrame) -> bool:
-    """Whether a filter or aggregate of one table may be broadcast. Computes it if the table is too large to tell."""
-    return fits_broadcast(rows) or fits_broadcast(materialize(rows))
+    If `right` is within the broadcast threshold, the rows of `left` are dealt over all tasks, however few they
+    are. Otherwise both sides are counted by key and the heavy keys are salted.
+    """
+    keys = _as_list(on)
+    if not fits_broadcast(right):
+        right = reusable(right)
+    if fits_broadcast(right):
+        return left.repartition(shuffle_partitions(left.sparkSession)).join(F.broadcast(right), keys)
+    return _salted_join(reusable(left), right, keys, "inner")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that cuts the work on each hot key into a grid of tasks.
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join that cuts the work on each hot key into a grid of tasks. It reads both sides twice.
 
     A hot key's left rows are divided into slices and its right rows repeated once per slice. An inner join
     does the same the other way too, so that a key which is hot on both sides has neither side in one task.
     """
-    common = left.select(keys).union(right.select(keys)).schema
-    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
-    right = right.where(_has_keys(keys))
+    key_hash = _key_hash(left, keys)
+    has_keys = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    right = right.where(has_keys)
     if how in ("inner", "semi"):
-        left = left.where(_has_keys(keys))
-    grid = materialize(_hot_key_grid(left, right, key_hash, split_right=how == "inner"))
-    if grid.isEmpty():
+        left = left.where(has_keys)
+    grid, hot_keys = materialize_and_measure(_hot_key_grid(left, right, key_hash, how == "inner"), F.count("*"))
+    if not hot_keys:
         return left.join(right, keys, how)
     slices = ["_left_slice", "_right_slice"]
     salted_left = _salted(left, grid, key_hash, own="_left_slice", other="_right_slice")
     salted_right = _salted(right, grid, key_hash, own="_right_slice", other="_left_slice")
+    # A stated number of tasks keeps Spark from merging slices again because their input is small.
+    tasks = shuffle_partitions(left.sparkSession)
+    salted_left, salted_right = (side.repartition(tasks, *keys, *slices) for side in (salted_left, salted_right))
     return salted_left.join(salted_right, keys + slices, how).drop(*slices)
 
 
-def _stored(side: DataFrame) -> DataFrame:
-    return side if is_scan(side) else materialize(side)
-
-
-def _has_keys(keys: list[str]) -> Column:
-    condition = F.lit(True)
-    for key in keys:
-        condition &= F.col(key).isNotNull()
-    return condition
-
-
 def _hot_key_grid(left: DataFrame, right: DataFrame, key_hash: Column, split_right: bool) -> DataFrame:
     """The slices per side for each key that brings more than one task's fair share of rows in and out.
 
-    Fewer keys than there are shuffle partitions can do so, which bounds the size of the result.
+    Fewer keys than there are shuffle partitions can do so, which bounds the result and lets it be broadcast.
     """
-    sides = left.select(key_hash.alias("_key_hash"), F.lit(True).alias("is_left")).union(
-        right.select(key_hash, F.lit(False))
-    )
+    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
     counts = sides.groupBy("_key_hash").agg(
         F.count_if("is_left").cast("double").alias("lefts"),
         F.count_if(~F.col("is_left")).cast("double").alias("rights"),
@@ -113,9 +108,19 @@ def _salted(side: DataFrame, grid: DataFrame, key_hash: Column, own: str, other:
     hashable = [side[name] for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind]
     own_slices, other_slices = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
     return (
-        side.withColumns({"_key_hash": key_hash, own: F.xxhash64(F.spark_partition_id(), *hashable)})
+        side.select("*", key_hash, F.xxhash64(F.spark_partition_id(), *hashable).alias(own))
         .join(F.broadcast(grid), "_key_hash", "left")
         .withColumn(own, F.pmod(own, own_slices).cast("int"))
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_slices - 1)))
         .select(*side.columns, own, other)
     )
+
+
+def _key_hash(left: DataFrame, keys: list[str]) -> Column:
+    """A hash that is equal for equal keys on either side, even where the sides type a key differently."""
+    types = left.schema.toNullable()
+    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys)).alias("_key_hash")
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

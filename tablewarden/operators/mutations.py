@@ -1,19 +1,20 @@
 """UPDATE, DELETE and MERGE, which Spark lacks for Parquet tables.
 
 Each is a function from rows to rows, and a function that applies it to a stored table. The latter rewrite
-only the partitions that change. As in SQL, a null condition selects no row and a null key matches nothing.
+only the folders that change. As in SQL, a null condition selects no row and a null key matches nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import skew_join
+from tablewarden.plans.size import fits_broadcast
 from tablewarden.scratch import materialize
-from tablewarden.sources.stored_table import StoredTable
+from tablewarden.sources.stored_table import Batch, StoredTable
 
 
 def updated(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -31,7 +32,11 @@ def without(rows: DataFrame, condition: Column) -> DataFrame:
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key doesn't occur in the target, repeats included."""
-    return skew_join(source, target.select(*keys).distinct(), keys, "anti").select(source.columns)
+    known = target.select(*keys)
+    if not fits_broadcast(known) and fits_broadcast(source):
+        # A few rows are no reason to shuffle all keys of a large table.
+        known = known.join(F.broadcast(source), list(keys), "semi")
+    return skew_join(source, known.distinct(), keys, "anti").select(source.columns)
 
 
 def merged(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,9 +47,8 @@ def merged(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     """
     values = [name for name in target.columns if name not in keys]
     changes = source.groupBy(*keys).agg(F.count("*").alias("_sources"), F.first(F.struct(*values)).alias("_new"))
-    is_matched = F.when(
-        F.col("_sources") > 1, F.raise_error("Several source rows match the same target row")
-    ).otherwise(F.col("_sources").isNotNull())
+    ambiguous = F.raise_error("Several source rows match the same target row")
+    is_matched = F.when(F.col("_sources") > 1, ambiguous).otherwise(F.col("_sources").isNotNull())
     existing = skew_join(target, changes, keys, "left").withColumns(
         {
             **{name: F.when(is_matched, F.col("_new")[name]).otherwise(F.col(name)) for name in values},
@@ -63,13 +67,11 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def update_where(table: StoredTable, condition: Column, values: Mapping[str, Column]) -> None:
-    partitions = table.partitions_of(table.read().where(condition))
-    table.overwrite(updated(table.read(partitions), condition, values), partitions)
+    table.rewrite(condition, lambda rows: updated(rows, condition, values))
 
 
 def delete_where(table: StoredTable, condition: Column) -> None:
-    partitions = table.partitions_of(table.read().where(condition))
-    table.overwrite(without(table.read(partitions), condition), partitions)
+    table.rewrite(condition, lambda rows: without(rows, condition))
 
 
 def insert_missing(table: StoredTable, source: DataFrame, keys: Sequence[str]) -> None:
@@ -86,17 +88,17 @@ def upsert(table: StoredTable, source: DataFrame, keys: Sequence[str]) -> None:
         table.overwrite(merged(table.read(partitions), source, keys).drop("outcome"), partitions)
 
 
-def replace_by_key(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Put `rows` in place of the stored rows with the same key, in a table that has one row per key.
+def fold_into(
+    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+) -> None:
+    """Bring a table of aggregates up to date with further rows, rewriting only the partitions that they touch.
 
-    Unlike in a merge, null equals null, as it does in the grouping keys of an aggregate. In a partitioned
-    table, a row's partition must follow from its key.
+    `combine` reduces rows to one per key and keeps their columns, so that it can be applied to its own result
+    together with more rows. A row's partition must follow from its key.
     """
     if table.is_blank():
-        table.append(rows)
-        return
-    rows = materialize(rows)
-    partitions = table.partitions_of(rows)
-    key = F.struct(*keys).alias("_key")
-    kept = table.read(partitions).select("*", key).join(rows.select(key), "_key", "anti").drop("_key")
-    table.overwrite(kept.unionByName(rows), partitions)
+        table.append(combine(rows), batch)
+    elif not table.has_batch(batch):
+        changes = materialize(combine(rows))
+        partitions = table.partitions_of(changes)
+        table.overwrite(combine(table.read(partitions).unionByName(changes)), partitions, batch)

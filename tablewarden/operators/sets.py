@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.operators.joins import skew_join
+from tablewarden.operators.joins import fan_out_join, skew_join
 from tablewarden.scratch import materialize
 
 LARGE_SET = 1_000
@@ -30,19 +30,19 @@ def union_sizes(choices: DataFrame, sets: DataFrame, large_set: int = LARGE_SET)
     other large sets are expanded once for all keys that combine the same ones; only small sets are per key.
     """
     sets = materialize(sets)
-    sized = materialize(skew_join(choices, sets.groupBy("set").agg(F.count("*").alias("size")), "set"))
+    chosen = materialize(skew_join(choices, sets.groupBy("set").agg(F.count("*").alias("size")), "set"))
     is_large = F.col("size") > large_set
     profiles = materialize(
-        sized.groupBy("key").agg(
+        chosen.groupBy("key").agg(
             F.max(F.struct("size", "set"))["set"].alias("largest"),
             F.max("size").alias("largest_size"),
             fingerprint(F.when(is_large, F.col("set"))).alias("combination"),
         )
     )
-    others = skew_join(sized, profiles, "key").where(F.col("set") != F.col("largest"))
+    others = skew_join(chosen, profiles, "key").where(F.col("set") != F.col("largest"))
 
-    def beyond_largest(chosen: DataFrame) -> DataFrame:
-        elements = skew_join(chosen, sets, "set", fans_out=True).drop("set")
+    def beyond_largest(further: DataFrame) -> DataFrame:
+        elements = fan_out_join(further, sets, "set").drop("set")
         return skew_join(elements, sets.withColumnRenamed("set", "largest"), ["largest", "element"], "anti")
 
     shared = beyond_largest(others.where(is_large).select("combination", "largest", "set").distinct())
@@ -75,9 +75,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
     matches = _verified(_candidates(elements, threshold), elements, threshold).union(
         distinct_sets.select("set", "set", "size", F.lit(1.0))
     )
-    for side in "ab":
-        members = classes.select(F.col("delegate").alias(side), F.col("set").alias(f"set_{side}"))
-        matches = skew_join(matches, members, side, fans_out=side == "b")
+    members = classes.select("delegate", "set")
+    matches = fan_out_join(skew_join(matches, members.toDF("a", "set_a"), "a"), members.toDF("b", "set_b"), "b")
     return matches.where((F.col("a") != F.col("b")) | (F.col("set_a") < F.col("set_b"))).select(
         F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b"), "shared", "similarity"
     )
@@ -104,11 +103,10 @@ def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
     )
     # The smaller set of a pair must share a larger part of itself, so its prefix is shorter still.
     short_prefixes = prefixes.where(_reaches(F.col("tail"), 2 * F.col("size") - F.col("tail"), threshold))
-    pairs = skew_join(
+    pairs = fan_out_join(
         short_prefixes.toDF("element", "a", "size_a", "tail_a"),
         prefixes.toDF("element", "b", "size_b", "tail_b"),
         "element",
-        fans_out=True,
     )
     at_most = F.least("tail_a", "tail_b")
     a_is_smaller = F.struct("size_a", "a") < F.struct(F.col("size_b").alias("size_a"), F.col("b").alias("a"))
@@ -117,7 +115,7 @@ def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
-    of_a = skew_join(candidates, elements.select(F.col("set").alias("a"), "element"), "a", fans_out=True)
+    of_a = fan_out_join(candidates, elements.select(F.col("set").alias("a"), "element"), "a")
     of_both = skew_join(of_a, elements.select(F.col("set").alias("b"), "element"), ["b", "element"], "semi")
     overlaps = of_both.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")

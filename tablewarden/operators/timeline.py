@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.times import epoch_micros, floor_div
+from tablewarden.scratch import reusable
 
 SLICE_MICROS = 10 * 60 * 1_000_000
 
@@ -20,7 +21,7 @@ def with_previous(
     Time is cut into slices. One window runs inside each slice of a key, and a second one, with a single row
     per slice, carries values from slice to slice. Rows that have a value must have a non-null key.
     """
-    sliced = rows.withColumn("_slice", floor_div(micros, SLICE_MICROS))
+    sliced = reusable(rows).withColumn("_slice", floor_div(micros, SLICE_MICROS))
     position = F.when(value.isNotNull(), F.struct(micros, *ties))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from tablewarden.plans.tree import items
+from tablewarden.plans.tree import analyzed_plan, items
 from tablewarden.sources.stored_table import WRITE_FOLDER
 
 # How a value was derived, from the most to the least revealing. Along a chain of steps the last of these counts.
@@ -47,11 +47,11 @@ class ColumnTracer:
         self._intermediates: dict[str, Flow] = {}
 
     def trace(self, query: DataFrame) -> Flow:
-        return self._flow(_plan(query))
+        return self._flow(analyzed_plan(query))
 
     def see_through(self, query: DataFrame, stored: DataFrame) -> None:
         """Note that `stored` is an intermediate copy of `query`, whose plan no longer shows where it came from."""
-        self._intermediates[_source_name(_plan(stored))] = self.trace(query)
+        self._intermediates[_source_name(analyzed_plan(stored))] = self.trace(query)
 
     def _flow(self, node: JavaObject) -> Flow:
         inputs = [(child, self._flow(child)) for child in items(node.children())]
@@ -82,14 +82,16 @@ class ColumnTracer:
             for attribute, origins in zip(items(child.output()), flow.columns, strict=True)
         }
         if operator == "Expand":
-            return _by_position([self._origins(part, scope) for part in items(row)] for row in items(node.projections()))
+            rows = items(node.projections())
+            return _by_position([self._origins(part, scope) for part in items(row)] for row in rows)
         if operator == "Generate":
             unexplained = self._origins(node.generator(), scope)
         else:
             # What a Python or Scala function does with its input can't be seen, so all of the input counts.
             unexplained = _derived(set().union(*scope.values()), EXPR)
-        named = {_id(part): self._origins(part, scope) for part in items(node.expressions()) if part.nodeName() == "Alias"}
-        return [(scope | named).get(_id(attribute), unexplained) for attribute in items(node.output())]
+        aliases = (part for part in items(node.expressions()) if part.nodeName() == "Alias")
+        known = scope | {_id(alias): self._origins(alias, scope) for alias in aliases}
+        return [known.get(_id(attribute), unexplained) for attribute in items(node.output())]
 
     def _origins(self, expression: JavaObject, scope: dict[int, set[Origin]]) -> set[Origin]:
         name = expression.nodeName()
@@ -101,10 +103,6 @@ class ColumnTracer:
         return _derived(set().union(*parts), _KIND_OF_EXPRESSION.get(name, EXPR))
 
 
-def _plan(query: DataFrame) -> JavaObject:
-    return query._jdf.queryExecution().analyzed()
-
-
 def _id(attribute: JavaObject) -> int:
     return attribute.exprId().id()
 
@@ -123,8 +121,9 @@ def _source_name(leaf: JavaObject) -> str:
         case "LogicalRelation" if leaf.catalogTable().isDefined():
             return leaf.catalogTable().get().qualifiedName()
         case "LogicalRelation" if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            path = leaf.relation().location().rootPaths().head().toString()
-            return path.partition(f"/{WRITE_FOLDER}")[0].rpartition("/")[2].removesuffix(".parquet")
+            return _table_at(leaf.relation().location().rootPaths().head().toString())
+        case "StreamingRelation" if leaf.dataSource().options().contains("path"):
+            return _table_at(leaf.dataSource().options().apply("path"))
         case "HiveTableRelation":
             return leaf.tableMeta().qualifiedName()
         case "DataSourceV2Relation":
@@ -135,3 +134,9 @@ def _source_name(leaf: JavaObject) -> str:
             return f"#checkpoint {leaf.rdd().id()}"
         case other:
             return f"#{other}"
+
+
+def _table_at(path: str) -> str:
+    """The table that the files at `path` belong to. The path of a stream ends in a glob of one name."""
+    name = path.partition(f"/{WRITE_FOLDER}")[0].rstrip("/").rpartition("/")[2]
+    return name.strip("{}").removesuffix(".parquet")

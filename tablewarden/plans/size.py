@@ -2,43 +2,27 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tablewarden.plans.tree import items
-from tablewarden.sources.files import Files
+from tablewarden.plans.tree import analyzed_plan, items
 
-_ROW_BY_ROW = {"Project", "Filter", "SubqueryAlias", "View"}
+_ROW_BY_ROW = {"Project", "Filter", "Generate", "SubqueryAlias", "View"}
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The stored size of everything that `frame` reads."""
-    leaves = items(frame._jdf.queryExecution().analyzed().collectLeaves())
-    return sum(_leaf_bytes(frame.sparkSession, leaf) for leaf in leaves)
+def input_bytes(query: DataFrame) -> int:
+    """The stored size of everything that `query` reads."""
+    return sum(int(leaf.computeStats().sizeInBytes()) for leaf in items(analyzed_plan(query).collectLeaves()))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether all that `frame` reads stays within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= limit
+def fits_broadcast(query: DataFrame) -> bool:
+    """Whether the size that Spark derives from the files below `query` is within its broadcast threshold."""
+    threshold = query.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(query._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's guess at the size of `frame`. It errs far upwards after a join."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_scan(frame: DataFrame) -> bool:
-    """Whether `frame` only filters and projects stored rows, so that reading it twice is cheap."""
-    node = frame._jdf.queryExecution().analyzed()
+def is_scan(query: DataFrame) -> bool:
+    """Whether `query` works on stored rows one by one, so that reading it again takes no shuffle."""
+    node = analyzed_plan(query)
     while node.nodeName() in _ROW_BY_ROW:
         node = node.child()
     return node.children().isEmpty()
-
-
-def _leaf_bytes(spark: SparkSession, leaf: JavaObject) -> int:
-    if leaf.nodeName() == "LogicalRDD":
-        checkpoint = leaf.rdd().getCheckpointFile()
-        if checkpoint.isDefined():
-            return Files(spark, checkpoint.get()).total_bytes()
-    return int(leaf.computeStats().sizeInBytes())

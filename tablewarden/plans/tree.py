@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame
+
+
+def analyzed_plan(query: DataFrame) -> JavaObject:
+    return query._jdf.queryExecution().analyzed()
 
 
 def items(sequence: JavaObject) -> list:

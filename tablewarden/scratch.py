@@ -1,20 +1,34 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+They are written as Parquet rather than with `checkpoint()`. A checkpoint keeps the optimizer's guess at its size,
+which after a join is too large by many orders of magnitude. Files have a true size, so Spark broadcasts them
+exactly when they are small, and it reads only the columns and row groups that a later step needs.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tablewarden.plans.size import estimated_bytes
+from tablewarden.plans.size import fits_broadcast, is_scan
+from tablewarden.sources.files import Files
+
+
+class Step(NamedTuple):
+    """Rows that stand in for a query although their plan no longer shows it, and the folder made for them."""
 
-_RUNAWAY_ESTIMATE = 2**2048
+    query: DataFrame
+    rows: DataFrame
+    folder: str | None = None
 
-# Each is called with a query and its stored copy whenever one is materialized.
-materialize_listeners: list[Callable[[DataFrame, DataFrame], None]] = []
+
+_step_listeners: ContextVar[tuple[Callable[[Step], None], ...]] = ContextVar("step_listeners", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,37 +38,70 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tablewarden-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewarden-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:12]}"
-
+    return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:16]}"
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder and return it without its lineage.
 
-    A checkpoint inherits the optimizer's size estimate, which squares with every self-join of a loop until
-    planning stalls on the arithmetic. A written table has a true size, so it is used once that starts.
-    """
-    spark = frame.sparkSession
+def materialize(query: DataFrame) -> DataFrame:
+    """Compute `query` once into the shared folder and return its rows without their lineage."""
+    spark = query.sparkSession
     folder = new_folder(spark, "step")
-    if estimated_bytes(frame) < _RUNAWAY_ESTIMATE:
-        stored = frame.checkpoint()
-    else:
-        frame.write.parquet(folder)
-        stored = spark.read.schema(frame.schema).parquet(folder)
-    for listener in materialize_listeners:
-        listener(frame, stored)
-    return stored
-
-
-def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize `frame` and evaluate one aggregate over it in the same pass."""
+    query.write.parquet(folder)
+    rows = spark.read.schema(query.schema).parquet(folder)
+    announce(Step(query, rows, folder))
+    return rows
+
+
+def materialize_and_measure(query: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize `query` and evaluate one aggregate over it in the same pass."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    rows = materialize(query.observe(observation, measure.alias("measure")))
+    return rows, observation.get["measure"]
+
+
+def reusable(query: DataFrame) -> DataFrame:
+    """`query` in a form that can be read many times: materialized, unless it is a plain scan already."""
+    return query if is_scan(query) else materialize(query)
+
+
+def sized(query: DataFrame) -> DataFrame:
+    """`query` in a form that Spark will broadcast if it is in fact small.
+
+    This is for a join side that a filter or an aggregate has probably shrunk to a few rows, such as one reader's
+    permissions. Left alone, Spark would find that out only after shuffling the other side.
+    """
+    return query if fits_broadcast(query) else materialize(query)
+
+
+def announce(step: Step) -> None:
+    for listener in _step_listeners.get():
+        listener(step)
+
+
+@contextmanager
+def watching_steps(listener: Callable[[Step], None]) -> Iterator[None]:
+    """Call `listener` with every intermediate result that is made inside the block."""
+    token = _step_listeners.set((*_step_listeners.get(), listener))
+    try:
+        yield
+    finally:
+        _step_listeners.reset(token)
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside the block when it ends. Nothing may read them afterwards."""
+    steps: list[Step] = []
+    try:
+        with watching_steps(steps.append):
+            yield
+    finally:
+        for step in steps:
+            if step.folder is not None:
+                Files(spark, step.folder).remove()

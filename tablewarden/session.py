@@ -13,7 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -44,3 +43,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution may split an oversized join partition, as it does by default."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)

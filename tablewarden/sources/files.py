@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,16 +11,13 @@ class Files:
     """The files below one folder, addressed by relative name."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = JavaClass("org.apache.hadoop.fs.Path", spark.sparkContext._gateway._gateway_client)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._path(folder)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(self._folder, name))
 
-    def total_bytes(self) -> int:
-        return self._system.getContentSummary(self._folder).getLength()
-
     def subfolders(self, name: str) -> list[str]:
         entries = self._system.listStatus(self._path(self._folder, name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
@@ -44,3 +40,7 @@ class Files:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def remove(self) -> None:
+        """Delete the folder and all below it. Only for an intermediate result that this run has written."""
+        self._system.delete(self._folder, True)

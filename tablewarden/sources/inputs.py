@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,5 +39,6 @@ class Inputs:
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows, built inside the JVM so that no Python worker has to start for them."""
     row_type = StructType.fromDDL(schema)
-    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(values.cast(ArrayType(row_type))))
+    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
+    values = F.from_json(F.lit(text), ArrayType(row_type), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(values))

@@ -21,15 +21,17 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.sources.files import Files
 
-WRITE_FOLDER = "data/_write="
+_WRITE = "_write"
+WRITE_FOLDER = f"data/{_WRITE}="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A value of the partition column as text. A table without that column has the single partition None.
 Partition = str | None
 
 
@@ -52,12 +54,17 @@ class Write(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
-    """A table at `location`, optionally partitioned by one column."""
+    """A table at `location`, optionally partitioned by one column. An existing table keeps its partitioning.
+
+    Writes to a partitioned table are rebalanced, so that a small partition gets one file and a large one as many
+    tasks as it needs. Pass `rebalance=False` to save that shuffle where each task has rows of few partitions.
+    """
 
     def __init__(
         self,
@@ -69,17 +76,17 @@ class StoredTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.name = self.location.rpartition("/")[2]
-        self.partition_by = partition_by
         self._listeners = listeners
         self._files = Files(spark, self.location)
         self._view_names: set[str] = set()
+        self.partition_by = self._current().partition_by if self.exists() else partition_by
 
     def exists(self) -> bool:
         return self._files.exists(_pointer(1))
 
-    def is_blank(self) -> bool:
-        """Whether the table is absent or has no data files."""
-        return not self._current().folders
+    def is_blank(self, partitions: Collection[Partition] | None = None) -> bool:
+        """Whether nothing has been written to the table, or to any of the given partitions."""
+        return not self._folders(partitions)
 
     def create(self, schema: StructType | str) -> StoredTable:
         """Create the table, empty, unless it exists."""
@@ -96,21 +103,22 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions only."""
-        version = self._existing()
-        folders = [name for name in version.folders if partitions is None or _partition(name) in partitions]
-        return self._scan(folders, StructType.fromJson(version.schema))
+        return self._scan(self._folders(partitions)).drop(_WRITE)
 
     def schema(self) -> StructType:
-        return StructType.fromJson(self._existing().schema)
+        schema = self._current().schema
+        if schema is None:
+            raise FileNotFoundError(f"There is no table at {self.location}")
+        return StructType.fromJson(schema)
 
     def expose(self, view_name: str) -> None:
         """Make the table readable from SQL under a name that follows every later write through this object."""
         self._view_names.add(view_name)
         self.read().createOrReplaceTempView(view_name)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, widen: bool = False) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, widen: bool = False, rebalance: bool = True) -> None:
         """Add rows by column name. With `widen`, their schema, which may have more fields, becomes the table's."""
-        self._store(rows if widen else self._conform(rows), replaces=(), batch=batch)
+        self._store(rows if widen else self._conform(rows), [], batch, rebalance)
 
     def overwrite(
         self,
@@ -121,17 +129,39 @@ class StoredTable:
     ) -> None:
         """Replace the whole table, schema included, or only the given partitions.
 
-        A listed partition for which `rows` has nothing ends up empty. Turn `rebalance` off if the rows are
-        already divided into the files that should result.
+        A listed partition for which `rows` has nothing ends up empty.
         """
-        self._store(rows if partitions is None else self._conform(rows), partitions, batch, rebalance)
+        self._store(rows if partitions is None else self._conform(rows), self._folders(partitions), batch, rebalance)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition] | None:
-        """The partitions that `rows` fall into, one value per folder; None if the table has no partitions."""
+    def rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the folders in which some row meets `condition` by `change` of all their rows.
+
+        Every append has its own folder in each partition. So a change to old rows leaves the newer appends
+        untouched, and as the rows that are read are already divided by partition, none is shuffled.
+        """
+        folders = self._folders()
+        if len(folders) > 1:
+            hits = self._scan(folders).where(condition).select(_WRITE, self.partition_value()).distinct()
+            places = set(map(tuple, hits.collect()))
+            folders = [name for name in folders if (_write_id(name), _partition(name)) in places]
+        rows = self._conform(change(self._scan(folders).drop(_WRITE)))
+        if folders:
+            self._store(rows, folders, batch=None, rebalance=False)
+
+    def truncate(self) -> None:
+        """Delete all rows, without reading any."""
+        self._switch_to(replace(self._current(), schema=self.schema().jsonValue(), folders=[]))
+
+    def partition_value(self) -> Column:
+        """The partition of a row. As in Spark's folder names, empty text counts as null."""
+        text = (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("string")
+        return F.when(text != "", text)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that `rows` fall into."""
         if self.partition_by is None:
-            return None
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return {value or None for (value,) in values.collect()}
+            return {None}
+        return {value for (value,) in rows.select(self.partition_value()).distinct().collect()}
 
     def version(self) -> int:
         """How often the table has changed, its creation included."""
@@ -146,35 +176,37 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders left by earlier versions and stopped writes. Deleted rows exist until these are removed."""
-        live = set(self._current().folders)
-        writes = [f"data/{name}" for name in self._files.subfolders("data")]
-        if self.partition_by is not None:
-            writes = [f"{write}/{name}" for write in writes for name in self._files.subfolders(write)]
-        return [f"{self.location}/{folder}" for folder in writes if folder not in live]
-
-    def _store(
-        self, rows: DataFrame, replaces: Collection[Partition] | None, batch: Batch | None, rebalance: bool = True
-    ) -> None:
+        live = set(self._folders())
+        folders = (name for write in self._files.subfolders("data") for name in self._folders_of(f"data/{write}"))
+        return [f"{self.location}/{name}" for name in folders if name not in live]
+
+    def _store(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, rebalance: bool) -> None:
         if self.has_batch(batch):
             return
         version = self._current()
-        schema = rows.schema.toNullable()
         added = self._write_folder(rows, f"{WRITE_FOLDER}v{version.number + 1}-{uuid.uuid4().hex[:8]}", rebalance)
-        kept = [name for name in version.folders if replaces is not None and _partition(name) not in replaces]
-        batches = {**version.batches, batch.source: batch.number} if batch else version.batches
-        self._switch_to(replace(version, schema=schema.jsonValue(), folders=kept + added, batches=batches))
+        self._switch_to(
+            replace(
+                version,
+                schema=rows.schema.toNullable().jsonValue(),
+                folders=sorted(set(version.folders).difference(replaced)) + added,
+                batches={**version.batches, batch.source: batch.number} if batch else version.batches,
+            )
+        )
         for listener in self._listeners:
-            listener(Write(self, rows, self._scan(added, schema)))
+            listener(Write(self, rows, self._scan(added).drop(_WRITE)))
 
     def _write_folder(self, rows: DataFrame, folder: str, rebalance: bool) -> list[str]:
-        if self.partition_by is None:
-            rows.write.parquet(f"{self.location}/{folder}")
-            return [folder]
-        if rebalance:
-            # One file for a small partition, and as many tasks as it needs for a large one.
+        if self.partition_by and rebalance:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(f"{self.location}/{folder}")
-        return [f"{folder}/{name}" for name in self._files.subfolders(folder)]
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=self.partition_by)
+        return self._folders_of(folder)
+
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._files.subfolders(write)] if self.partition_by else [write]
+
+    def _folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        return [name for name in self._current().folders if partitions is None or _partition(name) in partitions]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
@@ -184,20 +216,13 @@ class StoredTable:
             raise ValueError(f"Table {self.name} has no columns named {unknown}")
         return rows.to(schema)
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders, with the write that each came by as a further column."""
+        schema = self.schema().add(_WRITE, "string")
         if not folders:
-            return self.spark.range(0).select().to(schema)
-        paths = [f"{self.location}/{name}" for name in folders]
-        if self.partition_by is None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.location}/data").parquet(*paths)
-        return rows.to(schema)
-
-    def _existing(self) -> _Version:
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.location}")
-        return version
+            return self.spark.range(0).limit(0).select().to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
+        return reader.parquet(*(f"{self.location}/{name}" for name in folders)).to(schema)
 
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
@@ -212,7 +237,7 @@ class StoredTable:
         return _Version(**json.loads(self._files.read_text(_pointer(last)))) if last else _Version()
 
     def _switch_to(self, changed: _Version) -> None:
-        version = replace(changed, number=changed.number + 1)
+        version = replace(changed, number=changed.number + 1, partition_by=self.partition_by)
         self._files.publish_text(_pointer(version.number), json.dumps(asdict(version)))
         for view_name in self._view_names:
             self.read().createOrReplaceTempView(view_name)
@@ -222,6 +247,10 @@ def _pointer(number: int) -> str:
     return f"versions/{number}.json"
 
 
+def _write_id(folder: str) -> str:
+    return folder.removeprefix(WRITE_FOLDER).partition("/")[0]
+
+
 def _partition(folder: str) -> Partition:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    value = unquote(folder.removeprefix(WRITE_FOLDER).partition("=")[2])
+    return None if value in ("", _NULL_PARTITION) else value

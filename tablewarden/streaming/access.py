@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewarden.access.permissions import PERMISSION_COLUMNS, latest_changes
 from tablewarden.access.views import Source, current_rows, masked_customers
 from tablewarden.customers.masking import masked_columns
+from tablewarden.operators.mutations import fold_into
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
@@ -30,8 +31,7 @@ def maintain_current_permissions(warehouse: Warehouse, permission_feed: DataFram
 
     def store(rows: DataFrame, batch: Batch) -> None:
         changes_without_email(warehouse).append(rows.where(F.col("analyst_email").isNull()).drop("bucket"), batch)
-        buckets = table.partitions_of(rows.dropna(subset="analyst_email"))
-        table.overwrite(latest_changes(table.read(buckets).unionByName(rows)), buckets, batch)
+        fold_into(table, rows, latest_changes, batch)
 
     run_batches(changes, warehouse.checkpoint(table.name), store)
     return table.read().drop("bucket")

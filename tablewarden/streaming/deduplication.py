@@ -1,8 +1,4 @@
-"""Taking each audit event once, however late it or its copies arrive.
-
-A watermark would drop late events, and stream state without one would hold every event id forever. Here the
-stored table is the memory: copies share their event time, so a batch is compared with the weeks it touches.
-"""
+"""Taking each audit event once, however late it or its copies arrive."""
 
 from __future__ import annotations
 
@@ -10,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.audit.events import catalog_events
-from tablewarden.functions.times import monday_of
+from tablewarden.functions.times import monday_of, utc_date
 from tablewarden.names import CATALOG_SERVICE
+from tablewarden.scratch import materialize, sized
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
@@ -19,15 +16,22 @@ from tablewarden.streaming.runner import run_batches
 WEEK = "week"
 
 
-def event_week() -> Column:
-    return monday_of(F.col("event_date")).alias(WEEK)
+def week_of(epoch_ms: Column) -> Column:
+    """The partition under which streams file what happened at that time."""
+    return monday_of(utc_date(epoch_ms)).alias(WEEK)
 
 
 def unseen_events(events: DataFrame, seen: StoredTable) -> DataFrame:
-    """The distinct rows of a batch whose `event_id` a table partitioned by week doesn't hold."""
+    """The distinct rows of a batch whose `event_id` a table partitioned by week doesn't hold.
+
+    Copies share their event time, so only the ids of the batch's own weeks are read. They are first cut down to
+    those of the batch, which for a batch of ordinary size takes no shuffle of stored rows.
+    """
     if seen.is_blank():
         return events.distinct()
-    return events.distinct().join(seen.read(seen.partitions_of(events)).select("event_id"), "event_id", "anti")
+    events = materialize(events.distinct())
+    repeats = seen.read(seen.partitions_of(events)).select("event_id").join(events, "event_id", "semi")
+    return events.join(sized(repeats), "event_id", "anti")
 
 
 def store_catalog_events(warehouse: Warehouse, audit_events: DataFrame) -> DataFrame:
@@ -41,12 +45,12 @@ def store_catalog_events(warehouse: Warehouse, audit_events: DataFrame) -> DataF
         "event_date",
         "table_name",
         "error_message",
-        event_week(),
+        week_of(F.col("event_ms")),
     )
     table = warehouse.table(CATALOG_SERVICE, partition_by=WEEK).create(events.schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        table.append(unseen_events(rows, table), batch)
+        table.append(unseen_events(rows, table), batch, rebalance=False)
 
     run_batches(events, warehouse.checkpoint(table.name), store)
     return table.read().drop(WEEK)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.names import DEFAULT_READER
 from tablewarden.sources.inputs import Inputs
 from tablewarden.sources.warehouse import Warehouse
-from tablewarden.streaming import access, deduplication, monitors, sessions
+from tablewarden.streaming import access, deduplication, grant_use, monitors, sessions
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str, root: str | None =
 def stream_grant_then_access(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Flag tables that a user requested within an hour of being granted them."""
     inputs = Inputs(spark, data_dir)
-    return monitors.match_grants_with_use(
+    return grant_use.match_grants_with_use(
         Warehouse(spark, root), inputs.stream("grant_log"), inputs.stream("audit_events")
     )
 

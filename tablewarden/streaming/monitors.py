@@ -1,8 +1,4 @@
-"""Running totals and alerts on the audit stream, built on Spark's stateful operators.
-
-By default no row is too late to count, so their state is never dropped. Pass `lateness`, such as "7 days", to
-bound the state by a watermark and give up the rows that arrive later than that.
-"""
+"""Running totals and alerts on the audit stream."""
 
 from __future__ import annotations
 
@@ -10,99 +6,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.audit.events import flatten, table_requests, was_denied
-from tablewarden.functions.times import HOUR_MS, epoch_micros, floor_div, monday_of, utc_date
-from tablewarden.operators.mutations import replace_by_key
+from tablewarden.operators.joins import skew_join
+from tablewarden.operators.mutations import fold_into
 from tablewarden.scratch import materialize
+from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
-from tablewarden.streaming.deduplication import WEEK, event_week
+from tablewarden.streaming.deduplication import WEEK, week_of
 from tablewarden.streaming.runner import run_batches
 
+_USER_WINDOW = ["email", "window_start", WEEK]
+
 
-def maintain_request_totals(warehouse: Warehouse, audit_events: DataFrame, lateness: str | None = None) -> DataFrame:
+def maintain_request_totals(warehouse: Warehouse, audit_events: DataFrame) -> DataFrame:
     """Keep the requests, denials and last request time of each table and UTC day, and return them."""
-    totals = (
-        _watermarked(table_requests(audit_events), "date_time", lateness)
-        .groupBy(F.window("date_time", "1 day"), "event_date", "table_name")
-        .agg(F.count("*").alias("queries"), F.count_if(was_denied()).alias("denied"), F.max("event_ms").alias("last_ms"))
-        .drop("window")
-    )
-    return _keep_updated(warehouse, "table_request_totals", totals.select("*", event_week()), ["event_date", "table_name"])
-
-
-def maintain_denial_alerts(
-    warehouse: Warehouse, audit_events: DataFrame, min_denials: int = 5, lateness: str | None = None
-) -> DataFrame:
-    """Keep an alert for each user and sliding ten-minute window with many denials, and return them."""
-    denials = _watermarked(flatten(audit_events).where(was_denied()).dropna(subset="email"), "date_time", lateness)
-    # A stream can't count distinct values. So each denial becomes one row for its event and one for its table,
-    # and these are made distinct before they are counted.
-    facts = (
-        denials.select("email", F.window("date_time", "10 minutes", "5 minutes"), "event_id", "table_name")
-        .withColumn("for_event", F.explode(F.lit([True, False])))
-        .select(
-            "email",
-            "window",
-            F.when(F.col("for_event"), F.col("event_id")).alias("event_id"),
-            F.when(~F.col("for_event"), F.col("table_name")).alias("table_name"),
-        )
-        .dropDuplicates()
-    )
-    alerts = (
-        facts.groupBy("email", "window")
-        .agg(F.count("event_id").alias("denials"), F.count("table_name").alias("tables_tried"))
-        .where(F.col("denials") >= min_denials)
-        .select("email", F.col("window.start").alias("window_start"), "denials", "tables_tried")
-        .withColumn(WEEK, monday_of(utc_date(F.unix_millis("window_start"))))
+    requests = table_requests(audit_events).select(
+        "event_date",
+        "table_name",
+        week_of(F.col("event_ms")),
+        F.lit(1).cast("bigint").alias("queries"),
+        was_denied().eqNullSafe(True).cast("bigint").alias("denied"),
+        F.col("event_ms").alias("last_ms"),
     )
-    return _keep_updated(warehouse, "denial_alerts", alerts, ["email", "window_start"])
+    totals = warehouse.table("table_request_totals", partition_by=WEEK).create(requests.schema)
+    run_batches(requests, warehouse.checkpoint(totals.name), lambda rows, batch: fold_into(totals, rows, _sums, batch))
+    return totals.read().drop(WEEK)
 
 
-def match_grants_with_use(
-    warehouse: Warehouse,
-    grant_log: DataFrame,
-    audit_events: DataFrame,
-    within_ms: int = HOUR_MS,
-    lateness: str | None = None,
-) -> DataFrame:
-    """Append each request that a user made for a table soon after being granted it, and return all so far.
+def maintain_denial_alerts(warehouse: Warehouse, audit_events: DataFrame, min_denials: int = 5) -> DataFrame:
+    """Keep an alert for each user and sliding ten-minute window with many denials, and return them.
 
-    The streams are joined on a time slot as well as on user and table. So a service account that requests one
-    table all day is spread over tasks, and a grant is compared with nearby requests only.
+    Distinct counts can't be added up, so the denials are stored too and a batch recounts the windows it touches.
     """
-    issued_micros = epoch_micros(F.col("issued_at"))
-    grant_slot = floor_div(issued_micros, within_ms * 1000)
-    grants = grant_log.where(F.col("verb") == "GRANT").select(
-        "statement_id",
-        F.col("principal").alias("email"),
-        F.col("securable").alias("table_name"),
-        F.explode(F.array(grant_slot, grant_slot + 1)).alias("slot"),
-        F.timestamp_micros(issued_micros).alias("granted"),
-        F.col("issued_by").eqNullSafe(F.col("principal")).alias("self_granted"),
-    )
-    requests = table_requests(audit_events).select(
-        "event_id", "email", "table_name", floor_div(F.col("event_ms"), within_ms).alias("slot"), "date_time"
+    denials = (
+        flatten(audit_events)
+        .where(was_denied() & F.col("email").isNotNull())
+        .withColumn("window_start", F.window("date_time", "10 minutes", "5 minutes")["start"])
+        .select("email", "window_start", week_of(F.unix_millis("window_start")), "event_id", "table_name")
     )
-    deadline = F.col("granted") + F.expr(f"INTERVAL {within_ms} MILLISECONDS")
-    delay_ms = floor_div(F.unix_micros("date_time") - F.unix_micros("granted"), 1000)
-    matches = (
-        _watermarked(grants, "granted", lateness)
-        .join(_watermarked(requests, "date_time", lateness), ["email", "table_name", "slot"])
-        .where(F.col("date_time").between(F.col("granted"), deadline))
-        .select("statement_id", "event_id", "email", "table_name", delay_ms.alias("delay_ms"), "self_granted", "date_time")
-        .dropDuplicates(["statement_id", "event_id", "date_time"])
-        .drop("date_time")
+    history = warehouse.table("denials", partition_by=WEEK).create(denials.schema)
+    alerts = warehouse.table("denial_alerts", partition_by=WEEK).create(_denial_counts(history.read()).schema)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        new = relevant = materialize(rows.distinct())
+        if not history.is_blank():
+            earlier = history.read(history.partitions_of(new))
+            relevant = new.unionByName(skew_join(earlier, new.select(_USER_WINDOW).distinct(), _USER_WINDOW, "semi"))
+        fold_into(alerts, _denial_counts(relevant).where(F.col("denials") >= min_denials), _highest_counts, batch)
+        history.append(new, batch)
+
+    run_batches(denials, warehouse.checkpoint(alerts.name), store)
+    return alerts.read().drop(WEEK)
+
+
+def _sums(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("event_date", "table_name", WEEK).agg(
+        F.sum("queries").alias("queries"), F.sum("denied").alias("denied"), F.max("last_ms").alias("last_ms")
     )
-    table = warehouse.table("grants_used").create(matches.schema)
-    run_batches(matches, warehouse.checkpoint(table.name), lambda rows, batch: table.append(materialize(rows), batch))
-    return table.read()
 
 
-def _watermarked(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    return stream if lateness is None else stream.withWatermark(time, lateness)
+def _denial_counts(denials: DataFrame) -> DataFrame:
+    return denials.groupBy(_USER_WINDOW).agg(
+        F.count_distinct("event_id").alias("denials"), F.count_distinct("table_name").alias("tables_tried")
+    )
 
 
-def _keep_updated(warehouse: Warehouse, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
-    """Write each batch's changed groups over their stored rows, which is harmless to repeat."""
-    table = warehouse.table(name, partition_by=WEEK).create(aggregate.schema)
-    run_batches(aggregate, warehouse.checkpoint(name), lambda rows, _: replace_by_key(table, rows, keys), "update")
-    return table.read().drop(WEEK)
+def _highest_counts(alerts: DataFrame) -> DataFrame:
+    """A window's counts only ever grow, so the highest are the latest."""
+    return alerts.groupBy(_USER_WINDOW).agg(*(F.max(name).alias(name) for name in ("denials", "tables_tried")))

@@ -3,39 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame
 
-from tablewarden.session import session_settings
+from tablewarden.scratch import Step, announce, discarding_steps
 from tablewarden.sources.stored_table import Batch
 
-# State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 
-
-def run_batches(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, Batch], None], output_mode: str = "append"
-) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, Batch], None]) -> None:
     """Pass each batch to `store`, then stop. After a failure, the unfinished batch is passed again."""
     spark = stream.sparkSession
-    # Spark turns adaptive execution off for a stream with state, though the work on a finished batch can use it.
-    batch_settings = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def handle(rows: DataFrame, number: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with session_settings(rows.sparkSession, batch_settings):
-            store(rows, Batch(stream_id, number))
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        announce(Step(stream, rows))
+        with discarding_steps(spark):
+            store(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
+    # Spark calls back on a thread of its own, which wouldn't know who is watching the caller's steps.
+    caller = copy_context()
+    writer = stream.writeStream.foreachBatch(lambda rows, number: caller.run(handle, rows, number))
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

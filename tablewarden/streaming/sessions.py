@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.audit.events import flatten, was_denied
-from tablewarden.functions.times import MINUTE_MS, floor_div, monday_of, utc_date
+from tablewarden.functions.times import MINUTE_MS, floor_div
 from tablewarden.scratch import materialize_and_measure
 from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
-from tablewarden.streaming.deduplication import WEEK, event_week, unseen_events
+from tablewarden.streaming.deduplication import WEEK, unseen_events, week_of
 from tablewarden.streaming.runner import run_batches
 
 _SESSIONS = f"email string, start_ms bigint, end_ms bigint, events bigint, denied bigint, {WEEK} date"
@@ -33,11 +33,11 @@ def maintain_sessions(warehouse: Warehouse, audit_events: DataFrame, gap_ms: int
         # Sessions are filed by the week in which they end. Only those that a new event can reach are rewritten.
         weeks = sessions.partitions_of(sessions.read().where(F.col("end_ms") >= earliest_ms - gap_ms))
         merged = merge_spans(sessions.read(weeks).drop(WEEK).unionByName(_spans(new, gap_ms)), gap_ms)
-        sessions.overwrite(merged.withColumn(WEEK, monday_of(utc_date(F.col("end_ms")))), weeks, batch)
-        counted.append(new.select("event_id", WEEK), batch)
+        sessions.overwrite(merged.select("*", week_of(F.col("end_ms"))), weeks, batch)
+        counted.append(new.select("event_id", WEEK), batch, rebalance=False)
 
-    events = flatten(audit_events).dropna(subset="email")
-    events = events.select("event_id", "email", "event_ms", was_denied().alias("is_denied"), event_week())
+    events = flatten(audit_events).dropna(subset="email").withColumn("is_denied", was_denied())
+    events = events.select("event_id", "email", "event_ms", "is_denied", week_of(F.col("event_ms")))
     run_batches(events, warehouse.checkpoint(sessions.name), store)
     return sessions.read().drop(WEEK)
 

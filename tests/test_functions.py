@@ -71,8 +71,7 @@ def test_only_one_whole_json_object_is_accepted(spark, assert_maps):
     broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},2', '{"a":1}]', '{"a":', "{'a':1}", '{"a":NaN}', "", None]
     other_values = ["[{}]", "null", "1", '"{}"']
     objects = ["{}", ' {"a": [1, {"b": null}]}\t', '{"a":1,"a":2}']
+    verdicts = dict.fromkeys(objects, True) | dict.fromkeys(broken + other_values, False)
     with session_settings(spark, json_values.REPEATED_NAMES_ALLOWED):
-        assert_maps(
-            lambda line: json_values.json_object(line).isNotNull(),
-            dict.fromkeys(objects, True) | dict.fromkeys(broken + other_values, False),
-        )
+        assert_maps(json_values.is_json_object, verdicts)
+        assert_maps(lambda line: json_values.json_object(line).isNotNull(), verdicts)

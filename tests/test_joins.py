@@ -4,12 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.operators.folders import join_covering_folders
-from tablewarden.operators.joins import skew_join
+from tablewarden.operators.joins import fan_out_join, skew_join
 from tablewarden.operators.numbering import with_row_numbers
+from tablewarden.scratch import sized
 from tablewarden.session import session_settings
 from tests.helpers import assert_same_rows, frame, plan_of
 
-MANY_TASKS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+NOT_ADAPTIVE = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+
+# Adaptive execution as it is by default, with its sizes scaled down to those of the test data.
+ADAPTIVE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def largest_task_share(rows) -> float:
@@ -17,36 +27,58 @@ def largest_task_share(rows) -> float:
     return max(counts) / sum(counts)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salting_changes_no_result(spark, nothing_is_small, how):
+@pytest.fixture
+def sides(spark):
     hot_left, hot_right = [(1, "a", 0)] * 40, [(1, "a", value) for value in range(30)]
     left = frame(spark, "k int, s string, x int", hot_left + [(None, "a", 1)] * 30 + [(k, "b", k) for k in range(20)])
-    right = frame(spark, "k bigint, s string, y int", hot_right + [(None, "a", 0), (3, "b", 1), (3, None, 2)])
-    joined, expected = skew_join(left, right, ["k", "s"], how), left.join(right, ["k", "s"], how)
-    assert "_left_slice" in plan_of(joined)
-    assert joined.dtypes == expected.dtypes
-    assert_same_rows(joined, expected)
+    other_right = [(None, "a", 0), (3, "b", 1), (3, None, 2), (2**40, "b", 3)]
+    return left, frame(spark, "k bigint, s string, y int", hot_right + other_right)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize(("settings", "helper_key"), [(ADAPTIVE, "_key_hash"), (NOT_ADAPTIVE, "_left_slice")])
+def test_spreading_hot_keys_changes_no_result(spark, nothing_is_small, sides, how, settings, helper_key):
+    left, right = sides
+    with session_settings(spark, settings):
+        joined, expected = skew_join(left, right, ["k", "s"], how), left.join(right, ["k", "s"], how)
+        assert helper_key in plan_of(joined)
+        assert joined.dtypes == expected.dtypes
+        assert_same_rows(joined, expected)
+
+
+def test_salting_a_fan_out_changes_no_result(nothing_is_small, sides):
+    left, right = sides
+    assert_same_rows(fan_out_join(left, right, ["k", "s"]), left.join(right, ["k", "s"]))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, nothing_is_small):
-    left = spark.range(9_000).select(F.when(F.col("id") < 3_000, 0).otherwise(F.col("id")).alias("k"), "id")
-    with session_settings(spark, MANY_TASKS):
-        assert largest_task_share(skew_join(left, spark.range(9_000).toDF("k"), "k", "left")) < 0.15
+@pytest.mark.parametrize("settings", [ADAPTIVE, NOT_ADAPTIVE], ids=["adaptive", "salted"])
+def test_a_key_with_a_third_of_the_rows_is_spread_between_two_aggregates_on_it(spark, nothing_is_small, settings):
+    left = spark.range(9_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS k", "sha2(string(id), 512) AS text")
+    right = spark.range(9_000).groupBy(F.abs("id").alias("k")).count()
+    with session_settings(spark, settings):
+        joined = skew_join(left, right, "k", "left").withColumn("task", F.spark_partition_id())
+        per_task = joined.groupBy("k", "task").agg(F.sum("count").alias("rows"), F.max("text")).collect()
+    assert sum(row.rows for row in per_task) == 9_000
+    assert max(row.rows for row in per_task) < 0.1 * 9_000
 
 
-def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, nothing_is_small):
-    side = spark.range(900).select(F.when(F.col("id") < 300, 0).otherwise(F.col("id")).alias("k"), "id")
-    with session_settings(spark, MANY_TASKS):
-        assert largest_task_share(skew_join(side, side.toDF("k", "other"), "k")) < 0.2
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["salted", "broadcast"])
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, threshold):
+    side = spark.range(900, numPartitions=1).selectExpr("if(id < 300, 0, id) AS k", "id")
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": threshold}
+    with session_settings(spark, settings):
+        assert largest_task_share(fan_out_join(side, side.toDF("k", "other"), "k")) < 0.2
 
 
 def test_a_side_is_broadcast_by_its_measured_size(spark):
     large = spark.range(200_000).select(F.col("id").alias("k"), F.sha1(F.col("id").cast("string")).alias("text"))
     shrunk = large.groupBy(F.least("k", F.lit(3)).alias("k")).count()
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert "BroadcastHashJoin" in plan_of(skew_join(large, shrunk, "k"))
-        assert "BroadcastHashJoin" in plan_of(skew_join(shrunk, large, "k"))
-        assert "Broadcast" not in plan_of(skew_join(large, large.distinct(), "k"))
+        assert "BroadcastHashJoin" in plan_of(skew_join(large, sized(shrunk), "k"))
+        assert "BroadcastHashJoin" in plan_of(skew_join(sized(shrunk), large, "k"))
+        assert "BroadcastHashJoin" in plan_of(fan_out_join(large, shrunk, "k"))
+        assert "Broadcast" not in plan_of(skew_join(large, sized(large.distinct()), "k"))
+        assert "Broadcast" not in plan_of(fan_out_join(large, large.distinct(), "k"))
 
 
 def test_a_folder_covers_whole_segments_only(spark):

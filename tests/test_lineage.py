@@ -8,6 +8,7 @@ from tablewarden.lineage.capture import capture_lineage
 from tablewarden.plans.column_flow import ColumnTracer
 from tablewarden.scratch import materialize
 from tablewarden.sources.inputs import Inputs
+from tablewarden.streaming.monitors import maintain_request_totals
 from tests.helpers import assert_same_rows, event, frame, stopped
 
 TRACED = {
@@ -66,7 +67,7 @@ def test_captured_lineage_survives_checkpoints_and_feeds_the_reports(spark, ware
             warehouse.table("failed").overwrite(first.read())
     warehouse.table("unwatched").overwrite(first.read())
 
-    log = recorder.table.read()
+    log = recorder.edges()
     assert_same_rows(
         edges.column_edges(log).drop("runs"),
         [
@@ -81,6 +82,13 @@ def test_captured_lineage_survives_checkpoints_and_feeds_the_reports(spark, ware
     assert ColumnTracer().trace(spark.table("traced_sizes")).tables == {"spark_catalog.default.traced_sizes"}
 
 
+def test_the_lineage_of_a_stream_is_captured(warehouse, inputs):
+    with capture_lineage(warehouse) as recorder:
+        maintain_request_totals(warehouse, inputs.stream("audit_events"))
+    into_denied = recorder.edges().where("target_column = 'denied'").select(*edges.COLUMN_EDGE, "transform_kind")
+    assert_same_rows(into_denied, [("audit_events", "response", "table_request_totals", "denied", "AGG")])
+
+
 def test_lineage_is_the_same_on_the_paths_that_large_data_takes(spark, test_data, request):
     data_dir = str(test_data / "sf0.001")
     captured = jobs.lineage_capture_any_job(spark, data_dir).drop("target_rows").collect()

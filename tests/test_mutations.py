@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.operators import mutations
-from tests.helpers import assert_same_rows, frame
+from tablewarden.sources.stored_table import Batch
+from tests.helpers import assert_same_rows, frame, plan_of
 
 SCHEMA = "key string, country string, flag bigint"
 TARGET = [("a", "FR", 0), ("a", "DE", None), (None, "X", 1)]
@@ -54,11 +55,38 @@ def test_an_ambiguous_upsert_fails_and_changes_nothing(spark, table):
     assert_same_rows(table.read(), TARGET)
 
 
-def test_replace_by_key_treats_null_as_a_key(spark, warehouse):
-    table = warehouse.table("t")
-    mutations.replace_by_key(table, frame(spark, SCHEMA, [("a", "FR", 0), (None, "X", 1)]), ["key"])
-    mutations.replace_by_key(table, frame(spark, SCHEMA, [(None, "Z", 0), ("b", "SP", 0)]), ["key"])
-    assert_same_rows(table.read(), [("a", "FR", 0), (None, "Z", 0), ("b", "SP", 0)])
+def test_a_delete_rewrites_only_the_appends_that_it_changes(spark, warehouse):
+    table = warehouse.table("t", partition_by="flag")
+    table.append(frame(spark, SCHEMA, [("new", "FR", 0), ("new", "DE", None)]))
+    untouched = set(table.read().inputFiles())
+    table.append(frame(spark, SCHEMA, [("old", "FR", 0), ("kept", "FR", 0), ("old", "DE", None)]))
+    mutations.delete_where(table, F.col("key") == "old")
+    assert_same_rows(table.read(), [("new", "FR", 0), ("new", "DE", None), ("kept", "FR", 0)])
+    assert untouched < set(table.read().inputFiles())
+
+    version = table.version()
+    mutations.delete_where(table, F.col("key") == "old")
+    assert table.version() == version
+
+
+def test_a_few_rows_are_checked_against_a_large_table(spark):
+    source = frame(spark, "id bigint", [(5,), (-1,), (-1,), (None,)])
+    missing = mutations.unmatched(source, spark.range(2_000_000), ["id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(missing)
+    assert_same_rows(missing, [(-1,), (-1,), (None,)])
+
+
+def test_folding_treats_null_as_a_key_and_takes_a_batch_once(spark, warehouse):
+    def sums(rows):
+        return rows.groupBy("key", "country").agg(F.sum("flag").alias("flag"))
+
+    table = warehouse.table("t", partition_by="country")
+    mutations.fold_into(table, frame(spark, SCHEMA, [("a", "FR", 1), (None, None, 1)] * 2), sums, Batch("s", 0))
+    untouched = table.read({"FR"}).inputFiles()
+    for _ in range(2):
+        mutations.fold_into(table, frame(spark, SCHEMA, [(None, None, 5), ("b", "SP", 0)]), sums, Batch("s", 1))
+    assert_same_rows(table.read(), [("a", "FR", 2), (None, None, 7), ("b", "SP", 0)])
+    assert table.read({"FR"}).inputFiles() == untouched
 
 
 def test_latest_takes_one_whole_row(spark):

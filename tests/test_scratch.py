@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden.plans.size import estimated_bytes
-from tablewarden.scratch import materialize, materialize_and_measure, shared_folder
+from tablewarden.plans.size import fits_broadcast
+from tablewarden.scratch import discarding_steps, materialize, materialize_and_measure, reusable, shared_folder
 from tablewarden.session import session_settings
 
 
@@ -28,10 +29,30 @@ def test_size_estimates_do_not_run_away_in_a_loop_of_self_joins(spark):
     rows = spark.range(3)
     for _ in range(8):
         rows = materialize(rows.join(rows.alias("second"), "id").join(rows.alias("third"), "id"))
-        assert estimated_bytes(rows).bit_length() <= 2048
+        assert fits_broadcast(rows)
     assert rows.count() == 3
 
 
+def test_only_what_needs_a_shuffle_is_written_for_reuse(spark):
+    scan = spark.range(10).where("id > 2").select(F.explode(F.array("id", "id")))
+    assert reusable(scan) is scan
+    assert all(shared_folder(spark) in path for path in reusable(scan.distinct()).inputFiles())
+
+
+def test_a_block_discards_its_own_steps_and_no_others(spark):
+    def steps() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("step_*"))
+
+    earlier = materialize(spark.range(3))
+    before = steps()
+    with pytest.raises(KeyError), discarding_steps(spark):
+        materialize(earlier.distinct())
+        assert len(steps()) == len(before) + 1
+        raise KeyError
+    assert steps() == before
+    assert earlier.count() == 3
+
+
 def test_settings_are_restored_after_a_failure(spark):
     changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.caseSensitive": "true"}
     with pytest.raises(KeyError), session_settings(spark, changes):

@@ -10,7 +10,7 @@ from tablewarden.access import permissions
 from tablewarden.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tablewarden.job_index import expected_sql
 from tablewarden.sources.inputs import Inputs
-from tablewarden.streaming import access, jobs, monitors
+from tablewarden.streaming import access, jobs
 from tests.helpers import assert_matches_sql, assert_same_rows, at, deliver, event, frame, grant, stopped
 
 # Each job with the tables that it streams, and the stored table at whose write it is stopped.
@@ -70,14 +70,17 @@ def test_grant_and_use_match_at_both_ends_of_the_hour(spark, warehouse, tmp_path
     assert_same_rows(matches, [(1, 1, 0, True), (1, 2, HOUR_MS, True), (2, 2, HOUR_MS - 1, False)])
 
 
-def test_a_lateness_limit_gives_up_old_windows_only(spark, warehouse, tmp_path):
-    def run(first_id: int, day: int):
-        burst = [event(first_id + n, day * DAY_MS + n, status=403) for n in range(5)]
-        deliver(tmp_path, "audit_events", frame(spark, "audit_events", burst))
-        stream = Inputs(spark, str(tmp_path)).stream("audit_events")
-        return monitors.maintain_denial_alerts(warehouse, stream, lateness="2 days").count()
+def test_a_denial_that_is_weeks_late_completes_a_burst_and_a_copy_does_not(spark, warehouse, tmp_path):
+    def run(*event_ids: int, event_ms: int):
+        denials = [event(n, event_ms, status=403, table=f"t{n % 2}") for n in event_ids]
+        deliver(tmp_path, "audit_events", frame(spark, "audit_events", denials))
+        return jobs.stream_denial_bursts(spark, str(tmp_path), warehouse.root).drop("email")
 
-    assert [run(0, day=10), run(10, day=9), run(20, day=3)] == [2, 4, 4]
+    monday = 4 * DAY_MS
+    deliver(tmp_path, "audit_events", frame(spark, "audit_events", [event(9, 60 * DAY_MS, status=403)]))
+    assert run(1, 2, 3, 4, event_ms=monday).isEmpty()
+    assert run(4, event_ms=monday).isEmpty()
+    assert_same_rows(run(5, event_ms=monday), [(at(monday), 5, 2), (at(monday - 5 * MINUTE_MS), 5, 2)])
 
 
 def test_changes_without_email_are_set_aside(spark, warehouse, tmp_path):
