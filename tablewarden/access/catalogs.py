@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def registry_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("securables")
 
 
+def register_objects(warehouse: Warehouse, objects: DataFrame, principal: str, privileges: Collection[str]) -> None:
+    """Add to the registry the objects whose name is free, and grant a principal some privileges on these."""
+    registry = registry_table(warehouse).create(SECURABLES)
+    new = unmatched(objects, registry.read(), ["securable"])
+    # Grants go first: once registered, an object no longer counts as new for a run that resumes after a stop.
+    record_grants(warehouse, grants_for_each(new, principal, privileges))
+    registry.append(new.withColumn("created_at", utc_now()))
+
+
 def inventory(securables: DataFrame, grant_log: DataFrame) -> DataFrame:
     """Each catalog's owner, databases, tables and views. The `untagged` ones were never checked for personal data."""
     kind = F.col("securable_type")
@@ -69,8 +80,7 @@ def provision_catalogs(warehouse: Warehouse, wanted: DataFrame, database: str) -
     All staff get CREATE and USAGE on what is new, and own the new databases. A name that another kind of
     object has taken is left alone.
     """
-    registry = registry_table(warehouse).create(SECURABLES)
-    registered = registry.read()
+    registered = registry_table(warehouse).create(SECURABLES).read()
     kinds = registered.select(F.col("securable").alias("catalog_name"), F.col("securable_type").alias("_kind"))
     catalogs = materialize(wanted.join(kinds, "catalog_name", "left"))
 
@@ -80,10 +90,7 @@ def provision_catalogs(warehouse: Warehouse, wanted: DataFrame, database: str) -
         _entry(F.concat(name, F.lit(f".{database}")), "DATABASE", parent=name, owner=F.lit(ALL_STAFF)),
     )
     usable = catalogs.where(F.coalesce("_kind", F.lit("CATALOG")) == "CATALOG")
-    new = unmatched(usable.select(F.inline(entries)), registered, ["securable"])
-    # Grants go first: once registered, an object no longer counts as new for a run that resumes after a stop.
-    record_grants(warehouse, grants_for_each(new, ALL_STAFF, ["CREATE", "USAGE"]))
-    registry.append(new.withColumn("created_at", utc_now()))
+    register_objects(warehouse, usable.select(F.inline(entries)), ALL_STAFF, ["CREATE", "USAGE"])
     return catalogs.select(*wanted.columns, F.col("_kind").eqNullSafe("CATALOG").alias("existed"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.names import ALL_PRIVILEGES
 from tablewarden.operators.mutations import insert_missing
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 

@@ -1,4 +1,4 @@
-"""Group membership, and the grants that reach people through it."""
+"""Direct group membership, and the grants that reach people through it."""
 
 from __future__ import annotations
 
@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.access.grants import GRANT_COLUMNS, grants_of, is_table_or_view
-from tablewarden.functions.text import is_user
-from tablewarden.names import ANALYST_GROUP_PREFIX
-from tablewarden.operators.graph.paths import transitive_closure
+from tablewarden.access.grants import GRANT_COLUMNS
+from tablewarden.names import ALL_STAFF, ANALYST_GROUP_PREFIX
 from tablewarden.operators.joins import fan_out_join, skew_join
-from tablewarden.operators.sets import union_sizes
-from tablewarden.scratch import materialize, reusable, sized
+from tablewarden.scratch import reusable, sized
 
+# A user's groups are gathered into an array only up to this number. Beyond it, they are joined row by row.
 MANY_GROUPS = 100
 
 
@@ -24,6 +22,11 @@ def account_memberships(group_members: DataFrame) -> DataFrame:
     return in_account.select("member_name", "group_name").dropna().distinct()
 
 
+def staff(group_members: DataFrame) -> DataFrame:
+    """Each `member_name` that is directly in the group of all staff."""
+    return account_memberships(group_members).where(F.col("group_name") == ALL_STAFF).select("member_name")
+
+
 def analyst_group(country: Column) -> Column:
     return F.concat(F.lit(ANALYST_GROUP_PREFIX), country)
 
@@ -46,21 +49,6 @@ def with_membership_flags(rows: DataFrame, group_members: DataFrame, user: str)
     return skew_join(rows, sized(groups), "group_name", "left").select(*rows.columns, *flags)
 
 
-def nested_memberships(group_members: DataFrame) -> DataFrame:
-    """Every group that a user or group is in, through groups inside groups, with the length of the chain."""
-    links = materialize(account_memberships(group_members).toDF("src", "dst"))
-    # Most members are people, in whom no chain continues. They stay out of the loop and are attached last.
-    groups = links.select(F.col("dst").alias("src")).distinct()
-    above = transitive_closure(skew_join(links, groups, "src", "semi")).toDF("dst", "group_name", "depth")
-    chains = fan_out_join(links, above, "dst").select("src", "group_name", (F.col("depth") + 1).alias("depth"))
-    return (
-        chains.union(links.withColumn("depth", F.lit(1)))
-        .where(F.col("src") != F.col("group_name"))
-        .groupBy(F.col("src").alias("member_name"), "group_name")
-        .agg(F.min("depth").alias("depth"))
-    )
-
-
 def held_privileges(grants: DataFrame, group_members: DataFrame) -> DataFrame:
     """What each user or group holds, as the principal of a grant or as a direct member of its principal."""
     grants = grants.select(GRANT_COLUMNS).distinct()
@@ -92,43 +80,6 @@ def join_held_grants(needs: DataFrame, grants: DataFrame, group_members: DataFra
     return held.unionByName(skew_join(offered, links, ["email", "principal"], "semi"))
 
 
-def count_table_users(securables: DataFrame, grants: DataFrame, group_members: DataFrame) -> DataFrame:
-    """For each table and view, the distinct users who may read or change it through groups of any depth.
-
-    `indirect_readers` may read only because their group is inside another.
-    """
-    tables = securables.where(is_table_or_view()).select("securable")
-    relevant = grants_of(grants, ["SELECT", "MODIFY"]).select("securable", "principal", "privilege").distinct()
-
-    themselves = relevant.select("principal", "principal", F.lit(0)).distinct()
-    holders = nested_memberships(group_members).union(themselves).where(is_user(F.col("member_name")))
-    # Every principal stands for two sets of users: all who hold its grants, and those who do so closely.
-    closely = F.explode(F.array_distinct(F.array(F.lit(False), F.col("depth") <= 1)))
-    audiences = holders.withColumn("closely", closely).select(
-        F.struct(F.col("group_name").alias("principal"), "closely").alias("set"), F.col("member_name").alias("element")
-    )
-    counted_closely = F.explode(F.array_distinct(F.array(F.lit(False), F.col("privilege") == "SELECT")))
-    choices = relevant.withColumn("closely", counted_closely).select(
-        F.struct("securable", "privilege", "closely").alias("key"), F.struct("principal", "closely").alias("set")
-    )
-
-    def users(privilege: str, close: bool = False) -> Column:
-        wanted = (F.col("privilege") == privilege) & (F.col("closely") == close)
-        return F.sum(F.when(wanted, F.col("size")).otherwise(0))
-
-    counts = (
-        union_sizes(choices, audiences)
-        .select("key.*", "size")
-        .groupBy("securable")
-        .agg(
-            users("SELECT").alias("readers"),
-            users("MODIFY").alias("writers"),
-            (users("SELECT") - users("SELECT", close=True)).alias("indirect_readers"),
-        )
-    )
-    return tables.join(counts, "securable", "left").fillna(0)
-
-
 def _join_under_each_name(needs: DataFrame, grants: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
     """Try each need under its own email and under its groups, of which `links` has at most `MANY_GROUPS`."""
     groups = links.groupBy("email").agg(F.collect_list("principal").alias("_groups"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.access import catalogs, compliance, exposure, grants, groups, owners, permissions, views
+from tablewarden.access import catalogs, compliance, exposure, grants, groups, nesting, owners, permissions, views
 from tablewarden.access.rollout import roll_out_access_control
 from tablewarden.names import CUSTOMER_TABLE, DEFAULT_READER
 from tablewarden.schemas import ANALYST_PERMISSIONS
@@ -63,7 +63,7 @@ def access_control_end_to_end(
 ) -> DataFrame:
     """Load customers, merge permissions, grant, read the masked view, change the permission and read again."""
     inputs = Inputs(spark, data_dir)
-    lines, feed = inputs.delivered_lines("customers"), inputs.read("permission_feed")
+    lines, feed = inputs.feed("customers").whole_files(), inputs.read("permission_feed")
     return roll_out_access_control(Warehouse(spark, root), lines, feed, reader)
 
 
@@ -161,16 +161,31 @@ def owners_current(spark: SparkSession, data_dir: str, root: str | None = None)
     return table.read()
 
 
+def orphaned_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that need a new owner, because nobody on the staff owns them in person or through a group."""
+    inputs = Inputs(spark, data_dir)
+    return owners.without_active_owner(
+        inputs.read("securables"), inputs.read("grant_log"), inputs.read("group_members")
+    )
+
+
 def nested_group_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All groups that each user or group is in, through groups inside groups."""
-    return groups.nested_memberships(Inputs(spark, data_dir).read("group_members"))
+    return nesting.nested_memberships(Inputs(spark, data_dir).read("group_members"))
 
 
 def table_readers_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users may read or change each table and view, through groups nested to any depth."""
     inputs = Inputs(spark, data_dir)
     issued = grants.issued_grants(inputs.read("grant_log"))
-    return groups.count_table_users(inputs.read("securables"), issued, inputs.read("group_members"))
+    return nesting.count_table_users(inputs.read("securables"), issued, inputs.read("group_members"))
+
+
+def table_access_routes(spark: SparkSession, data_dir: str, table: str = CUSTOMER_TABLE) -> DataFrame:
+    """Every user with a privilege on one table, and the grant and nesting of groups that it comes through."""
+    inputs = Inputs(spark, data_dir)
+    on_table = grants.grants_on(grants.issued_grants(inputs.read("grant_log")), "TABLE", table)
+    return nesting.access_routes(on_table, inputs.read("group_members"))
 
 
 def analyst_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.access.nesting import staffed_principals
+from tablewarden.functions.text import is_user
 from tablewarden.functions.times import utc_now
+from tablewarden.operators.joins import skew_join
 from tablewarden.operators.mutations import upsert
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
@@ -29,6 +32,15 @@ def with_current_owner(securables: DataFrame, grant_log: DataFrame) -> DataFrame
     )
 
 
+def without_active_owner(securables: DataFrame, grant_log: DataFrame, group_members: DataFrame) -> DataFrame:
+    """The objects that nobody on the staff owns, in person or through groups of any depth, and the `reason`."""
+    owner = F.col("owner_name")
+    active = staffed_principals(group_members).toDF("owner_name").where(owner != "")
+    reason = F.when(is_user(owner), "owner not on the staff").when(owner != "", "group without staff")
+    orphans = skew_join(with_current_owner(securables, grant_log), active, "owner_name", "anti")
+    return orphans.select("securable", "securable_type", "owner_name", reason.otherwise("no owner").alias("reason"))
+
+
 def owners_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("owners")
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.access.groups import account_memberships, is_member
+from tablewarden.access.groups import is_member, staff
 from tablewarden.access.owners import set_owner
-from tablewarden.customers.synthetic import COUNTRIES, DEFAULT_SEED
-from tablewarden.functions.draws import Draws
+from tablewarden.customers.synthetic import COUNTRIES
+from tablewarden.functions.draws import DEFAULT_SEED, Draws
 from tablewarden.functions.text import home_folder_user
 from tablewarden.functions.times import epoch_micros
 from tablewarden.names import ADMINISTRATORS, ALL_STAFF, CUSTOMER_DATABASE, HOME_FOLDERS
@@ -17,7 +17,7 @@ from tablewarden.operators.mutations import insert_missing, latest, merged, upda
 from tablewarden.operators.timeline import as_of_join, validity_periods
 from tablewarden.schemas import ANALYST_PERMISSIONS
 from tablewarden.scratch import materialize
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
@@ -81,10 +81,9 @@ def apply_feed(table: StoredTable, feed: DataFrame) -> DataFrame:
 
 def remove_leavers(table: StoredTable, group_members: DataFrame) -> None:
     """Delete the rows of analysts who are no longer direct members of the all-staff group."""
-    staff = account_memberships(group_members).where(F.col("group_name") == ALL_STAFF)
-    rows = skew_join(table.read(), staff.withColumnRenamed("member_name", "analyst_email"), ANALYST, "left")
-    stays = F.col("analyst_email").isNull() | F.col("group_name").isNotNull()
-    table.overwrite(rows.where(stays).select(PERMISSION_COLUMNS))
+    present = staff(group_members).selectExpr("member_name AS analyst_email", "true AS is_staff")
+    rows = skew_join(table.read(), present, ANALYST, "left")
+    table.overwrite(rows.where("is_staff OR analyst_email IS NULL").select(PERMISSION_COLUMNS))
 
 
 def latest_changes(feed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from_permissions AS (
     FROM analyst_permissions
     GROUP BY analyst_email, country_filter
 )
-SELECT email, country, coalesce(g.access, 'none') AS by_group, coalesce(p.access, 'none') AS by_permission, customer_rows
+SELECT email, country, coalesce(g.access, 'none') AS by_group,
+    coalesce(p.access, 'none') AS by_permission, customer_rows
 FROM from_groups g FULL JOIN from_permissions p USING (email, country) JOIN countries USING (country)
 WHERE contains(email, '@') AND g.access IS DISTINCT FROM p.access

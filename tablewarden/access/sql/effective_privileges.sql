@@ -14,8 +14,10 @@ members AS (
 holdings AS (
     SELECT principal AS holder, securable_type, securable, privilege, NULL AS via FROM grants
     UNION ALL
-    SELECT member_name, securable_type, securable, privilege, group_name FROM grants JOIN members ON group_name = principal
+    SELECT member_name, securable_type, securable, privilege, group_name
+    FROM grants JOIN members ON group_name = principal
 )
-SELECT holder, securable_type, securable, privilege, bool_or(via IS NULL) AS is_direct, count(DISTINCT via) AS via_groups
+SELECT holder, securable_type, securable, privilege,
+    bool_or(via IS NULL) AS is_direct, count(DISTINCT via) AS via_groups
 FROM holdings
 GROUP BY ALL

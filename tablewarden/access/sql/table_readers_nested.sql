@@ -20,7 +20,8 @@ SELECT
     securable,
     count(DISTINCT holder) FILTER (privilege IN ('SELECT', 'ALL PRIVILEGES')) AS readers,
     count(DISTINCT holder) FILTER (privilege IN ('MODIFY', 'ALL PRIVILEGES')) AS writers,
-    readers - count(DISTINCT holder) FILTER (privilege IN ('SELECT', 'ALL PRIVILEGES') AND links < 2) AS indirect_readers
+    readers - count(DISTINCT holder) FILTER (privilege IN ('SELECT', 'ALL PRIVILEGES') AND links < 2)
+        AS indirect_readers
 FROM securables LEFT JOIN (SELECT * FROM holders WHERE contains(holder, '@')) USING (securable)
 WHERE securable_type IN ('TABLE', 'VIEW')
 GROUP BY securable

@@ -6,7 +6,8 @@ WITH users AS (
 stems AS (
     SELECT
         user_name,
-        CASE WHEN contains(user_name[2:], '@') THEN left(user_name, -instr(reverse(user_name), '@')) ELSE user_name END AS stem
+        CASE WHEN contains(user_name[2:], '@') THEN left(user_name, -instr(reverse(user_name), '@'))
+            ELSE user_name END AS stem
     FROM users
 ),
 catalogs AS (

@@ -19,13 +19,13 @@ DEFAULT_RETENTION_START = dt.date(2025, 3, 3)
 
 def audit_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw audit files that have been delivered, with their sizes and times."""
-    return bronze.delivered_files(Inputs(spark, data_dir).delivered_lines("audit"))
+    return bronze.delivered_files(Inputs(spark, data_dir).feed("audit").read())
 
 
 def audit_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the delivered audit files into the bronze table, and return the main fields of its rows."""
     table = bronze.bronze_table(Warehouse(spark, root))
-    table.ingest(Inputs(spark, data_dir).delivered_lines("audit", streaming=True))
+    table.ingest(Inputs(spark, data_dir).feed("audit").stream())
     return flatten(bronze.read_events(table)).select(
         "event_id",
         "workspace_id",
@@ -41,6 +41,13 @@ def audit_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = N
     )
 
 
+def audit_file_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the bronze table up to date, and show for each delivered file that all its lines are accounted for."""
+    feed, table = Inputs(spark, data_dir).feed("audit"), bronze.bronze_table(Warehouse(spark, root))
+    table.ingest(feed.stream())
+    return table.reconcile(feed.read())
+
+
 def audit_silver_split(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the per-service tables from all audit events, and return the main fields of their rows."""
     tables = silver.rebuild_service_tables(Warehouse(spark, root), _events(spark, data_dir))
@@ -68,10 +75,12 @@ def audit_tables_publish(spark: SparkSession, data_dir: str, root: str | None =
     return grants.read().join(logged.withColumn("is_new", F.lit(False)), GRANT_COLUMNS, "left").fillna(True)
 
 
-def audit_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def audit_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None, compact: bool = False) -> DataFrame:
     """Take delivered audit files through bronze and the per-service tables to the daily table access report."""
     warehouse = Warehouse(spark, root)
-    silver.update_audit_tables(warehouse, Inputs(spark, data_dir).delivered_lines("audit", streaming=True))
+    silver.update_audit_tables(warehouse, Inputs(spark, data_dir).feed("audit").stream())
+    if compact:
+        silver.compact_audit_tables(warehouse)
     return activity.daily_requests(silver.read_service(warehouse, CATALOG_SERVICE))
 
 

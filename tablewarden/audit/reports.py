@@ -9,7 +9,7 @@ from tablewarden.access.grants import is_table_or_view
 from tablewarden.audit.events import each_once, flatten, succeeded, table_requests, was_denied
 from tablewarden.functions.times import HOUR_MS, floor_div, monday_of, utc_date
 from tablewarden.operators.joins import skew_join
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 
 _LONG_VALUE = 64
 

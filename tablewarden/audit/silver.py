@@ -13,7 +13,7 @@ from tablewarden.functions.times import instant, utc_date
 from tablewarden.names import ALL_PRIVILEGES, ALL_STAFF, AUDIT_DATABASE
 from tablewarden.operators.compaction import compact
 from tablewarden.scratch import materialize
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 

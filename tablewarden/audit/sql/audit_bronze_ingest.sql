@@ -7,7 +7,8 @@ SELECT
     CASE WHEN json_type(doc, '$.eventId') LIKE '%BIGINT' THEN try_cast(doc ->> '$.eventId' AS BIGINT) END AS event_id,
     CASE WHEN json_type(doc, '$.workspaceId') LIKE '%BIGINT' THEN try_cast(doc ->> '$.workspaceId' AS BIGINT) END
         AS workspace_id,
-    CASE WHEN json_type(doc, '$.timestamp') LIKE '%BIGINT' THEN try_cast(doc ->> '$.timestamp' AS BIGINT) END AS event_ms,
+    CASE WHEN json_type(doc, '$.timestamp') LIKE '%BIGINT'
+        THEN try_cast(doc ->> '$.timestamp' AS BIGINT) END AS event_ms,
     doc ->> '$.serviceName' AS service_name,
     doc ->> '$.actionName' AS action_name,
     doc ->> '$.userIdentity.email' AS email,

@@ -38,12 +38,11 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data_dir", help="folder with the input tables")
     parser.add_argument("--output", help="new folder for the result as Parquet (default: print its first rows)")
     for name, parameter in inspect.signature(job).parameters.items():
+        option, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "root":
-            parser.add_argument("--root", help="warehouse folder to continue in (default: a new one)")
-        elif parameter.default is not parameter.empty:
-            parser.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=_PARSERS.get(type(parameter.default), str),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            parser.add_argument(option, help="warehouse folder to continue in (default: a new one)")
+        elif default is False:
+            parser.add_argument(option, action="store_true")
+        elif default is not parameter.empty:
+            parse = _PARSERS.get(type(default), str)
+            parser.add_argument(option, type=parse, default=default, help="default: %(default)s")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.customers import loading, masking, quality, synthetic
+from tablewarden.functions.draws import DEFAULT_SEED
 from tablewarden.schemas import CUSTOMERS
 from tablewarden.sources.inputs import Inputs
 from tablewarden.sources.json_folder import read_json
@@ -13,7 +14,7 @@ from tablewarden.sources.warehouse import Warehouse
 
 
 def customers_generate(
-    spark: SparkSession, data_dir: str, root: str | None = None, seed: int = synthetic.DEFAULT_SEED
+    spark: SparkSession, data_dir: str, root: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write a synthetic stand-in for the customer table, of the same size, as JSON files, and read it back."""
     folder = Warehouse(spark, root).folder("generated_customers")
@@ -26,7 +27,7 @@ def customers_load(spark: SparkSession, data_dir: str, root: str | None = None,
     """Load the delivered customer files, each once. A further run takes only what has arrived meanwhile."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     for _ in range(runs):
-        loading.load_customers(warehouse, inputs.delivered_lines("customers"))
+        loading.load_customers(warehouse, inputs.feed("customers").whole_files())
     return loading.customers_table(warehouse).read()
 
 
@@ -34,7 +35,7 @@ def customers_append_new_ids(spark: SparkSession, data_dir: str, root: str | Non
     """Append the delivered customers under ids that collide with no other, and list the id of each line."""
     inputs = Inputs(spark, data_dir)
     table = loading.customers_table(Warehouse(spark, root)).create_as(inputs.read("customers"))
-    loading.append_with_new_ids(table, inputs.delivered_lines("customers"))
+    loading.append_with_new_ids(table, inputs.feed("customers").read_numbered())
     appended = table.read().where(F.col("file_path").isNotNull())
     return appended.select(*loading.LINE, "id", "previous_max", "customer_email", "country")
 

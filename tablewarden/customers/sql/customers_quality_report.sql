@@ -6,7 +6,8 @@ checks(check_name, failed_rows) AS (
     UNION ALL
     SELECT 'repeated_row', count(*) - (SELECT count(*) FROM variants) FROM customers
     UNION ALL
-    SELECT 'conflicting_id', count(*) FROM customers WHERE id IN (SELECT id FROM variants GROUP BY id HAVING count(*) > 1)
+    SELECT 'conflicting_id', count(*) FROM customers
+    WHERE id IN (SELECT id FROM variants GROUP BY id HAVING count(*) > 1)
     UNION ALL
     SELECT 'bad_creation_date', count(*) FROM customers
     WHERE (strftime(try_strptime(creation_date, '%m-%d-%Y %H:%M:%S'), '%m-%d-%Y %H:%M:%S') = creation_date) IS NOT TRUE

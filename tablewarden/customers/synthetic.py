@@ -9,11 +9,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.draws import Draws
+from tablewarden.functions.draws import DEFAULT_SEED, Draws
 from tablewarden.functions.times import DAY_MS, day_start_ms, utc_time
 from tablewarden.sources.json_folder import DEFAULT_FILES
 
-DEFAULT_SEED = 42
 DEFAULT_MONTH = dt.date(2025, 4, 1)
 
 # The values of the coded columns. A value that is listed more often is drawn more often.

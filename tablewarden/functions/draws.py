@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEFAULT_SEED = 42
+
 
 class Draws:
     """Repeatable draws for each row. Draws with different labels are independent."""

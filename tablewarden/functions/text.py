@@ -16,10 +16,14 @@ def home_folder_user(entry_name: Column) -> Column:
     return F.lower(F.left(entry_name, F.length(entry_name) - 1))
 
 
+def identifier(text: Column) -> Column:
+    """The text with one `_` for each run of signs that are no letter, digit or underscore."""
+    return F.regexp_replace(text, r"[^\p{L}\p{N}_]+", "_")
+
+
 def user_identifier(user_name: Column) -> Column:
-    """A user name without its mail domain, with one `_` for each run of signs that identifiers can't hold."""
-    stem = F.regexp_replace(user_name, r"(?s)(?<=.)@[^@]*\z", "")
-    return F.regexp_replace(stem, r"[^\p{L}\p{N}_]+", "_")
+    """The identifier of a user name without its mail domain. An `@` that comes first starts no domain."""
+    return identifier(F.regexp_replace(user_name, r"(?s)(?<=.)@[^@]*\z", ""))
 
 
 def folder_key(value: Column) -> Column:

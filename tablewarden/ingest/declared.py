@@ -10,7 +10,6 @@ from tablewarden.ingest.lines import NOT_AN_OBJECT, UNFIT_VALUE, parsed_once, re
 from tablewarden.operators.joins import skew_join
 from tablewarden.operators.mutations import unmatched
 from tablewarden.scratch import materialize_and_measure, sized
-from tablewarden.sources.json_folder import stream_lines
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
@@ -26,9 +25,16 @@ def loaded_files(warehouse: Warehouse, table: StoredTable) -> StoredTable:
 def load_new_files(warehouse: Warehouse, lines: DataFrame, table: StoredTable, schema: str) -> None:
     """Append the rows of the files in `lines` that no earlier load has taken. Blank lines are skipped.
 
-    `lines` has `file_path` and `line_text`, and holds files whole. A load first records which files it takes
-    and only then stores their rows. So a load that was stopped is finished by the next with the same files.
+    `lines` has `file_path` and `line_text`. It holds files whole, or is a stream whose batches do.
     """
+    if lines.isStreaming:
+        run_batches(lines, warehouse.checkpoint(table.name), lambda rows, _: _load(warehouse, rows, table, schema))
+    else:
+        _load(warehouse, lines, table, schema)
+
+
+def _load(warehouse: Warehouse, lines: DataFrame, table: StoredTable, schema: str) -> None:
+    """Record which files are taken, and only then store their rows. So the next load can finish a stopped one."""
     ledger = loaded_files(warehouse, table)
     last = Batch(_LOADS, ledger.last_batch(_LOADS))
     if not table.has_batch(last):
@@ -44,15 +50,6 @@ def load_new_files(warehouse: Warehouse, lines: DataFrame, table: StoredTable, s
         _store_load(warehouse, lines, table, schema, load)
 
 
-def load_folder(warehouse: Warehouse, folder: str, table: StoredTable, schema: str) -> None:
-    """Load the new files below a folder, without opening those that are already loaded."""
-    run_batches(
-        stream_lines(warehouse.spark, folder),
-        warehouse.checkpoint(f"{table.name}_folder"),
-        lambda lines, _: load_new_files(warehouse, lines, table, schema),
-    )
-
-
 def _store_load(warehouse: Warehouse, lines: DataFrame, table: StoredTable, schema: str, load: Batch) -> None:
     files = loaded_files(warehouse, table).read().where(F.col("load_number") == load.number)
     taken = skew_join(lines, sized(files.select("file_path")), "file_path", "semi")

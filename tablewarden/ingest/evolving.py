@@ -29,7 +29,7 @@ from tablewarden.ingest.fields import (
     leaf_paths,
     widened,
 )
-from tablewarden.ingest.lines import NOT_AN_OBJECT, parsed_once, rejected_lines
+from tablewarden.ingest.lines import NOT_AN_OBJECT, is_blank, parsed_once, rejected_lines
 from tablewarden.session import session_settings
 from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
@@ -56,6 +56,7 @@ class EvolvingTable:
 
     def ingest(self, lines: DataFrame) -> None:
         """Store what a stream of `file_path` and `line_text` has brought since the last run, then stop."""
+        self.rejected.create(lines.withColumn("reason", F.lit(NOT_AN_OBJECT)).schema)
         run_batches(lines, self.checkpoint, self.store_batch)
 
     def store_batch(self, lines: DataFrame, batch: Batch) -> None:
@@ -93,6 +94,27 @@ class EvolvingTable:
 
         return rows.select(*(column(field).alias(field.name) for field in wanted))
 
+    def reconcile(self, lines: DataFrame) -> DataFrame:
+        """Hold the delivered `lines` against storage, file by file.
+
+        `missing_lines` are neither blank, stored nor rejected. The number is negative if lines were stored twice.
+        """
+        fates = {
+            "delivered": lines.select("file_path", is_blank().alias("is_blank")),
+            "stored": self.table.read().select(F.col(SOURCE_FILE).alias("file_path"), F.lit(False)),
+            "rejected": self.rejected.read().select("file_path", F.lit(False)),
+        }
+        tally = reduce(DataFrame.union, (rows.withColumn("fate", F.lit(fate)) for fate, rows in fates.items()))
+        delivered, stored, rejected = (F.count_if(F.col("fate") == fate) for fate in fates)
+        blank = F.count_if("is_blank")
+        return tally.groupBy("file_path").agg(
+            delivered.alias("delivered_lines"),
+            blank.alias("blank_lines"),
+            stored.alias("stored_lines"),
+            rejected.alias("rejected_lines"),
+            (delivered - blank - stored - rejected).alias("missing_lines"),
+        )
+
     def field_profile(self) -> DataFrame:
         """Each `field_path` with a value somewhere: its `filled_rows`, `empty_rows` and `first_batch`."""
         rows = self.table.read()

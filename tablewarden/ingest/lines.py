@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED
@@ -17,11 +17,16 @@ from tablewarden.sources.warehouse import Warehouse
 NOT_AN_OBJECT = "not one JSON object"
 UNFIT_VALUE = "a value doesn't fit its column"
 
-# Compressed lines are worth a task of their own from this size on, and can't be split below the other.
+# Compressed lines are worth a task of their own from this size on.
 _MIN_TASK_BYTES = 2**19
+# A file of up to this size may be one row group, which only one task can read.
 _SPLIT_BYTES = 2**27
 
 
+def is_blank() -> Column:
+    return F.trim("line_text") == ""
+
+
 def rejected_lines(warehouse: Warehouse, table: StoredTable) -> StoredTable:
     """The lines that couldn't be loaded into `table`, each with its file and a `reason`."""
     return warehouse.table(f"{table.name}_rejected")
@@ -35,7 +40,7 @@ def parsed_once(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> It
     """
     spark, size = lines.sparkSession, input_bytes(lines)
     cores = spark.sparkContext.defaultParallelism
-    lines = lines.where(F.trim("line_text") != "")
+    lines = lines.where(~is_blank())
     if _MIN_TASK_BYTES < size < cores * _SPLIT_BYTES:
         lines = lines.repartition(min(cores, size // _MIN_TASK_BYTES + 1))
     with session_settings(spark, REPEATED_NAMES_ALLOWED):

@@ -14,7 +14,7 @@ from tablewarden.lineage.edges import COLUMN_EDGE
 from tablewarden.operators.mutations import latest
 from tablewarden.plans.column_flow import KINDS, ColumnTracer
 from tablewarden.scratch import watching_steps
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import Write
 from tablewarden.sources.warehouse import Warehouse
 

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.draws import DEFAULT_SEED, Draws
 from tablewarden.operators.joins import fan_out_join
 from tablewarden.schemas import MENU
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
+_HIGHEST_PRICE_CENTS = 1_000
+
+
+def synthetic_prices(menu: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An invented price from 0.00 to 10.00 for each recipe on the menu. It depends on the id and the seed alone."""
+    cents = Draws(F.col("recipe_id"), seed).below("price", _HIGHEST_PRICE_CENTS + 1)
+    return menu.select("recipe_id").dropna().distinct().withColumn("price", cents / 100)
+
 
 def reload_menu(warehouse: Warehouse, menu: DataFrame) -> StoredTable:
     """Empty the stored menu and fill it again, matching columns by name."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.access.exposure import customers_per_analyst
 from tablewarden.customers.masking import masked_columns
+from tablewarden.functions.draws import DEFAULT_SEED
 from tablewarden.lineage import dinners, edges, reach, structure, suggestions
 from tablewarden.lineage.capture import capture_lineage
 from tablewarden.names import CUSTOMER_TABLE
@@ -13,6 +14,13 @@ from tablewarden.sources.inputs import Inputs
 from tablewarden.sources.warehouse import Warehouse
 
 
+def prices_generate(spark: SparkSession, data_dir: str, root: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Store an invented price for every recipe on the menu, as a stand-in for the real ones."""
+    table = Warehouse(spark, root).table("generated_prices")
+    table.overwrite(dinners.synthetic_prices(Inputs(spark, data_dir).read("menu"), seed))
+    return table.read()
+
+
 def dinner_price_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Reload the menu, derive dinners from it, overwrite prices, and store dinners joined with their prices."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
@@ -65,6 +73,12 @@ def table_lineage_impact(spark: SparkSession, data_dir: str, table: str = CUSTOM
     return reach.impact_of(inputs.read("lineage_log"), inputs.read("audit_events"), table)
 
 
+def unread_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that jobs keep writing although no person reads them or anything built on them."""
+    inputs = Inputs(spark, data_dir)
+    return reach.tables_nobody_reads(inputs.read("lineage_log"), inputs.read("audit_events"))
+
+
 def column_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original columns that each derived column is made from."""
     return reach.origins_of_columns(_log(spark, data_dir))

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from tablewarden.audit.events import succeeded, table_requests
 from tablewarden.lineage.edges import column_graph, table_graph
-from tablewarden.operators.graph.paths import directed_node, distances, transitive_closure, with_mirror_image
+from tablewarden.names import SERVICE_ACCOUNT
+from tablewarden.operators.graph import paths
 from tablewarden.plans.column_flow import HASH
 from tablewarden.scratch import materialize
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 
 
 def table_closure(lineage_log: DataFrame) -> DataFrame:
     """Every table with each of its direct and indirect upstream tables, and their distance."""
-    return transitive_closure(table_graph(lineage_log)).toDF("upstream_table", "downstream_table", "depth")
+    return paths.transitive_closure(table_graph(lineage_log)).toDF("upstream_table", "downstream_table", "depth")
 
 
 def impact_of(lineage_log: DataFrame, audit_events: DataFrame, table: str) -> DataFrame:
     """The tables upstream and downstream of one table, with the number of users that each has."""
     ends = literal_rows(lineage_log.sparkSession, [(True, table), (False, table)], "forward boolean, name string")
-    origins = ends.select(directed_node(F.col("forward"), "name").alias("origin"))
+    origins = ends.select(paths.directed_node(F.col("forward"), "name").alias("origin"))
     reached = (
-        distances(with_mirror_image(table_graph(lineage_log)), origins)
+        paths.distances(paths.with_mirror_image(table_graph(lineage_log)), origins)
         .where(F.col("depth") > 0)
         .select(
             F.when(F.col("node.forward"), "downstream").otherwise("upstream").alias("direction"),
@@ -34,12 +35,28 @@ def impact_of(lineage_log: DataFrame, audit_events: DataFrame, table: str) -> Da
     return _with_users(reached, audit_events)
 
 
+def tables_nobody_reads(lineage_log: DataFrame, audit_events: DataFrame) -> DataFrame:
+    """The tables that jobs write although no person has read them or anything downstream of them.
+
+    Reads by service accounts don't count, since those are the jobs themselves. Reads by an unknown caller do.
+    """
+    by_job = F.col("user_identity.subject_kind").eqNullSafe(SERVICE_ACCOUNT)
+    reads = table_requests(audit_events).where(succeeded() & (F.col("operation") == "READ") & ~by_job)
+    needed = paths.reachable(paths.reverse(table_graph(lineage_log)), reads.selectExpr("table_name AS node"))
+    return (
+        lineage_log.dropna(subset="target_table")
+        .groupBy(F.col("target_table").alias("table_name"))
+        .agg(F.count_distinct("run_id").alias("runs"), F.max("run_at").alias("written_at"))
+        .join(needed.toDF("table_name"), "table_name", "anti")
+    )
+
+
 def origins_of_columns(lineage_log: DataFrame) -> DataFrame:
     """Each derived column with the columns that it stems from and that are themselves derived from nothing."""
     edges = materialize(column_graph(lineage_log).where(F.col("src") != F.col("dst")))
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_target", "origin"))
     origins = ends.groupBy("origin").agg(F.max("is_target").alias("is_target")).where(F.col("is_target") == 0)
-    reached = distances(edges, origins)
+    reached = paths.distances(edges, origins)
     return reached.where(F.col("depth") > 0).select(
         "node.*",
         F.col("origin.table_name").alias("origin_table"),
@@ -53,7 +70,7 @@ def personal_data_columns(securables: DataFrame, lineage_log: DataFrame) -> Data
     tags = securables.select(F.col("securable").alias("table_name"), F.explode("pii_columns").alias("column_name"))
     carrying = column_graph(lineage_log.where(~F.col("transform_kind").eqNullSafe(HASH)))
     return (
-        distances(carrying, tags.dropna().select(F.struct("table_name", "column_name").alias("origin")))
+        paths.distances(carrying, tags.dropna().select(F.struct("table_name", "column_name").alias("origin")))
         .groupBy("node.table_name", "node.column_name")
         .agg(F.min("depth").alias("depth"), F.count("*").alias("tagged_sources"))
     )

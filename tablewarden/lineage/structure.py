@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.lineage.edges import TABLE_EDGE, table_graph
 from tablewarden.operators.graph.components import strong_components
-from tablewarden.operators.graph.paths import longest_path_lengths
+from tablewarden.operators.graph.paths import longest_path_lengths, reverse
 from tablewarden.operators.graph.ranking import page_rank
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize
@@ -48,7 +48,7 @@ def rebuild_waves(lineage_log: DataFrame) -> DataFrame:
 def importance(lineage_log: DataFrame) -> DataFrame:
     """A score that grows with what is built on a table: each table hands most of its own on to its sources."""
     edges = materialize(table_graph(lineage_log).where(F.col("src") != F.col("dst")))
-    scores = page_rank(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    scores = page_rank(reverse(edges))
     targets = edges.groupBy(F.col("src").alias("node")).count()
     return scores.join(targets, "node", "left").select(
         F.col("node").alias("table_name"), F.coalesce("count", F.lit(0)).alias("direct_targets"), "score"

@@ -1,11 +1,23 @@
-"""Storage location jobs over a folder of input tables."""
+"""Storage location jobs over a folder of input tables. Those that store something take a warehouse `root`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.locations import path_access, registry, storage
+from tablewarden.access.catalogs import registry_table
+from tablewarden.locations import path_access, provisioning, registry, storage
+from tablewarden.names import DATA_ENGINEERS
 from tablewarden.sources.inputs import Inputs
+from tablewarden.sources.warehouse import Warehouse
+
+
+def external_locations_provision(
+    spark: SparkSession, data_dir: str, root: str | None = None, owner: str = DATA_ENGINEERS
+) -> DataFrame:
+    """Register an external location for each bucket with files outside all locations, and open it to its owner."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    registry_table(warehouse).create_as(inputs.read("securables"))
+    return provisioning.provision_locations(warehouse, inputs.read("storage_listing"), owner)
 
 
 def external_locations_describe(spark: SparkSession, data_dir: str) -> DataFrame:

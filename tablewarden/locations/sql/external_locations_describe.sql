@@ -13,7 +13,7 @@ owners AS (
     GROUP BY securable
 ),
 folders AS (
-    SELECT securable, securable_type, storage_url || CASE WHEN ends_with(storage_url, '/') THEN '' ELSE '/' END AS folder
+    SELECT securable, securable_type, storage_url || if(ends_with(storage_url, '/'), '', '/') AS folder
     FROM securables
     WHERE storage_url <> '' AND securable_type = 'EXTERNAL LOCATION'
 ),

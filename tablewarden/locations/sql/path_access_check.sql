@@ -17,7 +17,7 @@ holdings AS (
     SELECT member_name, securable, privilege, issued_at FROM grants JOIN members ON group_name = principal
 ),
 folders AS (
-    SELECT securable, securable_type, storage_url || CASE WHEN ends_with(storage_url, '/') THEN '' ELSE '/' END AS folder
+    SELECT securable, securable_type, storage_url || if(ends_with(storage_url, '/'), '', '/') AS folder
     FROM securables
     WHERE storage_url <> ''
 ),
@@ -27,7 +27,8 @@ requests AS (
         event_ms,
         user_identity.email AS email,
         request_params['url'] AS url,
-        CASE request_params['operation'] WHEN 'READ' THEN 'READ FILES' WHEN 'READ_WRITE' THEN 'WRITE FILES' END AS needed
+        CASE request_params['operation']
+            WHEN 'READ' THEN 'READ FILES' WHEN 'READ_WRITE' THEN 'WRITE FILES' END AS needed
     FROM audit_events
     WHERE action_name = 'openExternalPath'
 ),

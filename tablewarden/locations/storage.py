@@ -28,20 +28,25 @@ def innermost_location(among: Column | bool = True) -> Column:
     return F.min(F.when(is_candidate, F.struct(-F.length("folder"), "securable")))["securable"]
 
 
-def usage_per_location(storage_listing: DataFrame, securables: DataFrame) -> DataFrame:
-    """Files and bytes per external location, null for those outside all, and how many belong to no table."""
+def placed_directories(storage_listing: DataFrame, securables: DataFrame) -> DataFrame:
+    """Each `directory` with its `files` and `total_bytes`, its `location_name`, and whether it is `in_table`."""
     directories = materialize(_files(storage_listing).groupBy("directory").agg(*_totals()))
     folders = registered_folders(securables, EXTERNAL_LOCATION, "TABLE")
     covered = join_covering_folders(directories.select("directory"), "directory", folders)
     places = covered.groupBy("directory").agg(
         innermost_location().alias("location_name"), F.bool_or(F.col("securable_type") == "TABLE").alias("in_table")
     )
+    return directories.join(places, "directory", "left").fillna(False)
+
+
+def usage_per_location(storage_listing: DataFrame, securables: DataFrame) -> DataFrame:
+    """Files and bytes per external location, null for those outside all, and how many belong to no table."""
 
     def loose(figure: str) -> Column:
         return F.sum(F.when(F.col("in_table"), 0).otherwise(F.col(figure)))
 
     return (
-        directories.join(places, "directory", "left")
+        placed_directories(storage_listing, securables)
         .groupBy("location_name")
         .agg(
             F.sum("files").alias("files"),

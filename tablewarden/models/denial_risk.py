@@ -1,8 +1,8 @@
 """The chance that a table request is denied, learnt from how similar requests fared before.
 
-A request is described by the past denials and successes of several things it belongs to, such as its user on
-its table, or its source address. A logistic regression weighs these. Training requests are divided into folds
-by day, and see only the history of the other folds, so that none is predicted from its own outcome.
+A request is described by the past denials and successes of its user on its table, of its user in that database and
+anywhere, and of everyone on the table. A logistic regression weighs these. Training requests are divided into
+folds by day, and see only the history of the other folds, so that none is predicted from its own outcome.
 """
 
 from __future__ import annotations
@@ -19,16 +19,7 @@ from tablewarden.functions.times import DAY_MS, day_start_ms, floor_div
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize, materialize_and_measure
 
-HISTORIES = [
-    ("email", "table_name", "operation"),
-    ("email", "database", "operation"),
-    ("email", "database"),
-    ("email",),
-    ("table_name", "operation"),
-    ("workspace_id", "database"),
-    ("source_ip",),
-    ("user_agent",),
-]
+HISTORIES = [("email", "table_name", "operation"), ("email", "database"), ("email",), ("table_name", "operation")]
 FOLDS = 5
 _DECIMALS = 6
 

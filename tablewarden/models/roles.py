@@ -29,7 +29,8 @@ def user_roles(audit_events: DataFrame, roles: int = 4, min_events: int = 20, at
 
     K-means can settle on a poor division, so it is started from several seeds and the tightest result kept.
     """
-    profiles, users = materialize_and_measure(_profiles(audit_events).where(F.col("events") >= min_events), F.count("*"))
+    active = _profiles(audit_events).where(F.col("events") >= min_events)
+    profiles, users = materialize_and_measure(active, F.count("*"))
     if not users:
         return profiles.select("email", "events", F.lit(0).alias("role_id"))
     fits = (

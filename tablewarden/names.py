@@ -11,6 +11,7 @@ AUDIT_DATABASE = "audit_log"
 CATALOG_SERVICE = "datacatalog"
 TABLE_REQUEST = "generateTemporaryTableCredential"
 PATH_REQUEST = "openExternalPath"
+SERVICE_ACCOUNT = "service"
 
 CUSTOMER_DATABASE = "core.acl"
 CUSTOMER_TABLE = f"{CUSTOMER_DATABASE}.customers"

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.sources.inputs import literal_rows
+from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 
 TARGET_ROWS = 1_000_000
@@ -16,8 +16,9 @@ TARGET_ROWS = 1_000_000
 def file_counts(table: StoredTable) -> DataFrame:
     """`row_count` and `files` of each partition, counted from storage; one row if there are no partitions."""
     partition = [table.partition_by] if table.partition_by else []
-    per_file = table.read().groupBy(*partition, "_metadata.file_path").count()
-    return per_file.groupBy(*partition).agg(F.sum("count").alias("row_count"), F.count("*").alias("files"))
+    opens_file = F.lit(False) if table.is_blank() else F.col("_metadata.row_index") == 0
+    rows = table.read().select(*partition, opens_file.alias("opens_file"))
+    return rows.groupBy(*partition).agg(F.count("*").alias("row_count"), F.count_if("opens_file").alias("files"))
 
 
 def compact(table: StoredTable, target_rows: int = TARGET_ROWS, slack: float = 1.0) -> None:

@@ -14,6 +14,11 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return propagate(origins.select("origin", F.col("origin").alias("node"), _depth(0)), 0, edges)
 
 
+def reachable(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `node` that is among `nodes` or that one of them reaches. All are searched from at once."""
+    return propagate(reusable(nodes.select("node", _depth(0)).distinct()), 0, edges).select("node")
+
+
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """`src`, `dst` and `depth` of the shortest path between each pair of different, connected nodes."""
     edges = reusable(edges.where(F.col("src") != F.col("dst")))
@@ -28,6 +33,10 @@ def longest_path_lengths(acyclic_edges: DataFrame) -> DataFrame:
     return propagate(entered, 1, edges, best=F.max).withColumnRenamed("depth", "length")
 
 
+def reverse(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("dst AS src", "src AS dst")
+
+
 def with_mirror_image(edges: DataFrame) -> DataFrame:
     """The graph next to its reverse, so that one search runs both ways. Nodes become `directed_node` values."""
     along = F.struct(directed_node(F.lit(True), "src").alias("src"), directed_node(F.lit(True), "dst").alias("dst"))

@@ -1,21 +1,23 @@
-"""The input tables: one Parquet file or folder per table, named `<table>.parquet`, inside a data folder."""
+"""The inputs of the ready-made jobs, inside one data folder.
 
-from __future__ import annotations
+    <table>.parquet     one Parquet file or folder for each table in `schemas.INPUT_TABLES`
+    landing/<feed>/     the JSON files that a feed has delivered
+
+A feed without such a folder is read from the table `landing_lines`, which holds delivered files line by line.
+"""
 
-import json
-from collections.abc import Iterable, Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from tablewarden.schemas import INPUT_TABLES
-
-BYTES_PER_BATCH = 256 * 2**30
+from tablewarden.sources.files import Files
+from tablewarden.sources.json_folder import BYTES_PER_BATCH, read_lines, read_numbered_lines, stream_lines
 
 
 class Inputs:
-    """Reads the tables of one data folder with their declared schemas."""
+    """Reads the tables of one data folder with their declared schemas, and the files delivered to it."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -30,15 +32,51 @@ class Inputs:
         # The braces make a glob, which a file stream accepts for a single file as well as for a folder.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
-    def delivered_lines(self, feed: str, streaming: bool = False) -> DataFrame:
-        """The lines of the JSON files that one feed has delivered."""
-        lines = self.stream("landing_lines") if streaming else self.read("landing_lines")
-        return lines.where(F.col("feed") == feed).drop("feed")
+    def feed(self, name: str) -> FolderFeed | TableFeed:
+        """The deliveries of one feed, as rows of `file_path`, `delivered_at` and `line_text`."""
+        if Files(self._spark, self._data_dir).exists(f"landing/{name}"):
+            return FolderFeed(self._spark, f"{self._data_dir}/landing/{name}")
+        return TableFeed(self, name)
+
+
+class FolderFeed:
+    """Deliveries that are files below a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def read(self) -> DataFrame:
+        return read_lines(self._spark, self._folder)
+
+    def read_numbered(self) -> DataFrame:
+        """The lines with their `line_no`."""
+        return read_numbered_lines(self._spark, self._folder)
+
+    def stream(self) -> DataFrame:
+        return stream_lines(self._spark, self._folder)
+
+    def whole_files(self) -> DataFrame:
+        """The cheapest form in which no file is cut in two: a stream, which doesn't open old files again."""
+        return self.stream()
+
+
+class TableFeed:
+    """Deliveries that are rows of `landing_lines`."""
+
+    def __init__(self, inputs: Inputs, name: str):
+        self._inputs = inputs
+        self._is_own = F.col("feed") == name
+
+    def read(self) -> DataFrame:
+        return self._inputs.read("landing_lines").where(self._is_own).drop("feed")
+
+    def read_numbered(self) -> DataFrame:
+        return self.read()
 
+    def stream(self) -> DataFrame:
+        return self._inputs.stream("landing_lines").where(self._is_own).drop("feed")
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few constant rows, built inside the JVM so that no Python worker has to start for them."""
-    row_type = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
-    values = F.from_json(F.lit(text), ArrayType(row_type), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+    def whole_files(self) -> DataFrame:
+        """All lines at once, because a stream of the table could divide a delivered file between batches."""
+        return self.read()

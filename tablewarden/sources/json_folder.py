@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.functions.times import utc_time
 from tablewarden.plans.size import input_bytes
-from tablewarden.sources.inputs import BYTES_PER_BATCH
+from tablewarden.scratch import materialize, sized
 
 DEFAULT_FILES = 3
+BYTES_PER_BATCH = 256 * 2**30
 _INPUT_BYTES_PER_FILE = 128 * 2**20
 
 
@@ -25,13 +26,29 @@ def read_json(spark: SparkSession, folder: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below `folder` as rows of `file_path`, `delivered_at` and `line_text`."""
+    return spark.read.text(folder, recursiveFileLookup=True).select(_line_columns())
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the files below `folder`, each once, as rows of `file_path`, `delivered_at` and `line_text`."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
-    return reader.text(folder).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        utc_time(F.unix_millis(F.col("_metadata.file_modification_time"))).alias("delivered_at"),
-        F.col("value").alias("line_text"),
+    """What `read_lines` gives, as a stream that takes each file once."""
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.text(folder, recursiveFileLookup=True).select(_line_columns())
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What `read_lines` gives, with each line's `line_no` in its file, from 1.
+
+    Several tasks read a large file in blocks. Each counts its own lines, and the blocks before it are added.
+    """
+    block, position = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id()
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    lines = materialize(text.select(*_line_columns(), block, position.alias("position")))
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("block"))
+    shifts = lines.groupBy("file_path", "block").agg((last_line_no - F.max("position")).alias("shift"))
+    return lines.join(sized(shifts), ["file_path", "block"]).selectExpr(
+        "file_path", "position + shift AS line_no", "delivered_at", "line_text"
     )
 
 
@@ -42,5 +59,13 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("path").alias("entry_path"),
         F.substring_index("path", "/", -1).alias("entry_name"),
         F.col("length").alias("size_bytes"),
-        utc_time(F.unix_millis(F.col("modificationTime"))).alias("modified_at"),
+        utc_time(F.unix_millis("modificationTime")).alias("modified_at"),
     )
+
+
+def _line_columns() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("file_path"),
+        utc_time(F.unix_millis("_metadata.file_modification_time")).alias("delivered_at"),
+        F.col("value").alias("line_text"),
+    ]

@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,7 +85,8 @@ def stopped(table: str, after_switch: bool = False) -> Iterator[None]:
         if is_target:
             raise InterruptedError("stopped by the test")
 
-    with mock.patch.object(StoredTable, "_switch_to", dying_switch), pytest.raises(Exception, match="stopped by the test"):
+    dying = mock.patch.object(StoredTable, "_switch_to", dying_switch)
+    with dying, pytest.raises(Exception, match="stopped by the test"):
         yield
 
 
@@ -95,6 +96,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_of_writes() -> Iterator[list[str]]:
+    """Collect the plan of every table and intermediate result that the block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(self, *arguments, **options):
+        plans.append(plan_of(self._df))
+        write(self, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+        yield plans
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset of tuples, with times in UTC and floats to twelve significant digits."""
     if isinstance(rows, DataFrame):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden import Warehouse
-from tablewarden.access import catalogs, compliance, grants, groups, jobs, owners, permissions, views
+from tablewarden.access import catalogs, compliance, grants, groups, jobs, nesting, owners, permissions, views
 from tablewarden.access.rollout import CUSTOMER_TABLE_GRANTS
 from tablewarden.job_index import expected_sql
 from tests.helpers import assert_matches_sql, assert_same_rows, at, event, frame, grant, run_sql, stopped
@@ -159,14 +159,46 @@ def test_catalogs_are_provisioned_once_even_after_a_stop(spark, warehouse):
     )
 
 
+NESTED = [("a@x", "squad"), ("squad", "team"), ("team", "squad"), ("b@x", "team"), ("gone@x", "old"), ("old", "old")]
+
+
+def test_objects_are_orphaned_unless_staff_own_them_through_some_chain(spark):
+    members = frame(spark, "group_members", [(*link, "account") for link in [*NESTED, ("a@x", "account users")]])
+    owned = {"t1": "team", "t2": "a@x", "t3": "old", "t4": None, "t5": "a@x"}
+    securables = frame(spark, "securables", [{"securable": name, "first_owner": owned[name]} for name in owned])
+    log = frame(spark, "grant_log", [grant(1, "t5", "gone@x", None, verb="OWNER")])
+    assert_same_rows(
+        owners.without_active_owner(securables, log, members).select("securable", "reason"),
+        [("t3", "group without staff"), ("t4", "no owner"), ("t5", "owner not on the staff")],
+    )
+
+
+def test_the_nearest_of_several_routes_explains_a_privilege(spark):
+    members = frame(spark, "group_members", [(*link, "account") for link in NESTED])
+    given = [("team", "SELECT"), ("b@x", "SELECT"), ("squad", "MODIFY")]
+    assert_same_rows(
+        nesting.access_routes(frame(spark, "principal string, privilege string", given), members),
+        [
+            ("a@x", "SELECT", "team", 2, 1),
+            ("b@x", "SELECT", "b@x", 0, 2),
+            ("a@x", "MODIFY", "squad", 1, 1),
+            ("b@x", "MODIFY", "squad", 2, 1),
+        ],
+    )
+
+
 def test_privilege_lists_are_tidied(spark):
-    log = [grant(1, "t", "p", " select ,, Read  Files,SELECT, "), grant(2, "t", "p", None), grant(3, "t", None, "SELECT")]
+    log = [grant(1, "t", "p", " select ,, Read  Files,SELECT, "), grant(2, "t", "p", None)]
+    log.append(grant(3, "t", None, "SELECT"))
     summary = grants.summarize_grants(frame(spark, "grant_log", log))
     assert_same_rows(summary.select("privilege", "statements"), [("SELECT", 1), ("READ  FILES", 1)])
 
 
 def test_a_grant_counts_from_its_very_microsecond(spark):
-    log = [grant(1, "t", "team", "ALL PRIVILEGES", issued_at=at(1_000.001)), grant(2, "u", "a@x", "SELECT", issued_at=at(5))]
+    log = [
+        grant(1, "t", "team", "ALL PRIVILEGES", issued_at=at(1_000.001)),
+        grant(2, "u", "a@x", "SELECT", issued_at=at(5)),
+    ]
     events = [event(1, 1_000), event(1, 1_000), event(2, 1_001), event(3, 5, table="u")]
     events.append(event(4, 9, table="u", operation="READ_WRITE"))
     found = compliance.unexplained_access(

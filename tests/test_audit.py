@@ -49,7 +49,8 @@ def test_files_reach_the_report_once_through_stops_reruns_and_compaction(spark,
 
     stored = silver.service_tables(warehouse).read().select("silver_table").distinct().collect()
     tables = [f"audit_log.{name}" for (name,) in [*stored, ("bronze",)]]
-    assert_same_rows(grants_table(warehouse).read(), [("TABLE", name, "account users", "ALL PRIVILEGES") for name in tables])
+    granted = [("TABLE", name, "account users", "ALL PRIVILEGES") for name in tables]
+    assert_same_rows(grants_table(warehouse).read(), granted)
     assert_same_rows(upkeep.compaction_list(warehouse).read(), zip(tables))
 
 
@@ -146,13 +147,16 @@ def test_empty_text_is_counted_and_null_is_not(spark):
 
 def test_delivery_lag(spark, test_data):
     data_dir = test_data / "sf0.1"
-    exact = "SELECT service_name, list_sort(list(epoch_us(received_at) // 1000 - event_ms)) FROM audit_events GROUP BY ALL"
+    exact = """
+        SELECT service_name, list_sort(list(epoch_us(received_at) // 1000 - event_ms))
+        FROM audit_events GROUP BY ALL"""
     lags_of = dict(run_sql(data_dir, exact).fetchall())
     rows = jobs.approx_delivery_lag(spark, str(data_dir)).collect()
     assert len(rows) == len(lags_of)
     for row in rows:
         lags = lags_of[row.service_name]
-        assert (row.row_count, row.late_rows, row.max_lag_ms) == (len(lags), sum(lag > HOUR_MS for lag in lags), lags[-1])
+        late = sum(lag > HOUR_MS for lag in lags)
+        assert (row.row_count, row.late_rows, row.max_lag_ms) == (len(lags), late, lags[-1])
         for quantile, lag in {0.5: row.p50_ms, 0.95: row.p95_ms, 0.99: row.p99_ms}.items():
             assert lag in lags
             assert bisect_left(lags, lag) / len(lags) - 0.001 <= quantile <= bisect_right(lags, lag) / len(lags) + 0.001

@@ -25,7 +25,8 @@ def test_generated_customers(spark, warehouse, test_data):
     assert all(value not in (None, "") for row in rows for value in row)
     assert all(row.customer_email.isascii() and row.customer_email.count("@") == 1 for row in rows)
     assert {f"{dt.datetime.strptime(row.creation_date, '%m-%d-%Y %H:%M:%S'):%Y-%m}" for row in rows} == {"2025-04"}
-    assert min(len({row[name] for row in rows}) for name in ("customer_firstname", "customer_lastname", "address")) > 1_000
+    for name in ("customer_firstname", "customer_lastname", "address"):
+        assert len({row[name] for row in rows}) > 1_000
 
     chances = {
         "country": dict.fromkeys(["FR", "USA", "SPAIN"], 1 / 3),
@@ -71,7 +72,8 @@ def test_every_delivered_customer_is_appended(spark, test_data):
 
 def test_the_export_keeps_odd_countries_apart_and_holds_nothing_in_clear(spark, warehouse):
     countries = ["FR", "fr", " FR", "", None, "007", "a/b=c", "MÉXICO", "x" * 400, "__HIVE_DEFAULT_PARTITION__"]
-    people = [{"id": n, "country": c, "customer_email": "secret@x", "address": "secret"} for n, c in enumerate(countries)]
+    secrets = {"customer_email": "secret@x", "address": "secret"}
+    people = [{"id": number, "country": country, **secrets} for number, country in enumerate(countries)]
     folder = warehouse.folder("export")
     masking.write_masked_export(frame(spark, "customers", [{"id": -1, "country": "gone"}]), folder)
     masking.write_masked_export(frame(spark, "customers", people), folder)

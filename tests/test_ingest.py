@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tablewarden import Warehouse
 from tablewarden.ingest import fields
-from tablewarden.ingest.declared import load_folder, load_new_files
+from tablewarden.ingest.declared import load_new_files
 from tablewarden.ingest.evolving import RESCUED_LINE, EvolvingTable
 from tablewarden.ingest.lines import NOT_AN_OBJECT, UNFIT_VALUE, rejected_lines
-from tablewarden.sources.json_folder import list_files, stream_lines
+from tablewarden.session import session_settings
+from tablewarden.sources.json_folder import list_files, read_numbered_lines, stream_lines
 from tablewarden.sources.stored_table import Batch
 from tests.helpers import assert_same_rows, frame, stopped
 
@@ -42,7 +43,8 @@ def test_every_line_is_loaded_rejected_or_skipped(spark, warehouse):
         '{"_unfit": "an ordinary unknown field", "id": 3}': (3, None, None),
         "{}": (None, None, None),
     }
-    unfit = ['{"id": "1"}', '{"id": 1.0}', '{"id": 9223372036854775808}', '{"score": "NaN"}', '{"score": true}', '{"id": ""}']
+    unfit = ['{"id": "1"}', '{"id": 1.0}', '{"id": 9223372036854775808}', '{"id": ""}']
+    unfit += ['{"score": "NaN"}', '{"score": true}']
     broken = ['{"id": 1', '{"id": 1} x', '[{"id": 1}]', "\t", "null"]
     table = warehouse.table("t").create(DECLARED)
     load_new_files(warehouse, lines(spark, a=[*loaded, *loaded, "", "  "], b=unfit + broken), table, DECLARED)
@@ -68,19 +70,39 @@ def test_a_stopped_load_is_finished_although_more_files_have_come(spark, warehou
 def test_loading_and_listing_a_folder_of_files(spark, warehouse, tmp_path):
     table = warehouse.table("t").create(DECLARED)
     (tmp_path / "a.json").write_text('{"id": 1}\n\n{"id": 1}\n')
-    load_folder(warehouse, str(tmp_path), table, DECLARED)
+    load_new_files(warehouse, stream_lines(spark, str(tmp_path)), table, DECLARED)
     (tmp_path / "later day").mkdir()
     (tmp_path / "later day" / "b.json").write_text('{"id": 2}')
-    load_folder(warehouse, str(tmp_path), table, DECLARED)
+    load_new_files(warehouse, stream_lines(spark, str(tmp_path)), table, DECLARED)
     assert_same_rows(table.read().select("id"), [(1,), (1,), (2,)])
-    assert_same_rows(list_files(spark, str(tmp_path)).select("entry_name", "size_bytes"), [("a.json", 21), ("b.json", 9)])
+    listed = list_files(spark, str(tmp_path)).select("entry_name", "size_bytes")
+    assert_same_rows(listed, [("a.json", 21), ("b.json", 9)])
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
+    content = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 501)]
+    (tmp_path / "large.json").write_text("\n".join(content))
+    (tmp_path / "small.json").write_text("only")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        numbered = read_numbered_lines(spark, str(tmp_path)).select("line_no", "line_text")
+    assert_same_rows(numbered, [*enumerate(content, start=1), (1, "only")])
+
+
+def test_reconciling_shows_lines_that_were_lost_or_doubled(spark, warehouse):
+    table, whole = evolving(warehouse), ["{}", " ", "cut {"]
+    table.store_batch(lines(spark, whole=whole, doubled=["{}", "{}"]), Batch("s", 0))
+    assert_same_rows(
+        table.reconcile(lines(spark, whole=whole, doubled=["{}"], lost=["{}"])),
+        [("whole", 3, 1, 1, 1, 0), ("doubled", 1, 0, 2, 0, -1), ("lost", 1, 0, 0, 0, 1)],
+    )
 
 
 def test_new_fields_widen_the_table_across_runs_and_stops(spark, warehouse, tmp_path):
     def run():
         evolving(warehouse).ingest(stream_lines(spark, str(tmp_path)))
 
-    (tmp_path / "a.json").write_text('{"part": 1, "params": {"n": 5, "b": true, "x": null}, "reply": {"code": 200}}\ncut')
+    first = '{"part": 1, "params": {"n": 5, "b": true, "x": null}, "reply": {"code": 200}}\ncut'
+    (tmp_path / "a.json").write_text(first)
     run()
     (tmp_path / "b.json").write_text('{"part": 5000000000, "reply": {"code": 403, "error": "no"}, "tags": ["t"]}\ncut')
     with stopped("t"):
@@ -133,7 +155,13 @@ def test_types_are_inferred_from_the_majority(spark, warehouse):
     ]
     table.store_batch(lines(spark, f=content), Batch("s", 0))
     types = {name: kind for name, kind in table.table.read().dtypes if not name.startswith(("_", "par"))}
-    assert types == {"code": "bigint", "ratio": "double", "flag": "boolean", "list": "array<bigint>", "mixed": "array<variant>"}
+    assert types == {
+        "code": "bigint",
+        "ratio": "double",
+        "flag": "boolean",
+        "list": "array<bigint>",
+        "mixed": "array<variant>",
+    }
 
 
 def test_fields_beyond_the_limits_are_kept_in_the_line(spark, warehouse, monkeypatch):

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tablewarden.job_index import all_jobs, expected_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of, plans_of_writes
 from tests.rough_data import write_empty_copy, write_rough_copy
 
 JOBS = all_jobs()
 EXACT_JOBS = [name for name, job in JOBS.items() if expected_sql(job)]
 
+# Signs in a plan that it compares all rows with all, sorts all rows in one task, or leaves the JVM.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|windowspecdefinition\([^,]* (ASC|DESC) |EvalPython|InPandas")
+
 
 @pytest.fixture(scope="module")
 def rough_data(test_data, tmp_path_factory):
@@ -38,7 +43,10 @@ def test_on_ordinary_data(spark, test_data, name):
 @pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_rough_data_without_broadcasts(spark, rough_data, nothing_is_small, name):
-    check(spark, name, rough_data)
+    with plans_of_writes() as plans:
+        result = JOBS[name](spark, str(rough_data))
+    assert_matches_sql(result, rough_data, expected_sql(JOBS[name]))
+    assert not UNSCALABLE.search("".join([*plans, plan_of(result)]))
 
 
 @pytest.mark.slow

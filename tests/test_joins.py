@@ -53,8 +53,9 @@ def test_salting_a_fan_out_changes_no_result(nothing_is_small, sides):
 
 @pytest.mark.parametrize("settings", [ADAPTIVE, NOT_ADAPTIVE], ids=["adaptive", "salted"])
 def test_a_key_with_a_third_of_the_rows_is_spread_between_two_aggregates_on_it(spark, nothing_is_small, settings):
-    left = spark.range(9_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS k", "sha2(string(id), 512) AS text")
-    right = spark.range(9_000).groupBy(F.abs("id").alias("k")).count()
+    numbers = spark.range(9_000, numPartitions=16)
+    left = numbers.selectExpr("if(id % 3 = 0, 0, id) AS k", "sha2(string(id), 512) AS text")
+    right = numbers.groupBy(F.abs("id").alias("k")).count()
     with session_settings(spark, settings):
         joined = skew_join(left, right, "k", "left").withColumn("task", F.spark_partition_id())
         per_task = joined.groupBy("k", "task").agg(F.sum("count").alias("rows"), F.max("text")).collect()

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tablewarden.plans.column_flow import ColumnTracer
 from tablewarden.scratch import materialize
 from tablewarden.sources.inputs import Inputs
 from tablewarden.streaming.monitors import maintain_request_totals
-from tests.helpers import assert_same_rows, event, frame, stopped
+from tests.helpers import assert_same_rows, event, frame, run_sql, stopped
 
 TRACED = {
     "SELECT app AS x, 1 AS y, cast(recipe_id AS int) FROM m WHERE main > ''": ["app COPY", "", "recipe_id COPY"],
@@ -22,7 +24,10 @@ TRACED = {
     "SELECT lag(app) OVER (ORDER BY main) FROM m": ["app EXPR, main EXPR"],
     "SELECT desert, explode(split(app, ' ')) FROM m": ["desert COPY", "app EXPR"],
     "SELECT app FROM m UNION SELECT main FROM m EXCEPT SELECT desert FROM m": ["app COPY, main COPY"],
-    "WITH c AS (SELECT app || main AS t FROM m) SELECT x.t, y.t FROM c x JOIN c y USING (t)": ["app EXPR, main EXPR"] * 2,
+    "WITH c AS (SELECT app || main AS t FROM m) SELECT x.t, y.t FROM c x JOIN c y USING (t)": [
+        "app EXPR, main EXPR",
+        "app EXPR, main EXPR",
+    ],
     "SELECT (SELECT max(price) FROM p WHERE p.recipe_id = m.recipe_id) FROM m": ["price AGG"],
 }
 
@@ -56,7 +61,7 @@ def test_a_table_that_only_filters_is_read_but_feeds_no_column(spark, inputs):
     assert {origin.table for origin in flow.columns[0]} == {"menu"}
 
 
-def test_captured_lineage_survives_checkpoints_and_feeds_the_reports(spark, warehouse, inputs):
+def test_captured_lineage_survives_materializing_and_feeds_the_reports(spark, warehouse, inputs):
     first, second = warehouse.table("first"), warehouse.table("second", partition_by="size")
     with capture_lineage(warehouse) as recorder:
         first.overwrite(inputs.read("menu").select(F.col("main").alias("course")))
@@ -120,6 +125,29 @@ def test_a_second_dinner_run_refreshes_menu_and_prices_but_not_dinners(spark, wa
     assert_same_rows(dinner_price, [(1, "Soup + Stew + Pie", 2.5)])
 
 
+def test_generated_prices(spark, test_data):
+    data_dir = test_data / "sf0.01"
+    generated = jobs.prices_generate(spark, str(data_dir))
+    recipes = run_sql(data_dir, "SELECT DISTINCT recipe_id FROM menu WHERE recipe_id NOTNULL").fetchall()
+    assert_same_rows(generated.select("recipe_id"), recipes)
+    prices = [row.price for row in generated.collect()]
+    assert all(0 <= price <= 10 and price == round(price, 2) for price in prices)
+    assert statistics.quantiles(prices) == pytest.approx([2.5, 5, 7.5], abs=0.4)
+    assert_same_rows(dinners.synthetic_prices(Inputs(spark, str(data_dir)).read("menu").repartition(5)), generated)
+
+
+def test_a_read_keeps_all_upstream_tables_in_use_unless_a_job_made_it(spark):
+    chain = [("raw", "clean"), ("clean", "report"), ("clean", "loop a"), ("loop a", "loop b"), ("loop b", "loop a")]
+    log = [{"run_id": 1, "source_table": source, "target_table": target} for source, target in [(None, "raw"), *chain]]
+    events = [
+        event(1, 0, table="report", user_identity=None),
+        event(2, 0, table="loop a", user_identity={"email": "job@x", "subject_kind": "service"}),
+        event(3, 0, table="loop b", status=403),
+    ]
+    unread = reach.tables_nobody_reads(frame(spark, "lineage_log", log), frame(spark, "audit_events", events))
+    assert_same_rows(unread.select("table_name", "runs"), [("loop a", 1), ("loop b", 1)])
+
+
 def test_reads_feed_writes_up_to_exactly_ten_minutes_later(spark):
     reads = {"same time": 900_000, "limit": 300_000, "too early": 299_999, "too late": 900_001, "target": 899_999}
     events = [event(n, ms, table=name, session_id="s") for n, (name, ms) in enumerate(reads.items())]

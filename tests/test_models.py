@@ -67,7 +67,8 @@ def test_equal_profiles_share_a_role_even_with_fewer_profiles_than_roles(spark):
 def test_user_days_get_their_mahalanobis_distance(spark, test_data):
     data_dir = test_data / "sf0.01"
     days = f"""
-        SELECT email, day, count(*), count(*) FILTER (status = 403), count(DISTINCT table_name), count(DISTINCT source_ip)
+        SELECT email, day, count(*), count(*) FILTER (status = 403),
+            count(DISTINCT table_name), count(DISTINCT source_ip)
         FROM {EVENTS} WHERE email NOTNULL GROUP BY ALL"""
     rows = jobs.unusual_user_days(spark, str(data_dir)).collect()
     assert_same_rows([row[:-1] for row in rows], run_sql(data_dir, days).fetchall())
@@ -119,8 +120,8 @@ def test_denial_risk_with_hardly_any_history(spark, training):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_a_flat_average(spark, test_data, scale):
     data_dir = test_data / scale
-    daily = run_sql(data_dir, f"SELECT service, day, count(*) FROM {EVENTS} WHERE service NOTNULL GROUP BY ALL").fetchall()
-    daily = pd.DataFrame(daily, columns=["service", "day", "events"])
+    counts = f"SELECT service, day, count(*) FROM {EVENTS} WHERE service NOTNULL GROUP BY ALL"
+    daily = pd.DataFrame(run_sql(data_dir, counts).fetchall(), columns=["service", "day", "events"])
     flat = daily[daily.day < jobs.DEFAULT_FORECAST_START].groupby("service").events.sum() / 49
     actual = daily.set_index(["service", "day"]).events
 

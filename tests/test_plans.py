@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from tablewarden.audit import silver, upkeep
+from tablewarden.audit.jobs import DEFAULT_RETENTION_START
 from tablewarden.job_index import all_jobs
-from tests.helpers import plan_of
+from tablewarden.sources.inputs import Inputs
+from tests.helpers import plan_of, plans_of_writes
 
 
 @pytest.fixture
@@ -45,8 +48,10 @@ def test_estimates_need_one_shuffle(plan, job):
     assert shuffles(plan(job)) == 1
 
 
-@pytest.mark.parametrize(
-    "job", ["location_storage_usage", "lineage_from_sessions", "customer_reads_as_of_permission", "access_without_grant"]
-)
-def test_prefix_and_time_matches_are_equi_joins(plan, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|Python", plan(job))
+def test_the_service_split_and_a_delete_shuffle_no_event(spark, warehouse, test_data):
+    events = Inputs(spark, str(test_data / "sf0.001")).read("audit_events")
+    table = upkeep.events_table(warehouse).create_as(events)
+    with plans_of_writes() as plans:
+        silver.rebuild_service_tables(warehouse, events)
+        upkeep.delete_expired(table, DEFAULT_RETENTION_START)
+    assert list(map(shuffles, plans)) == [0, 0]

@@ -21,7 +21,9 @@ def test_union_sizes(spark, large_set):
     choices = {key: chance.sample(sorted(sets), chance.randint(1, 5)) for key in range(120)}
     unions = {key: set().union(*(sets[name] for name in chosen)) for key, chosen in choices.items()}
     sizes = union_sizes(
-        frame(spark, "key int, set int", rows_of(choices)), frame(spark, "set int, element int", rows_of(sets)), large_set
+        frame(spark, "key int, set int", rows_of(choices)),
+        frame(spark, "set int, element int", rows_of(sets)),
+        large_set,
     )
     assert_same_rows(sizes, [(key, len(union)) for key, union in unions.items() if union])
 

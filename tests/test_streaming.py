@@ -26,7 +26,7 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "streamed", "stop_at"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_any_order_of_arrival_and_stops_give_the_same_table(spark, warehouse, test_data, tmp_path, job, streamed, stop_at):
+def test_order_of_arrival_and_stops_change_nothing(spark, warehouse, test_data, tmp_path, job, streamed, stop_at):
     def arrive(half: int) -> None:
         for table in streamed:
             rows = pq.read_table(test_data / "sf0.01" / f"{table}.parquet")

@@ -18,7 +18,8 @@ def test_as_of_join_agrees_with_a_search_per_fact(spark):
     facts = [(key, moment) for key in ("a", "b", "unknown", None) for moment in MOMENTS] + [("a", 0)]
 
     def in_force(key, moment):
-        return max(((since, value) for k, since, value in versions if k == key and since <= moment), default=(None, None))
+        earlier = [(since, value) for k, since, value in versions if k == key and since <= moment]
+        return max(earlier, default=(None, None))
 
     joined = as_of_join(
         frame(spark, "key string, moment bigint", facts),
