@@ -32,7 +32,7 @@ def staffed_principals(group_members: DataFrame) -> DataFrame:
     links, between_groups = _links(group_members)
     users = staff(group_members).where(is_user(F.col("member_name"))).toDF("src")
     their_groups = skew_join(links, users, "src", "semi").select(F.col("dst").alias("node"))
-    return reachable(between_groups, their_groups).union(users).distinct().toDF("principal")
+    return reachable(between_groups, their_groups).select("node").union(users).distinct().toDF("principal")
 
 
 def access_routes(grants: DataFrame, group_members: DataFrame) -> DataFrame:

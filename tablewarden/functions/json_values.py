@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -18,11 +18,11 @@ def is_json_object(text: Column) -> Column:
     return _is_one_object(text, _sealed(text)).eqNullSafe(True)
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
-    # Going through an array of one lets the check and the result share a single parse.
-    whole = F.filter(F.array(_sealed(text)), lambda sealed: _is_one_object(text, sealed))
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the text as a variant if it is exactly one JSON object, else null. The check shares the one parse."""
+    sealed = F.col(name)
+    whole = F.when(_is_one_object(text, sealed), F.try_variant_get(sealed, "$[0]", "variant"))
+    return rows.withColumn(name, _sealed(text)).withColumn(name, whole)
 
 
 def members(value: Column) -> Column:

@@ -60,8 +60,9 @@ def _store_load(warehouse: Warehouse, lines: DataFrame, table: StoredTable, sche
 
 
 def _validated(lines: DataFrame, schema: str) -> DataFrame:
-    """Add to each line its parsed `record`, and the `reason` for rejecting it if there is one."""
+    """Add each line's parsed `record`, and any `reason` for rejecting it. Only a rejected line keeps its text."""
     text = F.col("line_text")
     record = F.from_json(text, f"{schema}, _unfit string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_unfit"})
     reason = F.when(~is_json_object(text), NOT_AN_OBJECT).when(F.col("record._unfit").isNotNull(), UNFIT_VALUE)
-    return lines.withColumn("record", record).withColumn("reason", reason)
+    checked = lines.withColumn("record", record).withColumn("reason", reason)
+    return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), text))

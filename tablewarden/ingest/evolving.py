@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, json_object, value_at
+from tablewarden.functions.columns import column_at
+from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, value_at, with_json_object
 from tablewarden.ingest.fields import (
     EMPTY_OBJECT,
     MAX_COLUMNS,
@@ -64,7 +65,7 @@ class EvolvingTable:
         if self.table.has_batch(batch):
             return
         text, is_object = F.col("line_text"), F.col("value").isNotNull()
-        with parsed_once(lines, lambda rows: rows.withColumn("value", json_object(text))) as parsed:
+        with parsed_once(lines, lambda rows: with_json_object(rows, "value", text)) as parsed:
             unreadable = parsed.where(~is_object).drop("value")
             self.rejected.append(unreadable.withColumn("reason", F.lit(NOT_AN_OBJECT)), batch)
 
@@ -87,7 +88,7 @@ class EvolvingTable:
 
         def column(field: T.StructField) -> Column:
             stored_type = stored[field.name].dataType if field.name in stored.names else None
-            from_columns = _converted(_column([field.name]), stored_type, field.dataType)
+            from_columns = _converted(column_at(field.name), stored_type, field.dataType)
             if field.name == self.table.partition_by:
                 return from_columns
             return F.when(F.col(RESCUED_LINE).isNull(), from_columns).otherwise(rescued[field.name])
@@ -119,7 +120,7 @@ class EvolvingTable:
         """Each `field_path` with a value somewhere: its `filled_rows`, `empty_rows` and `first_batch`."""
         rows = self.table.read()
         schema = _field_schema(rows.schema)
-        filled = (F.when(_column(path).isNotNull(), ".".join(path)) for path in leaf_paths(schema))
+        filled = (F.when(column_at(*path).isNotNull(), ".".join(path)) for path in leaf_paths(schema))
         in_columns = rows.where(F.col(RESCUED_LINE).isNull()).select(
             F.explode(F.array(*filled)).alias("field_path"), INGEST_BATCH, F.lit(1).alias("rows")
         )
@@ -175,7 +176,3 @@ def _field_schema(table_schema: T.StructType) -> T.StructType:
 
 def _maps(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, T.MapType)]
-
-
-def _column(path: list[str] | tuple[str, ...]) -> Column:
-    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in path))

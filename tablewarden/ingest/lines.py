@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED
+from tablewarden.operators.spreading import spread
 from tablewarden.plans.size import input_bytes
 from tablewarden.session import session_settings
 from tablewarden.sources.stored_table import StoredTable
@@ -17,10 +18,8 @@ from tablewarden.sources.warehouse import Warehouse
 NOT_AN_OBJECT = "not one JSON object"
 UNFIT_VALUE = "a value doesn't fit its column"
 
-# Compressed lines are worth a task of their own from this size on.
-_MIN_TASK_BYTES = 2**19
-# A file of up to this size may be one row group, which only one task can read.
-_SPLIT_BYTES = 2**27
+# A smaller input is parsed sooner than it is shuffled.
+_WORTH_SPREADING_BYTES = 2**19
 
 
 def is_blank() -> Column:
@@ -38,12 +37,10 @@ def parsed_once(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> It
 
     Parsing is the costly part of a load, so an input that is too small to occupy all cores is dealt over them.
     """
-    spark, size = lines.sparkSession, input_bytes(lines)
-    cores = spark.sparkContext.defaultParallelism
     lines = lines.where(~is_blank())
-    if _MIN_TASK_BYTES < size < cores * _SPLIT_BYTES:
-        lines = lines.repartition(min(cores, size // _MIN_TASK_BYTES + 1))
-    with session_settings(spark, REPEATED_NAMES_ALLOWED):
+    if input_bytes(lines) > _WORTH_SPREADING_BYTES:
+        lines = spread(lines)
+    with session_settings(lines.sparkSession, REPEATED_NAMES_ALLOWED):
         parsed = parse(lines).persist()
         try:
             yield parsed

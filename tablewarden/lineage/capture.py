@@ -78,7 +78,7 @@ def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
 
     def on_write(write: Write) -> None:
         if write.table is not recorder.table:
-            recorder.record(write.table.name, write.query, write.stored.count())
+            recorder.record(write.table.name, write.query, write.read_back().count())
 
     warehouse.write_listeners.append(on_write)
     try:

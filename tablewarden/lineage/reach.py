@@ -22,9 +22,9 @@ def table_closure(lineage_log: DataFrame) -> DataFrame:
 def impact_of(lineage_log: DataFrame, audit_events: DataFrame, table: str) -> DataFrame:
     """The tables upstream and downstream of one table, with the number of users that each has."""
     ends = literal_rows(lineage_log.sparkSession, [(True, table), (False, table)], "forward boolean, name string")
-    origins = ends.select(paths.directed_node(F.col("forward"), "name").alias("origin"))
+    starts = ends.select(paths.directed_node(F.col("forward"), "name").alias("node"))
     reached = (
-        paths.distances(paths.with_mirror_image(table_graph(lineage_log)), origins)
+        paths.reachable(paths.with_mirror_image(table_graph(lineage_log)), starts)
         .where(F.col("depth") > 0)
         .select(
             F.when(F.col("node.forward"), "downstream").otherwise("upstream").alias("direction"),
@@ -47,7 +47,7 @@ def tables_nobody_reads(lineage_log: DataFrame, audit_events: DataFrame) -> Data
         lineage_log.dropna(subset="target_table")
         .groupBy(F.col("target_table").alias("table_name"))
         .agg(F.count_distinct("run_id").alias("runs"), F.max("run_at").alias("written_at"))
-        .join(needed.toDF("table_name"), "table_name", "anti")
+        .join(needed.selectExpr("node AS table_name"), "table_name", "anti")
     )
 
 

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.columns import in_schema
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 
@@ -44,4 +45,4 @@ def compact(table: StoredTable, target_rows: int = TARGET_ROWS, slack: float = 1
         F.broadcast(shares), table.partition_value().eqNullSafe(F.col("_partition"))
     )
     task = (F.col("_tasks_so_far") - 1 - F.pmod("_position", "_files")).cast("int")
-    table.overwrite(placed.repartitionById(sum(files.values()), task).to(rows.schema), files, rebalance=False)
+    table.overwrite(in_schema(placed.repartitionById(sum(files.values()), task), rows.schema), files, rebalance=False)

@@ -15,8 +15,8 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def reachable(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each `node` that is among `nodes` or that one of them reaches. All are searched from at once."""
-    return propagate(reusable(nodes.select("node", _depth(0)).distinct()), 0, edges).select("node")
+    """Each `node` that is among `nodes` or that one of them reaches, with its `depth` from the nearest."""
+    return propagate(nodes.select("node", _depth(0)).distinct(), 0, edges)
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.spreading import spread
 from tablewarden.plans.size import fits_broadcast
 from tablewarden.scratch import materialize_and_measure, reusable
 from tablewarden.session import shuffle_partitions, splits_skewed_joins
@@ -41,14 +42,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join whose result may be far larger than its sides, because keys repeat in both.
 
-    If `right` is within the broadcast threshold, the rows of `left` are dealt over all tasks, however few they
+    If `right` is within the broadcast threshold, the rows of `left` are dealt over all cores, however few they
     are. Otherwise both sides are counted by key and the heavy keys are salted.
     """
     keys = _as_list(on)
     if not fits_broadcast(right):
         right = reusable(right)
     if fits_broadcast(right):
-        return left.repartition(shuffle_partitions(left.sparkSession)).join(F.broadcast(right), keys)
+        return spread(left).join(F.broadcast(right), keys)
     return _salted_join(reusable(left), right, keys, "inner")
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.columns import in_schema
 from tablewarden.operators.joins import skew_join
 from tablewarden.plans.size import fits_broadcast
 from tablewarden.scratch import materialize
@@ -22,7 +23,7 @@ def updated(rows: DataFrame, condition: Column, values: Mapping[str, Column]) ->
     if unknown := sorted(set(values) - set(rows.columns)):
         raise ValueError(f"There are no columns named {unknown}")
     changes = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-    return rows.withColumns(changes).to(rows.schema.toNullable())
+    return in_schema(rows.withColumns(changes), rows.schema)
 
 
 def without(rows: DataFrame, condition: Column) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Looking back along the history of a key without ever sorting that whole history in one task."""
+"""Following the history of a key without ever sorting that whole history in one task.
+
+Time is cut into slices. One window runs inside each slice of a key. A second one carries results from slice to
+slice, and sees at most two rows of each however busy the key is.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.times import epoch_micros, floor_div
-from tablewarden.scratch import reusable
+from tablewarden.scratch import materialize
 
 SLICE_MICROS = 10 * 60 * 1_000_000
 
 
-def with_previous(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], micros: Column, ties: Sequence[Column] = ()
-) -> DataFrame:
-    """Add the column `name`: the last non-null `value` among the key's earlier rows.
-
-    Time is cut into slices. One window runs inside each slice of a key, and a second one, with a single row
-    per slice, carries values from slice to slice. Rows that have a value must have a non-null key.
-    """
-    sliced = reusable(rows).withColumn("_slice", floor_div(micros, SLICE_MICROS))
-    position = F.when(value.isNotNull(), F.struct(micros, *ties))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.max_by(value, position).alias("_closing"))
-        .select(*keys, "_slice", F.last("_closing", ignorenulls=True).over(earlier_slices).alias("_carried"))
-    )
-    earlier_rows = (
-        Window.partitionBy(*keys, "_slice").orderBy(micros, *ties).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    previous = F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), "_carried")
-    return sliced.join(carried, [*keys, "_slice"], "left").select(*rows.columns, previous.alias(name))
-
-
 def as_of_join(
     facts: DataFrame, fact_micros: Column, versions: DataFrame, version_micros: Column, keys: Sequence[str]
 ) -> DataFrame:
@@ -43,16 +24,25 @@ def as_of_join(
 
     A key must not have two versions at the same time.
     """
-    values = [name for name in versions.columns if name not in keys]
-    timeline = facts.withColumn("_at", fact_micros).unionByName(
-        versions.dropna(subset=list(keys)).select(
-            *keys, version_micros.alias("_at"), F.struct(*values).alias("_version")
-        ),
-        allowMissingColumns=True,
-    )
+    version = F.struct(*(name for name in versions.columns if name not in keys)).alias("_version")
+    changes = versions.dropna(subset=list(keys)).select(*keys, version_micros.alias("_at"), version)
+    timeline = materialize(facts.withColumn("_at", fact_micros).unionByName(changes, allowMissingColumns=True))
+    timeline = timeline.withColumn("_slice", floor_div(F.col("_at"), SLICE_MICROS))
     is_fact = F.col("_version").isNull()
-    filled = with_previous(timeline, "_in_force", F.col("_version"), keys, F.col("_at"), ties=[is_fact])
-    return filled.where(is_fact).select(*facts.columns, "_in_force.*")
+
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        timeline.groupBy(*keys, "_slice")
+        .agg(F.max_by("_version", F.when(~is_fact, F.col("_at"))).alias("_closing"))
+        .select(*keys, "_slice", F.last("_closing", ignorenulls=True).over(earlier_slices).alias("_carried"))
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at", is_fact).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        timeline.join(carried, [*keys, "_slice"], "left")
+        .withColumn("_in_force", F.coalesce(F.last("_version", ignorenulls=True).over(in_slice), "_carried"))
+        .where(is_fact)
+        .select(*facts.columns, "_in_force.*")
+    )
 
 
 def validity_periods(versions: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
@@ -60,7 +50,26 @@ def validity_periods(versions: DataFrame, keys: Sequence[str], time: str, values
 
     `time` is a `timestamp_ntz` column, and a key must not have two versions at the same time.
     """
-    micros, state = epoch_micros(F.col(time)), F.struct(*values)
-    starts = with_previous(versions, "_before", state, keys, micros).where(~state.eqNullSafe(F.col("_before")))
-    periods = with_previous(starts.drop("_before"), "valid_to", F.col(time), keys, -micros)
-    return periods.select(*keys, F.col(time).alias("valid_from"), "valid_to", *values)
+    state = F.col("_state")
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("valid_from")
+    runs = (
+        versions.select(*keys, F.col(time).alias("valid_from"), F.struct(*values).alias("_state"))
+        .withColumn("_slice", floor_div(epoch_micros(F.col("valid_from")), SLICE_MICROS))
+        .withColumn("_before", F.lag(state).over(in_slice))
+        .where(~state.eqNullSafe(F.col("_before")))
+        .withColumn("valid_to", F.lead("valid_from").over(in_slice))
+    )
+    opens_slice = F.col("_before").isNull()
+    at_border = opens_slice | F.col("valid_to").isNull()
+
+    across_slices = Window.partitionBy(*keys).orderBy("valid_from")
+    joined_up = (
+        runs.where(at_border)
+        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(across_slices)))
+        .withColumn("_continues", opens_slice & state.eqNullSafe(F.lag(state).over(across_slices)))
+        .withColumn("_period", F.count_if(~F.col("_continues")).over(across_slices))
+        .groupBy(*keys, "_period", "_state")
+        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"))
+    )
+    columns = [*keys, "valid_from", "valid_to", "_state.*"]
+    return runs.where(~at_border).select(columns).union(joined_up.select(columns))

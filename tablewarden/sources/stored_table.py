@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewarden.functions.columns import in_schema
 from tablewarden.sources.files import Files
 
 _WRITE = "_write"
@@ -43,11 +44,11 @@ class Batch(NamedTuple):
 
 
 class Write(NamedTuple):
-    """A finished write: the query that produced the rows, and the rows as they were stored."""
+    """A finished write: the query that produced the rows, and a way to get them again without running it."""
 
     table: StoredTable
     query: DataFrame
-    stored: DataFrame
+    read_back: Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -116,9 +117,9 @@ class StoredTable:
         self._view_names.add(view_name)
         self.read().createOrReplaceTempView(view_name)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, widen: bool = False, rebalance: bool = True) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, widen: bool = False, rebalance: bool = True) -> Write:
         """Add rows by column name. With `widen`, their schema, which may have more fields, becomes the table's."""
-        self._store(rows if widen else self._conform(rows), [], batch, rebalance)
+        return self._store(rows if widen else self._conform(rows), [], batch, rebalance)
 
     def overwrite(
         self,
@@ -180,9 +181,9 @@ class StoredTable:
         folders = (name for write in self._files.subfolders("data") for name in self._folders_of(f"data/{write}"))
         return [f"{self.location}/{name}" for name in folders if name not in live]
 
-    def _store(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, rebalance: bool) -> None:
+    def _store(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, rebalance: bool) -> Write:
         if self.has_batch(batch):
-            return
+            return Write(self, rows, lambda: rows)
         version = self._current()
         added = self._write_folder(rows, f"{WRITE_FOLDER}v{version.number + 1}-{uuid.uuid4().hex[:8]}", rebalance)
         self._switch_to(
@@ -193,8 +194,10 @@ class StoredTable:
                 batches={**version.batches, batch.source: batch.number} if batch else version.batches,
             )
         )
+        write = Write(self, rows, lambda: self._scan(added).drop(_WRITE))
         for listener in self._listeners:
-            listener(Write(self, rows, self._scan(added).drop(_WRITE)))
+            listener(write)
+        return write
 
     def _write_folder(self, rows: DataFrame, folder: str, rebalance: bool) -> list[str]:
         if self.partition_by and rebalance:
@@ -214,7 +217,7 @@ class StoredTable:
         schema = self.schema()
         if unknown := sorted(set(rows.columns) - set(schema.names)):
             raise ValueError(f"Table {self.name} has no columns named {unknown}")
-        return rows.to(schema)
+        return in_schema(rows, schema)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in some folders, with the write that each came by as a further column."""
@@ -222,7 +225,7 @@ class StoredTable:
         if not folders:
             return self.spark.range(0).limit(0).select().to(schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
-        return reader.parquet(*(f"{self.location}/{name}" for name in folders)).to(schema)
+        return in_schema(reader.parquet(*(f"{self.location}/{name}" for name in folders)), schema)
 
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so a few probes find the last one without listing them all."""

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tablewarden.audit.events import table_requests
 from tablewarden.functions.times import HOUR_MS, epoch_micros, first_ms_from, floor_div
 from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize
+from tablewarden.operators.mutations import insert_missing
+from tablewarden.scratch import materialize, sized
 from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
-from tablewarden.streaming.deduplication import WEEK, unseen_events, week_of
+from tablewarden.streaming.deduplication import WEEK, week_of
 from tablewarden.streaming.runner import run_batches
 
 _MEETING_POINT = ["email", "table_name", "slot"]
+_MATCHES = (
+    "statement_id bigint, event_id bigint, email string, table_name string, delay_ms bigint, self_granted boolean"
+)
 
 
 def match_grants_with_use(
@@ -32,17 +36,17 @@ def match_grants_with_use(
         .select("*", week_of(F.col("slot") * within_ms))
     )
     history = warehouse.table("grants_and_requests", partition_by=WEEK).create(arrivals.schema)
-    matches = warehouse.table("grants_used").create(_pairs(history.read(), history.read()).schema)
+    matches = warehouse.table("grants_used").create(_MATCHES)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        new = materialize(unseen_events(rows, history))
-        pairs = _pairs(new, new)
-        if not history.is_blank():
-            earlier = history.read(history.partitions_of(new))
-            pairs = pairs.union(_pairs(new, earlier)).union(_pairs(earlier, new))
-        # In this order, a batch that is repeated after a stop can't meet its own rows in the history.
-        matches.append(pairs, batch)
-        history.append(new, batch, rebalance=False)
+        is_first = history.is_blank()
+        new = history.append(rows, batch, rebalance=False).read_back()
+        if is_first:
+            pairs = _pairs(new, new)
+        else:
+            known = history.read(history.partitions_of(new))
+            pairs = materialize(_pairs(new, known).union(_pairs(known, new)))
+        insert_missing(matches, pairs.distinct(), ["statement_id", "event_id"])
 
     run_batches(arrivals, warehouse.checkpoint(matches.name), store)
     return matches.read()
@@ -75,7 +79,7 @@ def _pairs(with_grants: DataFrame, with_requests: DataFrame) -> DataFrame:
     requests = with_requests.select(*_MEETING_POINT, "event_id", "event_ms")
     delay_ms = F.col("event_ms") - F.col("from_ms")
     return (
-        skew_join(requests.dropna(subset="event_id"), grants.dropna(subset="statement_id"), _MEETING_POINT)
+        skew_join(requests.dropna(subset="event_id"), sized(grants.dropna(subset="statement_id")), _MEETING_POINT)
         .where(F.col("event_ms").between(F.col("from_ms"), F.col("until_ms")))
         .select("statement_id", "event_id", "email", "table_name", delay_ms.alias("delay_ms"), "self_granted")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablewarden.audit.events import flatten, table_requests, was_denied
 from tablewarden.operators.joins import skew_join
 from tablewarden.operators.mutations import fold_into
-from tablewarden.scratch import materialize
 from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.deduplication import WEEK, week_of
@@ -47,12 +46,12 @@ def maintain_denial_alerts(warehouse: Warehouse, audit_events: DataFrame, min_de
     alerts = warehouse.table("denial_alerts", partition_by=WEEK).create(_denial_counts(history.read()).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        new = relevant = materialize(rows.distinct())
-        if not history.is_blank():
-            earlier = history.read(history.partitions_of(new))
-            relevant = new.unionByName(skew_join(earlier, new.select(_USER_WINDOW).distinct(), _USER_WINDOW, "semi"))
+        is_first = history.is_blank()
+        relevant = history.append(rows, batch, rebalance=False).read_back()
+        if not is_first:
+            touched = relevant.select(_USER_WINDOW).distinct()
+            relevant = skew_join(history.read(history.partitions_of(touched)), touched, _USER_WINDOW, "semi")
         fold_into(alerts, _denial_counts(relevant).where(F.col("denials") >= min_denials), _highest_counts, batch)
-        history.append(new, batch)
 
     run_batches(denials, warehouse.checkpoint(alerts.name), store)
     return alerts.read().drop(WEEK)

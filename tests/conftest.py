@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

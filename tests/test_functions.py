@@ -74,4 +74,5 @@ def test_only_one_whole_json_object_is_accepted(spark, assert_maps):
     verdicts = dict.fromkeys(objects, True) | dict.fromkeys(broken + other_values, False)
     with session_settings(spark, json_values.REPEATED_NAMES_ALLOWED):
         assert_maps(json_values.is_json_object, verdicts)
-        assert_maps(lambda line: json_values.json_object(line).isNotNull(), verdicts)
+        parsed = json_values.with_json_object(frame(spark, "line string", zip(verdicts)), "value", F.col("line"))
+        assert dict(parsed.selectExpr("line", "value IS NOT NULL").collect()) == verdicts

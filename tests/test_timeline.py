@@ -33,7 +33,7 @@ def test_as_of_join_agrees_with_a_search_per_fact(spark):
 
 def test_periods_fold_equal_values_across_slices(spark):
     chance = random.Random(4)
-    histories = {key: [(at(moment / 1000), chance.choice([1, None])) for moment in MOMENTS] for key in "abc"}
+    histories = {key: [(at(moment / 1000), chance.choice([1, 1, None])) for moment in MOMENTS] for key in "abcdefgh"}
     expected = []
     for key, history in histories.items():
         starts = [next(run) for _, run in groupby(history, key=lambda version: version[1])]
