@@ -10,7 +10,7 @@ from tablewarden.access.owners import set_owner
 from tablewarden.customers.synthetic import COUNTRIES
 from tablewarden.functions.draws import DEFAULT_SEED, Draws
 from tablewarden.functions.text import home_folder_user
-from tablewarden.functions.times import epoch_micros
+from tablewarden.functions.times import epoch_micros, ms_as_micros
 from tablewarden.names import ADMINISTRATORS, ALL_STAFF, CUSTOMER_DATABASE, HOME_FOLDERS
 from tablewarden.operators.joins import skew_join
 from tablewarden.operators.mutations import insert_missing, latest, merged, update_where, upsert
@@ -99,7 +99,8 @@ def permission_periods(feed: DataFrame) -> DataFrame:
 def with_permission_in_force(events: DataFrame, feed: DataFrame) -> DataFrame:
     """Add to rows of `email` and `event_ms` the change that set the user's permission at that moment."""
     versions = _versions(feed).withColumnRenamed("analyst_email", "email")
-    joined = as_of_join(events, F.col("event_ms") * 1000, versions, epoch_micros(F.col("changed_at")), ["email"])
+    happened, changed = ms_as_micros(F.col("event_ms")), epoch_micros(F.col("changed_at"))
+    joined = as_of_join(events, happened, versions, changed, ["email"])
     return joined.select(*events.columns, "change_id", *SETTINGS)
 
 

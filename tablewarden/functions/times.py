@@ -54,6 +54,12 @@ def epoch_micros(utc: Column) -> Column:
     return F.call_function("div", utc - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def ms_as_micros(epoch_ms: Column) -> Column:
+    """Epoch milliseconds as microseconds. A number beyond the calendar is taken as its end, so none overflows."""
+    first, last = map(F.lit, _CALENDAR_MS)
+    return F.when(epoch_ms < first, first).when(epoch_ms > last, last).otherwise(epoch_ms) * 1000
+
+
 def first_ms_from(utc: Column) -> Column:
     """The first whole epoch millisecond at or after a UTC time, for comparing it with event times."""
     return floor_div(epoch_micros(utc) + 999, 1000)

@@ -32,7 +32,7 @@ from tablewarden.ingest.fields import (
 )
 from tablewarden.ingest.lines import NOT_AN_OBJECT, is_blank, parsed_once, rejected_lines
 from tablewarden.session import session_settings
-from tablewarden.sources.stored_table import Batch
+from tablewarden.sources.stored_table import WRITE_COLUMN, Batch
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
 
@@ -41,6 +41,9 @@ INGEST_BATCH = "_ingest_batch"
 RESCUED_LINE = "_rescued_line"
 OWN_COLUMNS = (SOURCE_FILE, INGEST_BATCH, RESCUED_LINE)
 
+# A delivered field with one of these names gets no column, because the table or Spark gives the name a meaning.
+_RESERVED_NAMES = (*OWN_COLUMNS, WRITE_COLUMN, "_metadata", "_corrupt_record")
+
 # In a batch that is more varied than this, every row keeps its line and no row is checked on its own.
 _MAX_SIGHTINGS = 5 * MAX_COLUMNS
 _MAX_ROW_CHECKS = 50
@@ -146,7 +149,7 @@ def _adapt(known: T.StructType, objects: DataFrame) -> tuple[T.StructType, Colum
     """The schema widened for a batch, and the condition for the rows that it can't hold unchanged."""
     census = count_fields(objects.select("value"), _maps(known)).orderBy(F.desc("rows"), "path", "kind")
     sightings = [Sighting(tuple(row.path), row.kind) for row in census.take(_MAX_SIGHTINGS + 1)]
-    schema = widened(known, sightings, OWN_COLUMNS)
+    schema = widened(known, sightings, _RESERVED_NAMES)
     unfit = [sighting for sighting in sightings if not fits(schema, sighting)]
     is_too_deep = any(len(path) > MAX_NESTING for path, _ in unfit)
     if is_too_deep or len(sightings) > _MAX_SIGHTINGS or len(unfit) > _MAX_ROW_CHECKS:

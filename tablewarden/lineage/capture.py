@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.times import utc_now
 from tablewarden.lineage.edges import COLUMN_EDGE
 from tablewarden.operators.mutations import latest
-from tablewarden.plans.column_flow import KINDS, ColumnTracer
+from tablewarden.plans.column_flow import KINDS, ColumnTracer, Statement
 from tablewarden.scratch import watching_steps
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import Write
@@ -34,14 +34,32 @@ class LineageRecorder:
     def edges(self) -> DataFrame:
         """The recorded edges in the columns of `lineage_log`, so that every lineage report runs on them.
 
-        `target_rows` is the number of rows written. An edge between tables as a whole has null columns.
+        `target_rows` counts the rows written, or for a table of Spark's catalog all that it then held. An edge
+        between tables as a whole has null columns.
         """
         return self.table.read().drop("bucket")
 
     def record(self, target_table: str, query: DataFrame, target_rows: int) -> None:
         """Store the edges of a write that has succeeded, wherever it went."""
-        bucket = zlib.crc32(target_table.encode()) % _BUCKETS
-        rows = literal_rows(self.table.spark, self._edges_into(target_table, query), _EDGE_SCHEMA).select(
+        self._store(Statement(target_table, query.columns, self.tracer.trace(query)), target_rows)
+
+    def save_as_table(self, query: DataFrame, name: str, mode: str = "error") -> None:
+        """Write a table of Spark's own catalog and record its lineage."""
+        spark = query.sparkSession
+        query.write.mode(mode).saveAsTable(name)
+        table = spark.catalog.getTable(name)
+        self.record(".".join([table.catalog, *table.namespace, table.name]), query, spark.table(name).count())
+
+    def sql(self, text: str) -> DataFrame:
+        """Run SQL. If it is a `CREATE TABLE ... AS` or an `INSERT` in Spark's own catalog, record its lineage."""
+        result = self.table.spark.sql(text)
+        if statement := self.tracer.trace_statement(result):
+            self._store(statement, self.table.spark.table(statement.table).count())
+        return result
+
+    def _store(self, statement: Statement, target_rows: int) -> None:
+        bucket = zlib.crc32(statement.table.encode()) % _BUCKETS
+        rows = literal_rows(self.table.spark, _edges(statement), _EDGE_SCHEMA).select(
             F.lit(self.table.version() + 1).cast("bigint").alias("run_id"),
             utc_now().alias("run_at"),
             F.current_user().alias("run_by"),
@@ -54,22 +72,6 @@ class LineageRecorder:
             rows = latest(self.table.read(partition).union(rows), COLUMN_EDGE, ["run_id"])
         self.table.overwrite(rows, partition, rebalance=False)
 
-    def save_as_table(self, query: DataFrame, name: str, mode: str = "error") -> None:
-        """Write a table of Spark's own catalog and record its lineage."""
-        spark = query.sparkSession
-        query.write.mode(mode).saveAsTable(name)
-        table = spark.catalog.getTable(name)
-        self.record(".".join([table.catalog, *table.namespace, table.name]), query, spark.table(name).count())
-
-    def _edges_into(self, target_table: str, query: DataFrame) -> list[tuple]:
-        flow = self.tracer.trace(query)
-        kinds = {(table, None, target_table, None): None for table in flow.tables}
-        for column, origins in zip(query.columns, flow.columns, strict=True):
-            # Of several ways from one column to another, the most revealing is kept.
-            for origin in sorted(origins, key=lambda origin: -KINDS.index(origin.kind)):
-                kinds[origin.table, origin.column, target_table, column] = origin.kind
-        return [(*edge, kind) for edge, kind in kinds.items()] or [(None, None, target_table, None, "LOAD")]
-
 
 @contextmanager
 def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
@@ -86,3 +88,14 @@ def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
             yield recorder
     finally:
         warehouse.write_listeners.remove(on_write)
+
+
+def _edges(statement: Statement) -> list[tuple]:
+    """An edge from each table read and from each origin of a column. A write that reads no table is a load."""
+    target, columns, flow = statement
+    kinds = {(table, None, target, None): None for table in flow.tables}
+    for column, origins in zip(columns, flow.columns, strict=True):
+        # Of several ways from one column to another, the most revealing is kept.
+        for origin in sorted(origins, key=lambda origin: -KINDS.index(origin.kind)):
+            kinds[origin.table, origin.column, target, column] = origin.kind
+    return [(*edge, kind) for edge, kind in kinds.items()] or [(None, None, target, None, "LOAD")]

@@ -7,7 +7,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.columns import in_schema
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import StoredTable
 
@@ -33,16 +32,14 @@ def compact(table: StoredTable, target_rows: int = TARGET_ROWS, slack: float = 1
     files = dict(crowded.select(table.partition_value(), needed).collect())
     if not files:
         return
-    # One row per partition, which is fewer than the table's pointer file has entries.
+    # One row per partition, which is no more than the table's pointer file has entries.
     shares = literal_rows(
         table.spark,
         zip(files, files.values(), accumulate(files.values()), strict=True),
-        "_partition string, _files int, _tasks_so_far int",
+        "partition string, files int, tasks_so_far int",
     )
-    rows = table.read(files)
     position = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
-    placed = rows.withColumn("_position", position).join(
-        F.broadcast(shares), table.partition_value().eqNullSafe(F.col("_partition"))
-    )
-    task = (F.col("_tasks_so_far") - 1 - F.pmod("_position", "_files")).cast("int")
-    table.overwrite(in_schema(placed.repartitionById(sum(files.values()), task), rows.schema), files, rebalance=False)
+    rows = table.read(files).select(F.struct("*"), table.partition_value(), position).toDF("row", "home", "position")
+    placed = rows.join(F.broadcast(shares), F.expr("home <=> partition"))
+    task = F.expr("int(tasks_so_far - 1 - pmod(position, files))")
+    table.overwrite(placed.repartitionById(sum(files.values()), task).select("row.*"), files, rebalance=False)

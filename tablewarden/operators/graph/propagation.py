@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.graph.branching import branching
-from tablewarden.operators.joins import fan_out_join, skew_join
-from tablewarden.plans.size import fits_broadcast
+from tablewarden.operators.joins import prepare_fan_out, skew_join
 from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
 Aggregate = Callable[[Column | str], Column]
+Move = Callable[[DataFrame], DataFrame]
 
 _HOPS_PER_PASS = 4
-# From this depth on, steps are doubled in length up to the longest, as long as they hardly branch.
+# From this depth on, steps may be doubled in length, up to the longest.
 _DEEP = 16
 _LONGEST_STEP = 16
 
@@ -28,30 +28,34 @@ def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate
     after each pass only those that have just arrived.
 
     A search that goes on for long is on chain-like edges. It then takes steps of several edges at once, so that
-    a depth of thousands needs dozens of passes.
+    a depth of thousands needs dozens of passes. Making such steps costs more the more the edges branch, so it
+    waits until the search has itself cost about as much.
     """
     steps = reusable(edges).selectExpr("src", "dst", "1 AS length")
-    step_length = 1
+    take_step, step_length = _stepping(steps), 1
     while True:
-        reached, deepest = materialize_and_measure(_one_pass(reached, depth, steps, best), F.max("depth"))
+        reached, deepest = materialize_and_measure(_one_pass(reached, depth, take_step, best), F.max("depth"))
         depth += _HOPS_PER_PASS * step_length
         if deepest != depth:
             return reached
-        if depth >= _DEEP and step_length < _LONGEST_STEP and branching(steps) <= 2 * step_length:
-            steps, step_length = _doubled(steps, best), 2 * step_length
+        if depth >= _DEEP and step_length < _LONGEST_STEP and branching(steps) <= depth / _HOPS_PER_PASS:
+            steps = _doubled(steps, best)
+            take_step, step_length = _stepping(steps), 2 * step_length
 
 
-def _one_pass(reached: DataFrame, depth: int, steps: DataFrame, best: Aggregate) -> DataFrame:
-    """Move the frontier several hops on. All that was reached before is shuffled in the last hop only."""
-    one_row_per_node = set(reached.columns) <= {"node", "label", "depth"}
-    join = skew_join if one_row_per_node or fits_broadcast(steps) else fan_out_join
-    leaving = steps.withColumnRenamed("src", "node")
+def _stepping(steps: DataFrame) -> Move:
+    """The function that moves rows from their node along every step that leaves it."""
+    join = prepare_fan_out(steps.withColumnRenamed("src", "node"), "node")
     arrival = {"node": F.col("dst"), "depth": F.expr("depth + length")}
+    return lambda rows: join(rows).withColumns(arrival).drop("dst", "length")
+
+
+def _one_pass(reached: DataFrame, depth: int, take_step: Move, best: Aggregate) -> DataFrame:
+    """Move the frontier several hops on. All that was reached before is shuffled in the last hop only."""
     frontier = found = reached.where(F.col("depth") == depth)
     for hop in range(1, _HOPS_PER_PASS + 1):
-        moved = join(found, leaving, "node").withColumns(arrival)
         known = reached if hop == _HOPS_PER_PASS else frontier
-        found = _best_rows(known.union(moved.select(known.columns)), best)
+        found = _best_rows(known.unionByName(take_step(found)), best)
     return found
 
 

@@ -7,7 +7,7 @@ statistic shows and which takes salting: `fan_out_join`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.spreading import spread
 from tablewarden.plans.size import fits_broadcast
-from tablewarden.scratch import materialize_and_measure, reusable
+from tablewarden.scratch import materialize, materialize_and_measure, reusable
 from tablewarden.session import shuffle_partitions, splits_skewed_joins
 
+ROWS_PER_SLICE = 500
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)` for `inner`, `left`, `semi` and `anti`, where keys of `left` may be hot.
@@ -42,15 +44,38 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join whose result may be far larger than its sides, because keys repeat in both.
 
-    If `right` is within the broadcast threshold, the rows of `left` are dealt over all cores, however few they
-    are. Otherwise both sides are counted by key and the heavy keys are salted.
+    If one side is within the broadcast threshold, the rows of the other are dealt over all cores, however few
+    they are. Otherwise both sides are counted by key and the heavy keys are salted.
     """
     keys = _as_list(on)
     if not fits_broadcast(right):
         right = reusable(right)
     if fits_broadcast(right):
         return spread(left).join(F.broadcast(right), keys)
-    return _salted_join(reusable(left), right, keys, "inner")
+    left = reusable(left)
+    if fits_broadcast(left):
+        return F.broadcast(left).join(spread(right), keys)
+    return _salted_join(left, right, keys, "inner")
+
+
+def prepare_fan_out(right: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A fan-out join with `right` for a loop to apply many times, without counting each new left side.
+
+    The rows of a frequent key are cut into slices of bounded size once. A left row goes to each slice of its key,
+    so it still meets all its partners, and a task's output is bounded by its input, which Spark does see.
+    """
+    if fits_broadcast(right):
+        return lambda left: left.join(F.broadcast(right), key)
+    needed = F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices")
+    frequent = materialize(right.groupBy(key).agg(needed).where("_slices > 1"))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def with_slice(side: DataFrame, slice_number: Column) -> DataFrame:
+        return skew_join(side, frequent, key, "left").withColumn("_slice", slice_number).drop("_slices")
+
+    sliced = with_slice(right, F.pmod(F.xxhash64(*right.columns), slices))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    return lambda left: skew_join(with_slice(left, every_slice), sliced, [key, "_slice"]).drop("_slice")
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -37,6 +37,14 @@ class Flow(NamedTuple):
     columns: list[set[Origin]]
 
 
+class Statement(NamedTuple):
+    """What was written: the table, its columns by position, and where their values came from."""
+
+    table: str
+    columns: list[str]
+    flow: Flow
+
+
 class ColumnTracer:
     """Follows columns through projections, joins, aggregates, windows, generators, unions and subqueries.
 
@@ -49,6 +57,18 @@ class ColumnTracer:
     def trace(self, query: DataFrame) -> Flow:
         return self._flow(analyzed_plan(query))
 
+    def trace_statement(self, result: DataFrame) -> Statement | None:
+        """Follow the result of `spark.sql`. None unless that created or filled a file-based table from a query."""
+        command = analyzed_plan(result)
+        match command.nodeName():
+            case "CreateDataSourceTableAsSelectCommand":
+                table = command.table()
+            case "InsertIntoHadoopFsRelationCommand" if command.catalogTable().isDefined():
+                table = command.catalogTable().get()
+            case _:
+                return None
+        return Statement(table.qualifiedName(), items(command.outputColumnNames()), self._flow(command.query()))
+
     def see_through(self, query: DataFrame, stored: DataFrame) -> None:
         """Note that `stored` is an intermediate copy of `query`, whose plan no longer shows where it came from."""
         self._intermediates[_source_name(analyzed_plan(stored))] = self.trace(query)

@@ -13,7 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The passes of a loop generate the same code, and with these two it is compiled only once.
+    # Passes of a loop and runs of a stream generate the same code again. With these it is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

@@ -13,38 +13,43 @@ from pyspark.sql import functions as F
 
 from tablewarden.schemas import INPUT_TABLES
 from tablewarden.sources.files import Files
-from tablewarden.sources.json_folder import BYTES_PER_BATCH, read_lines, read_numbered_lines, stream_lines
+from tablewarden.sources.json_folder import BATCH_BYTES, read_lines, read_numbered_lines, stream_lines
 
 
 class Inputs:
-    """Reads the tables of one data folder with their declared schemas, and the files delivered to it."""
+    """Reads the tables of one data folder with their declared schemas, and the files delivered to it.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Streams cut a backlog into batches of about `batch_bytes`.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES):
         self._spark = spark
         self._data_dir = data_dir
+        self._batch_bytes = batch_bytes
 
     def read(self, table: str) -> DataFrame:
         return self._spark.read.schema(INPUT_TABLES[table]).parquet(f"{self._data_dir}/{table}.parquet")
 
     def stream(self, table: str) -> DataFrame:
-        """The table as a stream of its files. A large backlog is cut into batches of bounded size."""
-        reader = self._spark.readStream.schema(INPUT_TABLES[table]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        """The table as a stream of its files."""
+        reader = self._spark.readStream.schema(INPUT_TABLES[table]).option("maxBytesPerTrigger", self._batch_bytes)
         # The braces make a glob, which a file stream accepts for a single file as well as for a folder.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
     def feed(self, name: str) -> FolderFeed | TableFeed:
         """The deliveries of one feed, as rows of `file_path`, `delivered_at` and `line_text`."""
         if Files(self._spark, self._data_dir).exists(f"landing/{name}"):
-            return FolderFeed(self._spark, f"{self._data_dir}/landing/{name}")
+            return FolderFeed(self._spark, f"{self._data_dir}/landing/{name}", self._batch_bytes)
         return TableFeed(self, name)
 
 
 class FolderFeed:
     """Deliveries that are files below a folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, batch_bytes: int):
         self._spark = spark
         self._folder = folder
+        self._batch_bytes = batch_bytes
 
     def read(self) -> DataFrame:
         return read_lines(self._spark, self._folder)
@@ -54,7 +59,7 @@ class FolderFeed:
         return read_numbered_lines(self._spark, self._folder)
 
     def stream(self) -> DataFrame:
-        return stream_lines(self._spark, self._folder)
+        return stream_lines(self._spark, self._folder, self._batch_bytes)
 
     def whole_files(self) -> DataFrame:
         """The cheapest form in which no file is cut in two: a stream, which doesn't open old files again."""

@@ -11,7 +11,7 @@ from tablewarden.plans.size import input_bytes
 from tablewarden.scratch import materialize, sized
 
 DEFAULT_FILES = 3
-BYTES_PER_BATCH = 256 * 2**30
+BATCH_BYTES = 256 * 2**30
 _INPUT_BYTES_PER_FILE = 128 * 2**20
 
 
@@ -31,9 +31,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True).select(_line_columns())
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """What `read_lines` gives, as a stream that takes each file once."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return reader.text(folder, recursiveFileLookup=True).select(_line_columns())
 
 

@@ -28,8 +28,8 @@ from pyspark.sql.types import StructType
 from tablewarden.functions.columns import in_schema
 from tablewarden.sources.files import Files
 
-_WRITE = "_write"
-WRITE_FOLDER = f"data/{_WRITE}="
+WRITE_COLUMN = "_write"
+WRITE_FOLDER = f"data/{WRITE_COLUMN}="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A value of the partition column as text. A table without that column has the single partition None.
@@ -104,7 +104,7 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions only."""
-        return self._scan(self._folders(partitions)).drop(_WRITE)
+        return self._scan(self._folders(partitions)).drop(WRITE_COLUMN)
 
     def schema(self) -> StructType:
         schema = self._current().schema
@@ -142,10 +142,10 @@ class StoredTable:
         """
         folders = self._folders()
         if len(folders) > 1:
-            hits = self._scan(folders).where(condition).select(_WRITE, self.partition_value()).distinct()
+            hits = self._scan(folders).where(condition).select(WRITE_COLUMN, self.partition_value()).distinct()
             places = set(map(tuple, hits.collect()))
             folders = [name for name in folders if (_write_id(name), _partition(name)) in places]
-        rows = self._conform(change(self._scan(folders).drop(_WRITE)))
+        rows = self._conform(change(self._scan(folders).drop(WRITE_COLUMN)))
         if folders:
             self._store(rows, folders, batch=None, rebalance=False)
 
@@ -194,7 +194,7 @@ class StoredTable:
                 batches={**version.batches, batch.source: batch.number} if batch else version.batches,
             )
         )
-        write = Write(self, rows, lambda: self._scan(added).drop(_WRITE))
+        write = Write(self, rows, lambda: self._scan(added).drop(WRITE_COLUMN))
         for listener in self._listeners:
             listener(write)
         return write
@@ -221,7 +221,7 @@ class StoredTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in some folders, with the write that each came by as a further column."""
-        schema = self.schema().add(_WRITE, "string")
+        schema = self.schema().add(WRITE_COLUMN, "string")
         if not folders:
             return self.spark.range(0).limit(0).select().to(schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")

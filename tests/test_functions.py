@@ -66,6 +66,11 @@ def test_epoch_conversions_ignore_the_session_zone(assert_maps):
     )
 
 
+def test_no_number_of_milliseconds_overflows_as_microseconds(assert_maps):
+    ends = {2**63 - 1: 253_402_300_799_999_000, -(2**63): -62_135_596_800_000_000}
+    assert_maps(times.ms_as_micros, {-5: -5_000, None: None} | ends, "bigint")
+
+
 def test_only_one_whole_json_object_is_accepted(spark, assert_maps):
     # Deliberately corrupted lines, made up for the test.
     broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},2', '{"a":1}]', '{"a":', "{'a':1}", '{"a":NaN}', "", None]

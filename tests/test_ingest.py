@@ -13,6 +13,7 @@ from tablewarden.ingest import fields
 from tablewarden.ingest.declared import load_new_files
 from tablewarden.ingest.evolving import RESCUED_LINE, EvolvingTable
 from tablewarden.ingest.lines import NOT_AN_OBJECT, UNFIT_VALUE, rejected_lines
+from tablewarden.operators.compaction import compact
 from tablewarden.session import session_settings
 from tablewarden.sources.json_folder import list_files, read_numbered_lines, stream_lines
 from tablewarden.sources.stored_table import Batch
@@ -146,6 +147,17 @@ def test_what_is_read_does_not_depend_on_batches(spark, warehouse, batches):
     assert filled_fields(table) == {"id": 4, "n": 3, "s": 3, "o.k": 2, "part": 2, "params": 2, **seen_once}
 
 
+def test_any_field_name_survives_loading_and_compaction(spark, warehouse):
+    names = ["_write", "_metadata", "_corrupt_record", "_source_file", "value", "record", "row", "files", "a b.c"]
+    table = evolving(warehouse)
+    for number in range(2):
+        table.store_batch(lines(spark, f=[json.dumps(dict.fromkeys(names, number))]), Batch("s", number))
+    compact(table.table)
+    assert len(table.table.read().inputFiles()) == 1
+    assert filled_fields(table) == dict.fromkeys(names, 2)
+    assert_same_rows(table.read_as("_write bigint, _metadata bigint, `a b.c` bigint"), [(0, 0, 0), (1, 1, 1)])
+
+
 def test_types_are_inferred_from_the_majority(spark, warehouse):
     table = evolving(warehouse)
     content = [

@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tablewarden.operators import joins
 from tablewarden.operators.folders import join_covering_folders
-from tablewarden.operators.joins import fan_out_join, skew_join
+from tablewarden.operators.joins import fan_out_join, prepare_fan_out, skew_join
 from tablewarden.operators.numbering import with_row_numbers
 from tablewarden.scratch import sized
 from tablewarden.session import session_settings
@@ -71,6 +72,16 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, threshold):
         assert largest_task_share(fan_out_join(side, side.toDF("k", "other"), "k")) < 0.2
 
 
+def test_a_prepared_join_spreads_a_hub_and_loses_no_pair(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    side = spark.range(900).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id > 310 THEN id END AS k", "id")
+    other = side.toDF("k", "other")
+    with session_settings(spark, ADAPTIVE):
+        joined = prepare_fan_out(other, "k")(side)
+        assert largest_task_share(joined) < 0.2
+        assert_same_rows(joined, side.join(other, "k"))
+
+
 def test_a_side_is_broadcast_by_its_measured_size(spark):
     large = spark.range(200_000).select(F.col("id").alias("k"), F.sha1(F.col("id").cast("string")).alias("text"))
     shrunk = large.groupBy(F.least("k", F.lit(3)).alias("k")).count()
@@ -78,6 +89,7 @@ def test_a_side_is_broadcast_by_its_measured_size(spark):
         assert "BroadcastHashJoin" in plan_of(skew_join(large, sized(shrunk), "k"))
         assert "BroadcastHashJoin" in plan_of(skew_join(sized(shrunk), large, "k"))
         assert "BroadcastHashJoin" in plan_of(fan_out_join(large, shrunk, "k"))
+        assert "BroadcastHashJoin" in plan_of(fan_out_join(shrunk, large, "k"))
         assert "Broadcast" not in plan_of(skew_join(large, sized(large.distinct()), "k"))
         assert "Broadcast" not in plan_of(fan_out_join(large, large.distinct(), "k"))
 

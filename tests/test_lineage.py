@@ -87,6 +87,23 @@ def test_captured_lineage_survives_materializing_and_feeds_the_reports(spark, wa
     assert ColumnTracer().trace(spark.table("traced_sizes")).tables == {"spark_catalog.default.traced_sizes"}
 
 
+def test_the_lineage_of_sql_statements_is_captured(warehouse, inputs):
+    with capture_lineage(warehouse) as recorder:
+        recorder.sql("CREATE TABLE meals USING parquet AS SELECT recipe_id, app || main AS courses FROM m")
+        recorder.sql("INSERT INTO meals (courses) WITH q AS (SELECT * FROM p) SELECT sha1(string(price)) FROM q")
+        assert recorder.sql("SELECT * FROM meals").columns == ["recipe_id", "courses"]
+    meals = "spark_catalog.default.meals"
+    assert_same_rows(
+        recorder.edges().select(*edges.COLUMN_EDGE, "transform_kind").dropna(),
+        [
+            ("menu", "recipe_id", meals, "recipe_id", "COPY"),
+            ("menu", "app", meals, "courses", "EXPR"),
+            ("menu", "main", meals, "courses", "EXPR"),
+            ("recipe_prices", "price", meals, "courses", "HASH"),
+        ],
+    )
+
+
 def test_the_lineage_of_a_stream_is_captured(warehouse, inputs):
     with capture_lineage(warehouse) as recorder:
         maintain_request_totals(warehouse, inputs.stream("audit_events"))

@@ -60,6 +60,15 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     assert len(table.superseded_folders()) == 2
 
 
+def test_a_table_is_opened_by_name_alone_and_keeps_its_partitioning(spark, warehouse):
+    warehouse.table("t", partition_by="part").append(frame(spark, SCHEMA, [(1, "a")]))
+    table = Warehouse(spark, warehouse.root).table("t")
+    assert_same_rows(table.append(frame(spark, SCHEMA, [(2, "b")])).read_back(), [(2, "b")])
+    assert_same_rows(table.read({"2"}), [(2, "b")])
+    table.truncate()
+    assert (table.read().count(), table.read().columns) == (0, ["part", "value"])
+
+
 def test_a_second_writer_is_refused(spark, warehouse, monkeypatch):
     table, rival = warehouse.table("t").create(SCHEMA), Warehouse(spark, warehouse.root).table("t")
     write_folder = table._write_folder

@@ -9,8 +9,9 @@ import pytest
 from tablewarden.access import permissions
 from tablewarden.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tablewarden.job_index import expected_sql
+from tablewarden.scratch import shared_folder
 from tablewarden.sources.inputs import Inputs
-from tablewarden.streaming import access, jobs
+from tablewarden.streaming import access, jobs, monitors
 from tests.helpers import assert_matches_sql, assert_same_rows, at, deliver, event, frame, grant, stopped
 
 # Each job with the tables that it streams, and the stored table at whose write it is stopped.
@@ -46,6 +47,16 @@ def test_order_of_arrival_and_stops_change_nothing(spark, warehouse, test_data,
     assert_matches_sql(result, tmp_path, expected_sql(job))
 
 
+def test_a_backlog_is_cut_into_batches_that_leave_no_intermediate_results(spark, warehouse, tmp_path):
+    for number in range(3):
+        deliver(tmp_path, "audit_events", frame(spark, "audit_events", [event(number, number, status=403)]))
+    steps = set(Path(shared_folder(spark)).glob("step_*"))
+    totals = monitors.maintain_request_totals(warehouse, Inputs(spark, str(tmp_path), 1).stream("audit_events"))
+    assert_same_rows(totals.drop("event_date"), [("t", 3, 3, 2)])
+    assert warehouse.table("table_request_totals").version() == 1 + 3
+    assert set(Path(shared_folder(spark)).glob("step_*")) == steps
+
+
 def test_a_late_event_joins_two_sessions_across_a_week_border(spark, warehouse, tmp_path):
     def run(*events):
         deliver(tmp_path, "audit_events", frame(spark, "audit_events", events))
