@@ -76,8 +76,10 @@ def join_held_grants(needs: DataFrame, grants: DataFrame, group_members: DataFra
         return _join_under_each_name(needs, grants, links, on)
     needs, grants, in_many = reusable(needs), reusable(grants), sized(in_many)
     held = _join_under_each_name(needs, grants, skew_join(links, in_many, "email", "anti"), on)
-    offered = fan_out_join(skew_join(needs, in_many, "email", "semi"), grants, on)
-    return held.unionByName(skew_join(offered, links, ["email", "principal"], "semi"))
+    many_links = skew_join(links, in_many, "email", "semi")
+    to_their_groups = skew_join(grants, many_links.select("principal").distinct(), "principal", "semi")
+    offered = fan_out_join(skew_join(needs, in_many, "email", "semi"), to_their_groups, on)
+    return held.unionByName(skew_join(offered, many_links, ["email", "principal"], "semi"))
 
 
 def _join_under_each_name(needs: DataFrame, grants: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:

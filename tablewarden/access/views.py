@@ -21,6 +21,18 @@ from tablewarden.sources.warehouse import Warehouse
 
 Source = DataFrame | StoredTable
 
+_DECLARE_READER = "DECLARE OR REPLACE VARIABLE view_reader STRING DEFAULT current_user()"
+
+# The SQL functions that test the reader's membership, each with the scope of its groups.
+_MEMBERSHIP_FUNCTIONS = {"is_member": "workspace", "is_account_group_member": "account"}
+
+_MEMBERSHIP_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION {function}(wanted STRING) RETURNS BOOLEAN
+RETURN EXISTS (
+    SELECT 1 FROM {members} WHERE member_name = session.view_reader AND group_scope = '{scope}' AND group_name = wanted
+)
+"""
+
 _GROUP_VIEW = f"""
 SELECT {{hint}} customers.*
 FROM {{customers}} AS customers
@@ -76,6 +88,17 @@ def define_masked_view(warehouse: Warehouse, customers: Source, permissions: Sou
     return _define(warehouse, "customers_masked", _MASKED_VIEW, customers, permissions, widest)
 
 
+def define_membership_functions(warehouse: Warehouse, group_members: Source) -> None:
+    """Let SQL ask `is_member(group)` and `is_account_group_member(group)` about the reader, for views of its own.
+
+    Spark turns a call into a join with the reader's direct memberships. A null group gives false.
+    """
+    warehouse.spark.sql(_DECLARE_READER)
+    members = _expose(group_members, warehouse.sql_name("memberships"))
+    for function, scope in _MEMBERSHIP_FUNCTIONS.items():
+        warehouse.spark.sql(_MEMBERSHIP_FUNCTION.format(function=function, members=members, scope=scope))
+
+
 def read_view(spark: SparkSession, view: str, reader: str | None = None) -> DataFrame:
     """The rows of a view as `reader` sees them now; by default, as the session's own user does."""
     if reader is None:
@@ -90,7 +113,7 @@ def read_view(spark: SparkSession, view: str, reader: str | None = None) -> Data
 def _define(warehouse: Warehouse, name: str, text: str, customers: Source, rules: Source, widest: DataFrame) -> str:
     """Create the view if absent. `widest` bounds what any reader is allowed, and so decides on broadcasting."""
     spark, view = warehouse.spark, warehouse.sql_name(name)
-    spark.sql("DECLARE OR REPLACE VARIABLE view_reader STRING DEFAULT current_user()")
+    spark.sql(_DECLARE_READER)
     sources = {"customers": _expose(customers, f"{view}_rows"), "rules": _expose(rules, f"{view}_rules")}
     if not spark.catalog.tableExists(view):
         hint = "/*+ BROADCAST(allowed) */" if fits_broadcast(sized(widest)) else ""

@@ -12,17 +12,18 @@ from tablewarden.functions.text import folder_key
 from tablewarden.functions.times import instant, utc_date
 from tablewarden.names import ALL_PRIVILEGES, ALL_STAFF, AUDIT_DATABASE
 from tablewarden.operators.compaction import compact
+from tablewarden.plans.size import input_bytes
 from tablewarden.scratch import materialize
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
+# Services are few, so in a larger write each task has enough rows for its own file per service and nothing is shuffled.
+SMALL_WRITE_BYTES = 32 * 2**20
 
-def service_tables(warehouse: Warehouse) -> StoredTable:
-    """All per-service tables. Each is one partition, so that a single pass over bronze writes them all.
 
-    Services are few, so every task writes its own file for each and the log is never shuffled on the way.
-    """
+def service_tables(warehouse: Warehouse) -> StoredTable:
+    """All per-service tables. Each is one partition, so that a single pass over bronze writes them all."""
     return warehouse.table("services", partition_by="service_key")
 
 
@@ -48,7 +49,7 @@ def cleaned(audit_events: DataFrame) -> DataFrame:
 def rebuild_service_tables(warehouse: Warehouse, audit_events: DataFrame) -> StoredTable:
     """Replace all per-service tables by those of the services that occur in `audit_events`."""
     tables = service_tables(warehouse)
-    tables.overwrite(cleaned(audit_events), rebalance=False)
+    tables.overwrite(cleaned(audit_events), rebalance=_is_small(audit_events))
     return tables
 
 
@@ -91,4 +92,8 @@ def update_audit_tables(warehouse: Warehouse, lines: DataFrame) -> None:
     if not services.has_batch(up_to):
         events = read_events(bronze, after_batch=services.last_batch(BRONZE))
         publish_audit_tables(warehouse, events)
-        services.append(cleaned(events), up_to, rebalance=False)
+        services.append(cleaned(events), up_to, rebalance=_is_small(events))
+
+
+def _is_small(audit_events: DataFrame) -> bool:
+    return input_bytes(audit_events) < SMALL_WRITE_BYTES

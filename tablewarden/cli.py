@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Sequence
 
 from tablewarden.job_index import Job, all_jobs
@@ -24,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     arguments = vars(parser.parse_args(argv))
     job, output = jobs[arguments.pop("job")], arguments.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablewarden").setLevel(logging.INFO)
     spark = build_session()
     with discarding_steps(spark):
         result = job(spark, **arguments)

@@ -10,6 +10,7 @@ whole line in `_rescued_line`, so what can be read from the table doesn't depend
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from operator import or_
 
@@ -36,6 +37,8 @@ from tablewarden.sources.stored_table import WRITE_COLUMN, Batch
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
 
+_log = logging.getLogger(__name__)
+
 SOURCE_FILE = "_source_file"
 INGEST_BATCH = "_ingest_batch"
 RESCUED_LINE = "_rescued_line"
@@ -151,6 +154,8 @@ def _adapt(known: T.StructType, objects: DataFrame) -> tuple[T.StructType, Colum
     sightings = [Sighting(tuple(row.path), row.kind) for row in census.take(_MAX_SIGHTINGS + 1)]
     schema = widened(known, sightings, _RESERVED_NAMES)
     unfit = [sighting for sighting in sightings if not fits(schema, sighting)]
+    if added := sorted(set(leaf_paths(schema)) - set(leaf_paths(known))):
+        _log.info("New columns: %s", ", ".join(map(".".join, added)))
     is_too_deep = any(len(path) > MAX_NESTING for path, _ in unfit)
     if is_too_deep or len(sightings) > _MAX_SIGHTINGS or len(unfit) > _MAX_ROW_CHECKS:
         return schema, F.lit(True)

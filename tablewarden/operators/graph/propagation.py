@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from tablewarden.operators.graph.branching import branching
 from tablewarden.operators.joins import prepare_fan_out, skew_join
 from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
+_log = logging.getLogger(__name__)
+
 Aggregate = Callable[[Column | str], Column]
 Move = Callable[[DataFrame], DataFrame]
 
@@ -38,6 +41,7 @@ def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate
         depth += _HOPS_PER_PASS * step_length
         if deepest != depth:
             return reached
+        _log.info("The search has reached depth %d and goes on", depth)
         if depth >= _DEEP and step_length < _LONGEST_STEP and branching(steps) <= depth / _HOPS_PER_PASS:
             steps = _doubled(steps, best)
             take_step, step_length = _stepping(steps), 2 * step_length

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.session import shuffle_partitions
+from tablewarden.sources.literals import literal_rows
+
+_BUCKETS_PER_TASK = 8
 
 
 def with_row_numbers(rows: DataFrame, name: str, identity: Sequence[str]) -> DataFrame:
     """Number the rows from 1. `identity` must be unique, and alone decides a row's number.
 
-    Rows are hashed into one bucket per shuffle partition and numbered inside it, after the rows of all lower
+    Rows are hashed into a few buckets per shuffle partition and numbered inside each, after the rows of all lower
     buckets. Only the bucket sizes meet in one place.
     """
-    buckets = shuffle_partitions(rows.sparkSession)
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
     bucketed = rows.withColumn("_bucket", F.pmod(F.hash(*identity), F.lit(buckets)))
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    offsets = [0]
-    for bucket in range(buckets - 1):
-        offsets.append(offsets[-1] + sizes.get(bucket, 0))
-    offset = F.get(F.lit(offsets).cast("array<bigint>"), F.col("_bucket"))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity))
-    return bucketed.select(*rows.columns, (offset + place).alias(name))
+    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
+    rows_before = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    offsets = literal_rows(rows.sparkSession, rows_before, "_bucket int, _offset bigint")
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity))
+    return bucketed.join(F.broadcast(offsets), "_bucket").select(*rows.columns, number.alias(name))

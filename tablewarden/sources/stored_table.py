@@ -14,6 +14,7 @@ made from.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection
@@ -28,6 +29,8 @@ from pyspark.sql.types import StructType
 from tablewarden.functions.columns import in_schema
 from tablewarden.sources.files import Files
 
+_log = logging.getLogger(__name__)
+
 WRITE_COLUMN = "_write"
 WRITE_FOLDER = f"data/{WRITE_COLUMN}="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -153,6 +156,9 @@ class StoredTable:
         """Delete all rows, without reading any."""
         self._switch_to(replace(self._current(), schema=self.schema().jsonValue(), folders=[]))
 
+    def partitions(self) -> set[Partition]:
+        return set(map(_partition, self._folders()))
+
     def partition_value(self) -> Column:
         """The partition of a row. As in Spark's folder names, empty text counts as null."""
         text = (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("string")
@@ -242,6 +248,7 @@ class StoredTable:
     def _switch_to(self, changed: _Version) -> None:
         version = replace(changed, number=changed.number + 1, partition_by=self.partition_by)
         self._files.publish_text(_pointer(version.number), json.dumps(asdict(version)))
+        _log.info("Table %s is at version %d, in %d folders", self.location, version.number, len(version.folders))
         for view_name in self._view_names:
             self.read().createOrReplaceTempView(view_name)
 

@@ -27,11 +27,12 @@ def maintain_sessions(warehouse: Warehouse, audit_events: DataFrame, gap_ms: int
     counted = warehouse.table("user_session_events", partition_by=WEEK).create(f"event_id bigint, {WEEK} date")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        new, earliest_ms = materialize_and_measure(unseen_events(rows, counted), F.min("event_ms"))
-        if earliest_ms is None:
-            return
         # Sessions are filed by the week in which they end. Only those that a new event can reach are rewritten.
-        weeks = sessions.partitions_of(sessions.read().where(F.col("end_ms") >= earliest_ms - gap_ms))
+        reaches_back_to = F.coalesce(week_of(F.col("event_ms") - gap_ms).cast("string"), F.lit(""))
+        new, first_week = materialize_and_measure(unseen_events(rows, counted), F.min(reaches_back_to))
+        if first_week is None:
+            return
+        weeks = {week for week in sessions.partitions() if week is None or week >= first_week}
         merged = merge_spans(sessions.read(weeks).drop(WEEK).unionByName(_spans(new, gap_ms)), gap_ms)
         sessions.overwrite(merged.select("*", week_of(F.col("end_ms"))), weeks, batch)
         counted.append(new.select("event_id", WEEK), batch, rebalance=False)

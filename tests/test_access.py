@@ -11,7 +11,7 @@ from tablewarden import Warehouse
 from tablewarden.access import catalogs, compliance, grants, groups, jobs, nesting, owners, permissions, views
 from tablewarden.access.rollout import CUSTOMER_TABLE_GRANTS
 from tablewarden.job_index import expected_sql
-from tests.helpers import assert_matches_sql, assert_same_rows, at, event, frame, grant, run_sql, stopped
+from tests.helpers import assert_matches_sql, assert_same_rows, at, event, frame, grant, plan_of, run_sql, stopped
 
 PERMISSIONS = [
     ("clear", "FR", 0),
@@ -91,6 +91,20 @@ def test_the_group_view_needs_a_direct_account_membership(spark, warehouse, cust
         assert (seen.columns, seen.count()) == (customers.columns, 0)
 
 
+def test_sql_can_ask_about_the_readers_groups(spark, warehouse, customers):
+    links = [("me", "ANALYST_FR", "account")] * 2 + [("me", "ANALYST_USA", "workspace"), ("me", None, "account")]
+    views.define_membership_functions(warehouse, frame(spark, "group_members", links))
+    customers.createOrReplaceTempView("people")
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY VIEW own_rule AS
+        SELECT id, is_member('ANALYST_' || country) AS is_local FROM people
+        WHERE NOT is_account_group_member('ANALYST_' || country)""")
+    seen = views.read_view(spark, "own_rule", "me")
+    assert_same_rows(seen, [(3, True), (4, False), (5, False)])
+    assert "NestedLoop" not in plan_of(seen)
+    assert views.read_view(spark, "own_rule", "stranger").count() == customers.count()
+
+
 def test_setting_up_permissions_again_adds_only_rows_without_email(spark, warehouse):
     delivered = [("new", "DE", 1), ("new", "UK", 0), (None, "JP", 0)]
     for _ in range(2):

@@ -48,7 +48,8 @@ def test_estimates_need_one_shuffle(plan, job):
     assert shuffles(plan(job)) == 1
 
 
-def test_the_service_split_and_a_delete_shuffle_no_event(spark, warehouse, test_data):
+def test_a_large_service_split_and_a_delete_shuffle_no_event(spark, warehouse, test_data, monkeypatch):
+    monkeypatch.setattr(silver, "SMALL_WRITE_BYTES", 1_000)
     events = Inputs(spark, str(test_data / "sf0.001")).read("audit_events")
     table = upkeep.events_table(warehouse).create_as(events)
     with plans_of_writes() as plans:
