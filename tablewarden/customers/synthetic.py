@@ -34,29 +34,28 @@ def synthetic_customers(
     """
     draws = Draws(F.col("id"), seed)
 
-    def word(label: str, syllables: int) -> Column:
-        return F.concat(*(draws.choice(f"{label} {place}", _SYLLABLES) for place in range(syllables)))
+    def word(label: str, syllables: int, capital: bool = True) -> Column:
+        opening = [syllable.capitalize() for syllable in _SYLLABLES] if capital else _SYLLABLES
+        choices = [opening] + [_SYLLABLES] * (syllables - 1)
+        return F.concat(*(draws.choice(f"{label} {place}", options) for place, options in enumerate(choices)))
+
+    def number(label: str, lowest: int, highest: int) -> Column:
+        return (draws.below(label, highest - lowest + 1) + lowest).cast("string")
 
     month_ms = calendar.monthrange(month.year, month.month)[1] * DAY_MS
     created = utc_time(day_start_ms(month.replace(day=1)) + draws.below("created", month_ms))
-    first_name, last_name = word("first name", 2), word("last name", 3)
-    address = F.format_string(
-        "%d %s %s\n%05d %s",
-        draws.below("house", 999) + 1,
-        F.initcap(word("street", 3)),
-        draws.choice("street kind", _STREET_KINDS),
-        draws.below("postcode", 100_000),
-        F.initcap(word("town", 3)),
-    )
+    mailbox = F.concat_ws(".", word("first name", 2, capital=False), word("last name", 3, capital=False))
+    street = F.concat_ws(" ", number("house", 1, 999), word("street", 3), draws.choice("street kind", _STREET_KINDS))
+    town = F.concat_ws(" ", number("postcode", 10_000, 99_999), word("town", 3))
     parts = parts or max(DEFAULT_FILES, math.ceil(count / _ROWS_PER_FILE))
     return spark.range(count, numPartitions=parts).select(
         "id",
         F.date_format(created, "MM-dd-yyyy HH:mm:ss").alias("creation_date"),
-        F.initcap(first_name).alias("customer_firstname"),
-        F.initcap(last_name).alias("customer_lastname"),
+        word("first name", 2).alias("customer_firstname"),
+        word("last name", 3).alias("customer_lastname"),
         draws.choice("country", COUNTRIES).alias("country"),
-        F.format_string("%s.%s@%s.example", first_name, last_name, word("company", 3)).alias("customer_email"),
-        address.alias("address"),
+        F.concat(mailbox, F.lit("@"), word("company", 3, capital=False), F.lit(".example")).alias("customer_email"),
+        F.concat_ws("\n", street, town).alias("address"),
         draws.choice("gender", GENDERS).alias("gender"),
         draws.choice("age group", AGE_GROUPS).alias("age_group"),
     )

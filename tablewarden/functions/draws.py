@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,6 +22,9 @@ class Draws:
         """A whole number from 0 to `bound` - 1, each equally likely."""
         return F.pmod(F.xxhash64(F.lit(f"{self._seed}/{label}"), self._key), F.lit(bound))
 
-    def choice(self, label: str, options: Sequence) -> Column:
+    def choice(self, label: str, options: Sequence[str] | Sequence[float]) -> Column:
         """One of `options`, each entry equally likely."""
-        return F.get(F.lit(list(options)), self.below(label, len(options)).cast("int"))
+        # One JSON text reaches the JVM in a single call, where a list literal takes one call per entry.
+        kind = "string" if isinstance(options[0], str) else "double"
+        entries = F.from_json(F.lit(json.dumps(list(options))), f"array<{kind}>")
+        return F.get(entries, self.below(label, len(options)).cast("int"))

@@ -47,5 +47,4 @@ def _sealed(text: Column) -> Column:
 
 
 def _is_one_object(text: Column, sealed: Column) -> Column:
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return opens_object & (F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text))
+    return text.rlike(r"\A\s*\{") & (F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -24,11 +24,13 @@ class Warehouse:
         self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        """The table of that name, whether or not it exists yet."""
+        """The table of that name, whether or not it exists yet. `partition_by` applies only to a new one."""
         if name not in self._tables:
-            location = f"{self.root}/tables/{name}"
-            self._tables[name] = StoredTable(self.spark, location, partition_by, self.write_listeners)
-        return self._tables[name]
+            self._tables[name] = StoredTable(self.spark, f"{self.root}/tables/{name}", listeners=self.write_listeners)
+        table = self._tables[name]
+        if partition_by is not None and not table.exists():
+            table.partition_by = partition_by
+        return table
 
     def folder(self, name: str) -> str:
         """A place for plain files that other systems read."""
@@ -39,5 +41,5 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream}"
 
     def sql_name(self, name: str) -> str:
-        """A session-wide name for a view of this warehouse: `<last segment of the root>_<name>`."""
-        return re.sub(r"\W", "_", f"{self.root.rpartition('/')[2]}_{name}", flags=re.ASCII)
+        """A session-wide name for a view. It ends in a hash of the root, so that no two warehouses share a view."""
+        return f"{name}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"

@@ -76,6 +76,19 @@ def test_plain_sql_sees_the_view_as_the_session_user_and_follows_changes(spark,
     assert_same_rows(names(spark.sql(f"SELECT * FROM {view}")), [(3, hashed(""))])
 
 
+def test_warehouses_with_the_same_folder_name_share_no_view(spark, warehouse, customers):
+    cleared, masked = (
+        views.define_masked_view(
+            Warehouse(spark, f"{warehouse.root}/{flag}/same"),
+            customers,
+            frame(spark, "analyst_permissions", [("me", "FR", flag)]),
+        )
+        for flag in (0, 1)
+    )
+    assert_same_rows(names(views.read_view(spark, cleared, "me")), [(1, "Ada"), (2, None)])
+    assert_same_rows(names(views.read_view(spark, masked, "me")), [(1, hashed("Ada")), (2, None)])
+
+
 def test_the_group_view_needs_a_direct_account_membership(spark, warehouse, customers):
     links = [
         ("in", "ANALYST_FR", "account"),
@@ -141,6 +154,13 @@ def test_generated_permissions(spark, warehouse, test_data):
     assert_same_rows(permissions.synthetic_permissions(listing), generated)
 
 
+def test_only_company_home_folders_get_a_permission(spark):
+    entries = ["/Users/ÉVA@corp/", "/Users/éva@corp/", "/Users/ b@corp", "/Users/c@CORP/", "/users/d@corp/"]
+    listing = [{"entry_path": path, "entry_name": path[len("/Users/") :]} for path in entries]
+    generated = permissions.synthetic_permissions(frame(spark, "storage_listing", listing))
+    assert_same_rows(generated.dropna().select("analyst_email"), zip(["éva@corp", "éva@corp", " b@cor"]))
+
+
 def test_catalogs_are_provisioned_once_even_after_a_stop(spark, warehouse):
     known = [("demos_old", "CATALOG"), ("demos_taken", "EXTERNAL LOCATION")]
     registry = catalogs.registry_table(warehouse).create_as(

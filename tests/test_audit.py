@@ -11,7 +11,7 @@ from tablewarden.audit import bronze, estimates, jobs, reports, silver, upkeep
 from tablewarden.functions.times import DAY_MS, HOUR_MS, day_start_ms
 from tablewarden.job_index import expected_sql
 from tablewarden.operators.compaction import file_counts
-from tests.helpers import assert_matches_sql, assert_same_rows, deliver, event, frame, plan_of, run_sql, stopped
+from tests.helpers import assert_matches_sql, assert_same_rows, at, deliver, event, frame, plan_of, run_sql, stopped
 
 
 @pytest.mark.parametrize(
@@ -145,6 +145,25 @@ def test_empty_text_is_counted_and_null_is_not(spark):
     assert_same_rows(estimates.daily_reach(events).select("row_count", "users", "tables_named"), [(2, 1, 0)])
 
 
+def test_rolling_spans_end_on_the_day_and_skip_days_without_events(spark):
+    visits = [(0, "a"), (0, "a"), (6, "b"), (7, None), (27, "b"), (28, "B")]
+    events = [event(n, day * DAY_MS, email, service_name=None) for n, (day, email) in enumerate(visits)]
+    rolling = estimates.rolling_users(estimates.daily_user_sketches(frame(spark, "audit_events", events)))
+    assert_same_rows(
+        rolling.selectExpr("unix_date(event_date)", "users_7d", "users_28d"),
+        [(0, 1, 1), (6, 2, 2), (7, 1, 2), (27, 1, 2), (28, 2, 2)],
+    )
+
+
+def test_lag_is_rounded_down_and_may_be_negative(spark):
+    lags = [-0.001, -0.001, -0.001, HOUR_MS + 0.999, HOUR_MS + 1]
+    events = [event(n, 0, service_name=None, received_at=at(lag)) for n, lag in enumerate(lags)]
+    longest = HOUR_MS + 1
+    assert_same_rows(
+        estimates.delivery_lag(frame(spark, "audit_events", events)), [(None, 5, 1, longest, -1, longest, longest)]
+    )
+
+
 def test_delivery_lag(spark, test_data):
     data_dir = test_data / "sf0.1"
     exact = """

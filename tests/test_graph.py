@@ -6,7 +6,8 @@ from functools import cache
 import numpy as np
 import pytest
 
-from tablewarden.lineage import jobs
+from tablewarden.lineage import jobs, structure
+from tablewarden.operators.graph.branching import branching
 from tablewarden.operators.graph.components import strong_components
 from tablewarden.operators.graph.paths import distances, longest_path_lengths, transitive_closure
 from tablewarden.operators.graph.ranking import page_rank
@@ -84,6 +85,19 @@ def test_rank_is_within_its_tolerance_where_a_cycle_traps_much_weight(spark):
     assert dict(page_rank(graph(spark, edges)).collect()) == pytest.approx(exact_ranks(edges), rel=0.005)
 
 
+def test_rank_where_a_hub_rules_out_squaring(spark):
+    edges = GRAPHS["hub"]
+    assert branching(graph(spark, edges)) > 10
+    assert dict(page_rank(graph(spark, edges)).collect()) == pytest.approx(exact_ranks(edges), rel=0.005)
+
+
+def test_importance_ignores_self_edges_repeats_and_open_ends(spark):
+    pairs = [("a", "c"), ("a", "c"), ("b", "c"), ("c", "c"), ("lone", "lone"), (None, "a"), ("c", None)]
+    log = frame(spark, "lineage_log", [{"source_table": source, "target_table": target} for source, target in pairs])
+    fed = 0.15 + 0.85 * 0.15 / 2
+    assert_same_rows(structure.importance(log), [("a", 1, fed), ("b", 1, fed), ("c", 0, 0.15)])
+
+
 def test_table_importance(spark, test_data):
     data_dir = test_data / "sf0.01"
     edges = run_sql(

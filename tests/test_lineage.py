@@ -153,6 +153,13 @@ def test_generated_prices(spark, test_data):
     assert_same_rows(dinners.synthetic_prices(Inputs(spark, str(data_dir)).read("menu").repartition(5)), generated)
 
 
+def test_a_recipe_gets_one_price_that_depends_on_the_seed(spark):
+    menu = frame(spark, "menu", [{"recipe_id": recipe_id} for recipe_id in (1, 1, None, -(2**63))])
+    first, second = (sorted(dinners.synthetic_prices(menu, seed).collect()) for seed in (1, 2))
+    assert [row.recipe_id for row in first] == [row.recipe_id for row in second] == [-(2**63), 1]
+    assert first != second
+
+
 def test_a_read_keeps_all_upstream_tables_in_use_unless_a_job_made_it(spark):
     chain = [("raw", "clean"), ("clean", "report"), ("clean", "loop a"), ("loop a", "loop b"), ("loop b", "loop a")]
     log = [{"run_id": 1, "source_table": source, "target_table": target} for source, target in [(None, "raw"), *chain]]

@@ -34,6 +34,14 @@ def test_similar_users_are_exactly_the_qualifying_pairs(spark, test_data):
     assert_same_rows(jobs.similar_access_users(spark, str(data_dir)), expected)
 
 
+def test_similar_users_count_each_successfully_used_table_once(spark):
+    used = {"a": "12345", "A": "1234512345", "b": "1234", "c": "123467", None: "12345"}
+    events = [event(0, 0, email, table=table) for email, tables in used.items() for table in tables]
+    events += [event(0, 0, "b", status=403, table="5"), event(0, 0, "b", table=None)]
+    events = [row | {"event_id": number} for number, row in enumerate(events)]
+    assert_same_rows(roles.look_alike_users(frame(spark, "audit_events", events * 2)), [("A", "a", 5, 1.0)])
+
+
 def test_roles_explain_most_of_the_differences_between_users(spark, test_data):
     data_dir = test_data / "sf0.01"
     counts = f"SELECT email, service, count(*) FROM {EVENTS} WHERE email NOTNULL AND service NOTNULL GROUP BY ALL"
