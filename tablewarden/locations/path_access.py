@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewarden.access.compliance import NEED, held_since, is_granted, needed_privilege
 from tablewarden.audit.events import each_once, flatten
 from tablewarden.functions.text import parent_folder
-from tablewarden.locations.storage import EXTERNAL_LOCATION, innermost_location, registered_folders
+from tablewarden.locations.storage import EXTERNAL_LOCATION, first_per_folder, innermost_location
 from tablewarden.names import PATH_REQUEST
 from tablewarden.operators.folders import join_covering_folders
 from tablewarden.operators.joins import skew_join
@@ -26,7 +26,7 @@ def check_path_requests(
     url, privilege = F.col("request_params.url").alias("url"), needed_privilege(FILE_PRIVILEGES).alias("privilege")
     requests = materialize(each_once(events, "email", url, privilege, "event_ms"))
     requests = requests.withColumn("directory", parent_folder(F.col("url")))
-    folders = registered_folders(securables, EXTERNAL_LOCATION)
+    folders = first_per_folder(securables, EXTERNAL_LOCATION)
     locations = (
         join_covering_folders(requests.select("directory").distinct(), "directory", folders)
         .groupBy("directory")

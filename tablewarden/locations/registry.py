@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewarden.access.grants import grants_of, issued_grants
 from tablewarden.access.owners import with_current_owner
 from tablewarden.locations.path_access import FILE_PRIVILEGES
-from tablewarden.locations.storage import EXTERNAL_LOCATION, innermost_location, registered_folders
+from tablewarden.locations.storage import EXTERNAL_LOCATION, first_per_folder, innermost_location, registered_folders
 from tablewarden.operators.folders import join_covering_folders
 from tablewarden.operators.joins import skew_join
 
@@ -20,7 +20,7 @@ def describe_locations(securables: DataFrame, grant_log: DataFrame) -> DataFrame
     that wins it, which leaves this one's grants without effect.
     """
     folders = registered_folders(securables, EXTERNAL_LOCATION)
-    winners = folders.groupBy("securable_type", "folder").agg(F.min("securable").alias("securable"))
+    winners = first_per_folder(securables, EXTERNAL_LOCATION)
     is_own = F.col("folder") == F.col("own_folder")
     neighbours = (
         join_covering_folders(winners.select(F.col("folder").alias("own_folder")), "own_folder", winners)

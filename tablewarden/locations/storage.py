@@ -1,6 +1,6 @@
 """A listing of storage held against the folders of registered locations and tables.
 
-All files of one directory have the same folders above them, so they are summed up before anything is matched.
+Both sides shrink before anything is matched: files to their directories, and objects to their distinct folders.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.text import as_folder, parent_folder
 from tablewarden.operators.folders import join_covering_folders
+from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize
 
 EXTERNAL_LOCATION = "EXTERNAL LOCATION"
@@ -22,6 +23,12 @@ def registered_folders(securables: DataFrame, *types: str) -> DataFrame:
     return objects.select("securable", "securable_type", as_folder(F.col("storage_url")).alias("folder")).dropna()
 
 
+def first_per_folder(securables: DataFrame, *types: str) -> DataFrame:
+    """What `registered_folders` gives, but of several objects of one type for one folder only the first by name."""
+    folders = registered_folders(securables, *types)
+    return folders.groupBy("securable_type", "folder").agg(F.min("securable").alias("securable"))
+
+
 def innermost_location(among: Column | bool = True) -> Column:
     """An aggregate over covering folders: the location with the longest one, or the first by name of several."""
     is_candidate = (F.col("securable_type") == EXTERNAL_LOCATION) & among
@@ -31,7 +38,7 @@ def innermost_location(among: Column | bool = True) -> Column:
 def placed_directories(storage_listing: DataFrame, securables: DataFrame) -> DataFrame:
     """Each `directory` with its `files` and `total_bytes`, its `location_name`, and whether it is `in_table`."""
     directories = materialize(_files(storage_listing).groupBy("directory").agg(*_totals()))
-    folders = registered_folders(securables, EXTERNAL_LOCATION, "TABLE")
+    folders = first_per_folder(securables, EXTERNAL_LOCATION, "TABLE")
     covered = join_covering_folders(directories.select("directory"), "directory", folders)
     places = covered.groupBy("directory").agg(
         innermost_location().alias("location_name"), F.bool_or(F.col("securable_type") == "TABLE").alias("in_table")
@@ -63,12 +70,14 @@ def tables_with_small_files(
     """The tables with at least two files below `small_bytes`, which compaction could merge."""
     small_files = F.count_if(F.col("size_bytes") < small_bytes).alias("small_files")
     directories = _files(storage_listing).groupBy("directory").agg(small_files, *_totals())
-    return (
-        join_covering_folders(directories, "directory", registered_folders(securables, "TABLE"))
-        .groupBy(F.col("securable").alias("table_name"))
-        .agg(*(F.sum(figure).alias(figure) for figure in ("files", "small_files", "total_bytes")))
+    tables, figures = registered_folders(securables, "TABLE"), ["files", "small_files", "total_bytes"]
+    crowded = (
+        join_covering_folders(directories, "directory", tables.select("folder").distinct())
+        .groupBy("folder")
+        .agg(*(F.sum(figure).alias(figure) for figure in figures))
         .where(F.col("small_files") >= 2)
     )
+    return skew_join(tables, crowded, "folder").select(F.col("securable").alias("table_name"), *figures)
 
 
 def _files(storage_listing: DataFrame) -> DataFrame:

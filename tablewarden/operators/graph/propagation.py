@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.graph.branching import branching
-from tablewarden.operators.joins import prepare_fan_out, skew_join
+from tablewarden.operators.joins import fan_out_join, prepare_fan_out
 from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
 _log = logging.getLogger(__name__)
@@ -71,6 +71,6 @@ def _best_rows(rows: DataFrame, best: Aggregate) -> DataFrame:
 
 
 def _doubled(steps: DataFrame, best: Aggregate) -> DataFrame:
-    pairs = skew_join(steps.toDF("src", "via", "first"), steps.toDF("via", "dst", "second"), "via")
+    pairs = fan_out_join(steps.toDF("src", "via", "first"), steps.toDF("via", "dst", "second"), "via")
     both = steps.union(pairs.selectExpr("src", "dst", "first + second"))
     return materialize(both.groupBy("src", "dst").agg(best("length").alias("length")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.graph.branching import branching
-from tablewarden.operators.joins import skew_join
+from tablewarden.operators.joins import fan_out_join, skew_join
 from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
 _SQUARINGS = 4
@@ -51,7 +51,7 @@ def _links(system: DataFrame) -> DataFrame:
 
 
 def _squared(system: DataFrame) -> DataFrame:
-    pairs = skew_join(system.toDF("src", "via", "first"), _links(system).toDF("via", "dst", "second"), "via")
+    pairs = fan_out_join(system.toDF("src", "via", "first"), _links(system).toDF("via", "dst", "second"), "via")
     terms = system.where("src IS NULL").union(pairs.selectExpr("src", "dst", "first * second"))
     return terms.groupBy("src", "dst").agg(F.sum("share").alias("share"))
 
