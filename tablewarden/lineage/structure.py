@@ -32,7 +32,7 @@ def circles(lineage_log: DataFrame) -> DataFrame:
 def rebuild_waves(lineage_log: DataFrame) -> DataFrame:
     """For each table, the earliest wave after all that it depends on. The tables of a circle share a wave."""
     pairs = materialize(lineage_log.select(TABLE_EDGE).distinct().toDF("src", "dst"))
-    circle_of = strong_components(pairs.dropna()).select("node", "component")
+    circle_of = materialize(strong_components(pairs.dropna()).select("node", "component"))
 
     def by_unit(rows: DataFrame, column: str) -> DataFrame:
         named = skew_join(rows, circle_of.toDF(column, "circle"), column, "left")

@@ -9,7 +9,7 @@ from tablewarden.audit.events import succeeded, table_requests
 from tablewarden.functions.times import MINUTE_MS, floor_div
 from tablewarden.lineage.edges import TABLE_EDGE, table_graph
 from tablewarden.operators.joins import fan_out_join
-from tablewarden.scratch import materialize
+from tablewarden.scratch import materialize, sized
 
 _SLOT = ["session_id", "slot"]
 
@@ -29,7 +29,7 @@ def suggested_edges(audit_events: DataFrame, lineage_log: DataFrame, within_ms:
     )
     is_fed = (F.col("write_ms") >= F.col("first_ms")) | (F.col("write_ms") <= F.col("until_ms"))
     suggested = (
-        fan_out_join(reads, writes, _SLOT)
+        fan_out_join(reads, sized(writes), _SLOT)
         .where(is_fed & (F.col("source_table") != F.col("target_table")))
         .groupBy(TABLE_EDGE)
         .agg(F.count("*").alias("writes"), F.count_distinct("session_id").alias("sessions"))

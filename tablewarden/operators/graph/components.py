@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tablewarden.operators.graph.paths import with_mirror_image
 from tablewarden.operators.graph.propagation import propagate
 from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize, materialize_and_measure, reusable
+from tablewarden.scratch import materialize_and_measure, reusable
 
-_LAYERS_TRIMMED = 4
+# Most of a lineage graph goes with the first trim. Later ones only tidy up around the components that are left.
+_FIRST_TRIM_LAYERS = 5
+_LATER_TRIM_LAYERS = 2
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +30,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     found = [remaining.limit(0).toDF("node", "pivot")]
     is_settled = F.col("ancestor") == F.col("descendant")
     for seed in count():
-        remaining, edge_count = materialize_and_measure(_trimmed(reusable(remaining)), F.count("*"))
+        trimmed = _trimmed(reusable(remaining), _LATER_TRIM_LAYERS if seed else _FIRST_TRIM_LAYERS)
+        remaining, edge_count = materialize_and_measure(trimmed, F.count("*"))
         if not edge_count:
             break
         labels, unsettled = materialize_and_measure(_lowest_ranked_relatives(remaining, seed), F.count_if(~is_settled))
@@ -38,11 +41,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
         remaining = _edges_among(remaining, labels.where(~is_settled))
     pivots = reduce(DataFrame.union, found)
     components = pivots.groupBy("pivot").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return materialize(skew_join(pivots, components.where(F.col("size") > 1), "pivot").drop("pivot"))
+    return skew_join(pivots, components.where(F.col("size") > 1), "pivot").drop("pivot")
 
 
-def _trimmed(edges: DataFrame) -> DataFrame:
-    """Peel off a few layers of nodes that nothing enters or nothing leaves, which is most of a lineage graph."""
+def _trimmed(edges: DataFrame, layers: int) -> DataFrame:
+    """Peel off some layers of nodes that nothing enters or nothing leaves. They lie on no cycle."""
     links = edges.select(F.stack(F.lit(2), "src", "dst", F.lit(True), "dst", "src", F.lit(False)))
     links = links.toDF("node", "neighbour", "enters_neighbour")
 
@@ -52,8 +55,8 @@ def _trimmed(edges: DataFrame) -> DataFrame:
         return sides.where("is_two_sided").select("node")
 
     inner = passed_through(links)
-    for _ in range(_LAYERS_TRIMMED - 1):
-        inner = passed_through(skew_join(links, inner, "node"))
+    for _ in range(layers - 1):
+        inner = passed_through(skew_join(inner, links, "node"))
     return _edges_among(edges, inner)
 
 

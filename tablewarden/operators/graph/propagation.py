@@ -50,8 +50,8 @@ def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate
 def _stepping(steps: DataFrame) -> Move:
     """The function that moves rows from their node along every step that leaves it."""
     join = prepare_fan_out(steps.withColumnRenamed("src", "node"), "node")
-    arrival = {"node": F.col("dst"), "depth": F.expr("depth + length")}
-    return lambda rows: join(rows).withColumns(arrival).drop("dst", "length")
+    arrival = {"node": "dst AS node", "depth": "depth + length AS depth"}
+    return lambda rows: join(rows).selectExpr(*(arrival.get(name, name) for name in rows.columns))
 
 
 def _one_pass(reached: DataFrame, depth: int, take_step: Move, best: Aggregate) -> DataFrame:
@@ -67,7 +67,8 @@ def _best_rows(rows: DataFrame, best: Aggregate) -> DataFrame:
     groups = rows.groupBy([name for name in rows.columns if name not in ("label", "depth")])
     if "label" not in rows.columns:
         return groups.agg(best("depth").alias("depth"))
-    return groups.agg(best(F.struct("label", "depth")).alias("best")).select("*", "best.*").drop("best")
+    winner = best(F.struct("label", "depth"))
+    return groups.agg(winner["label"].alias("label"), winner["depth"].alias("depth"))
 
 
 def _doubled(steps: DataFrame, best: Aggregate) -> DataFrame:
