@@ -6,18 +6,18 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tablewarden.job_index import Job, all_jobs
 from tablewarden.scratch import discarding_steps
 from tablewarden.session import build_session
 
-_PARSERS = {int: int, dt.date: dt.date.fromisoformat}
+_PARSERS = {int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="tablewarden", description="Run a data governance job on Spark.")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    parser = argparse.ArgumentParser(prog="tablewarden", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         summary = inspect.getdoc(job)

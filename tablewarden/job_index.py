@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,13 @@ AREAS = ["access", "audit", "customers", "lineage", "locations", "models", "stre
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of every area's `jobs` module, by name."""
+    modules = (import_module(f"tablewarden.{area}.jobs") for area in AREAS)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     return {
         name: function
-        for module in (import_module(f"tablewarden.{area}.jobs") for area in AREAS)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

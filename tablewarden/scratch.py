@@ -17,6 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tablewarden.plans.size import fits_broadcast, is_scan
+from tablewarden.session import releasing_shuffles
 from tablewarden.sources.files import Files
 
 
@@ -52,7 +53,8 @@ def materialize(query: DataFrame) -> DataFrame:
     """Compute `query` once into the shared folder and return its rows without their lineage."""
     spark = query.sparkSession
     folder = new_folder(spark, "step")
-    query.write.parquet(folder)
+    with releasing_shuffles(spark):
+        query.write.parquet(folder)
     rows = spark.read.schema(query.schema).parquet(folder)
     announce(Step(query, rows, folder))
     return rows

@@ -29,13 +29,13 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
         target = self._path(self._folder, name)
         draft = self._path(self._folder, f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

@@ -247,7 +247,7 @@ class StoredTable:
 
     def _switch_to(self, changed: _Version) -> None:
         version = replace(changed, number=changed.number + 1, partition_by=self.partition_by)
-        self._files.publish_text(_pointer(version.number), json.dumps(asdict(version)))
+        self._files.publish(_pointer(version.number), json.dumps(asdict(version)).encode())
         _log.info("Table %s is at version %d, in %d folders", self.location, version.number, len(version.folders))
         for view_name in self._view_names:
             self.read().createOrReplaceTempView(view_name)
