@@ -8,12 +8,24 @@ A feed without such a folder is read from the table `landing_lines`, which holds
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.schemas import INPUT_TABLES
 from tablewarden.sources.files import Files
-from tablewarden.sources.json_folder import BATCH_BYTES, read_lines, read_numbered_lines, stream_lines
+from tablewarden.sources.json_folder import BATCH_BYTES, file_stream, read_lines, read_numbered_lines, stream_lines
+
+
+class ParquetSource(NamedTuple):
+    """Where an input table lies, for a view that has to find it again later."""
+
+    path: str
+    schema: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
 
 
 class Inputs:
@@ -28,11 +40,14 @@ class Inputs:
         self._batch_bytes = batch_bytes
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.schema(INPUT_TABLES[table]).parquet(f"{self._data_dir}/{table}.parquet")
+        return self.source(table).read(self._spark)
+
+    def source(self, table: str) -> ParquetSource:
+        return ParquetSource(f"{self._data_dir}/{table}.parquet", INPUT_TABLES[table])
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files."""
-        reader = self._spark.readStream.schema(INPUT_TABLES[table]).option("maxBytesPerTrigger", self._batch_bytes)
+        reader = file_stream(self._spark, self._batch_bytes).schema(INPUT_TABLES[table])
         # The braces make a glob, which a file stream accepts for a single file as well as for a folder.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tablewarden.functions.times import utc_time
@@ -13,6 +14,7 @@ from tablewarden.scratch import materialize, sized
 DEFAULT_FILES = 3
 BATCH_BYTES = 256 * 2**30
 _INPUT_BYTES_PER_FILE = 128 * 2**20
+_ANY_AGE = "10000000d"
 
 
 def write_json(rows: DataFrame, folder: str, files: int | None = None) -> None:
@@ -33,8 +35,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """What `read_lines` gives, as a stream that takes each file once."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return reader.text(folder, recursiveFileLookup=True).select(_line_columns())
+    return file_stream(spark, batch_bytes).text(folder, recursiveFileLookup=True).select(_line_columns())
+
+
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week before the newest it has seen."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import os
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -66,11 +67,17 @@ def at(epoch_ms: float) -> dt.datetime:
     return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=epoch_ms)
 
 
-def deliver(data_dir: Path, table: str, rows: DataFrame | pa.Table) -> None:
+def deliver(data_dir: Path, table: str, rows: DataFrame | pa.Table) -> Path:
     """Add one file to an input table that is a folder."""
-    folder = data_dir / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows.toArrow() if isinstance(rows, DataFrame) else rows, folder / f"{uuid.uuid4().hex}.parquet")
+    path = data_dir / f"{table}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.toArrow() if isinstance(rows, DataFrame) else rows, path)
+    return path
+
+
+def backdate(path: Path, years: int = 1) -> None:
+    """Make a file look as old as one from a backfill that keeps its times."""
+    os.utime(path, (path.stat().st_mtime - years * 365 * 86_400,) * 2)
 
 
 @contextmanager
@@ -125,11 +132,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def run_sql(data_dir: Path | str, sql: str):
     """A DuckDB query over the input tables in a data folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection.sql(sql)
 
 
