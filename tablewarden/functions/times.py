@@ -11,8 +11,8 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# The first and last millisecond of the years 1 to 9999. Numbers outside are no times.
-_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# Some 291,000 years either side of 1970. A little further out, Spark's count of microseconds overflows.
+_CALENDAR_MS = (-92 * 10**14, 92 * 10**14)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MONTH_FIRST_TIME = r"\A\d{2}-\d{2}-(?!0000)\d{4} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
@@ -42,7 +42,8 @@ def utc_now() -> Column:
 
 
 def utc_date(epoch_ms: Column) -> Column:
-    return F.date_from_unix_date(floor_div(_within_calendar(epoch_ms), DAY_MS).cast("int"))
+    """Null only where the number of days overflows."""
+    return F.date_from_unix_date(floor_div(F.when(epoch_ms > -(2**62), epoch_ms), DAY_MS).try_cast("int"))
 
 
 def monday_of(day: Column) -> Column:

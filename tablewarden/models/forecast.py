@@ -4,42 +4,51 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.audit.events import each_once, flatten
+from tablewarden.functions.times import floor_div
 
 
-def weekly_forecast(audit_events: DataFrame, first_day: dt.date, history_weeks: int = 8) -> DataFrame:
+def weekly_forecast(audit_events: DataFrame, first_day: dt.date) -> DataFrame:
     """Forecast and actual events for the seven UTC days from `first_day`, for each service seen before it.
 
-    Volume follows the working week, so a day's forecast is the mean of the same weekday in earlier weeks,
-    back to the service's first event. The highest and the lowest are left out: one outage or burst is no trend.
+    Volume follows the working week, so a day's forecast is the mean of the same weekday over all weeks in which the
+    service had events, and over those since its last. The highest and the lowest are left out: one outage or burst is
+    no trend. A service that is too young to have seen a weekday gets its daily mean for it.
     """
     events = each_once(flatten(audit_events), F.lower("service_name").alias("service"), "event_date").dropna()
-    day = F.col("day")
+    day, weekday, total = F.col("day"), F.col("weekday"), F.col("total")
     daily = events.groupBy("service", F.datediff("event_date", F.lit(first_day)).alias("day")).count()
-    recent = F.when(day.between(-7 * history_weeks, 6), F.struct("day", "count"))
+    week, earlier = floor_div(day, 7), F.when(day < 0, F.col("count"))
     services = (
-        daily.groupBy("service")
-        .agg(F.min("day").alias("since"), F.map_from_entries(F.collect_list(recent)).alias("counts"))
-        .where(F.col("since") < 0)
+        daily.where(day < 0)
+        .groupBy("service")
+        .agg(
+            F.pmod(F.min(day), F.lit(7)).alias("first_weekday"),
+            (F.count_distinct(week) - F.max(week) - 1).alias("weeks"),
+            (F.sum("count") / -F.min(day)).alias("daily_mean"),
+        )
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
     )
-
-    def events_on(offset: Column) -> Column:
-        return F.coalesce(F.col("counts")[offset], F.lit(0))
-
-    same_weekdays = F.filter(F.sequence(day - 7 * history_weeks, day - 7, F.lit(7)), lambda d: d >= F.col("since"))
-    return services.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6)))).select(
-        "service",
-        F.date_add(F.lit(first_day), day).alias("event_date"),
-        events_on(day).alias("actual_events"),
-        _trimmed_mean(F.transform(same_weekdays, events_on)).alias("forecast_events"),
+    weekdays = daily.groupBy("service", F.pmod(day, F.lit(7)).alias("weekday")).agg(
+        F.sum(earlier).alias("total"),
+        F.min(earlier).alias("lowest"),
+        F.max(earlier).alias("highest"),
+        F.count(earlier).alias("busy_days"),
+        F.sum(F.when(day.between(0, 6), F.col("count"))).alias("actual_events"),
+    )
+    days = F.col("weeks") - (weekday < F.col("first_weekday")).cast("int")
+    extremes = F.col("highest") + F.when(F.col("busy_days") == days, F.col("lowest")).otherwise(0)
+    mean = F.when(days > 3, (total - extremes) / (days - 2)).when(days > 0, total / days)
+    return (
+        services.join(weekdays, ["service", "weekday"], "left")
+        .fillna(0)
+        .select(
+            "service",
+            F.date_add(F.lit(first_day), weekday).alias("event_date"),
+            "actual_events",
+            F.coalesce(mean, "daily_mean").alias("forecast_events"),
+        )
     )
-
-
-def _trimmed_mean(values: Column) -> Column:
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    size = F.array_size(values)
-    trimmed = (total - F.array_min(values) - F.array_max(values)) / (size - 2)
-    return F.when(size > 3, trimmed).otherwise(total / F.greatest(size, F.lit(1)))

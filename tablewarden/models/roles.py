@@ -5,16 +5,18 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.audit.events import each_once, flatten, succeeded, table_requests
+from tablewarden.operators.joins import skew_join
+from tablewarden.operators.numbering import with_row_numbers
 from tablewarden.operators.sets import similar_sets
 from tablewarden.scratch import materialize, materialize_and_measure
 
-# The busiest services get a dimension each. Should there be more, the others are hashed onto the same ones.
-MAX_DIMENSIONS = 128
+_VECTOR = StructType().add("shares", VectorUDT())
 
 
 def look_alike_users(audit_events: DataFrame, threshold: Fraction = Fraction(3, 5), min_tables: int = 5) -> DataFrame:
@@ -42,18 +44,19 @@ def user_roles(audit_events: DataFrame, roles: int = 4, min_events: int = 20, at
 
 
 def _profiles(audit_events: DataFrame) -> DataFrame:
+    """Each user's `shares` as a sparse vector, in which every service has a dimension of its own."""
     events = each_once(flatten(audit_events), "email", F.lower("service_name").alias("service")).dropna()
     counts = materialize(events.groupBy("email", "service").count())
-    busiest = counts.groupBy("service").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "service")
-    services = [row.service for row in busiest.take(MAX_DIMENSIONS)]
-    place = F.array_position(F.lit(services).cast("array<string>"), F.col("service"))
-    dimension = F.when(place > 0, place - 1).otherwise(F.pmod(F.hash("service"), F.lit(MAX_DIMENSIONS)))
-    shares = (
-        F.sum(F.when(F.col("dimension") == index, F.col("count")).otherwise(0)) / F.sum("count")
-        for index in range(len(services))
-    )
-    return (
-        counts.withColumn("dimension", dimension)
-        .groupBy("email")
-        .agg(F.sum("count").alias("events"), array_to_vector(F.array(*shares).cast("array<double>")).alias("shares"))
+    numbered = with_row_numbers(counts.select("service").distinct(), "number", ["service"])
+    services, dimensions = materialize_and_measure(numbered, F.count("*"))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "count"))).alias("entries")
+    users = skew_join(counts, services, "service").groupBy("email").agg(F.sum("count").alias("events"), entries)
+    # No SQL function makes a sparse vector, but Spark reads one from the JSON of its fields.
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(dimensions).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.transform("entries.count", lambda count: count / F.col("events")).alias("values"),
     )
+    shares = F.from_json(F.to_json(F.struct(sparse.alias("shares"))), _VECTOR)["shares"]
+    return users.select("email", "events", shares.alias("shares"))

@@ -67,10 +67,17 @@ def test_epoch_conversions_ignore_the_session_zone(assert_maps):
 
 
 def test_no_number_of_milliseconds_overflows_as_microseconds(assert_maps):
-    ends = {2**63 - 1: 253_402_300_799_999_000, -(2**63): -62_135_596_800_000_000}
+    ends = {2**63 - 1: 92 * 10**17, -(2**63): -92 * 10**17, 10**15: 10**18}
     assert_maps(times.ms_as_micros, {-5: -5_000, None: None} | ends, "bigint")
 
 
+def test_a_time_far_beyond_the_year_9999_is_still_a_time(assert_maps):
+    micros_for_millis = 1_744_588_800_000_000
+    assert_maps(lambda ms: F.unix_date(times.utc_date(ms)), {micros_for_millis: 20_192_000, 2**63 - 1: None}, "bigint")
+    assert_maps(lambda ms: F.unix_millis(times.instant(ms)), {micros_for_millis: micros_for_millis}, "bigint")
+    assert_maps(lambda ms: times.first_ms_from(times.utc_time(ms)), {micros_for_millis: micros_for_millis}, "bigint")
+
+
 def test_only_one_whole_json_object_is_accepted(spark, assert_maps):
     # Deliberately corrupted lines, made up for the test.
     broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},2', '{"a":1}]', '{"a":', "{'a':1}", '{"a":NaN}', "", None]

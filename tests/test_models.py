@@ -72,6 +72,14 @@ def test_equal_profiles_share_a_role_even_with_fewer_profiles_than_roles(spark):
     assert role["a"] == role["b"] != role["c"]
 
 
+def test_four_roles_are_found_among_hundreds_of_services(spark):
+    services = {f"user {n}": [f"own {n % 4}"] * 20 + [f"rare {n}", f"rare {n + 1}"] for n in range(200)}
+    pairs = [(email, service) for email, used in services.items() for service in used]
+    events = [event(number, 0, email, service_name=service) for number, (email, service) in enumerate(pairs)]
+    learnt = roles.user_roles(frame(spark, "audit_events", events)).collect()
+    assert len({(services[row.email][0], row.role_id) for row in learnt}) == len({row.role_id for row in learnt}) == 4
+
+
 def test_user_days_get_their_mahalanobis_distance(spark, test_data):
     data_dir = test_data / "sf0.01"
     days = f"""
@@ -149,3 +157,12 @@ def test_the_forecast_ignores_later_events_and_single_bursts(spark):
     week = forecast.weekly_forecast(frame(spark, "audit_events", events), first_day)
     assert week.count() == 14
     assert_same_rows(week.where("actual_events + forecast_events != 0"), [("datacatalog", first_day, 9, 2.0)])
+
+
+def test_old_history_counts_and_a_young_service_gets_its_daily_mean(spark):
+    first = 1_000
+    days = {"old": range(first - 126, first - 63), "young": range(first - 3, first)}
+    pairs = [(service, day) for service in days for day in days[service] for _ in range(4)]
+    events = [event(number, day * DAY_MS, service_name=service) for number, (service, day) in enumerate(pairs)]
+    week = forecast.weekly_forecast(frame(spark, "audit_events", events), dt.date(1970, 1, 1) + dt.timedelta(first))
+    assert_same_rows(week.select("service", "forecast_events"), 7 * [("old", 2.0), ("young", 4.0)])
