@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate
 
     Rows compete at a node by their `label`, if they have that column, and then by `depth`; `best` is `min` or
     `max`. Rows that differ in any other column don't compete. Only the rows at the given depth set out, and
-    after each pass only those that have just arrived.
+    after each pass only those that have just arrived. A pass stores these alone.
 
     A search that goes on for long is on chain-like edges. It then takes steps of several edges at once, so that
     a depth of thousands needs dozens of passes. Making such steps costs more the more the edges branch, so it
@@ -36,11 +37,19 @@ def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate
     """
     steps = reusable(edges).selectExpr("src", "dst", "1 AS length")
     take_step, step_length = _stepping(steps), 1
+    arrived, stored = reached, []
     while True:
-        reached, deepest = materialize_and_measure(_one_pass(reached, depth, take_step, best), F.max("depth"))
+        improved = _one_pass(reached, arrived.where(F.col("depth") == depth), take_step, best)
+        new = improved.where(F.col("depth") > depth) if stored else improved
+        arrived, deepest = materialize_and_measure(new, F.max("depth"))
+        if deepest is not None or not stored:
+            stored.append(arrived)
+        reached = reduce(DataFrame.unionByName, stored)
         depth += _HOPS_PER_PASS * step_length
         if deepest != depth:
-            return reached
+            # A later pass can't find a shorter path, but it can find a longer one or a better label.
+            is_final = len(stored) == 1 or (best is F.min and "label" not in reached.columns)
+            return reached if is_final else _best_rows(reached, best)
         _log.info("The search has reached depth %d and goes on", depth)
         if depth >= _DEEP and step_length < _LONGEST_STEP and branching(steps) <= depth / _HOPS_PER_PASS:
             steps = _doubled(steps, best)
@@ -54,9 +63,9 @@ def _stepping(steps: DataFrame) -> Move:
     return lambda rows: join(rows).selectExpr(*(arrival.get(name, name) for name in rows.columns))
 
 
-def _one_pass(reached: DataFrame, depth: int, take_step: Move, best: Aggregate) -> DataFrame:
+def _one_pass(reached: DataFrame, frontier: DataFrame, take_step: Move, best: Aggregate) -> DataFrame:
     """Move the frontier several hops on. All that was reached before is shuffled in the last hop only."""
-    frontier = found = reached.where(F.col("depth") == depth)
+    found = frontier
     for hop in range(1, _HOPS_PER_PASS + 1):
         known = reached if hop == _HOPS_PER_PASS else frontier
         found = _best_rows(known.unionByName(take_step(found)), best)

@@ -11,6 +11,7 @@ from tablewarden.operators.graph.branching import branching
 from tablewarden.operators.graph.components import strong_components
 from tablewarden.operators.graph.paths import distances, longest_path_lengths, transitive_closure
 from tablewarden.operators.graph.ranking import page_rank
+from tablewarden.scratch import watching_steps
 from tests.helpers import assert_same_rows, frame, run_sql
 
 
@@ -62,6 +63,13 @@ def test_closure_and_components(spark, name):
     assert_same_rows(strong_components(graph(spark, edges)), components)
 
 
+def test_each_pair_of_a_closure_is_stored_once(spark):
+    steps = []
+    with watching_steps(steps.append):
+        pairs = transitive_closure(graph(spark, {(node, node + 1) for node in range(14)}))
+    assert sum(step.rows.count() for step in steps if "depth" in step.rows.columns) == pairs.count() == 105
+
+
 def test_distances_from_repeated_and_unknown_origins(spark):
     edges, origins = GRAPHS["long ring"], [0, 77, 77, -1]
     expected = [(origin, *found) for origin in set(origins) for found in breadth_first(edges, origin).items()]

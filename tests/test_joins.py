@@ -7,7 +7,7 @@ from tablewarden.operators import joins
 from tablewarden.operators.folders import join_covering_folders
 from tablewarden.operators.joins import fan_out_join, prepare_fan_out, skew_join
 from tablewarden.operators.numbering import with_row_numbers
-from tablewarden.scratch import sized
+from tablewarden.scratch import materialize, sized
 from tablewarden.session import session_settings
 from tests.helpers import assert_same_rows, frame, plan_of
 
@@ -82,6 +82,14 @@ def test_a_prepared_join_spreads_a_hub_and_loses_no_pair(spark, nothing_is_small
         assert_same_rows(joined, side.join(other, "k"))
 
 
+def test_the_pairs_of_a_hub_are_spread_although_its_edges_are_broadcast(spark):
+    edges = materialize(spark.range(600).selectExpr("0 AS k", "id"))
+    with session_settings(spark, ADAPTIVE):
+        joined = prepare_fan_out(edges.toDF("k", "other"), "k")(edges.coalesce(1))
+        assert "BroadcastHashJoin" in plan_of(joined)
+        assert largest_task_share(joined) < 0.2
+
+
 def test_a_side_is_broadcast_by_its_measured_size(spark):
     large = spark.range(200_000).select(F.col("id").alias("k"), F.sha1(F.col("id").cast("string")).alias("text"))
     shrunk = large.groupBy(F.least("k", F.lit(3)).alias("k")).count()
