@@ -15,6 +15,7 @@ from tablewarden.sources.inputs import Inputs
 from tablewarden.sources.warehouse import Warehouse
 
 DEFAULT_RETENTION_START = dt.date(2025, 3, 3)
+RETENTION_PERIOD_DAYS = 28
 
 
 def audit_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,10 @@ def audit_tables_publish(spark: SparkSession, data_dir: str, root: str | None =
     return grants.read().join(logged.withColumn("is_new", F.lit(False)), GRANT_COLUMNS, "left").fillna(True)
 
 
-def audit_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None, compact: bool = False) -> DataFrame:
+def audit_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take delivered audit files through bronze and the per-service tables to the daily table access report."""
     warehouse = Warehouse(spark, root)
     silver.update_audit_tables(warehouse, Inputs(spark, data_dir).feed("audit").stream())
-    if compact:
-        silver.compact_audit_tables(warehouse)
     return activity.daily_requests(silver.read_service(warehouse, CATALOG_SERVICE))
 
 
@@ -88,8 +87,9 @@ def audit_retention_delete(
     spark: SparkSession, data_dir: str, root: str | None = None, keep_from: dt.date = DEFAULT_RETENTION_START
 ) -> DataFrame:
     """Delete old successful events from the stored audit table, and list the events that remain."""
-    table = upkeep.events_table(Warehouse(spark, root)).create_as(_events(spark, data_dir))
+    table = upkeep.events_table(Warehouse(spark, root), RETENTION_PERIOD_DAYS).create_as(_events(spark, data_dir))
     upkeep.delete_expired(table, keep_from)
+    upkeep.purge_deleted(table)
     return table.read().select("event_id", "workspace_id", "event_ms", "response.status_code")
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.access.grants import grants_for_each, record_grants
 from tablewarden.audit.bronze import BRONZE, bronze_table, read_events
-from tablewarden.audit.upkeep import compaction_list, mark_for_compaction
+from tablewarden.audit.upkeep import events_table, list_as_compacting
 from tablewarden.functions.text import folder_key
 from tablewarden.functions.times import instant, utc_date
 from tablewarden.names import ALL_PRIVILEGES, ALL_STAFF, AUDIT_DATABASE
-from tablewarden.operators.compaction import compact
+from tablewarden.operators.compaction import compact, opens_file
 from tablewarden.plans.size import input_bytes
 from tablewarden.scratch import materialize
 from tablewarden.sources.literals import literal_rows
@@ -69,16 +69,44 @@ def publish_audit_tables(warehouse: Warehouse, audit_events: DataFrame) -> None:
         )
     )
     record_grants(warehouse, grants_for_each(tables, ALL_STAFF, [ALL_PRIVILEGES]))
-    mark_for_compaction(warehouse, tables)
+    list_as_compacting(warehouse, tables)
+    mark_audit_tables(warehouse)
+
+
+def mark_audit_tables(warehouse: Warehouse) -> None:
+    """From now on, appends compact the existing audit tables, and the table of any service that comes later."""
+    for table in _existing_tables(warehouse):
+        table.mark_for_compaction()
 
 
 def compact_audit_tables(warehouse: Warehouse, slack: float = 4.0) -> None:
-    """Compact the audit tables that are marked for it, wherever appends have left `slack` times too many files."""
-    is_bronze = F.col("securable") == f"{AUDIT_DATABASE}.{BRONZE}"
-    marks = compaction_list(warehouse).read().select(F.bool_or(is_bronze), F.bool_or(~is_bronze)).first()
-    for table, is_marked in zip([bronze_table(warehouse).table, service_tables(warehouse)], marks, strict=True):
-        if is_marked and not table.is_blank():
-            compact(table, slack=slack)
+    """Rewrite the audit tables in full wherever they have `slack` times more files than they need."""
+    for table in _existing_tables(warehouse):
+        compact(table, slack=slack)
+
+
+def append_events(warehouse: Warehouse, audit_events: DataFrame, batch: Batch) -> None:
+    """Append a batch of parsed events to the table by workspace and to those by service, once to each."""
+    events_table(warehouse).append(audit_events, batch)
+    service_tables(warehouse).append(cleaned(audit_events), batch, rebalance=_is_small(audit_events))
+
+
+def storage_report(warehouse: Warehouse) -> DataFrame:
+    """For each workspace and each service that `append_events` has stored, its rows, events and files now."""
+    layers = {
+        "bronze": (events_table(warehouse), "workspace_id"),
+        "silver": (service_tables(warehouse), "silver_table"),
+    }
+    parts = (
+        table.read().select(F.lit(layer), F.col(part).cast("string"), "event_id", opens_file(table))
+        for layer, (table, part) in layers.items()
+    )
+    rows = DataFrame.union(*parts).toDF("layer", "part_name", "event_id", "opens_file")
+    return rows.groupBy("layer", "part_name").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("event_id").alias("distinct_events"),
+        F.count_if("opens_file").alias("files"),
+    )
 
 
 def update_audit_tables(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -91,9 +119,15 @@ def update_audit_tables(warehouse: Warehouse, lines: DataFrame) -> None:
     up_to = Batch(BRONZE, bronze.table.version())
     if not services.has_batch(up_to):
         events = read_events(bronze, after_batch=services.last_batch(BRONZE))
+        services.create(cleaned(events).schema)
         publish_audit_tables(warehouse, events)
         services.append(cleaned(events), up_to, rebalance=_is_small(events))
 
 
+def _existing_tables(warehouse: Warehouse) -> list[StoredTable]:
+    tables = warehouse.table(BRONZE), events_table(warehouse), service_tables(warehouse)
+    return [table for table in tables if table.exists()]
+
+
 def _is_small(audit_events: DataFrame) -> bool:
     return input_bytes(audit_events) < SMALL_WRITE_BYTES

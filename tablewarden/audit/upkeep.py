@@ -3,28 +3,33 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import pseudonym
-from tablewarden.functions.times import day_start_ms
+from tablewarden.functions.times import DAY_MS, day_start_ms
 from tablewarden.operators.compaction import TARGET_ROWS, compact, file_counts
 from tablewarden.operators.mutations import delete_where, insert_missing
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
 
-def events_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("audit_events", partition_by="workspace_id")
+
+def events_table(warehouse: Warehouse, period_days: int | None = None) -> StoredTable:
+    """The stored events by workspace. Where old ones will be deleted, periods keep them apart from the new."""
+    period = f"event_ms div {period_days * DAY_MS}" if period_days else None
+    return warehouse.table("audit_events", partition_by="workspace_id", period=period)
 
 
 def compaction_list(warehouse: Warehouse) -> StoredTable:
-    """The `securable` of each table that is to be compacted regularly."""
+    """The `securable` of each table that compacts itself, for stewards to look up."""
     return warehouse.table("compaction_list")
 
 
-def mark_for_compaction(warehouse: Warehouse, tables: DataFrame) -> None:
+def list_as_compacting(warehouse: Warehouse, tables: DataFrame) -> None:
     insert_missing(compaction_list(warehouse), tables.select("securable"), ["securable"])
 
 
@@ -51,6 +56,14 @@ def delete_expired(table: StoredTable, keep_from: dt.date) -> None:
     delete_where(table, (F.col("event_ms") < day_start_ms(keep_from)) & (F.col("response.status_code") == 200))
 
 
+def purge_deleted(table: StoredTable) -> list[str]:
+    """Remove the deleted rows that this run had stored. Returns the folders in which earlier runs left any."""
+    table.purge()
+    if remaining := table.superseded_folders():
+        _log.warning("Deleted rows remain in %d folders of earlier runs, such as %s", len(remaining), remaining[0])
+    return remaining
+
+
 def pseudonymized(audit_events: DataFrame) -> DataFrame:
     """Events without source address and statement text, and with emails hashed inside the nested fields."""
     kept = F.map_filter("request_params", lambda key, _: key != "statement_text")

@@ -9,7 +9,11 @@ from pyspark.sql.types import StructType
 
 def column_at(*path: str) -> Column:
     """A column, or a field nested inside one."""
-    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in path))
+    return F.col(".".join(map(quoted, path)))
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def in_schema(rows: DataFrame, schema: StructType) -> DataFrame:

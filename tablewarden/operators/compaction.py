@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.columns import column_at
 from tablewarden.sources.literals import literal_rows
-from tablewarden.sources.stored_table import StoredTable
+from tablewarden.sources.stored_table import PERIOD_COLUMN, WRITE_COLUMN, StoredTable, Write, place_of
 
 TARGET_ROWS = 1_000_000
+# A partition of a marked table may have so many files of under half the target.
+SMALL_FILES_ALLOWED = 3
+
+
+def opens_file(table: StoredTable) -> Column:
+    """Whether a row read from the table is the first of its file."""
+    return F.lit(False) if table.is_blank() else F.col("_metadata.row_index") == 0
 
 
 def file_counts(table: StoredTable) -> DataFrame:
     """`row_count` and `files` of each partition, counted from storage; one row if there are no partitions."""
     partition = [table.partition_by] if table.partition_by else []
-    opens_file = F.lit(False) if table.is_blank() else F.col("_metadata.row_index") == 0
-    rows = table.read().select(*partition, opens_file.alias("opens_file"))
+    rows = table.read().select(*partition, opens_file(table).alias("opens_file"))
     return rows.groupBy(*partition).agg(F.count("*").alias("row_count"), F.count_if("opens_file").alias("files"))
 
 
@@ -27,19 +36,46 @@ def compact(table: StoredTable, target_rows: int = TARGET_ROWS, slack: float = 1
     Each new file is written by a task of its own, so a large partition is rewritten in parallel. Partitions
     with at most `slack` times the files they need aren't touched; a frequent job should allow several times.
     """
-    needed = F.ceil(F.col("row_count") / target_rows)
-    crowded = file_counts(table).where(F.col("files") > needed * slack)
-    files = dict(crowded.select(table.partition_value(), needed).collect())
-    if not files:
+    _merge(table, table.folder_sizes(), target_rows, lambda files, needed: files > needed * slack)
+
+
+def compact_after_append(write: Write) -> None:
+    """Merge the small files of a marked table where they have become too many.
+
+    Folders whose files are half full already are left alone, so the cost follows the appends and not the table.
+    """
+    if write.is_append and write.table.compacts():
+        sizes = write.table.folder_sizes().items()
+        small = {name: (rows, files) for name, (rows, files) in sizes if 2 * rows < files * TARGET_ROWS}
+        _merge(write.table, small, TARGET_ROWS, lambda files, _: files > SMALL_FILES_ALLOWED)
+
+
+def _merge(
+    table: StoredTable, sizes: Mapping[str, tuple[int, int]], target_rows: int, is_crowded: Callable[[int, int], bool]
+) -> None:
+    """Of the given folders, rewrite those of each partition and period that `is_crowded` by files had and needed."""
+    neighbours = defaultdict(list)
+    for name in sizes:
+        neighbours[place_of(name)[1:]].append(name)
+    new_files = {}
+    for home, folders in neighbours.items():
+        rows, files = map(sum, zip(*map(sizes.get, folders), strict=True))
+        if is_crowded(files, needed := max(1, -(-rows // target_rows))):
+            new_files[home] = needed
+    if not new_files:
         return
     # One row per partition, which is no more than the table's pointer file has entries.
+    tasks = zip(new_files.items(), accumulate(new_files.values()), strict=True)
     shares = literal_rows(
         table.spark,
-        zip(files, files.values(), accumulate(files.values()), strict=True),
-        "partition string, files int, tasks_so_far int",
+        [(*home, files, so_far) for (home, files), so_far in tasks],
+        "home string, home_period string, files int, tasks_so_far int",
     )
+    crowded = [name for home in new_files for name in neighbours[home]]
+    stored = table.scan(crowded)
+    row = F.struct(*map(column_at, stored.drop(WRITE_COLUMN, PERIOD_COLUMN).columns))
     position = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
-    rows = table.read(files).select(F.struct("*"), table.partition_value(), position).toDF("row", "home", "position")
-    placed = rows.join(F.broadcast(shares), F.expr("home <=> partition"))
+    packed = stored.select(row.alias("row"), position.alias("position"), *table.place_columns())
+    placed = packed.join(F.broadcast(shares), F.expr("home <=> partition AND home_period <=> period"))
     task = F.expr("int(tasks_so_far - 1 - pmod(position, files))")
-    table.overwrite(placed.repartitionById(sum(files.values()), task).select("row.*"), files, rebalance=False)
+    table.replace_folders(crowded, placed.repartitionById(sum(new_files.values()), task).select("row.*"))

@@ -42,5 +42,5 @@ class Files:
             raise FileExistsError(target.toString())
 
     def remove(self) -> None:
-        """Delete the folder and all below it. Only for an intermediate result that this run has written."""
+        """Delete the folder and all below it. Only for a folder that this run has made."""
         self._system.delete(self._folder, True)

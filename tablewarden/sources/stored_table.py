@@ -4,11 +4,10 @@ Spark can't overwrite a table that it is reading, and an overwrite that fails ha
 and the new. So every write goes to a fresh folder, and a small pointer file written last names the folders
 that now make up the table:
 
-    <location>/data/_write=v3-1f0c9a2e/[<column>=<value>/]part-....parquet
+    <location>/data/_write=v3-1f0c9a2e/[<column>=<value>/][_period=<value>/]part-....parquet
     <location>/versions/3.json
 
-A table has one writer at a time. Nothing is ever deleted, so a DataFrame keeps reading the version it was
-made from.
+A table has one writer at a time. A write deletes nothing, so a DataFrame keeps reading the version it was made from.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewarden.functions.columns import in_schema
 from tablewarden.sources.files import Files
@@ -33,6 +33,7 @@ _log = logging.getLogger(__name__)
 
 WRITE_COLUMN = "_write"
 WRITE_FOLDER = f"data/{WRITE_COLUMN}="
+PERIOD_COLUMN = "_period"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A value of the partition column as text. A table without that column has the single partition None.
@@ -46,12 +47,21 @@ class Batch(NamedTuple):
     number: int
 
 
+class Place(NamedTuple):
+    """What the name of a folder says about the rows in it."""
+
+    write: str
+    partition: Partition
+    period: str | None
+
+
 class Write(NamedTuple):
     """A finished write: the query that produced the rows, and a way to get them again without running it."""
 
     table: StoredTable
     query: DataFrame
     read_back: Callable[[], DataFrame]
+    is_append: bool = True
 
 
 @dataclass(frozen=True)
@@ -61,6 +71,9 @@ class _Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    period: str | None = None
+    compacts: bool = False
+    sizes: dict[str, tuple[int, int]] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -68,6 +81,9 @@ class StoredTable:
 
     Writes to a partitioned table are rebalanced, so that a small partition gets one file and a large one as many
     tasks as it needs. Pass `rebalance=False` to save that shuffle where each task has rows of few partitions.
+
+    `period` is a SQL expression, such as a row's month. Rows of different periods never share a folder, so a change
+    to old rows rewrites no new ones.
     """
 
     def __init__(
@@ -82,8 +98,9 @@ class StoredTable:
         self.name = self.location.rpartition("/")[2]
         self._listeners = listeners
         self._files = Files(spark, self.location)
-        self._view_names: set[str] = set()
-        self.partition_by = self._current().partition_by if self.exists() else partition_by
+        self._own_folders: set[str] = set()
+        stored = self._current()
+        self.partition_by, self.period = stored.partition_by if stored.number else partition_by, stored.period
 
     def exists(self) -> bool:
         return self._files.exists(_pointer(1))
@@ -105,9 +122,10 @@ class StoredTable:
             self.overwrite(rows)
         return self
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions only."""
-        return self._scan(self._folders(partitions)).drop(WRITE_COLUMN)
+    def read(self, partitions: Collection[Partition] | None = None, after_version: int = 0) -> DataFrame:
+        """The current rows, or only those in some partitions, or in the folders written after some version."""
+        folders = [name for name in self._folders(partitions) if _version_of(name) > after_version]
+        return self._rows_in(folders)
 
     def schema(self) -> StructType:
         schema = self._current().schema
@@ -115,11 +133,6 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {self.location}")
         return StructType.fromJson(schema)
 
-    def expose(self, view_name: str) -> None:
-        """Make the table readable from SQL under a name that follows every later write through this object."""
-        self._view_names.add(view_name)
-        self.read().createOrReplaceTempView(view_name)
-
     def append(self, rows: DataFrame, batch: Batch | None = None, widen: bool = False, rebalance: bool = True) -> Write:
         """Add rows by column name. With `widen`, their schema, which may have more fields, becomes the table's."""
         return self._store(rows if widen else self._conform(rows), [], batch, rebalance)
@@ -145,19 +158,35 @@ class StoredTable:
         """
         folders = self._folders()
         if len(folders) > 1:
-            hits = self._scan(folders).where(condition).select(WRITE_COLUMN, self.partition_value()).distinct()
+            hits = self.scan(folders).where(condition).select(self.place_columns()).distinct()
             places = set(map(tuple, hits.collect()))
-            folders = [name for name in folders if (_write_id(name), _partition(name)) in places]
-        rows = self._conform(change(self._scan(folders).drop(WRITE_COLUMN)))
+            folders = [name for name in folders if place_of(name) in places]
+        rows = self._conform(change(self._rows_in(folders)))
         if folders:
-            self._store(rows, folders, batch=None, rebalance=False)
+            self.replace_folders(folders, rows)
+
+    def replace_folders(self, folders: Collection[str], rows: DataFrame) -> None:
+        """Put `rows`, as they are partitioned, in the place of some folders."""
+        self._store(rows, folders, batch=None, rebalance=False)
 
     def truncate(self) -> None:
         """Delete all rows, without reading any."""
         self._switch_to(replace(self._current(), schema=self.schema().jsonValue(), folders=[]))
 
     def partitions(self) -> set[Partition]:
-        return set(map(_partition, self._folders()))
+        return set(self.layers())
+
+    def layers(self) -> Counter[Partition]:
+        """The number of writes that each partition's rows come from."""
+        return Counter(partition for _, partition in {place_of(name)[:2] for name in self._folders()})
+
+    def is_one_write(self) -> bool:
+        return len({place_of(name).write for name in self._folders()}) <= 1
+
+    def place_columns(self) -> list[Column]:
+        """The `Place` of a row of `scan`."""
+        period = F.col(PERIOD_COLUMN) if self.period else F.lit(None).cast("string")
+        return [F.col(WRITE_COLUMN).alias("write"), self.partition_value().alias("partition"), period.alias("period")]
 
     def partition_value(self) -> Column:
         """The partition of a row. As in Spark's folder names, empty text counts as null."""
@@ -181,41 +210,90 @@ class StoredTable:
     def has_batch(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batch(batch.source)
 
+    def mark_for_compaction(self) -> None:
+        """Have every later append, from any session, keep the files of this existing table few."""
+        if not self.compacts():
+            self._switch_to(replace(self._current(), schema=self.schema().jsonValue(), compacts=True))
+
+    def compacts(self) -> bool:
+        return self._current().compacts
+
+    def folder_sizes(self) -> dict[str, tuple[int, int]]:
+        """The rows and files in each folder. A table that compacts remembers them, so none is counted twice."""
+        return self._measured(self._current())
+
     def superseded_folders(self) -> list[str]:
         """The folders left by earlier versions and stopped writes. Deleted rows exist until these are removed."""
         live = set(self._folders())
         folders = (name for write in self._files.subfolders("data") for name in self._folders_of(f"data/{write}"))
         return [f"{self.location}/{name}" for name in folders if name not in live]
 
+    def purge(self) -> None:
+        """Remove the superseded folders that this object wrote itself. Those of other runs are never touched."""
+        superseded = self._own_folders.difference(self._folders())
+        for name in superseded:
+            Files(self.spark, f"{self.location}/{name}").remove()
+        self._own_folders -= superseded
+
+    def scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in some folders, with their write and their period, if they have one, as further columns."""
+        hidden = [WRITE_COLUMN, PERIOD_COLUMN] if self.period else [WRITE_COLUMN]
+        schema = StructType([*(schema or self.schema()), *(StructField(name, StringType()) for name in hidden)])
+        if not folders:
+            return self.spark.range(0).limit(0).select().to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
+        return in_schema(reader.parquet(*(f"{self.location}/{name}" for name in folders)), schema)
+
+    def _rows_in(self, folders: Collection[str]) -> DataFrame:
+        return self.scan(folders).drop(WRITE_COLUMN, PERIOD_COLUMN)
+
     def _store(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, rebalance: bool) -> Write:
         if self.has_batch(batch):
             return Write(self, rows, lambda: rows)
         version = self._current()
         added = self._write_folder(rows, f"{WRITE_FOLDER}v{version.number + 1}-{uuid.uuid4().hex[:8]}", rebalance)
-        self._switch_to(
-            replace(
-                version,
-                schema=rows.schema.toNullable().jsonValue(),
-                folders=sorted(set(version.folders).difference(replaced)) + added,
-                batches={**version.batches, batch.source: batch.number} if batch else version.batches,
-            )
+        self._own_folders.update(added)
+        version = replace(
+            version,
+            schema=rows.schema.toNullable().jsonValue(),
+            folders=sorted(set(version.folders).difference(replaced)) + added,
+            batches={**version.batches, batch.source: batch.number} if batch else version.batches,
         )
-        write = Write(self, rows, lambda: self._scan(added).drop(WRITE_COLUMN))
+        self._switch_to(replace(version, sizes=self._measured(version)) if version.compacts else version)
+        write = Write(self, rows, lambda: self._rows_in(added), is_append=not replaced)
         for listener in self._listeners:
             listener(write)
         return write
 
     def _write_folder(self, rows: DataFrame, folder: str, rebalance: bool) -> list[str]:
-        if self.partition_by and rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=self.partition_by)
+        if self.period:
+            rows = rows.withColumn(PERIOD_COLUMN, F.expr(self.period))
+        if self._levels() and rebalance:
+            rows = rows.hint("rebalance", *self._levels())
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=self._levels() or None)
         return self._folders_of(folder)
 
+    def _levels(self) -> list[str]:
+        """The columns that name the folders below a write."""
+        return [name for name in (self.partition_by, self.period and PERIOD_COLUMN) if name]
+
     def _folders_of(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._files.subfolders(write)] if self.partition_by else [write]
+        folders = [write]
+        for _ in self._levels():
+            folders = [f"{folder}/{name}" for folder in folders for name in self._files.subfolders(folder)]
+        return folders
 
     def _folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        return [name for name in self._current().folders if partitions is None or _partition(name) in partitions]
+        folders = self._current().folders
+        return [name for name in folders if partitions is None or place_of(name).partition in partitions]
+
+    def _measured(self, version: _Version) -> dict[str, tuple[int, int]]:
+        counted = {}
+        if unknown := [name for name in version.folders if name not in version.sizes]:
+            rows = self.scan(unknown, StructType.fromJson(version.schema))
+            sizes = rows.groupBy(self.place_columns()).agg(F.count("*"), F.count_if(F.col("_metadata.row_index") == 0))
+            counted = {row[:3]: row[3:] for row in sizes.collect()}
+        return {name: version.sizes.get(name) or counted.get(place_of(name), (0, 1)) for name in version.folders}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
@@ -225,14 +303,6 @@ class StoredTable:
             raise ValueError(f"Table {self.name} has no columns named {unknown}")
         return in_schema(rows, schema)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows in some folders, with the write that each came by as a further column."""
-        schema = self.schema().add(WRITE_COLUMN, "string")
-        if not folders:
-            return self.spark.range(0).limit(0).select().to(schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
-        return in_schema(reader.parquet(*(f"{self.location}/{name}" for name in folders)), schema)
-
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
 
@@ -246,21 +316,21 @@ class StoredTable:
         return _Version(**json.loads(self._files.read_text(_pointer(last)))) if last else _Version()
 
     def _switch_to(self, changed: _Version) -> None:
-        version = replace(changed, number=changed.number + 1, partition_by=self.partition_by)
+        version = replace(changed, number=changed.number + 1, partition_by=self.partition_by, period=self.period)
         self._files.publish(_pointer(version.number), json.dumps(asdict(version)).encode())
         _log.info("Table %s is at version %d, in %d folders", self.location, version.number, len(version.folders))
-        for view_name in self._view_names:
-            self.read().createOrReplaceTempView(view_name)
 
 
-def _pointer(number: int) -> str:
-    return f"versions/{number}.json"
+def place_of(folder: str) -> Place:
+    values = {name: unquote(value) for name, _, value in (level.partition("=") for level in folder.split("/")[1:])}
+    values = {name: None if value == _NULL_PARTITION else value for name, value in values.items()}
+    write, period = values.pop(WRITE_COLUMN), values.pop(PERIOD_COLUMN, None)
+    return Place(write, next(iter(values.values()), None), period)
 
 
-def _write_id(folder: str) -> str:
-    return folder.removeprefix(WRITE_FOLDER).partition("/")[0]
+def _pointer(number: int) -> str:
+    return f"versions/{number}.json"
 
 
-def _partition(folder: str) -> Partition:
-    value = unquote(folder.removeprefix(WRITE_FOLDER).partition("=")[2])
-    return None if value in ("", _NULL_PARTITION) else value
+def _version_of(folder: str) -> int:
+    return int(place_of(folder).write[1:].partition("-")[0])

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from tablewarden.operators.compaction import compact_after_append
 from tablewarden.scratch import new_folder
 from tablewarden.sources.stored_table import StoredTable, Write
 
@@ -20,16 +20,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
-        self.write_listeners: list[Callable[[Write], None]] = []
+        self.write_listeners: list[Callable[[Write], None]] = [compact_after_append]
         self._tables: dict[str, StoredTable] = {}
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        """The table of that name, whether or not it exists yet. `partition_by` applies only to a new one."""
+    def table(self, name: str, partition_by: str | None = None, period: str | None = None) -> StoredTable:
+        """The table of that name, whether or not it exists yet. Its layout applies only to a new one."""
         if name not in self._tables:
             self._tables[name] = StoredTable(self.spark, f"{self.root}/tables/{name}", listeners=self.write_listeners)
         table = self._tables[name]
-        if partition_by is not None and not table.exists():
-            table.partition_by = partition_by
+        if (partition_by or period) and not table.exists():
+            table.partition_by, table.period = partition_by, period
         return table
 
     def folder(self, name: str) -> str:
@@ -39,7 +39,3 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
-
-    def sql_name(self, name: str) -> str:
-        """A session-wide name for a view. It ends in a hash of the root, so that no two warehouses share a view."""
-        return f"{name}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"

@@ -2,16 +2,29 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_left, bisect_right
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tablewarden import Warehouse
 from tablewarden.access.grants import grants_table
 from tablewarden.audit import bronze, estimates, jobs, reports, silver, upkeep
 from tablewarden.functions.times import DAY_MS, HOUR_MS, day_start_ms
 from tablewarden.job_index import expected_sql
 from tablewarden.operators.compaction import file_counts
-from tests.helpers import assert_matches_sql, assert_same_rows, at, deliver, event, frame, plan_of, run_sql, stopped
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    backdate,
+    deliver,
+    event,
+    frame,
+    plan_of,
+    run_sql,
+    stopped,
+)
 
 
 @pytest.mark.parametrize(
@@ -43,7 +56,7 @@ def test_files_reach_the_report_once_through_stops_reruns_and_compaction(spark,
         run()
     silver.compact_audit_tables(warehouse, slack=1)
     assert {row.files for row in file_counts(bronze.bronze_table(warehouse).table).collect()} == {1}
-    deliver(tmp_path, "landing_lines", lines[200:])
+    backdate(deliver(tmp_path, "landing_lines", lines[200:]))
     run()
     assert_matches_sql(run(), tmp_path, expected_sql(jobs.audit_end_to_end))
 
@@ -52,6 +65,7 @@ def test_files_reach_the_report_once_through_stops_reruns_and_compaction(spark,
     granted = [("TABLE", name, "account users", "ALL PRIVILEGES") for name in tables]
     assert_same_rows(grants_table(warehouse).read(), granted)
     assert_same_rows(upkeep.compaction_list(warehouse).read(), zip(tables))
+    assert bronze.bronze_table(warehouse).table.compacts() and silver.service_tables(warehouse).compacts()
 
 
 def test_each_service_can_be_read_alone(spark, warehouse, tmp_path):
@@ -86,6 +100,26 @@ def test_retention_empties_workspaces_and_leaves_others_untouched(spark, warehou
     assert table.read({"2"}).inputFiles() == untouched
 
 
+def test_retention_rewrites_old_periods_only_and_purges_what_its_own_run_stored(spark, warehouse):
+    def ids_on_disk() -> list[int]:
+        files = Path(table.location).rglob("*.parquet")
+        return sorted(n for path in files for n in pq.ParquetFile(path).read()["event_id"].to_pylist())
+
+    events = frame(spark, "audit_events", [event(day, day * DAY_MS) for day in (0, 8, 9, 20)])
+    table = upkeep.events_table(warehouse, period_days=7).create_as(events)
+    newest = {path for path in table.read().inputFiles() if "_period=2" in path}
+    upkeep.delete_expired(table, dt.date(1970, 1, 10))
+    assert upkeep.purge_deleted(table) == []
+    assert ids_on_disk() == [9, 20]
+    assert newest and newest < set(table.read().inputFiles())
+    assert table.read().columns == events.columns
+
+    in_later_run = upkeep.events_table(Warehouse(spark, warehouse.root))
+    upkeep.delete_expired(in_later_run, dt.date(1970, 1, 15))
+    assert [Path(folder).name for folder in upkeep.purge_deleted(in_later_run)] == ["_period=1"]
+    assert (ids_on_disk(), in_later_run.read().count()) == ([9, 20], 1)
+
+
 def test_the_compaction_report(spark, warehouse):
     table = upkeep.events_table(warehouse)
     for _ in range(2):

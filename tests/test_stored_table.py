@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden import Warehouse
+from tablewarden.operators import compaction
 from tablewarden.operators.compaction import compact, file_counts
 from tablewarden.sources.stored_table import Batch
 from tests.helpers import assert_same_rows, frame, stopped
@@ -104,6 +105,21 @@ def test_compaction_keeps_the_rows_and_evens_out_the_files(spark, warehouse, par
     assert table.version() == version
 
 
+def test_appends_to_a_marked_table_merge_its_small_files_and_leave_the_full_ones(spark, warehouse, monkeypatch):
+    def append(number: int, rows: int = 1):
+        table = Warehouse(spark, warehouse.root).table("t", partition_by="part")
+        table.append(frame(spark, SCHEMA, [(None, str(number))] * rows), Batch("s", number))
+        return table
+
+    monkeypatch.setattr(compaction, "TARGET_ROWS", 100)
+    (full_file,) = append(0, rows=50).read().inputFiles()
+    assert [len(append(number).read().inputFiles()) for number in range(1, 5)] == [2, 3, 4, 5]
+    warehouse.table("t").mark_for_compaction()
+    assert [len(append(number).read().inputFiles()) for number in (5, 5, 6, 7, 8)] == [2, 2, 3, 4, 2]
+    assert full_file in warehouse.table("t").read().inputFiles()
+    assert_same_rows(warehouse.table("t").read(), [(None, "0")] * 50 + [(None, str(n)) for n in range(1, 9)])
+
+
 def test_warehouses_default_to_the_shared_folder(spark, warehouse):
     assert Path(warehouse.root).parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert Warehouse(spark).root != warehouse.root
