@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablewarden.functions.json_numbers import with_exact_text
 from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, is_json_object
 from tablewarden.ingest.declared import load_new_files
 from tablewarden.operators.mutations import unmatched
@@ -38,9 +40,11 @@ def append_with_new_ids(table: StoredTable, lines: DataFrame) -> None:
     stored = table.create(CUSTOMERS).read()
     if set(LINE) <= set(stored.columns):
         lines = unmatched(lines, stored.where(F.col("file_path").isNotNull()), LINE)
+    text = F.col("line_text")
+    objects = lines.where(is_json_object(text)).withColumn("customer", F.from_json(text, CUSTOMERS, STRICT_JSON))
+    objects = with_exact_text(objects, "customer", text, StructType.fromDDL(CUSTOMERS))
     with session_settings(lines.sparkSession, REPEATED_NAMES_ALLOWED):
-        objects = lines.where(is_json_object(F.col("line_text")))
-        parsed = materialize(objects.select(*LINE, F.from_json("line_text", CUSTOMERS, STRICT_JSON).alias("customer")))
+        parsed = materialize(objects.select(*LINE, "customer"))
     previous_max = F.lit(stored.select(F.max("id")).first()[0] or 0).cast("bigint")
     numbered = with_row_numbers(parsed, "number", LINE).withColumn(
         "customer", F.col("customer").withField("id", previous_max + F.col("number"))

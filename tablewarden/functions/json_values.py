@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # JSON allows a name to occur twice in an object. With this setting the last one wins, as in `from_json`.
 REPEATED_NAMES_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# A field name that no delivered line can hold.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object."""
@@ -30,11 +33,14 @@ def members(value: Column) -> Column:
     return value.try_cast("map<string, variant>")
 
 
-def value_at(value: Column, path: Sequence[str]) -> Column:
-    """The variant below a path of field names, which may hold any character."""
-    for name in path:
-        value = members(value)[name]
-    return value
+def with_record(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add the text as a struct if it is exactly one JSON object that fits `schema`, else null. It is parsed once."""
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    outer = f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, unfit string"
+    parsed = F.from_json(sealed, outer, {**STRICT_JSON, "columnNameOfCorruptRecord": "unfit"})
+    record, seal = (F.get(F.col(name)[_SEAL], position) for position in (0, 1))
+    is_whole = F.col(name)["unfit"].isNull() & seal[_SEAL]
+    return rows.withColumn(name, parsed).withColumn(name, F.when(is_whole, record.dropFields(_SEAL)))
 
 
 def _sealed(text: Column) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewarden.functions.json_values import STRICT_JSON, is_json_object
+from tablewarden.functions.json_numbers import with_exact_text
+from tablewarden.functions.json_values import is_json_object, with_record
 from tablewarden.ingest.lines import NOT_AN_OBJECT, UNFIT_VALUE, parsed_once, rejected_lines
 from tablewarden.operators.joins import skew_join
 from tablewarden.operators.mutations import unmatched
-from tablewarden.scratch import materialize_and_measure, sized
+from tablewarden.scratch import discarding_steps, materialize_and_measure, sized
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
@@ -30,7 +32,8 @@ def load_new_files(warehouse: Warehouse, lines: DataFrame, table: StoredTable, s
     if lines.isStreaming:
         run_batches(lines, warehouse.checkpoint(table.name), lambda rows, _: _load(warehouse, rows, table, schema))
     else:
-        _load(warehouse, lines, table, schema)
+        with discarding_steps(warehouse.spark):
+            _load(warehouse, lines, table, schema)
 
 
 def _load(warehouse: Warehouse, lines: DataFrame, table: StoredTable, schema: str) -> None:
@@ -54,15 +57,15 @@ def _store_load(warehouse: Warehouse, lines: DataFrame, table: StoredTable, sche
     files = loaded_files(warehouse, table).read().where(F.col("load_number") == load.number)
     taken = skew_join(lines, sized(files.select("file_path")), "file_path", "semi")
     is_rejected = F.col("reason").isNotNull()
-    with parsed_once(taken, lambda rows: _validated(rows, schema)) as checked:
-        rejected_lines(warehouse, table).append(checked.where(is_rejected).drop("record"), load)
-        table.append(checked.where(~is_rejected).select("record.*").drop("_unfit"), load)
+    checked, _ = parsed_once(taken, lambda rows: _validated(rows, schema))
+    rejected_lines(warehouse, table).append(checked.where(is_rejected).drop("record"), load)
+    table.append(checked.where(~is_rejected).select("record.*"), load)
 
 
 def _validated(lines: DataFrame, schema: str) -> DataFrame:
     """Add each line's parsed `record`, and any `reason` for rejecting it. Only a rejected line keeps its text."""
     text = F.col("line_text")
-    record = F.from_json(text, f"{schema}, _unfit string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_unfit"})
-    reason = F.when(~is_json_object(text), NOT_AN_OBJECT).when(F.col("record._unfit").isNotNull(), UNFIT_VALUE)
-    checked = lines.withColumn("record", record).withColumn("reason", reason)
+    parsed = with_exact_text(with_record(lines, "record", text, schema), "record", text, StructType.fromDDL(schema))
+    reason = F.when(is_json_object(text), UNFIT_VALUE).otherwise(NOT_AN_OBJECT)
+    checked = parsed.withColumn("reason", F.when(F.col("record").isNull(), reason))
     return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), text))

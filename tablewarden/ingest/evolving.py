@@ -12,28 +12,21 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewarden.functions.columns import column_at
-from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, value_at, with_json_object
-from tablewarden.ingest.fields import (
-    EMPTY_OBJECT,
-    MAX_COLUMNS,
-    MAX_NESTING,
-    Sighting,
-    count_fields,
-    fits,
-    kind_of,
-    leaf_paths,
-    widened,
-)
+from tablewarden.functions.json_numbers import has_fragile_number, with_exact_text
+from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED, STRICT_JSON, with_json_object
+from tablewarden.ingest.fields import EMPTY_OBJECT, MANY_COLUMNS, Sighting, count_fields, fits, leaf_paths, widened
 from tablewarden.ingest.lines import NOT_AN_OBJECT, is_blank, parsed_once, rejected_lines
+from tablewarden.operators.joins import skew_join
+from tablewarden.scratch import sized
 from tablewarden.session import session_settings
-from tablewarden.sources.stored_table import WRITE_COLUMN, Batch
+from tablewarden.sources.literals import literal_rows
+from tablewarden.sources.stored_table import PERIOD_COLUMN, WRITE_COLUMN, Batch
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
 
@@ -45,11 +38,7 @@ RESCUED_LINE = "_rescued_line"
 OWN_COLUMNS = (SOURCE_FILE, INGEST_BATCH, RESCUED_LINE)
 
 # A delivered field with one of these names gets no column, because the table or Spark gives the name a meaning.
-_RESERVED_NAMES = (*OWN_COLUMNS, WRITE_COLUMN, "_metadata", "_corrupt_record")
-
-# In a batch that is more varied than this, every row keeps its line and no row is checked on its own.
-_MAX_SIGHTINGS = 5 * MAX_COLUMNS
-_MAX_ROW_CHECKS = 50
+_RESERVED_NAMES = (*OWN_COLUMNS, WRITE_COLUMN, PERIOD_COLUMN, "_metadata", "_corrupt_record")
 
 
 class EvolvingTable:
@@ -70,31 +59,38 @@ class EvolvingTable:
         """Append the lines that are JSON objects, and set aside the others. A repeated batch adds nothing."""
         if self.table.has_batch(batch):
             return
-        text, is_object = F.col("line_text"), F.col("value").isNotNull()
-        with parsed_once(lines, lambda rows: with_json_object(rows, "value", text)) as parsed:
-            unreadable = parsed.where(~is_object).drop("value")
-            self.rejected.append(unreadable.withColumn("reason", F.lit(NOT_AN_OBJECT)), batch)
-
-            objects = parsed.where(is_object)
-            schema, needs_rescue = _adapt(_field_schema(self.table.schema()), objects)
-            rows = objects.withColumn("record", F.from_json(text, schema, STRICT_JSON)).select(
-                "record.*",
-                F.col("file_path").alias(SOURCE_FILE),
-                F.lit(self.table.version() + 1).cast("bigint").alias(INGEST_BATCH),
-                F.when(needs_rescue, text).alias(RESCUED_LINE),
-            )
-            self.table.append(rows, batch, widen=True)
+        text, is_object = F.col("line_text"), F.col("shape").isNotNull()
+        shaped, line_count = parsed_once(lines, _with_shape)
+        self.rejected.append(shaped.where(~is_object).drop("shape").withColumn("reason", F.lit(NOT_AN_OBJECT)), batch)
+
+        objects = shaped.where(is_object)
+        schema, unfit_shapes = _adapt(_field_schema(self.table.schema()), objects, line_count)
+        parsed = skew_join(objects, unfit_shapes, "shape", "left")
+        parsed = parsed.withColumn("record", F.from_json(text, schema, STRICT_JSON))
+        rows = with_exact_text(parsed, "record", text, T.StructType([schema[name] for name in _maps(schema)])).select(
+            "record.*",
+            F.col("file_path").alias(SOURCE_FILE),
+            F.lit(self.table.version() + 1).cast("bigint").alias(INGEST_BATCH),
+            F.when(F.col("is_unfit") | has_fragile_number(text), text).alias(RESCUED_LINE),
+        )
+        self.table.append(rows, batch, widen=True)
 
     def read_as(self, schema: str, after_batch: int = -1) -> DataFrame:
-        """The rows in a declared schema, as if their lines had been parsed with it: unfit values are null."""
+        """The rows in a declared schema, as if their lines had been parsed with it: unfit values are null.
+
+        With `after_batch`, only the rows of later batches are read, and only the folders written since are listed.
+        """
         wanted = T.StructType.fromDDL(schema)
-        rows = self.table.read().where(F.col(INGEST_BATCH) > after_batch)
-        stored = _field_schema(rows.schema)
-        rescued = F.from_json(RESCUED_LINE, wanted, STRICT_JSON)
+        rows = self.table.read(after_version=after_batch).where(F.col(INGEST_BATCH) > after_batch)
+        stored, line, rescued = _field_schema(rows.schema), F.col(RESCUED_LINE), F.col("rescued")
+        present = [column_at(name) for name in wanted.names if name in stored.names]
+        rows = rows.select(F.struct(*present).alias("row"), line)
+        rows = rows.withColumn("rescued", F.from_json(line, wanted, STRICT_JSON))
+        rows = with_exact_text(rows, "rescued", line, wanted)
 
         def column(field: T.StructField) -> Column:
             stored_type = stored[field.name].dataType if field.name in stored.names else None
-            from_columns = _converted(column_at(field.name), stored_type, field.dataType)
+            from_columns = _converted(F.col("row")[field.name], stored_type, field.dataType)
             if field.name == self.table.partition_by:
                 return from_columns
             return F.when(F.col(RESCUED_LINE).isNull(), from_columns).otherwise(rescued[field.name])
@@ -148,19 +144,31 @@ class EvolvingTable:
         )
 
 
-def _adapt(known: T.StructType, objects: DataFrame) -> tuple[T.StructType, Column]:
-    """The schema widened for a batch, and the condition for the rows that it can't hold unchanged."""
-    census = count_fields(objects.select("value"), _maps(known)).orderBy(F.desc("rows"), "path", "kind")
-    sightings = [Sighting(tuple(row.path), row.kind) for row in census.take(_MAX_SIGHTINGS + 1)]
-    schema = widened(known, sightings, _RESERVED_NAMES)
-    unfit = [sighting for sighting in sightings if not fits(schema, sighting)]
+def _with_shape(lines: DataFrame) -> DataFrame:
+    """Add a `shape`, which lines share if they have the same fields of the same kinds. Null unless it is an object."""
+    described = F.schema_of_variant("shape")
+    return with_json_object(lines, "shape", F.col("line_text")).withColumn("shape", F.md5(described))
+
+
+def _adapt(known: T.StructType, objects: DataFrame, line_count: int) -> tuple[T.StructType, DataFrame]:
+    """The schema widened for a batch, and each `shape` that `is_unfit` for it.
+
+    One line of each shape is taken apart. A batch considers its most frequent fields, several times as many as the
+    table has. Rows with a rarer one keep their line, and the field can get its column with a later batch.
+    """
+    examples = objects.groupBy("shape").agg(F.count("*").alias("lines"), F.first("line_text").alias("value"))
+    with session_settings(objects.sparkSession, REPEATED_NAMES_ALLOWED):
+        census = count_fields(examples.withColumn("value", F.parse_json("value")), _maps(known), bounded=True)
+    totals = census.groupBy("path", "kind").agg(F.sum("lines").alias("lines")).orderBy(F.desc("lines"), "path", "kind")
+    frequent = totals.take(4 * len(leaf_paths(known)) + MANY_COLUMNS)
+    shares = {Sighting(tuple(row.path), row.kind): row.lines / line_count for row in frequent}
+    schema = widened(known, shares, _RESERVED_NAMES)
     if added := sorted(set(leaf_paths(schema)) - set(leaf_paths(known))):
         _log.info("New columns: %s", ", ".join(map(".".join, added)))
-    is_too_deep = any(len(path) > MAX_NESTING for path, _ in unfit)
-    if is_too_deep or len(sightings) > _MAX_SIGHTINGS or len(unfit) > _MAX_ROW_CHECKS:
-        return schema, F.lit(True)
-    checks = (kind_of(value_at(F.col("value"), path)) == kind for path, kind in unfit)
-    return schema, reduce(or_, checks, F.lit(False))
+    held = [sighting for sighting in shares if fits(schema, sighting)]
+    fitting = F.broadcast(literal_rows(objects.sparkSession, held, "path array<string>, kind string"))
+    unfit_shapes = census.join(fitting, ["path", "kind"], "anti").select("shape").distinct()
+    return schema, sized(unfit_shapes.withColumn("is_unfit", F.lit(True)))
 
 
 def _converted(value: Column, stored: T.DataType | None, wanted: T.DataType) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,11 +14,16 @@ from pyspark.sql import types as T
 from tablewarden.functions.json_values import members
 from tablewarden.scratch import materialize, materialize_and_measure
 
-# Beyond these limits a field gets no column. Its rows keep their whole line instead, so nothing is lost.
-MAX_COLUMNS = 1_000
+# An object that is wider or deeper than this is data rather than structure. It asks for no columns, so it can't
+# crowd out other fields, and its row keeps its whole line.
+MAX_MEMBERS = 250
 MAX_NESTING = 10
+# A table with so many columns still grows, but only by fields that this share of a batch has.
+MANY_COLUMNS = 1_000
+COMMON_SHARE = 0.01
 
 OBJECT, EMPTY_OBJECT, EMPTY_ARRAY, MIXED_ARRAY = "OBJECT", "OBJECT<>", "ARRAY<VOID>", "ARRAY<VARIANT>"
+SPRAWLING = "SPRAWLING"
 
 _SCALAR_TYPES = {"BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "BOOLEAN": T.BooleanType(), "STRING": T.StringType()}
 _COLUMN_TYPES = {
@@ -49,22 +54,23 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def count_fields(objects: DataFrame, whole: Collection[str] = ()) -> DataFrame:
+def count_fields(objects: DataFrame, whole: Collection[str] = (), bounded: bool = False) -> DataFrame:
     """How many `rows` have which `kind` of value at which `path`, over the variants in the column `value`.
 
-    Objects are entered to any depth, except the top-level fields named in `whole`; arrays aren't entered.
-    The other columns of `objects` become grouping columns.
+    Objects are entered to any depth, except the top-level fields named in `whole`; arrays aren't entered. If
+    `bounded`, an object beyond the limits isn't either, and has the kind `SPRAWLING`. The other columns of `objects`
+    become grouping columns.
     """
-    groups = [name for name in objects.columns if name != "value"]
-    fields = objects.select(*groups, F.explode(members(F.col("value"))))
-    fields = fields.select(*groups, F.array("key").alias("path"), "value")
-    may_enter = ~F.col("path")[0].isin(list(whole))
-    is_unopened = (F.col("kind") == OBJECT) & may_enter
+    groups, path = [name for name in objects.columns if name != "value"], F.col("path")
+    is_whole = F.coalesce(F.get(path, 0).isin(list(whole)), F.lit(False))
+    fields = objects.withColumns({"path": F.array().cast("array<string>"), "sprawls": F.lit(False)})
+    fields = _enter_objects(fields, is_whole, bounded).where((F.size(path) > 0) | F.col("sprawls"))
+    is_unopened = (F.col("kind") == OBJECT) & ~is_whole
     counts = []
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            fields = _enter_objects(fields, may_enter)
-        leaves = fields.withColumn("kind", kind_of(F.col("value")))
+            fields = _enter_objects(fields, is_whole, bounded)
+        leaves = fields.withColumn("kind", F.when(F.col("sprawls"), SPRAWLING).otherwise(kind_of(F.col("value"))))
         found, unopened = materialize_and_measure(
             leaves.groupBy(*groups, "path", "kind").agg(F.count("*").alias("rows")), F.count_if(is_unopened)
         )
@@ -74,21 +80,21 @@ def count_fields(objects: DataFrame, whole: Collection[str] = ()) -> DataFrame:
         fields = materialize(leaves.where(is_unopened).drop("kind"))
 
 
-def widened(schema: T.StructType, sightings: Sequence[Sighting], reserved: Collection[str] = ()) -> T.StructType:
+def widened(schema: T.StructType, shares: Mapping[Sighting, float], reserved: Collection[str] = ()) -> T.StructType:
     """`schema` with a column for each new field, typed by its first sighting. Known columns keep their type.
 
-    A field seen with whole and with fractional numbers becomes a double. Spark can't tell names apart by case,
-    so of several spellings only the first gets a column.
+    `shares` has the share of a batch for each sighting. A field seen with whole and with fractional numbers becomes
+    a double. Spark can't tell names apart by case, so of several spellings only the first gets a column.
     """
     schema = copy.deepcopy(schema)
-    room = MAX_COLUMNS - len(leaf_paths(schema))
-    fractional = {path for path, kind in sightings if kind == "DOUBLE"}
-    for path, kind in sorted(sightings, key=lambda sighting: sighting.kind == EMPTY_ARRAY):
+    columns = len(leaf_paths(schema))
+    fractional = {path for path, kind in shares if kind == "DOUBLE"}
+    for path, kind in sorted(shares, key=lambda sighting: sighting.kind == EMPTY_ARRAY):
+        is_wanted = kind in _COLUMN_TYPES and (columns < MANY_COLUMNS or shares[path, kind] >= COMMON_SHARE)
         if kind == "BIGINT" and path in fractional:
             kind = "DOUBLE"
-        is_allowed = all(path) and len(path) <= MAX_NESTING and path[0].lower() not in reserved
-        if room > 0 and is_allowed and kind in _COLUMN_TYPES:
-            room -= _add_column(schema, path, _COLUMN_TYPES[kind])
+        if is_wanted and all(path) and path[0].lower() not in reserved:
+            columns += _add_column(schema, path, _COLUMN_TYPES[kind])
     return schema
 
 
@@ -115,16 +121,20 @@ def leaf_paths(schema: T.StructType) -> list[tuple[str, ...]]:
     ]
 
 
-def _enter_objects(fields: DataFrame, may_enter: Column) -> DataFrame:
-    """Replace each row that holds a non-empty object by one row per member."""
-    opened = fields.select("*", F.explode_outer(F.when(may_enter, members(F.col("value")))).alias("name", "member"))
+def _enter_objects(fields: DataFrame, is_whole: Column, bounded: bool) -> DataFrame:
+    """Replace each row that holds a non-empty object by one row per member, or note that it `sprawls`."""
+    fields = fields.withColumn("members", F.when(~is_whole & ~F.col("sprawls"), members(F.col("value"))))
+    if bounded:
+        allowed = F.when(F.size("path") < MAX_NESTING, MAX_MEMBERS).otherwise(0)
+        fields = fields.withColumn("sprawls", F.col("sprawls") | (F.size("members") > allowed).eqNullSafe(True))
+    opened = fields.select("*", F.explode_outer(F.when(~F.col("sprawls"), F.col("members"))).alias("name", "member"))
     is_leaf = F.col("name").isNull()
     return opened.withColumns(
         {
             "path": F.when(is_leaf, F.col("path")).otherwise(F.concat("path", F.array("name"))),
             "value": F.when(is_leaf, F.col("value")).otherwise(F.col("member")),
         }
-    ).drop("name", "member")
+    ).drop("members", "name", "member")
 
 
 def _add_column(struct: T.StructType, path: Sequence[str], column_type: T.DataType) -> bool:

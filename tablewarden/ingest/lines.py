@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.json_values import REPEATED_NAMES_ALLOWED
 from tablewarden.operators.spreading import spread
 from tablewarden.plans.size import input_bytes
+from tablewarden.scratch import materialize_and_measure
 from tablewarden.session import session_settings
 from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
@@ -31,9 +31,8 @@ def rejected_lines(warehouse: Warehouse, table: StoredTable) -> StoredTable:
     return warehouse.table(f"{table.name}_rejected")
 
 
-@contextmanager
-def parsed_once(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-    """Apply `parse` to the lines that aren't blank, and keep the result cached while the block uses it.
+def parsed_once(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """`parse` of the lines that aren't blank, as an intermediate result, and their number. Nothing is cached.
 
     Parsing is the costly part of a load, so an input that is too small to occupy all cores is dealt over them.
     """
@@ -41,8 +40,4 @@ def parsed_once(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> It
     if input_bytes(lines) > _WORTH_SPREADING_BYTES:
         lines = spread(lines)
     with session_settings(lines.sparkSession, REPEATED_NAMES_ALLOWED):
-        parsed = parse(lines).persist()
-        try:
-            yield parsed
-        finally:
-            parsed.unpersist()
+        return materialize_and_measure(parse(lines), F.count("*"))

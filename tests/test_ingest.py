@@ -17,7 +17,7 @@ from tablewarden.operators.compaction import compact
 from tablewarden.session import session_settings
 from tablewarden.sources.json_folder import list_files, read_numbered_lines, stream_lines
 from tablewarden.sources.stored_table import Batch
-from tests.helpers import assert_same_rows, frame, stopped
+from tests.helpers import assert_same_rows, backdate, frame, stopped
 
 DECLARED = "id bigint, score double, name string"
 HINTS = "part bigint, params map<string, string>"
@@ -46,7 +46,7 @@ def test_every_line_is_loaded_rejected_or_skipped(spark, warehouse):
     }
     unfit = ['{"id": "1"}', '{"id": 1.0}', '{"id": 9223372036854775808}', '{"id": ""}']
     unfit += ['{"score": "NaN"}', '{"score": true}']
-    broken = ['{"id": 1', '{"id": 1} x', '[{"id": 1}]', "\t", "null"]
+    broken = ['{"id": 1', '{"id": 1} x', '[{"id": 1}]', "\t", "null", '{"id": 1},{"id": 2}', '{}],"x":[{}']
     table = warehouse.table("t").create(DECLARED)
     load_new_files(warehouse, lines(spark, a=[*loaded, *loaded, "", "  "], b=unfit + broken), table, DECLARED)
 
@@ -74,6 +74,7 @@ def test_loading_and_listing_a_folder_of_files(spark, warehouse, tmp_path):
     load_new_files(warehouse, stream_lines(spark, str(tmp_path)), table, DECLARED)
     (tmp_path / "later day").mkdir()
     (tmp_path / "later day" / "b.json").write_text('{"id": 2}')
+    backdate(tmp_path / "later day" / "b.json")
     load_new_files(warehouse, stream_lines(spark, str(tmp_path)), table, DECLARED)
     assert_same_rows(table.read().select("id"), [(1,), (1,), (2,)])
     listed = list_files(spark, str(tmp_path)).select("entry_name", "size_bytes")
@@ -176,17 +177,64 @@ def test_types_are_inferred_from_the_majority(spark, warehouse):
     }
 
 
-def test_fields_beyond_the_limits_are_kept_in_the_line(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(fields, "MAX_COLUMNS", 6)
-    wide = {f"f{index}": index for index in range(70)}
-    deep = "leaf"
+def test_sprawling_objects_keep_their_line_and_crowd_out_no_field(spark, warehouse):
+    wide, deep = {f"f{index}": index for index in range(5000)}, "leaf"
     for _ in range(12):
         deep = {"d": deep}
     table = evolving(warehouse)
-    for number, record in enumerate([deep, wide]):
-        table.store_batch(lines(spark, f=[json.dumps(record)]), Batch("s", number))
-    assert len(table.table.read().columns) == 6 + 3
-    assert filled_fields(table) == dict.fromkeys([*wide, ".".join("d" * 12)], 1)
+    for number, records in enumerate([[wide, {"id": 1, "bag": wide}], [{"id": 2, "auditLevel": "high"}, deep]]):
+        table.store_batch(lines(spark, f=list(map(json.dumps, records))), Batch("s", number))
+    stored = table.table.read()
+    assert {name for name in stored.columns if name[0] != "_"} == {"part", "params", "id", "auditLevel"}
+    assert_same_rows(stored.where(F.col(RESCUED_LINE).isNull()).select("id", "auditLevel"), [(2, "high")])
+    seen_once = [*wide, *(f"bag.{name}" for name in wide), "auditLevel", ".".join("d" * 12)]
+    assert filled_fields(table) == {"id": 2, **dict.fromkeys(seen_once, 1)}
+
+
+def test_a_table_with_many_columns_still_takes_common_fields(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(fields, "MANY_COLUMNS", 6)
+    stray = [json.dumps({f"f{index}": index}) for index in range(200)]
+    table = evolving(warehouse)
+    table.store_batch(lines(spark, f=stray), Batch("s", 0))
+    table.store_batch(lines(spark, f=stray + ['{"common": 1}'] * 10), Batch("s", 1))
+    assert len(table.table.read().columns) == 6 + 1 + 3
+    assert table.table.read().where(F.col(RESCUED_LINE).isNull()).count() == 2 * 4 + 10
+    assert filled_fields(table) == {"common": 10, **{f"f{index}": 2 for index in range(200)}}
+
+
+NUMBERS = ["1.50", "1e3", "-0", "-0.0", "0.0001", "12345678.5", "2.5", "7", "0.12345678901234567891"]
+NUMBERS += ["18446744073709551615", "18446744073709551614", "9" * 50, "1E400"]
+
+
+@pytest.mark.parametrize("text_comes_first", [False, True])
+def test_numbers_read_back_as_they_were_written(spark, warehouse, text_comes_first):
+    values = {number: number for number in NUMBERS}
+    batches = [values, {r'"a \" 1.50"': 'a " 1.50', '[1.50,"1.50"]': '[1.50,"1.50"]'}]
+    table = evolving(warehouse)
+    for number, batch in enumerate(batches[::-1] if text_comes_first else batches):
+        content = [f'{{"level": {value}, "params": {{"k": {value}}}}}' for value in batch]
+        table.store_batch(lines(spark, f=content), Batch("s", number))
+    expected = [text for batch in batches for text in batch.values()]
+    assert_same_rows(table.table.read().select("params.k"), zip(expected))
+    read_back = table.read_as("level string, params map<string, string>").select("level", "params.k")
+    assert_same_rows(read_back, zip(expected, expected, strict=True))
+
+
+def test_a_declared_text_column_keeps_the_spelling_of_numbers(spark, warehouse):
+    table = warehouse.table("t").create(DECLARED)
+    content = [f'{{"long": "{"x 1.0 " * 50_000}", "score": 1.50, "name": {number}}}' for number in NUMBERS]
+    load_new_files(warehouse, lines(spark, a=content), table, DECLARED)
+    assert_same_rows(table.read(), [(None, 1.5, number) for number in NUMBERS])
+
+
+def test_later_batches_are_read_without_listing_earlier_folders(spark, warehouse):
+    table = evolving(warehouse)
+    table.store_batch(lines(spark, f=['{"id": 1}']), Batch("s", 0))
+    version, earlier_files = table.table.version(), table.table.read().inputFiles()
+    table.store_batch(lines(spark, f=['{"id": 2}']), Batch("s", 1))
+    new = table.read_as("id bigint", after_batch=version)
+    assert_same_rows(new, [(2,)])
+    assert set(new.inputFiles()).isdisjoint(earlier_files)
 
 
 def test_any_other_failure_stops_the_stream_with_its_error(spark, warehouse, tmp_path):
