@@ -25,14 +25,18 @@ class Grant(NamedTuple):
 GRANT_COLUMNS = list(Grant._fields)
 
 
-def issued_grants(grant_log: DataFrame) -> DataFrame:
-    """One row per GRANT statement and distinct privilege in its list, with the statement's `issued_at`."""
+def issued_grants(grant_log: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per GRANT statement and distinct privilege in its list, with the statement's `issued_at`.
+
+    With `keep_empty`, a statement that lists no privilege gives a row with a null one.
+    """
+    explode = F.explode_outer if keep_empty else F.explode
     entries = F.split(F.trim(F.upper("privilege_list")), " *, *")
     return grant_log.where((F.col("verb") == "GRANT") & F.col("principal").isNotNull()).select(
         "securable_type",
         "securable",
         "principal",
-        F.explode(F.array_remove(F.array_distinct(entries), "")).alias("privilege"),
+        explode(F.array_remove(F.array_distinct(entries), "")).alias("privilege"),
         "issued_at",
     )
 

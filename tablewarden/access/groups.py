@@ -10,12 +10,27 @@ from pyspark.sql import functions as F
 from tablewarden.access.grants import GRANT_COLUMNS
 from tablewarden.names import ALL_STAFF, ANALYST_GROUP_PREFIX
 from tablewarden.operators.joins import fan_out_join, skew_join
+from tablewarden.operators.mutations import insert_missing
+from tablewarden.schemas import GROUP_MEMBERS
 from tablewarden.scratch import reusable, sized
+from tablewarden.sources.literals import literal_rows
+from tablewarden.sources.stored_table import StoredTable
+from tablewarden.sources.warehouse import Warehouse
 
 # A user's groups are gathered into an array only up to this number. Beyond it, they are joined row by row.
 MANY_GROUPS = 100
 
 
+def members_table(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("group_members")
+
+
+def add_member(table: StoredTable, member: str, group: str, scope: str = "account") -> None:
+    """Put a user or a group into a group, unless it is there."""
+    link = literal_rows(table.spark, [(member, group, scope)], GROUP_MEMBERS)
+    insert_missing(table, link, link.columns)
+
+
 def account_memberships(group_members: DataFrame) -> DataFrame:
     """The distinct direct memberships of account scope, as `member_name` and `group_name`."""
     in_account = group_members.where(F.col("group_scope") == "account")

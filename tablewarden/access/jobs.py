@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.access import catalogs, compliance, exposure, grants, groups, nesting, owners, permissions, views
+from tablewarden.access.bypass import ways_around_masking
+from tablewarden.access.governed import read_view
 from tablewarden.access.rollout import roll_out_access_control
 from tablewarden.names import CUSTOMER_TABLE, DEFAULT_READER
 from tablewarden.schemas import ANALYST_PERMISSIONS
@@ -18,20 +20,32 @@ def customers_group_view(
     spark: SparkSession, data_dir: str, root: str | None = None, reader: str = DEFAULT_READER
 ) -> DataFrame:
     """The customers of the countries whose analyst group the reader is in."""
-    inputs = Inputs(spark, data_dir)
-    view = views.define_group_view(Warehouse(spark, root), inputs.read("customers"), inputs.read("group_members"))
-    return views.read_view(spark, view, reader)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    view = views.define_group_view(warehouse, inputs.source("customers"), inputs.source("group_members"))
+    return read_view(warehouse, view, reader)
 
 
 def customers_masked_view(
     spark: SparkSession, data_dir: str, root: str | None = None, reader: str = DEFAULT_READER
 ) -> DataFrame:
     """The customers of the reader's permitted countries, with names and email hashed where that is demanded."""
-    inputs = Inputs(spark, data_dir)
-    view = views.define_masked_view(
-        Warehouse(spark, root), inputs.read("customers"), inputs.read("analyst_permissions")
-    )
-    return views.read_view(spark, view, reader)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    view = views.define_masked_view(warehouse, inputs.source("customers"), inputs.source("analyst_permissions"))
+    return read_view(warehouse, view, reader)
+
+
+def sql_membership_policy(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    reader: str = DEFAULT_READER,
+    view: str = views.POLICY_VIEW,
+    policy: str = views.MEMBERSHIP_POLICY,
+) -> DataFrame:
+    """Publish a policy, written in SQL with tests of the reader's groups, as a view of the customers, and read it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    views.define_policy_view(warehouse, view, policy, inputs.source("customers"), inputs.source("group_members"))
+    return read_view(warehouse, view, reader)
 
 
 def customers_masked_view_strict(spark: SparkSession, data_dir: str, reader: str = DEFAULT_READER) -> DataFrame:
@@ -53,9 +67,9 @@ def permission_change_view(
     """Move the reader to another country with masking on, and read the view that was defined before."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     table = permissions.permissions_table(warehouse).create_as(inputs.read("analyst_permissions"))
-    view = views.define_masked_view(warehouse, inputs.read("customers"), table)
+    view = views.define_masked_view(warehouse, inputs.source("customers"), table)
     permissions.change_permission(table, reader, country, gdpr_filter=1)
-    return views.read_view(spark, view, reader)
+    return read_view(warehouse, view, reader)
 
 
 def access_control_end_to_end(
@@ -194,6 +208,12 @@ def analyst_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.customers_per_analyst(inputs.read("customers"), inputs.read("analyst_permissions"))
 
 
+def masking_bypass_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysts meant to see masked customers who may read the clear data in some table, and whether they did."""
+    tables = ["analyst_permissions", "lineage_log", "grant_log", "group_members", "audit_events"]
+    return ways_around_masking(*map(Inputs(spark, data_dir).read, tables))
+
+
 def access_policy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where groups and permissions give a user different access to a country."""
     inputs = Inputs(spark, data_dir)

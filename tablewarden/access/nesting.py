@@ -35,25 +35,29 @@ def staffed_principals(group_members: DataFrame) -> DataFrame:
     return reachable(between_groups, their_groups).select("node").union(users).distinct().toDF("principal")
 
 
-def access_routes(grants: DataFrame, group_members: DataFrame) -> DataFrame:
-    """Which users hold some grants, given as distinct rows of `principal` and `privilege`, and why.
-
-    `granted_to` is the nearest principal that gives a user the privilege, `depth` memberships away. `routes`
-    counts all principals that do; each of them has to lose the grant before the user does.
-    """
+def users_of(principals: DataFrame, group_members: DataFrame) -> DataFrame:
+    """Each `principal` with every `email` that is it or is in it, through groups of any depth, and that `depth`."""
     links, between_groups = _links(group_members)
-    inside = distances(reverse(between_groups), grants.select(F.col("principal").alias("origin")))
+    inside = distances(reverse(between_groups), principals.select(F.col("principal").alias("origin")).distinct())
     members = fan_out_join(links.toDF("email", "node"), inside, "node").selectExpr("email", "origin", "depth + 1")
-    holders = (
+    return (
         inside.selectExpr("node AS email", "origin AS principal", "depth")
         .union(members)
         .where(is_user(F.col("email")))
         .groupBy("email", "principal")
         .agg(F.min("depth").alias("depth"))
     )
+
+
+def access_routes(grants: DataFrame, group_members: DataFrame) -> DataFrame:
+    """Which users hold some grants, given as distinct rows of `principal` and `privilege`, and why.
+
+    `granted_to` is the nearest principal that gives a user the privilege, `depth` memberships away. `routes`
+    counts all principals that do; each of them has to lose the grant before the user does.
+    """
     nearest = F.min(F.struct("depth", "principal"))
     return (
-        skew_join(holders, grants, "principal")
+        skew_join(users_of(grants, group_members), grants, "principal")
         .groupBy("email", "privilege")
         .agg(nearest["principal"].alias("granted_to"), F.min("depth").alias("depth"), F.count("*").alias("routes"))
     )

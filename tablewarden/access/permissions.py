@@ -56,11 +56,16 @@ def set_up_permissions(
     """Create the table if absent, take in the delivered analysts that it doesn't know, and admit `user`."""
     table = permissions_table(warehouse).create(ANALYST_PERMISSIONS)
     insert_missing(table, delivered.select(PERMISSION_COLUMNS), ANALYST)
-    upsert(table, literal_rows(warehouse.spark, [(user, country, gdpr_filter)], ANALYST_PERMISSIONS), ANALYST)
+    set_permission(table, user, country, gdpr_filter)
     set_owner(warehouse, "TABLE", f"{CUSTOMER_DATABASE}.{table.name}", ALL_STAFF)
     return table
 
 
+def set_permission(table: StoredTable, analyst: str, country: str, gdpr_filter: int) -> None:
+    """Set all of one analyst's rows. An analyst without rows gets one."""
+    upsert(table, literal_rows(table.spark, [(analyst, country, gdpr_filter)], ANALYST_PERMISSIONS), ANALYST)
+
+
 def change_permission(table: StoredTable, analyst: str, country: str, gdpr_filter: int) -> None:
     """Set all of one analyst's rows. An analyst without rows gets none."""
     values = {"country_filter": F.lit(country), "gdpr_filter": F.lit(gdpr_filter)}

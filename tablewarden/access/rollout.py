@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.access.governed import read_view
 from tablewarden.access.grants import Grant, record_grants
 from tablewarden.access.permissions import change_permission, set_up_permissions
-from tablewarden.access.views import define_masked_view, read_view
+from tablewarden.access.views import define_masked_view
 from tablewarden.customers.loading import load_customers
 from tablewarden.names import ALL_STAFF, CUSTOMER_TABLE, DATA_ENGINEERS
 from tablewarden.sources.warehouse import Warehouse
@@ -37,7 +38,7 @@ def roll_out_access_control(
     record_grants(warehouse, CUSTOMER_TABLE_GRANTS)
     view = define_masked_view(warehouse, customers, permissions)
 
-    before = read_view(warehouse.spark, view, reader)
+    before = read_view(warehouse, view, reader)
     change_permission(permissions, reader, masked_country, gdpr_filter=1)
-    after = read_view(warehouse.spark, view, reader)
+    after = read_view(warehouse, view, reader)
     return before.select(F.lit("before").alias("stage"), "*").union(after.select(F.lit("after"), "*"))

@@ -1,56 +1,52 @@
 """Views of the customer table that show each reader only what that reader may see.
 
-They exist as functions over DataFrames, and as named SQL views that take the reader from the session variable
-`view_reader`. A view computes the permitted rows; keeping readers away from the files below it is a matter
-for the storage system's own permissions.
+They exist as functions over DataFrames, and as named views that `governed.read_view` opens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.access.grants import Grant, record_grants
+from tablewarden.access.governed import MEMBERSHIPS, OwnRows, Source, publish_view
 from tablewarden.customers.masking import OPEN_COLUMNS, PERSONAL_COLUMNS, masked_columns
-from tablewarden.names import ALL_STAFF, ANALYST_GROUP_PREFIX, CUSTOMER_DATABASE
+from tablewarden.names import ADMINISTRATORS, ANALYST_GROUP_PREFIX, CUSTOMER_DATABASE
 from tablewarden.operators.joins import skew_join
-from tablewarden.plans.size import fits_broadcast
 from tablewarden.scratch import sized
-from tablewarden.sources.stored_table import StoredTable
 from tablewarden.sources.warehouse import Warehouse
 
-Source = DataFrame | StoredTable
+GROUP_VIEW = f"{CUSTOMER_DATABASE}.customers_by_group"
+MASKED_VIEW = f"{CUSTOMER_DATABASE}.customers_masked"
+POLICY_VIEW = f"{CUSTOMER_DATABASE}.customers_by_policy"
 
-_DECLARE_READER = "DECLARE OR REPLACE VARIABLE view_reader STRING DEFAULT current_user()"
+_SHOWN_PERSONAL_COLUMNS = ", ".join(f"if(is_masked, sha1({name}), {name}) AS {name}" for name in PERSONAL_COLUMNS)
 
-# The SQL functions that test the reader's membership, each with the scope of its groups.
-_MEMBERSHIP_FUNCTIONS = {"is_member": "workspace", "is_account_group_member": "account"}
-
-_MEMBERSHIP_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION {function}(wanted STRING) RETURNS BOOLEAN
-RETURN EXISTS (
-    SELECT 1 FROM {members} WHERE member_name = session.view_reader AND group_scope = '{scope}' AND group_name = wanted
+# In clear for the country's account group and for administrators, masked for its workspace group, else hidden.
+MEMBERSHIP_POLICY = f"""
+SELECT id, country, is_masked, {_SHOWN_PERSONAL_COLUMNS}
+FROM (
+    SELECT *, NOT (
+        is_account_group_member('{ANALYST_GROUP_PREFIX}' || country) OR is_account_group_member('{ADMINISTRATORS}')
+    ) AS is_masked
+    FROM customers
 )
+WHERE NOT is_masked OR is_member('{ANALYST_GROUP_PREFIX}' || country)
 """
 
-_GROUP_VIEW = f"""
-SELECT {{hint}} customers.*
-FROM {{customers}} AS customers
+_BY_GROUP = f"""
+SELECT customers.*
+FROM customers
 LEFT SEMI JOIN (
-    SELECT DISTINCT group_name FROM {{rules}}
-    WHERE member_name = session.view_reader AND group_scope = 'account'
-      AND startswith(group_name, '{ANALYST_GROUP_PREFIX}')
+    SELECT DISTINCT group_name FROM own_groups
+    WHERE group_scope = 'account' AND startswith(group_name, '{ANALYST_GROUP_PREFIX}')
 ) AS allowed ON customers.country = substring(allowed.group_name, {len(ANALYST_GROUP_PREFIX) + 1})
 """
 
-_MASKED_VIEW = f"""
-SELECT {{hint}} {", ".join(OPEN_COLUMNS)},
-       {", ".join(f"if(masks, sha1({name}), {name}) AS {name}" for name in PERSONAL_COLUMNS)}
-FROM {{customers}} AS customers
+_BY_PERMISSION = f"""
+SELECT {", ".join(OPEN_COLUMNS)}, {_SHOWN_PERSONAL_COLUMNS}
+FROM customers
 JOIN (
-    SELECT country_filter, gdpr_filter <=> 1 AS masks, count(*) AS copies FROM {{rules}}
-    WHERE analyst_email = session.view_reader
-    GROUP BY ALL
+    SELECT country_filter, gdpr_filter <=> 1 AS is_masked, count(*) AS copies FROM own_permissions GROUP BY ALL
 ) AS allowed ON customers.country = allowed.country_filter
 LATERAL VIEW explode(sequence(1, copies)) AS copy
 """
@@ -76,62 +72,20 @@ def masks() -> Column:
 
 
 def define_group_view(warehouse: Warehouse, customers: Source, group_members: Source) -> str:
-    """Define and share the view of the countries whose analyst group holds the reader. Returns its SQL name."""
-    analyst_groups = current_rows(group_members).where(F.col("group_name").startswith(ANALYST_GROUP_PREFIX))
-    widest = analyst_groups.select("group_name").distinct()
-    return _define(warehouse, "customers_by_group", _GROUP_VIEW, customers, group_members, widest)
+    """Publish the view of the countries whose analyst group holds the reader. Returns its name."""
+    sources = {"customers": customers, "own_groups": OwnRows(group_members, "member_name")}
+    return publish_view(warehouse, GROUP_VIEW, _BY_GROUP, sources)
 
 
 def define_masked_view(warehouse: Warehouse, customers: Source, permissions: Source) -> str:
-    """Define and share the view that returns what `masked_customers` does. Returns its SQL name."""
-    widest = current_rows(permissions).select("country_filter", masks().alias("masks")).distinct()
-    return _define(warehouse, "customers_masked", _MASKED_VIEW, customers, permissions, widest)
-
-
-def define_membership_functions(warehouse: Warehouse, group_members: Source) -> None:
-    """Let SQL ask `is_member(group)` and `is_account_group_member(group)` about the reader, for views of its own.
-
-    Spark turns a call into a join with the reader's direct memberships. A null group gives false.
-    """
-    warehouse.spark.sql(_DECLARE_READER)
-    members = _expose(group_members, warehouse.sql_name("memberships"))
-    for function, scope in _MEMBERSHIP_FUNCTIONS.items():
-        warehouse.spark.sql(_MEMBERSHIP_FUNCTION.format(function=function, members=members, scope=scope))
-
-
-def read_view(spark: SparkSession, view: str, reader: str | None = None) -> DataFrame:
-    """The rows of a view as `reader` sees them now; by default, as the session's own user does."""
-    if reader is None:
-        return spark.table(view)
-    spark.sql("SET VARIABLE view_reader = :reader", {"reader": reader})
-    try:
-        return spark.table(view)
-    finally:
-        spark.sql("SET VARIABLE view_reader = DEFAULT")
-
-
-def _define(warehouse: Warehouse, name: str, text: str, customers: Source, rules: Source, widest: DataFrame) -> str:
-    """Create the view if absent. `widest` bounds what any reader is allowed, and so decides on broadcasting."""
-    spark, view = warehouse.spark, warehouse.sql_name(name)
-    spark.sql(_DECLARE_READER)
-    sources = {"customers": _expose(customers, f"{view}_rows"), "rules": _expose(rules, f"{view}_rules")}
-    if not spark.catalog.tableExists(view):
-        hint = "/*+ BROADCAST(allowed) */" if fits_broadcast(sized(widest)) else ""
-        spark.sql(f"CREATE TEMPORARY VIEW {view} AS {text.format(hint=hint, **sources)}")
-    record_grants(warehouse, [Grant("VIEW", f"{CUSTOMER_DATABASE}.{name}", ALL_STAFF, "SELECT")])
-    return view
-
-
-def _expose(source: Source, name: str) -> str:
-    if isinstance(source, StoredTable):
-        source.expose(name)
-    else:
-        source.createOrReplaceTempView(name)
-    return name
-
-
-def current_rows(source: Source) -> DataFrame:
-    return source.read() if isinstance(source, StoredTable) else source
+    """Publish the view that returns what `masked_customers` does. Returns its name."""
+    sources = {"customers": customers, "own_permissions": OwnRows(permissions, "analyst_email")}
+    return publish_view(warehouse, MASKED_VIEW, _BY_PERMISSION, sources)
+
+
+def define_policy_view(warehouse: Warehouse, name: str, policy: str, customers: Source, group_members: Source) -> str:
+    """Publish a steward's own SQL on `customers`, which may test the reader's groups. Returns its name."""
+    return publish_view(warehouse, name, policy, {"customers": customers, MEMBERSHIPS: group_members})
 
 
 def _rows_of(permissions: DataFrame, reader: str) -> DataFrame:

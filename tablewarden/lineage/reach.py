@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +70,9 @@ def origins_of_columns(lineage_log: DataFrame) -> DataFrame:
 def personal_data_columns(securables: DataFrame, lineage_log: DataFrame) -> DataFrame:
     """The columns tagged as personal data, and all that such data flows into without being hashed."""
     tags = securables.select(F.col("securable").alias("table_name"), F.explode("pii_columns").alias("column_name"))
-    carrying = column_graph(lineage_log.where(~F.col("transform_kind").eqNullSafe(HASH)))
+    origins = tags.dropna().select(F.struct("table_name", "column_name").alias("origin"))
     return (
-        paths.distances(carrying, tags.dropna().select(F.struct("table_name", "column_name").alias("origin")))
+        paths.distances(_unmasked_flows(lineage_log), origins)
         .groupBy("node.table_name", "node.column_name")
         .agg(F.min("depth").alias("depth"), F.count("*").alias("tagged_sources"))
     )
@@ -87,6 +89,17 @@ def untagged_personal_data(securables: DataFrame, lineage_log: DataFrame, audit_
     return _with_users(tables, audit_events)
 
 
+def unmasked_copies(lineage_log: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
+    """`table_name` and `column_name` of some columns, and of all that they flow into without being hashed."""
+    named = [(table, column) for column in columns]
+    starts = literal_rows(lineage_log.sparkSession, named, "table_name string, column_name string")
+    return paths.reachable(_unmasked_flows(lineage_log), starts.select(F.struct("*").alias("node"))).select("node.*")
+
+
+def _unmasked_flows(lineage_log: DataFrame) -> DataFrame:
+    return column_graph(lineage_log.where(~F.col("transform_kind").eqNullSafe(HASH)))
+
+
 def _with_users(tables: DataFrame, audit_events: DataFrame) -> DataFrame:
     """Add the number of distinct `users` who have successfully requested each `table_name`."""
     requests = table_requests(audit_events).where(succeeded())

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewarden import Warehouse
 from tablewarden.access import catalogs, compliance, grants, groups, jobs, nesting, owners, permissions, views
+from tablewarden.access.governed import read_view, sql_as
 from tablewarden.access.rollout import CUSTOMER_TABLE_GRANTS
 from tablewarden.job_index import expected_sql
 from tests.helpers import assert_matches_sql, assert_same_rows, at, event, frame, grant, plan_of, run_sql, stopped
@@ -53,7 +55,7 @@ def test_one_masked_view_serves_every_reader(spark, warehouse, customers):
         "stranger": ([], []),
     }
     for reader, (lenient, strict) in lenient_and_strict.items():
-        seen = views.read_view(spark, view, reader)
+        seen = read_view(warehouse, view, reader)
         assert "address" not in seen.columns
         assert_same_rows(names(seen), lenient)
         assert_same_rows(seen, views.masked_customers(customers, rules, reader))
@@ -63,30 +65,55 @@ def test_one_masked_view_serves_every_reader(spark, warehouse, customers):
     assert_same_rows(grants.grants_table(warehouse).read(), [MASKED_VIEW_GRANT])
 
 
-def test_plain_sql_sees_the_view_as_the_session_user_and_follows_changes(spark, warehouse, customers):
+def test_a_view_is_read_as_the_session_user_and_follows_changes(spark, warehouse, customers):
     me = spark.range(1).select(F.current_user()).first()[0]
     table = permissions.set_up_permissions(warehouse, frame(spark, "analyst_permissions", PERMISSIONS), me)
     view = views.define_masked_view(warehouse, customers, table)
-    views.read_view(spark, view, "masked")
+    read_view(warehouse, view, "masked")
 
     with stopped(table.name):
         permissions.change_permission(table, me, "USA", 1)
-    assert_same_rows(names(spark.sql(f"SELECT * FROM {view}")), [(1, "Ada"), (2, None)])
-    permissions.change_permission(table, me, "USA", 1)
-    assert_same_rows(names(spark.sql(f"SELECT * FROM {view}")), [(3, hashed(""))])
+    assert_same_rows(names(read_view(warehouse, view)), [(1, "Ada"), (2, None)])
+    permissions.change_permission(permissions.permissions_table(Warehouse(spark, warehouse.root)), me, "USA", 1)
+    assert_same_rows(names(read_view(warehouse, view)), [(3, hashed(""))])
+
+
+def test_a_new_session_opens_a_view_under_its_granted_name_as_first_defined(spark, warehouse, customers):
+    for flag in (1, 0):
+        views.define_masked_view(warehouse, customers, frame(spark, "analyst_permissions", [("me", "FR", flag)]))
+    later = Warehouse(spark.newSession(), warehouse.root)
+    granted = grants.grants_table(later).read().first().securable
+    assert_same_rows(names(read_view(later, granted, "me")), [(1, hashed("Ada")), (2, None)])
+    with pytest.raises(LookupError, match="no view named"):
+        read_view(later, "../other", "me")
+
+
+def test_simultaneous_readers_never_get_each_others_rows(spark, warehouse, customers):
+    rules = frame(spark, "analyst_permissions", [("clear", "FR", 0), ("masked", "FR", 1)])
+    links = frame(spark, "group_members", [("clear", "ANALYST_FR", "account"), ("masked", "ANALYST_FR", "workspace")])
+    published = [
+        views.define_masked_view(warehouse, customers, rules),
+        views.define_policy_view(warehouse, "policy", views.MEMBERSHIP_POLICY, customers, links),
+    ]
+    reads = [(view, reader) for view in published for reader in 6 * ["clear", "masked"]]
+    with ThreadPoolExecutor(8) as threads:
+        seen = list(threads.map(lambda read: names(read_view(warehouse, *read)).where("id = 1").collect(), reads))
+    assert seen == [[(1, "Ada" if reader == "clear" else hashed("Ada"))] for _, reader in reads]
 
 
 def test_warehouses_with_the_same_folder_name_share_no_view(spark, warehouse, customers):
-    cleared, masked = (
-        views.define_masked_view(
-            Warehouse(spark, f"{warehouse.root}/{flag}/same"),
-            customers,
-            frame(spark, "analyst_permissions", [("me", "FR", flag)]),
-        )
-        for flag in (0, 1)
-    )
-    assert_same_rows(names(views.read_view(spark, cleared, "me")), [(1, "Ada"), (2, None)])
-    assert_same_rows(names(views.read_view(spark, masked, "me")), [(1, hashed("Ada")), (2, None)])
+    cleared, masked = (Warehouse(spark, f"{warehouse.root}/{flag}/same") for flag in (0, 1))
+    for flag, each in enumerate((cleared, masked)):
+        views.define_masked_view(each, customers, frame(spark, "analyst_permissions", [("me", "FR", flag)]))
+    assert_same_rows(names(read_view(cleared, views.MASKED_VIEW, "me")), [(1, "Ada"), (2, None)])
+    assert_same_rows(names(read_view(masked, views.MASKED_VIEW, "me")), [(1, hashed("Ada")), (2, None)])
+
+
+def test_whether_rules_are_broadcast_is_decided_at_each_read(spark, warehouse, customers, request):
+    view = views.define_masked_view(warehouse, customers, frame(spark, "analyst_permissions", PERMISSIONS))
+    assert "Broadcast" in plan_of(read_view(warehouse, view, "clear"))
+    request.getfixturevalue("nothing_is_small")
+    assert "Broadcast" not in plan_of(read_view(warehouse, view, "clear"))
 
 
 def test_the_group_view_needs_a_direct_account_membership(spark, warehouse, customers):
@@ -98,24 +125,32 @@ def test_the_group_view_needs_a_direct_account_membership(spark, warehouse, cust
         ("cased", "analyst_FR", "account"),
     ]
     view = views.define_group_view(warehouse, customers, frame(spark, "group_members", links))
-    assert_same_rows(views.read_view(spark, view, "in"), customers.where("country = 'FR'"))
+    assert_same_rows(read_view(warehouse, view, "in"), customers.where("country = 'FR'"))
     for reader in ("local", "nested", "cased"):
-        seen = views.read_view(spark, view, reader)
+        seen = read_view(warehouse, view, reader)
         assert (seen.columns, seen.count()) == (customers.columns, 0)
 
 
 def test_sql_can_ask_about_the_readers_groups(spark, warehouse, customers):
     links = [("me", "ANALYST_FR", "account")] * 2 + [("me", "ANALYST_USA", "workspace"), ("me", None, "account")]
-    views.define_membership_functions(warehouse, frame(spark, "group_members", links))
-    customers.createOrReplaceTempView("people")
-    spark.sql("""
-        CREATE OR REPLACE TEMPORARY VIEW own_rule AS
+    sources = {"people": customers, "group_members": frame(spark, "group_members", links)}
+    text = """
         SELECT id, is_member('ANALYST_' || country) AS is_local FROM people
-        WHERE NOT is_account_group_member('ANALYST_' || country)""")
-    seen = views.read_view(spark, "own_rule", "me")
+        WHERE NOT is_account_group_member('ANALYST_' || country) AND :reader RLIKE '.{2}' -- a steward's note"""
+    seen = sql_as(spark, "me", text, sources)
     assert_same_rows(seen, [(3, True), (4, False), (5, False)])
     assert "NestedLoop" not in plan_of(seen)
-    assert views.read_view(spark, "own_rule", "stranger").count() == customers.count()
+    assert sql_as(spark, "stranger", text, sources).count() == customers.count()
+
+
+def test_the_membership_policy_clears_masks_or_hides(spark, warehouse, customers):
+    links = [("me", "ANALYST_FR", scope) for scope in ("account", "workspace")] + [("me", "ANALYST_USA", "workspace")]
+    links += [("admin", "ADMIN", "account"), ("local admin", "ADMIN", "workspace")]
+    members = frame(spark, "group_members", links)
+    view = views.define_policy_view(warehouse, views.POLICY_VIEW, views.MEMBERSHIP_POLICY, customers, members)
+    assert_same_rows(names(read_view(warehouse, view, "me")), [(1, "Ada"), (2, None), (3, hashed(""))])
+    assert_same_rows(names(read_view(warehouse, view, "admin")), names(customers))
+    assert read_view(warehouse, view, "local admin").isEmpty()
 
 
 def test_setting_up_permissions_again_adds_only_rows_without_email(spark, warehouse):
