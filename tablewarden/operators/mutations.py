@@ -17,6 +17,8 @@ from tablewarden.plans.size import fits_broadcast
 from tablewarden.scratch import materialize
 from tablewarden.sources.stored_table import Batch, StoredTable
 
+MAX_LAYERS = 32
+
 
 def updated(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns where `condition` holds. The condition and all values see the row as it was before."""
@@ -103,3 +105,16 @@ def fold_into(
         changes = materialize(combine(rows))
         partitions = table.partitions_of(changes)
         table.overwrite(combine(table.read(partitions).unionByName(changes)), partitions, batch)
+
+
+def layer_onto(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
+    """`fold_into` for batches that are small against the partitions that they touch. Read with `read_layered`.
+
+    The batch is stored as a layer of its own. A partition is rewritten only when it has `MAX_LAYERS` of them.
+    """
+    crowded = {partition for partition, layers in table.layers().items() if layers >= MAX_LAYERS}
+    table.overwrite(combine(rows.unionByName(table.read(crowded)) if crowded else rows), crowded, batch)
+
+
+def read_layered(table: StoredTable, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return table.read() if table.is_one_write() else combine(table.read())

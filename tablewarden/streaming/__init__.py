@@ -5,5 +5,6 @@ whatever the order of arrival and the cut into batches.
 
 Audit events can be days late and must still count. A watermark would drop them, and Spark's state store without
 one would hold every key for ever. So the streams themselves are stateless, and what a job must remember is in
-stored tables partitioned by the week of the event. A batch opens only the weeks that it touches.
+stored tables partitioned by the week of the event. A batch opens only the weeks that it touches. Totals, sessions
+and permissions take each batch as a layer, so that a batch writes about as much as it brings.
 """

@@ -7,15 +7,16 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.access.governed import Source, current_rows
 from tablewarden.access.permissions import PERMISSION_COLUMNS, latest_changes
-from tablewarden.access.views import Source, current_rows, masked_customers
+from tablewarden.access.views import masked_customers
 from tablewarden.customers.masking import masked_columns
-from tablewarden.operators.mutations import fold_into
+from tablewarden.operators.mutations import layer_onto, read_layered
 from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
 
-# Part of the stored layout: a table that exists can't be continued with another number.
+# The units in which layers of changes are folded.
 PERMISSION_BUCKETS = 16
 
 
@@ -24,17 +25,17 @@ def changes_without_email(warehouse: Warehouse) -> StoredTable:
 
 
 def maintain_current_permissions(warehouse: Warehouse, permission_feed: DataFrame) -> DataFrame:
-    """Keep each analyst's newest change, and return them. A batch rewrites only the buckets that it touches."""
+    """Keep each analyst's newest change, and return them. A batch writes its own changes, not the whole table."""
     bucket = F.pmod(F.xxhash64("analyst_email"), F.lit(PERMISSION_BUCKETS)).alias("bucket")
     changes = permission_feed.select(*PERMISSION_COLUMNS, "changed_at", "change_id", bucket)
     table = warehouse.table("current_permissions", partition_by="bucket").create(changes.schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         changes_without_email(warehouse).append(rows.where(F.col("analyst_email").isNull()).drop("bucket"), batch)
-        fold_into(table, rows, latest_changes, batch)
+        layer_onto(table, rows, latest_changes, batch)
 
     run_batches(changes, warehouse.checkpoint(table.name), store)
-    return table.read().drop("bucket")
+    return read_layered(table, latest_changes).drop("bucket")
 
 
 def reader_table_name(reader: str) -> str:
@@ -49,7 +50,7 @@ def deliver_masked_customers(warehouse: Warehouse, customers: DataFrame, permiss
     table = warehouse.table(reader_table_name(reader)).create(customers.select(masked_columns()).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        table.append(masked_customers(rows, current_rows(permissions), reader), batch)
+        table.append(masked_customers(rows, current_rows(warehouse.spark, permissions), reader), batch)
 
     run_batches(customers.drop("address"), warehouse.checkpoint(table.name), store)
     return table.read()

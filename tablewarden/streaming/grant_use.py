@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.audit.events import table_requests
 from tablewarden.functions.times import HOUR_MS, epoch_micros, first_ms_from, floor_div
 from tablewarden.operators.joins import skew_join
-from tablewarden.operators.mutations import insert_missing
+from tablewarden.operators.mutations import unmatched
 from tablewarden.scratch import materialize, sized
-from tablewarden.sources.stored_table import Batch
+from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.deduplication import WEEK, week_of
 from tablewarden.streaming.runner import run_batches
@@ -35,21 +35,37 @@ def match_grants_with_use(
         .unionByName(_requests(audit_events, within_ms), allowMissingColumns=True)
         .select("*", week_of(F.col("slot") * within_ms))
     )
-    history = warehouse.table("grants_and_requests", partition_by=WEEK).create(arrivals.schema)
-    matches = warehouse.table("grants_used").create(_MATCHES)
+    is_grant = F.col("statement_id").isNotNull()
+    arrivals = arrivals.withColumn("shelf", _shelf(is_grant))
+    history = warehouse.table("grants_and_requests", partition_by="shelf").create(arrivals.schema)
+    matches = warehouse.table("grants_used", partition_by=WEEK).create(f"{_MATCHES}, {WEEK} date")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         is_first = history.is_blank()
         new = history.append(rows, batch, rebalance=False).read_back()
         if is_first:
-            pairs = _pairs(new, new)
+            pairs = _pairs(new, new).distinct()
         else:
-            known = history.read(history.partitions_of(new))
-            pairs = materialize(_pairs(new, known).union(_pairs(known, new)))
-        insert_missing(matches, pairs.distinct(), ["statement_id", "event_id"])
+            grants, requests = new.where(is_grant), new.where(~is_grant)
+            pairs = _pairs(grants, _partners(history, grants)).union(_pairs(_partners(history, requests), requests))
+            pairs = materialize(pairs.distinct())
+            pairs = unmatched(pairs, matches.read(matches.partitions_of(pairs)), ["statement_id", "event_id"])
+        matches.append(pairs, batch)
 
     run_batches(arrivals, warehouse.checkpoint(matches.name), store)
-    return matches.read()
+    return matches.read().drop(WEEK)
+
+
+def _shelf(of_grants: Column) -> Column:
+    """Grants are filed apart from requests, so that a batch without grants reads no earlier request."""
+    return F.concat_ws("-", F.when(of_grants, "grants").otherwise("requests"), WEEK)
+
+
+def _partners(history: StoredTable, arrivals: DataFrame) -> DataFrame:
+    """What is known of the other side in the span of slots of some arrivals. Files of other times are skipped."""
+    other_shelves = F.collect_set(_shelf(F.col("statement_id").isNull()))
+    shelves, first, last = arrivals.select(other_shelves, F.min("slot"), F.max("slot")).first()
+    return history.read(shelves).where(F.col("slot").between(first, last))
 
 
 def _grants(grant_log: DataFrame, within_ms: int) -> DataFrame:
@@ -76,10 +92,10 @@ def _requests(audit_events: DataFrame, within_ms: int) -> DataFrame:
 def _pairs(with_grants: DataFrame, with_requests: DataFrame) -> DataFrame:
     """The matches between the grants among some arrivals and the requests among others."""
     grants = with_grants.select(*_MEETING_POINT, "statement_id", "from_ms", "until_ms", "self_granted")
-    requests = with_requests.select(*_MEETING_POINT, "event_id", "event_ms")
+    requests = with_requests.select(*_MEETING_POINT, "event_id", "event_ms", WEEK)
     delay_ms = F.col("event_ms") - F.col("from_ms")
     return (
         skew_join(requests.dropna(subset="event_id"), sized(grants.dropna(subset="statement_id")), _MEETING_POINT)
         .where(F.col("event_ms").between(F.col("from_ms"), F.col("until_ms")))
-        .select("statement_id", "event_id", "email", "table_name", delay_ms.alias("delay_ms"), "self_granted")
+        .select("statement_id", "event_id", "email", "table_name", delay_ms.alias("delay_ms"), "self_granted", WEEK)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.audit.events import flatten, table_requests, was_denied
 from tablewarden.operators.joins import skew_join
-from tablewarden.operators.mutations import fold_into
+from tablewarden.operators.mutations import fold_into, layer_onto, read_layered
 from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.deduplication import WEEK, week_of
@@ -27,8 +27,8 @@ def maintain_request_totals(warehouse: Warehouse, audit_events: DataFrame) -> Da
         F.col("event_ms").alias("last_ms"),
     )
     totals = warehouse.table("table_request_totals", partition_by=WEEK).create(requests.schema)
-    run_batches(requests, warehouse.checkpoint(totals.name), lambda rows, batch: fold_into(totals, rows, _sums, batch))
-    return totals.read().drop(WEEK)
+    run_batches(requests, warehouse.checkpoint(totals.name), lambda rows, batch: layer_onto(totals, rows, _sums, batch))
+    return read_layered(totals, _sums).drop(WEEK)
 
 
 def maintain_denial_alerts(warehouse: Warehouse, audit_events: DataFrame, min_denials: int = 5) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewarden.audit.events import flatten, was_denied
 from tablewarden.functions.times import MINUTE_MS, floor_div
-from tablewarden.scratch import materialize_and_measure
+from tablewarden.operators.mutations import layer_onto, read_layered
+from tablewarden.scratch import materialize
 from tablewarden.sources.stored_table import Batch
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.deduplication import WEEK, unseen_events, week_of
@@ -26,21 +27,18 @@ def maintain_sessions(warehouse: Warehouse, audit_events: DataFrame, gap_ms: int
     sessions = warehouse.table("user_sessions", partition_by=WEEK).create(_SESSIONS)
     counted = warehouse.table("user_session_events", partition_by=WEEK).create(f"event_id bigint, {WEEK} date")
 
+    def joined(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, gap_ms).select("*", week_of(F.col("end_ms")))
+
     def store(rows: DataFrame, batch: Batch) -> None:
-        # Sessions are filed by the week in which they end. Only those that a new event can reach are rewritten.
-        reaches_back_to = F.coalesce(week_of(F.col("event_ms") - gap_ms).cast("string"), F.lit(""))
-        new, first_week = materialize_and_measure(unseen_events(rows, counted), F.min(reaches_back_to))
-        if first_week is None:
-            return
-        weeks = {week for week in sessions.partitions() if week is None or week >= first_week}
-        merged = merge_spans(sessions.read(weeks).drop(WEEK).unionByName(_spans(new, gap_ms)), gap_ms)
-        sessions.overwrite(merged.select("*", week_of(F.col("end_ms"))), weeks, batch)
+        new = materialize(unseen_events(rows, counted))
+        layer_onto(sessions, _spans(new, gap_ms).select("*", week_of(F.col("end_ms"))), joined, batch)
         counted.append(new.select("event_id", WEEK), batch, rebalance=False)
 
     events = flatten(audit_events).dropna(subset="email").withColumn("is_denied", was_denied())
     events = events.select("event_id", "email", "event_ms", "is_denied", week_of(F.col("event_ms")))
     run_batches(events, warehouse.checkpoint(sessions.name), store)
-    return sessions.read().drop(WEEK)
+    return read_layered(sessions, joined).drop(WEEK)
 
 
 def merge_spans(spans: DataFrame, gap_ms: int) -> DataFrame:

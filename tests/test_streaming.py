@@ -9,10 +9,11 @@ import pytest
 from tablewarden.access import permissions
 from tablewarden.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tablewarden.job_index import expected_sql
+from tablewarden.operators import mutations
 from tablewarden.scratch import shared_folder
 from tablewarden.sources.inputs import Inputs
 from tablewarden.streaming import access, jobs, monitors
-from tests.helpers import assert_matches_sql, assert_same_rows, at, deliver, event, frame, grant, stopped
+from tests.helpers import assert_matches_sql, assert_same_rows, at, backdate, deliver, event, frame, grant, stopped
 
 # Each job with the tables that it streams, and the stored table at whose write it is stopped.
 STREAMS = [
@@ -27,11 +28,12 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "streamed", "stop_at"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_order_of_arrival_and_stops_change_nothing(spark, warehouse, test_data, tmp_path, job, streamed, stop_at):
+def test_order_age_of_files_and_stops_change_nothing(spark, warehouse, test_data, tmp_path, job, streamed, stop_at):
     def arrive(half: int) -> None:
         for table in streamed:
             rows = pq.read_table(test_data / "sf0.01" / f"{table}.parquet")
-            deliver(tmp_path, table, rows.take(random.Random(7).sample(range(len(rows)), len(rows))[half::2]))
+            some = rows.take(random.Random(7).sample(range(len(rows)), len(rows))[half::2])
+            backdate(deliver(tmp_path, table, some), years=half)
 
     def run():
         return job(spark, str(tmp_path), warehouse.root)
@@ -115,3 +117,19 @@ def test_a_permission_change_applies_from_the_next_batch(spark, warehouse, tmp_p
     assert_same_rows(delivered.select("id"), [(0,), (11,)])
     stored = Path(warehouse.table(access.reader_table_name("me")).location).rglob("*.parquet")
     assert {tuple(pq.read_schema(path).names) for path in stored} == {tuple(delivered.columns)}
+
+
+@pytest.mark.parametrize(("job", "streamed", "stored"), [STREAMS[1], STREAMS[3], STREAMS[5]])
+def test_a_small_batch_writes_little_until_layers_are_folded(
+    spark, warehouse, test_data, tmp_path, monkeypatch, job, streamed, stored
+):
+    monkeypatch.setattr(mutations, "MAX_LAYERS", 2)
+    rows, table = pq.read_table(test_data / "sf0.01" / f"{streamed[0]}.parquet"), warehouse.table(stored)
+    written = []
+    for batch in (rows[60:], rows[:30], rows[30:60]):
+        deliver(tmp_path, streamed[0], batch)
+        result = job(spark, str(tmp_path), warehouse.root)
+        written.append(table.read(after_version=table.version() - 1).count())
+        assert_matches_sql(result, tmp_path, expected_sql(job))
+    assert written[0] > 100 and 0 < written[1] <= 30 < written[2]
+    assert max(table.layers().values()) <= 2
