@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tablewarden.functions.times import utc_now
 from tablewarden.lineage.edges import COLUMN_EDGE
 from tablewarden.operators.mutations import latest
-from tablewarden.plans.column_flow import KINDS, ColumnTracer, Statement
-from tablewarden.scratch import watching_steps
+from tablewarden.plans.column_flow import KINDS, ColumnTracer, Statement, table_at
+from tablewarden.plans.interception import PlainWrite, watching_plain_writes
+from tablewarden.scratch import is_step_folder, watching_steps
 from tablewarden.sources.literals import literal_rows
-from tablewarden.sources.stored_table import Write
+from tablewarden.sources.stored_table import WRITE_FOLDER, Write
 from tablewarden.sources.warehouse import Warehouse
 
 _EDGE_SCHEMA = ", ".join(f"{name} string" for name in [*COLUMN_EDGE, "transform_kind"])
+_LOG_SCHEMA = f"run_id bigint, run_at timestamp_ntz, run_by string, {_EDGE_SCHEMA}, target_rows bigint, bucket int"
 
 # Edges are filed by a hash of their target, so that recording one write rewrites a small part of the table.
 _BUCKETS = 256
@@ -28,36 +30,35 @@ class LineageRecorder:
     """Keeps the warehouse's `lineage` table: one row per edge, from the latest write that produced it."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("lineage", partition_by="bucket")
+        self.table = warehouse.table("lineage", partition_by="bucket").create(_LOG_SCHEMA)
         self.tracer = ColumnTracer()
 
     def edges(self) -> DataFrame:
         """The recorded edges in the columns of `lineage_log`, so that every lineage report runs on them.
 
-        `target_rows` counts the rows written, or for a table of Spark's catalog all that it then held. An edge
-        between tables as a whole has null columns.
+        `target_rows` counts the rows written. For a table of Spark's catalog it is all that the table then held, and
+        for plain files it is null. An edge between tables as a whole has null columns.
         """
         return self.table.read().drop("bucket")
 
-    def record(self, target_table: str, query: DataFrame, target_rows: int) -> None:
+    def record(self, target_table: str, query: DataFrame, target_rows: int | None) -> None:
         """Store the edges of a write that has succeeded, wherever it went."""
         self._store(Statement(target_table, query.columns, self.tracer.trace(query)), target_rows)
 
-    def save_as_table(self, query: DataFrame, name: str, mode: str = "error") -> None:
-        """Write a table of Spark's own catalog and record its lineage."""
-        spark = query.sparkSession
-        query.write.mode(mode).saveAsTable(name)
-        table = spark.catalog.getTable(name)
-        self.record(".".join([table.catalog, *table.namespace, table.name]), query, spark.table(name).count())
-
-    def sql(self, text: str) -> DataFrame:
-        """Run SQL. If it is a `CREATE TABLE ... AS` or an `INSERT` in Spark's own catalog, record its lineage."""
-        result = self.table.spark.sql(text)
-        if statement := self.tracer.trace_statement(result):
-            self._store(statement, self.table.spark.table(statement.table).count())
-        return result
-
-    def _store(self, statement: Statement, target_rows: int) -> None:
+    def record_plain(self, write: PlainWrite) -> None:
+        """Store the edges of a write through Spark's own API. Of SQL, `CREATE TABLE ... AS` and `INSERT` count."""
+        spark = write.query.sparkSession
+        if write.table:
+            table = spark.catalog.getTable(write.table)
+            name = ".".join([table.catalog, *table.namespace, table.name])
+            self.record(name, write.query, spark.table(write.table).count())
+        elif write.path:
+            if WRITE_FOLDER not in write.path and not is_step_folder(spark, write.path):
+                self.record(table_at(write.path), write.query, None)
+        elif statement := self.tracer.trace_statement(write.query):
+            self._store(statement, spark.table(statement.table).count())
+
+    def _store(self, statement: Statement, target_rows: int | None) -> None:
         bucket = zlib.crc32(statement.table.encode()) % _BUCKETS
         rows = literal_rows(self.table.spark, _edges(statement), _EDGE_SCHEMA).select(
             F.lit(self.table.version() + 1).cast("bigint").alias("run_id"),
@@ -75,7 +76,10 @@ class LineageRecorder:
 
 @contextmanager
 def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
-    """Record the lineage of every table of `warehouse` that a batch job or a stream writes inside the block."""
+    """Record the lineage of what the block writes: tables of `warehouse`, tables of Spark's catalog, and plain files.
+
+    The job needs no change for that. It may use `DataFrame.write` and `spark.sql` as it always did.
+    """
     recorder = LineageRecorder(warehouse)
 
     def on_write(write: Write) -> None:
@@ -84,7 +88,10 @@ def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
 
     warehouse.write_listeners.append(on_write)
     try:
-        with watching_steps(lambda step: recorder.tracer.see_through(step.query, step.rows)):
+        with (
+            watching_steps(lambda step: recorder.tracer.see_through(step.query, step.rows)),
+            watching_plain_writes(recorder.record_plain),
+        ):
             yield recorder
     finally:
         warehouse.write_listeners.remove(on_write)

@@ -71,7 +71,8 @@ class ColumnTracer:
 
     def see_through(self, query: DataFrame, stored: DataFrame) -> None:
         """Note that `stored` is an intermediate copy of `query`, whose plan no longer shows where it came from."""
-        self._intermediates[_source_name(analyzed_plan(stored))] = self.trace(query)
+        (name,) = _source_names(analyzed_plan(stored))
+        self._intermediates[name] = self.trace(query)
 
     def _flow(self, node: JavaObject) -> Flow:
         inputs = [(child, self._flow(child)) for child in items(node.children())]
@@ -84,10 +85,13 @@ class ColumnTracer:
         return flow
 
     def _source_flow(self, leaf: JavaObject) -> Flow:
-        name = _source_name(leaf)
+        columns = [attribute.name() for attribute in items(leaf.output())]
+        flows = [self._table_flow(name, columns) for name in _source_names(leaf)]
+        return Flow(set().union(*(flow.tables for flow in flows)), _by_position(flow.columns for flow in flows))
+
+    def _table_flow(self, name: str, columns: list[str]) -> Flow:
         if name in self._intermediates:
             return self._intermediates[name]
-        columns = [attribute.name() for attribute in items(leaf.output())]
         if name.startswith("#"):
             return Flow(set(), [set() for _ in columns])
         return Flow({name}, [{Origin(name, column, COPY)} for column in columns])
@@ -135,28 +139,28 @@ def _by_position(alternatives: Iterable[list[set[Origin]]]) -> list[set[Origin]]
     return [set().union(*column) for column in zip(*alternatives, strict=True)]
 
 
-def _source_name(leaf: JavaObject) -> str:
-    """The name of the table that a leaf reads. What is no table gets a name that starts with `#`."""
+def _source_names(leaf: JavaObject) -> set[str]:
+    """The names of the tables that a leaf reads. What is no table gets a name that starts with `#`."""
     match leaf.nodeName():
         case "LogicalRelation" if leaf.catalogTable().isDefined():
-            return leaf.catalogTable().get().qualifiedName()
+            return {leaf.catalogTable().get().qualifiedName()}
         case "LogicalRelation" if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            return _table_at(leaf.relation().location().rootPaths().head().toString())
+            return set(map(table_at, leaf.relation().location().rootPaths().mkString("\0").split("\0")))
         case "StreamingRelation" if leaf.dataSource().options().contains("path"):
-            return _table_at(leaf.dataSource().options().apply("path"))
+            return {table_at(leaf.dataSource().options().apply("path"))}
         case "HiveTableRelation":
-            return leaf.tableMeta().qualifiedName()
+            return {leaf.tableMeta().qualifiedName()}
         case "DataSourceV2Relation":
-            return leaf.name()
+            return {leaf.name()}
         case "CTERelationRef":
-            return f"#cte {leaf.cteId()}"
+            return {f"#cte {leaf.cteId()}"}
         case "LogicalRDD":
-            return f"#checkpoint {leaf.rdd().id()}"
+            return {f"#checkpoint {leaf.rdd().id()}"}
         case other:
-            return f"#{other}"
+            return {f"#{other}"}
 
 
-def _table_at(path: str) -> str:
+def table_at(path: str) -> str:
     """The table that the files at `path` belong to. The path of a stream ends in a glob of one name."""
     name = path.partition(f"/{WRITE_FOLDER}")[0].rstrip("/").rpartition("/")[2]
     return name.strip("{}").removesuffix(".parquet")

@@ -49,6 +49,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:16]}"
 
 
+def is_step_folder(spark: SparkSession, path: str) -> bool:
+    return path.startswith(f"{shared_folder(spark)}/step_")
+
+
 def materialize(query: DataFrame) -> DataFrame:
     """Compute `query` once into the shared folder and return its rows without their lineage."""
     spark = query.sparkSession

@@ -3,6 +3,7 @@ from __future__ import annotations
 import statistics
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.lineage import dinners, edges, jobs, reach, suggestions
@@ -67,7 +68,7 @@ def test_captured_lineage_survives_materializing_and_feeds_the_reports(spark, wa
         first.overwrite(inputs.read("menu").select(F.col("main").alias("course")))
         first.overwrite(materialize(inputs.read("menu").select(F.col("app").alias("course"))))
         second.overwrite(first.read().withColumn("size", F.least(F.length("course"), F.lit(2))))
-        recorder.save_as_table(second.read().select("size"), "traced_sizes")
+        second.read().select("size").write.saveAsTable("traced_sizes")
         with stopped("failed"):
             warehouse.table("failed").overwrite(first.read())
     warehouse.table("unwatched").overwrite(first.read())
@@ -87,11 +88,11 @@ def test_captured_lineage_survives_materializing_and_feeds_the_reports(spark, wa
     assert ColumnTracer().trace(spark.table("traced_sizes")).tables == {"spark_catalog.default.traced_sizes"}
 
 
-def test_the_lineage_of_sql_statements_is_captured(warehouse, inputs):
+def test_the_lineage_of_sql_statements_is_captured(spark, warehouse, inputs):
     with capture_lineage(warehouse) as recorder:
-        recorder.sql("CREATE TABLE meals USING parquet AS SELECT recipe_id, app || main AS courses FROM m")
-        recorder.sql("INSERT INTO meals (courses) WITH q AS (SELECT * FROM p) SELECT sha1(string(price)) FROM q")
-        assert recorder.sql("SELECT * FROM meals").columns == ["recipe_id", "courses"]
+        spark.sql("CREATE TABLE meals USING parquet AS SELECT recipe_id, app || main AS courses FROM m")
+        spark.sql("INSERT INTO meals (courses) WITH q AS (SELECT * FROM p) SELECT sha1(string(price)) FROM q")
+        assert spark.sql("SELECT * FROM meals").columns == ["recipe_id", "courses"]
     meals = "spark_catalog.default.meals"
     assert_same_rows(
         recorder.edges().select(*edges.COLUMN_EDGE, "transform_kind").dropna(),
@@ -104,6 +105,28 @@ def test_the_lineage_of_sql_statements_is_captured(warehouse, inputs):
     )
 
 
+def test_plain_writes_are_captured_and_spark_is_left_as_it_was(spark, warehouse, inputs, tmp_path):
+    methods = SparkSession.sql, DataFrameWriter.saveAsTable
+    paths = [str(tmp_path / name) for name in ("starters", "mains")]
+    with capture_lineage(warehouse) as recorder:
+        assert recorder.edges().isEmpty()
+        inputs.read("menu").selectExpr("app AS dish").write.parquet(paths[0])
+        inputs.read("menu").selectExpr("main AS dish").write.format("parquet").save(path=paths[1])
+        spark.sql("CREATE TABLE dishes (name STRING) USING parquet")
+        spark.read.parquet(*paths).write.insertInto("dishes")
+    dishes = "spark_catalog.default.dishes"
+    assert_same_rows(
+        recorder.edges().select(edges.COLUMN_EDGE).dropna(),
+        [
+            ("menu", "app", "starters", "dish"),
+            ("menu", "main", "mains", "dish"),
+            ("starters", "dish", dishes, "name"),
+            ("mains", "dish", dishes, "name"),
+        ],
+    )
+    assert (SparkSession.sql, DataFrameWriter.saveAsTable) == methods
+
+
 def test_the_lineage_of_a_stream_is_captured(warehouse, inputs):
     with capture_lineage(warehouse) as recorder:
         maintain_request_totals(warehouse, inputs.stream("audit_events"))
