@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.access.catalogs import registry_table
-from tablewarden.locations import path_access, provisioning, registry, storage
+from tablewarden.locations import bypass, lifecycle, path_access, provisioning, registry, storage
 from tablewarden.names import DATA_ENGINEERS
 from tablewarden.sources.inputs import Inputs
 from tablewarden.sources.warehouse import Warehouse
@@ -20,6 +23,34 @@ def external_locations_provision(
     return provisioning.provision_locations(warehouse, inputs.read("storage_listing"), owner)
 
 
+def external_location_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    create: str = "loc_customers",
+    url: str = "store://lake-core.example/data/acl/",
+    credential: str = "cred_core",
+    comment: str = "Customer files",
+    rename: str = "loc_core",
+    new_name: str = "loc_shared",
+    drop: str = "loc_customers",
+) -> DataFrame:
+    """Create, rename and drop an external location, and show after each change where files and grants belong."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    lifecycle.take_over(warehouse, inputs.read("securables"), inputs.read("grant_log"))
+    directories = storage.directory_totals(inputs.read("storage_listing"))
+    changes = {
+        "create": lambda: lifecycle.create_location(warehouse, create, url, credential, comment),
+        "rename": lambda: lifecycle.rename_location(warehouse, rename, new_name),
+        "drop": lambda: lifecycle.drop_location(warehouse, drop),
+    }
+    reports = []
+    for stage, change in changes.items():
+        change()
+        reports.append(lifecycle.current_locations(warehouse, directories).select(F.lit(stage).alias("stage"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def external_locations_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every external location with its URL, credential, owner, overlapping locations and file grants."""
     inputs = Inputs(spark, data_dir)
@@ -50,3 +81,9 @@ def path_access_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_access.check_path_requests(
         inputs.read("audit_events"), inputs.read("securables"), inputs.read("grant_log"), inputs.read("group_members")
     )
+
+
+def location_grant_bypass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables whose files users may read or write through a location, although they lack that privilege on the table."""
+    tables = ["securables", "grant_log", "group_members"]
+    return bypass.tables_open_through_files(*map(Inputs(spark, data_dir).read, tables))

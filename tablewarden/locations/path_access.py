@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tablewarden.access.compliance import NEED, held_since, is_granted, needed_privilege
 from tablewarden.audit.events import each_once, flatten
 from tablewarden.functions.text import parent_folder
-from tablewarden.locations.storage import EXTERNAL_LOCATION, first_per_folder, innermost_location
+from tablewarden.locations.storage import with_location
 from tablewarden.names import PATH_REQUEST
-from tablewarden.operators.folders import join_covering_folders
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize
 
@@ -26,13 +25,8 @@ def check_path_requests(
     url, privilege = F.col("request_params.url").alias("url"), needed_privilege(FILE_PRIVILEGES).alias("privilege")
     requests = materialize(each_once(events, "email", url, privilege, "event_ms"))
     requests = requests.withColumn("directory", parent_folder(F.col("url")))
-    folders = first_per_folder(securables, EXTERNAL_LOCATION)
-    locations = (
-        join_covering_folders(requests.select("directory").distinct(), "directory", folders)
-        .groupBy("directory")
-        .agg(innermost_location().alias("securable"))
-    )
-    located = materialize(skew_join(requests, locations, "directory", "left").drop("directory"))
+    located = materialize(with_location(requests, securables).drop("directory"))
+    located = located.withColumnRenamed("location_name", "securable")
     held = held_since(located.select(NEED).dropna().distinct(), FILE_PRIVILEGES.values(), grant_log, group_members)
     return skew_join(located, held, NEED, "left").select(
         "event_id", "email", "url", F.col("securable").alias("location_name"), is_granted().alias("is_granted")

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tablewarden.access.grants import grants_of, issued_grants
 from tablewarden.access.owners import with_current_owner
 from tablewarden.locations.path_access import FILE_PRIVILEGES
-from tablewarden.locations.storage import EXTERNAL_LOCATION, first_per_folder, innermost_location, registered_folders
+from tablewarden.locations.storage import (
+    EXTERNAL_LOCATION,
+    STORAGE_CREDENTIAL,
+    first_per_folder,
+    innermost_location,
+    registered_folders,
+)
 from tablewarden.operators.folders import join_covering_folders
 from tablewarden.operators.joins import skew_join
 
@@ -17,7 +23,8 @@ def describe_locations(securables: DataFrame, grant_log: DataFrame) -> DataFrame
     """Each external location with its credential and owner, and the principals who may read or write its files.
 
     `enclosed_by` is the nearest location above it. `shadowed_by` is another location for the very same folder
-    that wins it, which leaves this one's grants without effect.
+    that wins it, which leaves this one's grants without effect. They count for no principal, and neither do those
+    of a location without a URL.
     """
     folders = registered_folders(securables, EXTERNAL_LOCATION)
     winners = first_per_folder(securables, EXTERNAL_LOCATION)
@@ -34,7 +41,7 @@ def describe_locations(securables: DataFrame, grant_log: DataFrame) -> DataFrame
     return (
         _with_owner(securables, grant_log, EXTERNAL_LOCATION)
         .join(placed.select("securable", "enclosed_by", "winner"), "securable", "left")
-        .join(_file_grants(grant_log).groupBy("securable").agg(*_principal_counts()), "securable", "left")
+        .join(_file_grants(grant_log, winners).groupBy("securable").agg(*_principal_counts()), "securable", "left")
         .select(
             F.col("securable").alias("location_name"),
             F.col("storage_url").alias("url"),
@@ -53,12 +60,12 @@ def describe_credentials(securables: DataFrame, grant_log: DataFrame) -> DataFra
     """Each storage credential with its owner, its locations, and the principals who reach storage through them."""
     locations = securables.where(F.col("securable_type") == EXTERNAL_LOCATION).select("securable", "parent_name")
     uses = (
-        skew_join(_file_grants(grant_log), locations, "securable")
+        skew_join(_file_grants(grant_log, first_per_folder(securables, EXTERNAL_LOCATION)), locations, "securable")
         .unionByName(locations, allowMissingColumns=True)
         .groupBy(F.col("parent_name").alias("credential_name"))
         .agg(F.count_if(F.col("principal").isNull()).alias("locations"), *_principal_counts())
     )
-    credentials = _with_owner(securables, grant_log, "STORAGE CREDENTIAL")
+    credentials = _with_owner(securables, grant_log, STORAGE_CREDENTIAL)
     return (
         credentials.select(F.col("securable").alias("credential_name"), "owner_name")
         .join(uses, "credential_name", "left")
@@ -70,9 +77,10 @@ def _with_owner(securables: DataFrame, grant_log: DataFrame, securable_type: str
     return with_current_owner(securables.where(F.col("securable_type") == securable_type), grant_log)
 
 
-def _file_grants(grant_log: DataFrame) -> DataFrame:
+def _file_grants(grant_log: DataFrame, winners: DataFrame) -> DataFrame:
+    """The grants on the locations that win their folder."""
     grants = grants_of(issued_grants(grant_log), FILE_PRIVILEGES.values())
-    return grants.select("securable", "principal", "privilege")
+    return skew_join(grants.select("securable", "principal", "privilege"), winners, "securable", "semi")
 
 
 def _principal_counts() -> list[Column]:

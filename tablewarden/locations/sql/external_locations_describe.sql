@@ -38,6 +38,7 @@ SELECT
 FROM securables
 LEFT JOIN owners USING (securable)
 LEFT JOIN neighbours USING (securable)
-LEFT JOIN grants USING (securable)
+LEFT JOIN (SELECT * FROM grants WHERE securable IN (SELECT securable FROM neighbours WHERE shadowed_by IS NULL))
+    USING (securable)
 WHERE securables.securable_type = 'EXTERNAL LOCATION'
 GROUP BY ALL

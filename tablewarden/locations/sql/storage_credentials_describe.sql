@@ -11,6 +11,12 @@ owners AS (
     FROM grant_log
     WHERE verb = 'OWNER' AND principal IS NOT NULL
     GROUP BY securable
+),
+winners AS (
+    SELECT min(securable) AS securable
+    FROM securables
+    WHERE storage_url <> '' AND securable_type = 'EXTERNAL LOCATION'
+    GROUP BY storage_url || if(ends_with(storage_url, '/'), '', '/')
 )
 SELECT
     c.securable AS credential_name,
@@ -21,6 +27,6 @@ SELECT
 FROM securables c
 LEFT JOIN owners ON owners.securable = c.securable
 LEFT JOIN securables l ON l.parent_name = c.securable AND l.securable_type = 'EXTERNAL LOCATION'
-LEFT JOIN grants ON grants.securable = l.securable
+LEFT JOIN (grants JOIN winners USING (securable)) ON grants.securable = l.securable
 WHERE c.securable_type = 'STORAGE CREDENTIAL'
 GROUP BY ALL

@@ -14,6 +14,7 @@ from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize
 
 EXTERNAL_LOCATION = "EXTERNAL LOCATION"
+STORAGE_CREDENTIAL = "STORAGE CREDENTIAL"
 SMALL_FILE_BYTES = 32 * 2**20
 
 
@@ -35,9 +36,22 @@ def innermost_location(among: Column | bool = True) -> Column:
     return F.min(F.when(is_candidate, F.struct(-F.length("folder"), "securable")))["securable"]
 
 
+def with_location(rows: DataFrame, securables: DataFrame) -> DataFrame:
+    """Add the `location_name` to which each row's `directory` belongs, or null."""
+    folders = first_per_folder(securables, EXTERNAL_LOCATION)
+    covered = join_covering_folders(rows.select("directory").distinct(), "directory", folders)
+    locations = covered.groupBy("directory").agg(innermost_location().alias("location_name"))
+    return skew_join(rows, locations, "directory", "left")
+
+
+def directory_totals(storage_listing: DataFrame) -> DataFrame:
+    """Each `directory` with its `files` and `total_bytes`."""
+    return materialize(_files(storage_listing).groupBy("directory").agg(*_totals()))
+
+
 def placed_directories(storage_listing: DataFrame, securables: DataFrame) -> DataFrame:
     """Each `directory` with its `files` and `total_bytes`, its `location_name`, and whether it is `in_table`."""
-    directories = materialize(_files(storage_listing).groupBy("directory").agg(*_totals()))
+    directories = directory_totals(storage_listing)
     folders = first_per_folder(securables, EXTERNAL_LOCATION, "TABLE")
     covered = join_covering_folders(directories.select("directory"), "directory", folders)
     places = covered.groupBy("directory").agg(
