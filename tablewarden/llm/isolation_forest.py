@@ -1,4 +1,8 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): random splits set an unusual point apart sooner than a usual one."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): random splits set an unusual point apart sooner than a usual one.
+
+A split falls anywhere along the sides of a node's bounding box (Guha and others, 2016), so features have to share a
+scale. Then a rare but tiny deviation isolates nothing, and a large one counts even if the tree has never seen it.
+"""
 
 from __future__ import annotations
 
@@ -17,45 +21,53 @@ class IsolationForest:
 
     feature: np.ndarray
     split: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
     path_length: np.ndarray
     points_per_tree: int
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1, for each row. A point that is as hard to isolate as the average scores 0.5."""
-        total, rows = np.zeros(len(points)), np.arange(len(points))
-        for feature, split, path_length in zip(self.feature, self.split, self.path_length, strict=True):
-            node = np.ones(len(points), np.intp)
-            for _ in range(_height(self.points_per_tree)):
-                node = 2 * node + (points[rows, feature[node]] > split[node])
-            total += path_length[node]
+        total = sum(self._path_lengths(tree, points) for tree in range(len(self.feature)))
         usual = mean_path_length(self.points_per_tree)
         return 2 ** (-total / len(self.feature) / usual) if usual else np.full(len(points), 0.5)
 
+    def _path_lengths(self, tree: int, points: np.ndarray) -> np.ndarray:
+        """A point outside a node's box would have widened it, and the path ends there if the split falls in between."""
+        lowest, highest, rows = self.lowest[tree], self.highest[tree], np.arange(len(points))
+        sides = (highest - lowest).sum(axis=1)
+        node, goes_on, expected = np.ones(len(points), np.intp), np.ones(len(points)), np.zeros(len(points))
+        for depth in range(1, _height(self.points_per_tree) + 1):
+            outside = np.abs(points - points.clip(lowest[node], highest[node])).sum(axis=1)
+            ends_here = goes_on * outside / np.maximum(outside + sides[node], np.finfo(float).tiny)
+            expected, goes_on = expected + ends_here * depth, goes_on - ends_here
+            node = 2 * node + (points[rows, self.feature[tree, node]] > self.split[tree, node])
+        return expected + goes_on * self.path_length[tree, node]
 
-def grow_forest(sample: np.ndarray, trees: int, points_per_tree: int, seed: int) -> IsolationForest:
-    """Grow each tree on its own draw of rows from `sample`, whose columns have to share a scale.
 
-    A feature is split with a chance in proportion to its extent, so that a rare but tiny deviation isolates nothing.
-    """
+def grow_forest(sample: np.ndarray, trees: int, points_per_tree: int, seed: int) -> IsolationForest:
+    """Grow each tree on its own draw of rows from `sample`."""
     random, points_per_tree = np.random.default_rng(seed), min(points_per_tree, len(sample))
     height = _height(points_per_tree)
     shape = (trees, 2 ** (height + 1))
-    forest = IsolationForest(np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape), points_per_tree)
+    lowest, highest = (np.full((*shape, sample.shape[1]), bound) for bound in (-np.inf, np.inf))
+    features, splits, path_lengths = np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape)
     for tree in range(trees):
         waiting = [(1, 0, sample[random.choice(len(sample), points_per_tree, replace=False)])]
         while waiting:
             node, depth, points = waiting.pop()
             extents = np.ptp(points, axis=0) if depth < height and len(points) else np.zeros(1)
             if not extents.any():
-                forest.path_length[tree, node << (height - depth)] = depth + mean_path_length(len(points))
+                path_lengths[tree, node << (height - depth)] = depth + mean_path_length(len(points))
                 continue
             feature = random.choice(len(extents), p=extents / extents.sum())
             values = points[:, feature]
             split = random.uniform(values.min(), values.max())
-            forest.feature[tree, node], forest.split[tree, node] = feature, split
+            features[tree, node], splits[tree, node] = feature, split
+            lowest[tree, node], highest[tree, node] = points.min(axis=0), points.max(axis=0)
             waiting.append((2 * node, depth + 1, points[values <= split]))
             waiting.append((2 * node + 1, depth + 1, points[values > split]))
-    return forest
+    return IsolationForest(features, splits, lowest, highest, path_lengths, points_per_tree)
 
 
 def mean_path_length(points: int) -> float:

@@ -23,7 +23,7 @@ from tablewarden.operators.joins import skew_join
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-UNCALIBRATED_THRESHOLD = 0.65
+UNCALIBRATED_THRESHOLD = 0.7
 
 _SCORE_STEPS = 1000
 # Each feature is a count's share of some total. The total is padded, so that a few words can't make an extreme share.
@@ -49,7 +49,7 @@ def fit_quality(
     statistics: DataFrame,
     labels: DataFrame,
     id_column: str = "doc_id",
-    trees: int = 200,
+    trees: int = 100,
     rows_per_tree: int = 32,
     seed: int = DEFAULT_SEED,
 ) -> QualityModel:

@@ -42,10 +42,17 @@ def test_the_forest_isolates_outliers_soonest():
     assert np.median(scores) < 0.5 < scores[500]
 
 
+def test_a_deviation_that_no_tree_has_seen_counts_by_its_size():
+    usual = np.random.default_rng(0).normal(size=(200, 2)) * [1, 0]
+    none, tiny, large = grow_forest(usual, 50, 32, seed=1).anomaly_scores(np.array([[0, 0], [0, 0.01], [0, 50]]))
+    assert none < tiny < 0.5 < 0.8 < large
+
+
 def test_path_lengths_on_points_that_allow_one_split():
     points = np.array([[0.0, 5.0]] * 7 + [[1.0, 5.0]])
     lengths = np.array([1 + mean_path_length(7), 1])
-    assert grow_forest(points, 3, 8, 0).anomaly_scores(points[-2:]) == pytest.approx(2 ** (-lengths / mean_path_length(8)))
+    expected = 2 ** (-lengths / mean_path_length(8))
+    assert grow_forest(points, 3, 8, 0).anomaly_scores(points[-2:]) == pytest.approx(expected)
     assert grow_forest(points[:7], 3, 8, 0).anomaly_scores(points) == pytest.approx(0.5)
 
 
