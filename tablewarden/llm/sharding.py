@@ -42,9 +42,10 @@ def assign_shards(
     """`rows` with their `size`, their `shard` from 0, and their `slot` in it, gapless from 0.
 
     A row's size is the UTF-8 length of its text plus one for a separator; a null text is empty. Shards and slots
-    follow `key`, a number or a short string with nulls first, and by default a seeded shuffle. Rows with equal keys
-    are adjacent, and are divided where a shard is full, even if they are equal in every column. No shard is further
-    from the mean than 2 / `ranges_per_shard` of it plus the largest row. With few rows, some shards stay empty.
+    follow `key`, a number or a short string with nulls first, and by default a seeded shuffle. No shard is further
+    from the mean than 2 / `ranges_per_shard` of it plus the largest row. Rows with equal keys are adjacent. They stay
+    in one shard if they fit well within that margin, and are otherwise divided where a shard is full, even if they
+    are equal in every column. With few rows, some shards stay empty.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range for each")
@@ -101,7 +102,8 @@ def _range_partitioned(records: DataFrame, wanted_ranges: int, seed: int) -> tup
         range_number = splitters.range_of(F.col("place"))
         ranges = sorted(sizes.groupBy(range_number.alias("range")).agg(*totals).collect())
         target = min(sum(one.bytes for one in ranges) / wanted_ranges, _MAX_RANGE_BYTES)
-        overfull = [one for one in ranges if one.bytes - one.largest > 2 * target]
+        largest = max((one.largest for one in ranges), default=0)
+        overfull = [one for one in ranges if one.bytes > 2 * target + largest]
         if not overfull:
             return records.withColumn("range", range_number), ranges
         if attempt == _ROUNDS_BY_VALUE:
@@ -111,14 +113,20 @@ def _range_partitioned(records: DataFrame, wanted_ranges: int, seed: int) -> tup
             sizes = records.drop("row")
         spacings = [(one.range, max(target, one.bytes / _MAX_CUTS) / _SAMPLES_PER_RANGE) for one in overfull]
         to_cut = F.broadcast(literal_rows(records.sparkSession, spacings, "range int, bytes_per_sample double"))
-        splitters.add(_quantiles(sizes.withColumn("range", range_number).join(to_cut, "range"), seed + attempt))
-
-
-def _quantiles(sizes: DataFrame, seed: int) -> DataFrame:
-    """The places that cut a size-weighted sample of each range into equal parts."""
-    expected_hits = F.col("size") / F.col("bytes_per_sample")
-    sample = sizes.where(uniform(seed, "place") < expected_hits)
-    weighted = sample.groupBy("range", "place").agg(F.greatest(F.max(expected_hits), F.lit(1.0)).alias("hits"))
+        in_overfull = sizes.withColumn("range", range_number).join(to_cut, "range")
+        splitters.add(_quantiles(in_overfull, target + largest, seed + attempt))
+
+
+def _quantiles(sizes: DataFrame, whole_key_bytes: float, seed: int) -> DataFrame:
+    """The places that cut a size-weighted sample of each range into equal parts. Only a heavy key is cut inside."""
+    place, expected_hits = F.col("place"), F.col("size") / F.col("bytes_per_sample")
+    sample = sizes.where(uniform(seed, place) < expected_hits).distinct()
+    sample = sample.withColumn("hits", F.greatest(expected_hits, F.lit(1.0)))
+    same_key = Window.partitionBy("range").orderBy(place["key"]).rangeBetween(Window.currentRow, Window.currentRow)
+    is_heavy = F.sum("hits").over(same_key) * F.col("bytes_per_sample") > whole_key_bytes
+    start_of_key = place.withField("identity", F.lit(-(2**63))).withField("copy", F.lit(0).cast("long"))
+    cuts = sample.withColumn("place", F.when(is_heavy, place).otherwise(start_of_key))
+    weighted = cuts.groupBy("range", "place").agg(F.sum("hits").alias("hits"))
     in_order = Window.partitionBy("range").orderBy("place")
     part = F.floor((F.sum("hits").over(in_order) - F.col("hits") / 2) / _SAMPLES_PER_RANGE)
     parts = weighted.withColumn("part", part).withColumn("previous", F.lag("part").over(in_order))

@@ -36,6 +36,13 @@ def test_shards_are_ranges_of_the_key_with_equal_bytes(spark, nothing_is_small):
     assert "Python" not in "".join([*plans, plan_of(sharded)])
 
 
+def test_small_groups_are_not_divided(spark):
+    documents = texts_frame(spark, [f"text {n % 300}" for n in range(900)] + ["x" * 30])
+    rows = assign_shards(documents, 16, key=F.xxhash64("text")).collect()
+    assert len({(row.text, row.shard) for row in rows}) == 301
+    assert_balanced_and_gapless(rows, 16)
+
+
 def test_the_layout_does_not_depend_on_partitioning(spark):
     documents = texts_frame(spark, [f"text {n}" * (n % 7) for n in range(500)])
     assert_same_rows(assign_shards(documents, 3), assign_shards(documents.repartition(5), 3))
