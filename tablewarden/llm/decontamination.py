@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tablewarden.llm.arrays import MULTIPLIER, bounded_slices, changes, offsets_of, owners, ranges
+from tablewarden.llm.arrays import MULTIPLIER, bounded_slices, changes, offsets_of, ranges
 from tablewarden.llm.columns import unused_name, utf8
 from tablewarden.llm.tiling import greedy_tiles
 from tablewarden.llm.words import LetterWords, letter_words
@@ -46,7 +46,7 @@ def flag_contaminated(
     or the whole item. Tiles are spans of code points in the text, from 0. Ties go to the smaller id.
 
     A clean text, which a null or empty one is, has coverage 0, no item and no tiles. Items that are null or shorter
-    than a seed match nothing. Repeated rows are each judged. A benchmark of over `block_bytes` takes one pass per block.
+    than a seed match nothing. Repeated rows are each judged. Each `block_bytes` of benchmark take one pass.
     """
     if not 0 < threshold <= 1 or seed_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a seed at least one word long")

@@ -33,7 +33,7 @@ _MEAN_RUNS_PER_SEQUENCE = 2
 
 
 class Features(NamedTuple):
-    """The features of a chunk's distinct words, as pairs of `slot` and `owner`, and the distinct `word` at each place."""
+    """The features of distinct words, as pairs of `slot` and `owner`, and the distinct `word` at each place."""
 
     slot: np.ndarray
     owner: np.ndarray

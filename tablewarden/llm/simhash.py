@@ -30,7 +30,7 @@ def fingerprint(spark: SparkSession, text: str = "text", shingle_words: int = 3)
     """The 64 bits, as a signed number, that are set in over half the XXH64 hashes of a text's shingles.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A shingle is `shingle_words` of them
-    joined by spaces, and counts each time it occurs. A shorter text is one shingle. One without words, or null, gives 0.
+    joined by spaces, and counts each time it occurs. A shorter text is one shingle. Null, or no word, gives 0.
     """
     if shingle_words < 1:
         raise ValueError("A shingle is at least one word long")
@@ -72,7 +72,7 @@ def _first_members(members: DataFrame, max_distance: int) -> DataFrame:
     roots = component_roots(spanning_links(values, max_distance)).toDF("value", "root")
     rooted = materialize(values.join(roots, "value", "left").withColumn("root", F.coalesce("root", "value")))
     firsts = rooted.groupBy("root").agg(F.min("member").alias("first"))
-    return skew_join(rooted, firsts, "root").select("value", "first", (F.col("root") == F.col("value")).alias("is_root"))
+    return skew_join(rooted, firsts, "root").selectExpr("value", "first", "root = value AS is_root")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -89,7 +89,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     shingles = zip(offsets[firsts].tolist(), ends.tolist(), strict=True)
     hashes = np.array([xxh64_intdigest(joined[start:end], _HASH_SEED) for start, end in shingles], "<u8")
 
-    cells = text * 256
-    histograms = (np.bincount(cells + byte, minlength=256 * len(texts)) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    cells, hash_bytes = text * 256, hashes.view(np.uint8).reshape(-1, 8).T
+    histograms = (np.bincount(cells + byte, minlength=256 * len(texts)) for byte in hash_bytes)
     votes = np.hstack([histogram.reshape(-1, 256) @ _BITS_OF_BYTE for histogram in histograms])
     return pa.array(np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel())

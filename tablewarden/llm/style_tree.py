@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tablewarden.llm.columns import url_host, utf8, with_fields
+from tablewarden.functions.columns import column_at
+from tablewarden.llm.columns import url_host, utf8
 from tablewarden.llm.html_blocks import parse_page, signed_hash
 from tablewarden.llm.workers import arrow_function, text_function
 from tablewarden.operators.joins import skew_join
@@ -55,16 +56,15 @@ def extract_main_text(
     spark = pages.sparkSession
     parse = text_function(spark, _parse_pages, from_arrow_type(_PAGE).simpleString())
     host = F.coalesce(F.nullif(url_host(url), F.lit("")), F.concat(F.lit("/"), F.hex(F.xxhash64(html))))
-    others = F.struct(F.lit(0).alias(html), *(f"`{name.replace('`', '``')}`" for name in pages.drop(html).columns))
-    parsed = pages.select(others.alias("row"), host.alias("host"), parse(utf8(html)).alias("page"))
+    row = F.struct(*map(column_at, pages.drop(html, "text").columns), F.lit("").alias("text"))
+    parsed = pages.select(row.alias("row"), host.alias("host"), parse(utf8(html)).alias("page"))
     parsed = materialize(parsed.select("row", "host", "page.*"))
 
     decide = arrow_function(spark, partial(_kept_nodes, threshold, trust_markup), "array<boolean>")
     verdicts = materialize(_weighed_layouts(parsed).select("host", "layout", decide("nodes").alias("is_kept")))
     kept = F.filter("blocks", lambda block: F.get("is_kept", block["node"]))
-    texts = skew_join(parsed, verdicts, ["host", "layout"]).select("row", F.array_join(kept["text"], "\n\n"))
-    rows = texts.toDF("row", "text").select(F.col("row").withField(html, F.col("text")).alias("row")).select("row.*")
-    return with_fields(rows, F.struct(F.col(html).alias("text"))).drop(*({html} - {"text"}))
+    with_text = F.col("row").withField("text", F.array_join(kept["text"], "\n\n"))
+    return skew_join(parsed, verdicts, ["host", "layout"]).select(with_text.alias("row")).select("row.*")
 
 
 def _weighed_layouts(parsed: DataFrame) -> DataFrame:

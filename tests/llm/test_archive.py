@@ -28,8 +28,8 @@ PAGES = [
 
 
 def record(kind: str, block: bytes, content_type: str = "application/http; msgtype=response") -> bytes:
-    header = f"WARC/1.0\r\nwarc-type:  {kind}\r\nX-Own: é\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}"
-    return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    header = f"WARC/1.0\r\nwarc-type:  {kind}\r\nX-Own: é\r\nContent-Type: {content_type}\r\n"
+    return header.encode() + b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
 
 
 def sha1_field(payload: bytes) -> str:

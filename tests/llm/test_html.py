@@ -46,7 +46,8 @@ def test_blocks_of_text(html, blocks):
 
 def test_any_soup_of_tags_is_read():
     draw = random.Random(0)
-    parts = "<p> </p> <div </div> > < <li> <td> </ <! <![ ]]> <? & &#x; &#99999999; <svg/> <button> word \x00 \" '".split(" ")
+    parts = "<p> </p> <div </div> > < <li> <td> </ <! <![ ]]> <? & &#x; &#99999999; <svg/> <button> word".split()
+    parts += ["\x00", '"', "'", " "]
     for _ in range(2000):
         containers, blocks = parse_page("".join(draw.choices(parts, k=12)))
         assert all(0 <= node < len(containers) and text for node, text in blocks)
@@ -56,11 +57,13 @@ def test_a_template_without_telling_markup_is_learned_per_host(spark, nothing_is
     offers = [prose(900 + n, 8) for n in range(3)]
 
     def page(number: int) -> tuple[str, list[str]]:
-        article = [prose(number, 4), *(prose(1000 * part + number, 30) for part in range(1, 2 + number % 3)), "The end."]
+        body = [prose(1000 * part + number, 30) for part in range(1, 2 + number % 3)]
+        article = [prose(number, 4), *body, "The end."]
         paragraphs = "".join(f"<p>{text}</p>" for text in article[1:])
         html = f"""
             <div><div>Home | News | Contact</div><div>{offers[number % 3]}</div></div>
-            <div><div><h1>{article[0]}</h1></div><div>{paragraphs}<div>Liked it? Tell {number} friends!</div></div></div>
+            <div><div><h1>{article[0]}</h1></div>
+            <div>{paragraphs}<div>Liked it? Tell {number} friends!</div></div></div>
             <div><div>{prose(950, 30)}</div><div>{prose(2000_000 + number, 2)}</div></div>
             Page {number} of our site"""
         return html, article

@@ -9,14 +9,13 @@ import re
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from tablewarden.job_index import expected_sql
 from tablewarden.llm import jobs
 from tablewarden.llm.tables import CORPUS_TABLES
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm import plain
 from tests.llm.helpers import in_id_order
 
@@ -67,7 +66,8 @@ def test_page_archive(spark, data_dir, tables):
     expected, first = [], {}
     for page_id, payload in sorted((page["page_id"], page["html"].encode()) for page in tables["pages"]):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, "revisit" if digest in first else "response", first.get(digest)))
+        record_type = "revisit" if digest in first else "response"
+        expected.append((page_id, len(payload), digest, record_type, first.get(digest)))
         first.setdefault(digest, page_id)
     assert_same_rows(jobs.page_archive(spark, data_dir), expected)
 
@@ -116,6 +116,4 @@ def test_near_duplicates(spark, data_dir, texts):
 
 
 def test_url_verdicts(spark, data_dir):
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW pages AS SELECT * FROM '{data_dir}/pages.parquet'")
-    assert_same_rows(jobs.url_verdicts(spark, data_dir), connection.sql(expected_sql(jobs.url_verdicts)).fetchall())
+    assert_matches_sql(jobs.url_verdicts(spark, data_dir), data_dir, expected_sql(jobs.url_verdicts))

@@ -79,7 +79,8 @@ def test_unseen_texts_get_their_language_even_if_it_is_rare(spark, model):
 
 
 def test_a_switch_of_language_is_found_and_a_shared_word_follows_its_neighbours(spark, model):
-    parts = [(lang, f"{written_in(lang, 1, 9)} mita {written_in(lang, 2, size)}") for lang, size in (("bb", 5), ("aa", 20))]
+    sizes = {"bb": 5, "aa": 20}
+    parts = [(lang, f"{written_in(lang, 1, 9)} mita {written_in(lang, 2, size)}") for lang, size in sizes.items()]
     parts.append(("cc", written_in("cc", 3, 5)))
     (row,) = identify_languages(texts_frame(spark, [". ".join(text for _, text in parts)]), model).collect()
     assert [(span.lang, row.text[span.start : span.end]) for span in row.spans] == parts

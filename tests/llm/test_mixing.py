@@ -22,7 +22,7 @@ def planned(spark, rows, weights, **options):
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
-    # Of 1,000, "a" would get 500 and is clamped at 30. Then "b" would get 582 and is clamped at 330. The rest is halved.
+    # Of 1,000, "a" would get 500 and is clamped at 30. Then "b" would get 582 and is clamped at 330.
     rows = [(1, "a", 10), (2, "b", 110), (3, "c", 400), (4, None, 480)]
     mix = planned(spark, rows, [("a", 5.0), ("b", 3.0), ("c", 1.0), (None, 0.5), (None, 0.5), ("absent", 9.0)])
     assert_same_rows(

@@ -80,8 +80,10 @@ def test_groups_agree_with_brute_force_on_near_copies_and_odd_rows(spark):
     texts += [*ODD_TEXTS, "Two  WORDS", "two\twords\n", "É b c", "é b c", prose(9, 50_000)]
     values = dict(enumerate(map(simhash, texts)))
     first = smallest_reachable(values, near_pairs(values, 3))
-    documents = frame(spark, "doc_id bigint, text string", [*enumerate(texts), (7, texts[7]), (None, texts[7]), (None, "?")])
-    expected = [(n, values[n], first[n]) for n in [*values, 7]] + [(None, values[7], first[7]), (None, simhash("?"), None)]
+    odd_rows = [(7, texts[7]), (None, texts[7]), (None, "?")]
+    documents = frame(spark, "doc_id bigint, text string", [*enumerate(texts), *odd_rows])
+    expected = [(n, values[n], first[n]) for n in [*values, 7]]
+    expected += [(None, values[7], first[7]), (None, simhash("?"), None)]
     rows = near_duplicate_groups(with_clashing_columns(documents, "fingerprint", "member")).collect()
     assert_same_rows([(doc_id, value % 2**64, component) for doc_id, value, component in rows], expected)
     assert any(first[n] != n and values[first[n]] != values[n] for n in values)
@@ -89,7 +91,7 @@ def test_groups_agree_with_brute_force_on_near_copies_and_odd_rows(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark, nothing_is_small):
     text, other = prose(1, 900), prose(2, 50)
-    rows = [(5, text), (3, f"{text} more"), (None, text), (4, other), (4, other), (4, "own"), (None, None), (None, None)]
+    rows = [(5, text), (3, f"{text} more"), (None, text), (4, other), (4, other), (4, "own")] + 2 * [(None, None)]
     documents = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "member")
     kept = in_id_order(drop_near_duplicates(documents))
     assert_same_rows([row[:2] for row in kept], [(3, f"{text} more"), (4, other), (4, "own"), (None, None)])

@@ -56,7 +56,8 @@ def test_urls_are_judged_alike_in_any_number_of_blocks(spark, block_bytes):
 
 
 def test_a_block_wins_a_tie_and_odd_rules_are_tolerated(spark):
-    rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("allow", "b.org", None), (None, "org", ""), ("allow", None, "")]
+    rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("allow", "b.org", None)]
+    rules += [(None, "org", ""), ("allow", None, "")]
     urls = frame(spark, URLS, enumerate(["x://a.org/", "x://b.org", "x://c.org/"]))
     rows = in_id_order(judge_urls(urls, frame(spark, RULE_SCHEMA, rules), default="block"), "page_id")
     assert [(row.rule, row.verdict) for row in rows] == [("a.org/", "block"), ("b.org", "allow"), (None, "block")]
