@@ -15,9 +15,9 @@ import xxhash
 
 # HTML elements by their part in a page. All others are inline.
 _CONTAINERS = set("article aside center details dialog div fieldset figure footer form header main menu nav".split())
-_CONTAINERS |= {"section", "table"}
-_BLOCKS = set("address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hgroup hr legend li ol p pre".split())
-_BLOCKS |= set("summary tbody td tfoot th thead tr ul".split())
+_CONTAINERS |= {"ol", "section", "table", "ul"}
+_BLOCKS = set("address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hgroup hr legend li p pre".split())
+_BLOCKS |= set("summary tbody td tfoot th thead tr".split())
 _UNSEEN = set("audio button canvas datalist iframe noembed noframes noscript object script select style".split())
 _UNSEEN |= set("svg template textarea title video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +43,10 @@ _DOUBTFUL_WORDS = set(
 )
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A container is a menu if links make up more than this share of its text.
+_MENU_LINK_SHARE = 0.7
+# With this share of a page's text, its `article` elements are taken at their word.
+_ARTICLE_SHARE = 0.25
 
 
 @dataclass
@@ -54,7 +58,9 @@ class Container:
     is_apart: bool = False
     is_doubtful: bool = False
     has_article: bool = False
+    in_article: bool = False
     characters: int = 0
+    link_characters: int = 0
     children: Counter[str] = field(default_factory=Counter)
 
     @property
@@ -72,9 +78,29 @@ def parse_page(html: str) -> tuple[list[Container], list[tuple[int, str]]]:
     parser = _BlockParser()
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
+    _set_apart(parser.containers)
     return parser.containers, parser.blocks
 
 
+def _set_apart(containers: list[Container]) -> None:
+    """Decide on the containers whose part shows only against the whole page. One that wraps the article stays."""
+    in_articles = [node.characters * node.in_article for node in containers]
+    for number, node in reversed(list(enumerate(containers))[1:]):
+        if not node.is_apart:
+            parent = containers[node.parent]
+            parent.characters += node.characters
+            parent.link_characters += node.link_characters
+            parent.has_article |= node.has_article
+            in_articles[node.parent] += in_articles[number]
+    page = containers[0]
+    marks_its_article = in_articles[0] > _ARTICLE_SHARE * page.characters
+    for node in containers[1:]:
+        wraps_page = node.has_article and 2 * node.characters > page.characters
+        is_elsewhere = not (node.in_article or node.has_article)
+        is_menu = node.link_characters > _MENU_LINK_SHARE * node.characters and not node.children
+        node.is_apart |= (node.is_doubtful and not wraps_page) or (is_elsewhere and (marks_its_article or is_menu))
+
+
 class _BlockParser(HTMLParser):
     """Tolerates unclosed and stray tags, and takes linear time however deep they nest."""
 
@@ -98,7 +124,7 @@ class _BlockParser(HTMLParser):
             if tag in _IMPLIED_ENDS:
                 self._end_implied(*_IMPLIED_ENDS[tag])
             self._end_block()
-        if tag in _VOID:
+        if tag in _VOID or (tag == "a" and all(name != "href" for name, _ in attrs)):
             self.handle_data(" " if tag == "br" else "")
             return
         container, attributes = self._open[-1][1], {name: value or "" for name, value in attrs}
@@ -117,15 +143,18 @@ class _BlockParser(HTMLParser):
         depth = self._innermost((tag,))
         if tag in _BLOCKS or tag in _CONTAINERS:
             self._end_block()
-        elif depth < len(self._open) - 1 and self._open[depth][1] is not None:
-            # A misnested inline element leaves the blocks that began in it open.
+        elif depth and depth < len(self._open) - 1 and self._open[depth][1] is not None:
+            # A misnested inline element ends alone, and leaves open what began inside it.
+            self._open[self._depths[tag].pop()] = ("", self._open[depth][1])
             return
         if depth:
             self._close_to(depth)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][1] is not None:
+        if (container := self._open[-1][1]) is not None:
             self._text.append(data)
+            if self._depths.get("a"):
+                self.containers[container].link_characters += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take `<![...>` for a comment, where the base class may fail on it."""
@@ -137,20 +166,15 @@ class _BlockParser(HTMLParser):
         super().close()
         self._close_to(1)
         self._end_block()
-        for node in reversed(self.containers[1:]):
-            parent = self.containers[node.parent]
-            parent.characters += 0 if node.is_apart else node.characters
-            parent.has_article |= node.has_article and not node.is_apart
-        for node in self.containers:
-            wraps_page = node.has_article and 2 * node.characters > self.containers[0].characters
-            node.is_apart |= node.is_doubtful and not wraps_page
 
     def _add_container(self, parent: int, tag: str, words: set[str]) -> int:
         kind, above = " ".join((tag, *sorted(words))), self.containers[parent]
         above.children[kind] += 1
         path = signed_hash(f"{above.path} {kind} {above.children[kind]}")
         is_apart = tag in _APART_TAGS or not words.isdisjoint(_APART_WORDS)
-        self.containers.append(Container(path, parent, is_apart, tag == "form" or bool(words & _DOUBTFUL_WORDS)))
+        is_doubtful = tag == "form" or not words.isdisjoint(_DOUBTFUL_WORDS)
+        in_article = above.in_article or tag == "article"
+        self.containers.append(Container(path, parent, is_apart, is_doubtful, in_article=in_article))
         return len(self.containers) - 1
 
     def _innermost(self, tags: tuple[str, ...]) -> int:
@@ -167,7 +191,9 @@ class _BlockParser(HTMLParser):
             tag = self._open[-1][0]
             if tag in _BLOCKS or tag in _CONTAINERS:
                 self._end_block()
-            self._depths[self._open.pop()[0]].pop()
+            self._open.pop()
+            if tag:
+                self._depths[tag].pop()
 
     def _end_block(self) -> None:
         container = self._open[-1][1]

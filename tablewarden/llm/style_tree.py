@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tablewarden.functions.columns import column_at
 from tablewarden.llm.columns import url_host, utf8
 from tablewarden.llm.html_blocks import parse_page, signed_hash
+from tablewarden.llm.pruning import Node, kept_nodes
 from tablewarden.llm.workers import arrow_function, text_function
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize
@@ -33,12 +34,8 @@ _BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "feature": pa.int64
 _PAGE = pa.struct({"layout": pa.int64(), "nodes": pa.list_(_NODE), "blocks": pa.list_(_BLOCK)})
 _DIGITS = re.compile("[0-9]+")
 
-# Each style of a node moves this much less of its importance over from its parts.
-_ATTENUATION = 0.9
 # Added to a node's pages, so that a text which two or three pages share doesn't yet count as a template.
 _PRIOR_PAGES = 8
-# A branch with this share of a page's informative text is never cut whole: it is the article, or wraps it.
-_MAIN_SHARE = 1 / 3
 
 
 def extract_main_text(
@@ -73,12 +70,12 @@ def _weighed_layouts(parsed: DataFrame) -> DataFrame:
     nodes = materialize(layouts).select("host", "layout", "pages", F.posexplode("nodes").alias("node", "fields"))
     nodes = nodes.select("host", "layout", "pages", "node", "fields.*")
     weighed = skew_join(nodes.drop("pages"), _style_tree(parsed, nodes), ["host", "path"])
-    fields = F.struct("node", "parent", "is_apart", "styles", "presentation", "content", "characters")
+    fields = F.struct("node", "parent", "is_apart", "pages", "styles", "presentation", "content", "characters")
     return weighed.groupBy("host", "layout").agg(F.sort_array(F.collect_list(fields)).alias("nodes"))
 
 
 def _style_tree(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per `host` and `path`: its `styles`, its two importances, and the `characters` that it holds on average."""
+    """Per `host` and `path`: its `pages` and `styles`, its two importances, and its mean `characters`."""
     pages, characters = F.col("pages"), F.col("characters")
     by_style = nodes.groupBy("host", "path", "style").agg(F.sum("pages").alias("pages"))
     presentation = by_style.groupBy("host", "path").agg(
@@ -100,6 +97,7 @@ def _style_tree(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     return presentation.join(content, ["host", "path"], "left").fillna(0).select(
         "host",
         "path",
+        "pages",
         "styles",
         F.round(F.col("style_entropy") / base, 9).alias("presentation"),
         F.round(1 - F.col("text_entropy") / base, 9).alias("content"),
@@ -124,34 +122,5 @@ def _page(html: str) -> tuple[int, list[tuple], list[tuple]]:
 
 
 def _kept_nodes(threshold: float, trust_markup: bool, layouts: pa.Array) -> pa.Array:
-    return pa.array([_pruned(layout.as_py(), threshold, trust_markup) for layout in layouts], pa.list_(pa.bool_()))
-
-
-def _pruned(nodes: list[dict], threshold: float, trust_markup: bool) -> list[bool]:
-    """Whether each node of a layout keeps the text that stands directly in it."""
-    is_apart = [trust_markup and node["is_apart"] for node in nodes]
-    # Even text that never varies weighs a little, so that a host whose pages are all alike keeps its article.
-    own_value = [node["characters"] * max(node["content"], 0.05) for node in nodes]
-    value, characters = own_value.copy(), [node["characters"] for node in nodes]
-    weighted = [node["characters"] * node["content"] for node in nodes]
-    parts, importance = [int(node["characters"] > 0) for node in nodes], [0.0] * len(nodes)
-    for number, node in reversed(list(enumerate(nodes))):
-        if is_apart[number] or not parts[number]:
-            continue
-        inherited = _ATTENUATION ** node["styles"] if parts[number] > 1 else 1.0
-        of_parts = weighted[number] / characters[number]
-        importance[number] = (1 - inherited) * node["presentation"] + inherited * of_parts
-        if (parent := node["parent"]) >= 0:
-            parts[parent] += 1
-            value[parent] += value[number]
-            characters[parent] += characters[number]
-            weighted[parent] += characters[number] * importance[number]
-
-    main_value, stays = _MAIN_SHARE * value[0], [True]
-    for number, node in enumerate(nodes[1:], 1):
-        matters = importance[number] >= threshold or value[number] >= main_value
-        stays.append(stays[node["parent"]] and matters and not is_apart[number])
-    return [
-        branch_stays and (node["content"] >= threshold or own >= main_value)
-        for node, branch_stays, own in zip(nodes, stays, own_value, strict=True)
-    ]
+    verdicts = (kept_nodes([Node(**node) for node in layout.as_py()], threshold, trust_markup) for layout in layouts)
+    return pa.array(list(verdicts), pa.list_(pa.bool_()))

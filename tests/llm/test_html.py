@@ -87,6 +87,22 @@ def test_markup_sets_apart_what_entropy_cannot(spark):
     assert [block[:12] for block in text.split("\n\n")] == ["Title", "First of all", "Second parag"]
 
 
+def test_lists_of_links_and_what_lies_outside_a_marked_article_go(spark):
+    text, links = prose(1, 40), "<ul><li><a href=1><b>One</a><li><a href=2>Two</a></ul>"
+    pages = [
+        ("http://a/", f"{links}<div><a name=top><p>{text}</div>"),
+        ("http://b/", f"<div><h1>Title</h1></div><article><p>{text}{links}</article><div>{prose(2, 30)}</div>"),
+    ]
+    assert texts_of(spark, pages) == [text, f"Title\n\n{text}\n\nOne\n\nTwo"]
+
+
+def test_an_article_that_is_often_copied_keeps_its_list(spark):
+    bodies = [f"{prose(0, 40)}<ul><li>Item</ul>"] * 20 + [prose(number, 40) for number in range(1, 41)]
+    pages = [("http://a/", f"<div>Menu</div><div>{body}</div>") for body in bodies]
+    texts = texts_of(spark, pages + [("http://all-alike/", html) for _, html in pages[:20]], trust_markup=False)
+    assert texts == [body.replace("<ul><li>", "\n\n").removesuffix("</ul>") for body in bodies + bodies[:20]]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     copy = ("http://copies.example/", f"<div>Menu</div><div><p>{prose(1, 40)}</div>")
     long_text = [prose(number, 50) for number in range(3000)]
