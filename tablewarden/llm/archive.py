@@ -45,8 +45,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
-    # Each task reduces its copies of a payload to one before the shuffle.
-    once = payloads.groupBy("digest").agg(F.first("payload").alias("payload"))
+    """Each task reduces its copies of a payload to one. Copies have to agree in their length and a second hash too."""
+    check = F.xxhash64(F.length("payload"), "payload")
+    collision = F.raise_error(F.concat(F.lit("Different payloads have the digest "), F.lower(F.hex("digest"))))
+    verified = F.when(F.min(check) == F.max(check), F.first("payload")).otherwise(collision)
+    once = payloads.groupBy("digest").agg(verified.alias("payload"))
     with releasing_shuffles(headers.sparkSession):
         once.write.parquet(f"{folder}/payloads", compression="zstd")
         headers.write.parquet(f"{folder}/headers", compression="zstd")

@@ -106,6 +106,13 @@ def test_an_altered_or_missing_payload_is_an_error(spark, folder, tmp_path, dama
         archive.read_archive(spark, str(tmp_path)).collect()
 
 
+def test_different_payloads_under_one_digest_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "strong_digest", lambda payload: F.substring(payload, 1, 1))
+    records = frame(spark, warc.RECORD_SCHEMA, [(b"header", b"one", True), (b"header", b"other", True)])
+    with pytest.raises(Exception, match="Different payloads have the digest 6f"):
+        archive.archive_records(records, str(tmp_path / "archive"))
+
+
 def test_a_cut_file_is_an_error_that_names_it(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("resource", b"content")[:-6])
     with pytest.raises(Exception, match=r"Damaged WARC file .*cut\.warc"):
