@@ -107,8 +107,12 @@ def _sorted_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
 def _find_runs(texts: pa.RecordBatch, length: int, width: int) -> Batches:
     found = []
     for chunk in text_chunks(texts["content"], _HASHED_BYTES):
-        runs = anchor_runs(texts["content"][chunk], length, width)._asdict()
-        found.append(pa.record_batch({"key": texts["key"][chunk].take(runs.pop("text")), **runs}))
+        contents = texts["content"][chunk]
+        # A longer text is alone in its chunk, and is taken in overlapping parts.
+        for shift in range(0, pc.max(pc.binary_length(contents)).as_py() - length + 1, _HASHED_BYTES):
+            runs = anchor_runs(pc.binary_slice(contents, shift, shift + _HASHED_BYTES + length - 1), length, width)
+            columns = runs._replace(start=runs.start + shift)._asdict()
+            found.append(pa.record_batch({"key": texts["key"][chunk].take(columns.pop("text")), **columns}))
     yield pa.concat_batches(found)
 
 

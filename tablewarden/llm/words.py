@@ -11,11 +11,12 @@ import pyarrow as pa
 
 from tablewarden.llm.arrays import MULTIPLIER, joined_bytes, offsets_of, scrambled, true_runs
 
-_SEPARATOR, _DIGIT, _MARK, _LETTER, _IDEOGRAPH = range(5)
+_SEPARATOR, _MARK, _LETTER, _IDEOGRAPH = range(4)
 # No letter lies beyond the first four planes of Unicode.
 _CODE_POINTS = 0x40000
 # Kana and Han, which are written without spaces: each character counts as a word.
 _IDEOGRAPH_BLOCKS = [(0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000)]
+_USUAL_LENGTH = 2**20
 
 
 class SpacedWords(NamedTuple):
@@ -63,29 +64,33 @@ def letter_words(texts: pa.Array, digits: bool = False) -> LetterWords:
         letters_before = offsets_of(kinds >= _LETTER)
         has_letter = letters_before[ends] > letters_before[starts]
         starts, ends = starts[has_letter], ends[has_letter]
-    hashes = scrambled(stretch_hashes(characters, starts, ends))
+    hashes = scrambled(_stretch_hashes(characters, starts, ends))
     return LetterWords(characters, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
-def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The Karp-Rabin hash of each `values[start:end]`: a polynomial modulo 2**64, from one running sum."""
-    powers, inverse_powers = _powers(len(values).bit_length())
+    powers, inverse_powers = _usual_powers() if len(values) <= _USUAL_LENGTH else _powers(len(values))
     running = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], out=running[1:])
     return (running[ends] - running[starts]) * inverse_powers[starts]
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, ...]:
+def _usual_powers() -> tuple[np.ndarray, ...]:
+    return _powers(_USUAL_LENGTH)
+
+
+def _powers(length: int) -> tuple[np.ndarray, ...]:
     bases = int(MULTIPLIER), pow(int(MULTIPLIER), -1, 2**64)
-    return tuple(np.cumprod(np.full(2**bits, base, np.uint64)) for base in bases)
+    return tuple(np.cumprod(np.full(length, base, np.uint64)) for base in bases)
 
 
 @cache
 def _character_tables(digits: bool) -> tuple[np.ndarray, np.ndarray]:
     """The kind and the lower-case form of each code point."""
     characters = list(map(chr, range(_CODE_POINTS)))
-    by_category = {"L": _LETTER, "M": _MARK, "N": _LETTER if digits else _DIGIT}
+    by_category = {"L": _LETTER, "M": _MARK, "N": _LETTER if digits else _SEPARATOR}
     kinds = np.array([by_category.get(unicodedata.category(char)[0], _SEPARATOR) for char in characters], np.uint8)
     for start, end in _IDEOGRAPH_BLOCKS:
         kinds[start:end][kinds[start:end] == _LETTER] = _IDEOGRAPH

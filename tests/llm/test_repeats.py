@@ -59,6 +59,7 @@ def test_repeats_at_the_limit_inside_texts_and_in_odd_rows(spark):
         halves[300:],
         prose(5, 30_000) + prose(6, 70) + prose(7, 500),
         prose(6, 70),
+        prose(5, 30_000).encode()[2**16 - 300 : 2**16 + 500].decode(errors="ignore"),
     ]
     rows = [*enumerate(texts), (None, prose(8, 90)), (None, prose(9, 90)), (50, prose(10, 90)), (50, prose(10, 90))]
     documents = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "removed", "Kept")
