@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import io
 import math
+import os
+import re
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -28,17 +31,18 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in Python workers, whether or not it is installed on their machines."""
-    if spark.sparkContext in _supplied:
+    """Make this library importable in Python workers, unless it came in a zip that Spark hands out already."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    if context in _supplied or not package.is_dir():
         return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as bundle:
-        for path in sorted(package.rglob("*.py")):
-            bundle.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    folder, name = new_folder(spark, "code"), f"{package.name}_for_workers.zip"
-    Files(spark, folder).publish(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
-    _supplied.add(spark.sparkContext)
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        paths = filter(None, [context.environment.get("PYTHONPATH"), str(package.parent)])
+        context.environment["PYTHONPATH"] = os.pathsep.join(paths)
+    else:
+        folder, name = new_folder(spark, "code"), f"{package.name}_{uuid.uuid4().hex[:8]}.zip"
+        Files(spark, folder).publish(name, _zipped(package))
+        context.addPyFile(f"{folder}/{name}")
+    _supplied.add(context)
 
 
 def arrow_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -94,6 +98,14 @@ def broadcast_blocks(rows: DataFrame, size: Column, block_size: int) -> Iterator
         yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)) == block).distinct().collect()
 
 
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as bundle:
+        for path in sorted(package.rglob("*.py")):
+            bundle.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
+    return content.getvalue()
+
+
 def _whole_groups(batches: Batches, key: str) -> Batches:
     held: list[pa.RecordBatch] = []
     for batch in batches:
