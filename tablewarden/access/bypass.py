@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.access.grants import grants_of, issued_grants
-from tablewarden.access.nesting import users_of
+from tablewarden.access.nesting import members_of
 from tablewarden.access.views import masks
 from tablewarden.audit.events import each_once, succeeded, table_requests
 from tablewarden.customers.masking import PERSONAL_COLUMNS
@@ -32,7 +32,8 @@ def ways_around_masking(
     exposed = columns.groupBy("table_name").agg(F.count("*").alias("exposed_columns"))
     selects = grants_of(issued_grants(grant_log), ["SELECT"]).selectExpr("securable AS table_name", "principal")
     openings = materialize(skew_join(selects, exposed, "table_name").distinct())
-    holders = skew_join(users_of(openings, group_members), analysts.where("is_masked"), "email", "semi")
+    members = members_of(openings, group_members).withColumnRenamed("member", "email")
+    holders = skew_join(members, analysts.where("is_masked"), "email", "semi")
     ways = fan_out_join(holders, openings, "principal").select("email", "table_name", "exposed_columns").distinct()
     requests = each_once(table_requests(audit_events).where(succeeded()), "email", "table_name")
     counts = requests.groupBy("email", "table_name").agg(F.count("*").alias("requests"))

@@ -35,10 +35,9 @@ MEMBERSHIPS = "group_members"
 
 _MEMBERSHIP_SCOPES = {"is_member": "workspace", "is_account_group_member": "account"}
 _OWN_GROUPS = "_tablewarden_own_groups"
-_MEMBERSHIP_FUNCTION = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION {{function}}(wanted STRING) RETURNS BOOLEAN
-RETURN EXISTS (SELECT 1 FROM {_OWN_GROUPS} WHERE group_scope = '{{scope}}' AND group_name = wanted)
-"""
+_IS_IN_GROUP = f"EXISTS (SELECT 1 FROM {_OWN_GROUPS} WHERE group_scope = '{{scope}}' AND group_name = {{group}})"
+_LITERAL = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+_LITERAL_OR_FIXED_TEST = re.compile(rf"(?i){_LITERAL}|--.*|\b({'|'.join(_MEMBERSHIP_SCOPES)})\(\s*({_LITERAL})\s*\)")
 _own_groups_lock = threading.Lock()
 
 
@@ -93,8 +92,9 @@ def sql_as(spark: SparkSession, reader: str | None, text: str, sources: Mapping[
         own_groups.createOrReplaceTempView(_OWN_GROUPS)
         try:
             for function in asked:
-                spark.sql(_MEMBERSHIP_FUNCTION.format(function=function, scope=_MEMBERSHIP_SCOPES[function]))
-            return spark.sql(query, {"reader": reader}, **rows)
+                test = _IS_IN_GROUP.format(scope=_MEMBERSHIP_SCOPES[function], group="wanted")
+                spark.sql(f"CREATE OR REPLACE TEMP FUNCTION {function}(wanted STRING) RETURNS BOOLEAN RETURN {test}")
+            return spark.sql(_LITERAL_OR_FIXED_TEST.sub(_asked_once, query), {"reader": reader}, **rows)
         finally:
             spark.catalog.dropTempView(_OWN_GROUPS)
 
@@ -105,6 +105,12 @@ def current_rows(spark: SparkSession, source: Source) -> DataFrame:
     return source.read() if isinstance(source, StoredTable) else source
 
 
+def _asked_once(match: re.Match) -> str:
+    """A test of a fixed name as a subquery. Through the function, Spark would try it for every row in a nested loop."""
+    function, group = match.groups()
+    return f"({_IS_IN_GROUP.format(scope=_MEMBERSHIP_SCOPES[function.lower()], group=group)})" if function else match[0]
+
+
 def _rows_for(spark: SparkSession, source: Source | OwnRows, reader: str) -> DataFrame:
     """A reader's own rows are measured at each read, so that Spark broadcasts them exactly when they are few."""
     if isinstance(source, OwnRows):

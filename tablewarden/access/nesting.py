@@ -35,20 +35,24 @@ def staffed_principals(group_members: DataFrame) -> DataFrame:
     return reachable(between_groups, their_groups).select("node").union(users).distinct().toDF("principal")
 
 
-def users_of(principals: DataFrame, group_members: DataFrame) -> DataFrame:
-    """Each `principal` with every `email` that is it or is in it, through groups of any depth, and that `depth`."""
+def members_of(principals: DataFrame, group_members: DataFrame) -> DataFrame:
+    """Each `principal` with every `member` that is it or is in it, through groups of any depth, and that `depth`."""
     links, between_groups = _links(group_members)
     inside = distances(reverse(between_groups), principals.select(F.col("principal").alias("origin")).distinct())
-    members = fan_out_join(links.toDF("email", "node"), inside, "node").selectExpr("email", "origin", "depth + 1")
+    members = fan_out_join(links.toDF("member", "node"), inside, "node").selectExpr("member", "origin", "depth + 1")
     return (
-        inside.selectExpr("node AS email", "origin AS principal", "depth")
+        inside.selectExpr("node AS member", "origin AS principal", "depth")
         .union(members)
-        .where(is_user(F.col("email")))
-        .groupBy("email", "principal")
+        .groupBy("member", "principal")
         .agg(F.min("depth").alias("depth"))
     )
 
 
+def users_of(principals: DataFrame, group_members: DataFrame) -> DataFrame:
+    """The `members_of` some principals that are users, by their `email`."""
+    return members_of(principals, group_members).withColumnRenamed("member", "email").where(is_user(F.col("email")))
+
+
 def access_routes(grants: DataFrame, group_members: DataFrame) -> DataFrame:
     """Which users hold some grants, given as distinct rows of `principal` and `privilege`, and why.
 
