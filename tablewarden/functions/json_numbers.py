@@ -30,27 +30,24 @@ def has_fragile_number(text: Column) -> Column:
 
 
 def with_exact_text(rows: DataFrame, record: str, text: Column, fields: T.StructType) -> DataFrame:
-    """Mend the struct column `record`, parsed from `text`: numbers in the text of `fields` read as written."""
+    """Mend the column `record`, parsed from `text` as `fields`, so that numbers in its texts read as written."""
     in_quotes = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"<{_MARK}$2>"')
     reparsed = F.when(has_fragile_number(text), F.from_json(in_quotes, fields, STRICT_JSON))
-    mended = _mended(F.col(record), F.col("_reparsed"), fields)
+    mended = F.expr(_mended(quoted(record), "_reparsed", fields))
     return rows.withColumn("_reparsed", reparsed).withColumn(record, mended).drop("_reparsed")
 
 
-def _mended(plain: Column, reparsed: Column, value_type: T.DataType) -> Column:
-    if isinstance(value_type, T.StructType):
-        result = plain
-        for field in value_type:
-            if isinstance(field.dataType, T.StructType | T.StringType | T.MapType):
-                value = _mended(plain[field.name], reparsed[field.name], field.dataType)
-                result = result.withField(quoted(field.name), value)
-        return F.when(reparsed.isNull(), plain).otherwise(result)
-    if isinstance(value_type, T.MapType):
-        if value_type.valueType != T.StringType():
-            return plain
-        return F.transform_values(reparsed, lambda _, value: _unquoted(value))
-    return _unquoted(reparsed)
-
-
-def _unquoted(text: Column) -> Column:
-    return F.regexp_replace(text, f'"?<{_MARK}([^>]*)>"?', "$1")
+def _mended(plain: str, reparsed: str, value_type: T.DataType) -> str | None:
+    """SQL for a value with its texts taken from the second parse. None if it holds no text."""
+    if value_type == T.StringType():
+        return f"""regexp_replace({reparsed}, '"?<{_MARK}([^>]*)>"?', '$1')"""
+    if isinstance(value_type, T.MapType) and value_type.valueType == T.StringType():
+        return f"transform_values({reparsed}, (key, value) -> {_mended('value', 'value', value_type.valueType)})"
+    if not isinstance(value_type, T.StructType):
+        return None
+    parts = []
+    for field in value_type:
+        name = quoted(field.name)
+        value = _mended(f"{plain}.{name}", f"{reparsed}.{name}", field.dataType) or f"{plain}.{name}"
+        parts.append(f"{value} AS {name}")
+    return f"if({reparsed} IS NULL OR {plain} IS NULL, {plain}, struct({', '.join(parts)}))"

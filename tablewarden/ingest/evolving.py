@@ -25,7 +25,6 @@ from tablewarden.ingest.lines import NOT_AN_OBJECT, is_blank, parsed_once, rejec
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import sized
 from tablewarden.session import session_settings
-from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import PERIOD_COLUMN, WRITE_COLUMN, Batch
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.runner import run_batches
@@ -39,6 +38,7 @@ OWN_COLUMNS = (SOURCE_FILE, INGEST_BATCH, RESCUED_LINE)
 
 # A delivered field with one of these names gets no column, because the table or Spark gives the name a meaning.
 _RESERVED_NAMES = (*OWN_COLUMNS, WRITE_COLUMN, PERIOD_COLUMN, "_metadata", "_corrupt_record")
+_SIGHTING_ID = "xxhash64(path, kind)"
 
 
 class EvolvingTable:
@@ -65,10 +65,12 @@ class EvolvingTable:
 
         objects = shaped.where(is_object)
         schema, unfit_shapes = _adapt(_field_schema(self.table.schema()), objects, line_count)
+        maps = T.StructType([schema[name] for name in _maps(schema)])
         parsed = skew_join(objects, unfit_shapes, "shape", "left")
         parsed = parsed.withColumn("record", F.from_json(text, schema, STRICT_JSON))
-        rows = with_exact_text(parsed, "record", text, T.StructType([schema[name] for name in _maps(schema)])).select(
-            "record.*",
+        parsed = parsed.withColumn("maps", F.struct(*(column_at("record", name) for name in maps.names)))
+        rows = with_exact_text(parsed, "maps", text, maps).select(
+            *(column_at("maps" if name in maps.names else "record", name) for name in schema.names),
             F.col("file_path").alias(SOURCE_FILE),
             F.lit(self.table.version() + 1).cast("bigint").alias(INGEST_BATCH),
             F.when(F.col("is_unfit") | has_fragile_number(text), text).alias(RESCUED_LINE),
@@ -159,15 +161,15 @@ def _adapt(known: T.StructType, objects: DataFrame, line_count: int) -> tuple[T.
     examples = objects.groupBy("shape").agg(F.count("*").alias("lines"), F.first("line_text").alias("value"))
     with session_settings(objects.sparkSession, REPEATED_NAMES_ALLOWED):
         census = count_fields(examples.withColumn("value", F.parse_json("value")), _maps(known), bounded=True)
-    totals = census.groupBy("path", "kind").agg(F.sum("lines").alias("lines")).orderBy(F.desc("lines"), "path", "kind")
-    frequent = totals.take(4 * len(leaf_paths(known)) + MANY_COLUMNS)
+    totals = census.groupBy("path", "kind").agg(F.sum("lines").alias("lines"), F.expr(_SIGHTING_ID).alias("id"))
+    frequent = totals.orderBy(F.desc("lines"), "path", "kind").take(4 * len(leaf_paths(known)) + MANY_COLUMNS)
     shares = {Sighting(tuple(row.path), row.kind): row.lines / line_count for row in frequent}
     schema = widened(known, shares, _RESERVED_NAMES)
     if added := sorted(set(leaf_paths(schema)) - set(leaf_paths(known))):
         _log.info("New columns: %s", ", ".join(map(".".join, added)))
-    held = [sighting for sighting in shares if fits(schema, sighting)]
-    fitting = F.broadcast(literal_rows(objects.sparkSession, held, "path array<string>, kind string"))
-    unfit_shapes = census.join(fitting, ["path", "kind"], "anti").select("shape").distinct()
+    fitting = [row.id for row, sighting in zip(frequent, shares, strict=True) if fits(schema, sighting)]
+    unfit = census.where(f"{_SIGHTING_ID} NOT IN ({', '.join(map(str, fitting))})") if fitting else census
+    unfit_shapes = unfit.select("shape").distinct()
     return schema, sized(unfit_shapes.withColumn("is_unfit", F.lit(True)))
 
 

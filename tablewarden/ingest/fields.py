@@ -64,12 +64,12 @@ def count_fields(objects: DataFrame, whole: Collection[str] = (), bounded: bool
     groups, path = [name for name in objects.columns if name != "value"], F.col("path")
     is_whole = F.coalesce(F.get(path, 0).isin(list(whole)), F.lit(False))
     fields = objects.withColumns({"path": F.array().cast("array<string>"), "sprawls": F.lit(False)})
-    fields = _enter_objects(fields, is_whole, bounded).where((F.size(path) > 0) | F.col("sprawls"))
+    fields = _enter_objects(fields, groups, is_whole, bounded).where((F.size(path) > 0) | F.col("sprawls"))
     is_unopened = (F.col("kind") == OBJECT) & ~is_whole
     counts = []
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            fields = _enter_objects(fields, is_whole, bounded)
+            fields = _enter_objects(fields, groups, is_whole, bounded)
         leaves = fields.withColumn("kind", F.when(F.col("sprawls"), SPRAWLING).otherwise(kind_of(F.col("value"))))
         found, unopened = materialize_and_measure(
             leaves.groupBy(*groups, "path", "kind").agg(F.count("*").alias("rows")), F.count_if(is_unopened)
@@ -121,20 +121,19 @@ def leaf_paths(schema: T.StructType) -> list[tuple[str, ...]]:
     ]
 
 
-def _enter_objects(fields: DataFrame, is_whole: Column, bounded: bool) -> DataFrame:
+def _enter_objects(fields: DataFrame, groups: list[str], is_whole: Column, bounded: bool) -> DataFrame:
     """Replace each row that holds a non-empty object by one row per member, or note that it `sprawls`."""
-    fields = fields.withColumn("members", F.when(~is_whole & ~F.col("sprawls"), members(F.col("value"))))
-    if bounded:
-        allowed = F.when(F.size("path") < MAX_NESTING, MAX_MEMBERS).otherwise(0)
-        fields = fields.withColumn("sprawls", F.col("sprawls") | (F.size("members") > allowed).eqNullSafe(True))
-    opened = fields.select("*", F.explode_outer(F.when(~F.col("sprawls"), F.col("members"))).alias("name", "member"))
-    is_leaf = F.col("name").isNull()
-    return opened.withColumns(
-        {
-            "path": F.when(is_leaf, F.col("path")).otherwise(F.concat("path", F.array("name"))),
-            "value": F.when(is_leaf, F.col("value")).otherwise(F.col("member")),
-        }
-    ).drop("members", "name", "member")
+    exceeds = f"(size(members) > if(size(path) < {MAX_NESTING}, {MAX_MEMBERS}, 0)) <=> true" if bounded else "false"
+    return (
+        fields.select("*", F.when(~is_whole & ~F.col("sprawls"), members(F.col("value"))).alias("members"))
+        .selectExpr("*", f"explode_outer(if({exceeds}, NULL, members)) AS (name, member)")
+        .selectExpr(
+            *groups,
+            "if(name IS NULL, path, array_append(path, name)) AS path",
+            "if(name IS NULL, value, member) AS value",
+            f"sprawls OR {exceeds} AS sprawls",
+        )
+    )
 
 
 def _add_column(struct: T.StructType, path: Sequence[str], column_type: T.DataType) -> bool:
