@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.graph.branching import branching
 from tablewarden.operators.joins import fan_out_join, prepare_fan_out
+from tablewarden.plans.size import is_tiny
 from tablewarden.scratch import materialize, materialize_and_measure, reusable
 
 _log = logging.getLogger(__name__)
@@ -36,10 +37,13 @@ def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate
     waits until the search has itself cost about as much.
     """
     steps = reusable(edges).selectExpr("src", "dst", "1 AS length")
-    take_step, step_length = _stepping(steps), 1
+    # Where all rows at a node compete, there are never more of them than nodes, whatever the shape of the graph.
+    one_per_node = set(reached.columns) <= {"node", "depth", "label"}
+    take_step, step_length = _stepping(steps, one_per_node), 1
+    keep_best = partial(_best_rows, best=best, unshuffled=one_per_node and is_tiny(steps, reached))
     arrived, stored = reached, []
     while True:
-        improved = _one_pass(reached, arrived.where(F.col("depth") == depth), take_step, best)
+        improved = _one_pass(reached, arrived.where(F.col("depth") == depth), take_step, keep_best)
         new = improved.where(F.col("depth") > depth) if stored else improved
         arrived, deepest = materialize_and_measure(new, F.max("depth"))
         if deepest is not None or not stored:
@@ -49,30 +53,31 @@ def propagate(reached: DataFrame, depth: int, edges: DataFrame, best: Aggregate
         if deepest != depth:
             # A later pass can't find a shorter path, but it can find a longer one or a better label.
             is_final = len(stored) == 1 or (best is F.min and "label" not in reached.columns)
-            return reached if is_final else _best_rows(reached, best)
+            return reached if is_final else keep_best(reached)
         _log.info("The search has reached depth %d and goes on", depth)
         if depth >= _DEEP and step_length < _LONGEST_STEP and branching(steps) <= depth / _HOPS_PER_PASS:
             steps = _doubled(steps, best)
-            take_step, step_length = _stepping(steps), 2 * step_length
+            take_step, step_length = _stepping(steps, one_per_node), 2 * step_length
 
 
-def _stepping(steps: DataFrame) -> Move:
+def _stepping(steps: DataFrame, one_per_node: bool) -> Move:
     """The function that moves rows from their node along every step that leaves it."""
-    join = prepare_fan_out(steps.withColumnRenamed("src", "node"), "node")
+    join = prepare_fan_out(steps.withColumnRenamed("src", "node"), "node", unique_left_keys=one_per_node)
     arrival = {"node": "dst AS node", "depth": "depth + length AS depth"}
     return lambda rows: join(rows).selectExpr(*(arrival.get(name, name) for name in rows.columns))
 
 
-def _one_pass(reached: DataFrame, frontier: DataFrame, take_step: Move, best: Aggregate) -> DataFrame:
+def _one_pass(reached: DataFrame, frontier: DataFrame, take_step: Move, keep_best: Move) -> DataFrame:
     """Move the frontier several hops on. All that was reached before is shuffled in the last hop only."""
     found = frontier
     for hop in range(1, _HOPS_PER_PASS + 1):
         known = reached if hop == _HOPS_PER_PASS else frontier
-        found = _best_rows(known.unionByName(take_step(found)), best)
+        found = keep_best(known.unionByName(take_step(found)))
     return found
 
 
-def _best_rows(rows: DataFrame, best: Aggregate) -> DataFrame:
+def _best_rows(rows: DataFrame, best: Aggregate, unshuffled: bool) -> DataFrame:
+    rows = rows.coalesce(1) if unshuffled else rows
     groups = rows.groupBy([name for name in rows.columns if name not in ("label", "depth")])
     if "label" not in rows.columns:
         return groups.agg(best("depth").alias("depth"))

@@ -58,16 +58,17 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     return _salted_join(left, right, keys, "inner")
 
 
-def prepare_fan_out(right: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def prepare_fan_out(right: DataFrame, key: str, unique_left_keys: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A fan-out join with `right` for a loop to apply many times, without counting each new left side.
 
     The rows of a frequent key are cut into slices of bounded size once. A left row goes to each slice of its key,
     so it still meets all its partners, and a task's output is bounded by its input, which Spark does see. Where
-    `right` is broadcast and has such a key, the left rows are dealt over all tasks instead, however few they are.
+    `right` is broadcast and has such a key, the left rows are dealt over all tasks instead, however few they are,
+    unless they have `unique_left_keys` and so can't give more rows than `right` has.
     """
     needed = F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices")
     if fits_broadcast(right):
-        if right.coalesce(1).groupBy(key).agg(needed).where("_slices > 1").isEmpty():
+        if unique_left_keys or right.coalesce(1).groupBy(key).agg(needed).where("_slices > 1").isEmpty():
             return lambda left: left.join(F.broadcast(right), key)
         tasks = shuffle_partitions(right.sparkSession)
         return lambda left: left.repartition(tasks, *left.columns).join(F.broadcast(right), key)

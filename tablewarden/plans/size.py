@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tablewarden.plans.tree import analyzed_plan, items
 
 _ROW_BY_ROW = {"Project", "Filter", "Generate", "SubqueryAlias", "View"}
+_SMALLEST_PARTITION_BYTES = 2**20
 
 
 def input_bytes(query: DataFrame) -> int:
@@ -20,6 +21,11 @@ def fits_broadcast(query: DataFrame) -> bool:
     return int(query._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def is_tiny(*queries: DataFrame) -> bool:
+    """Whether adaptive execution would give all these rows to one task anyway, so that a shuffle only adds a job."""
+    return all(map(fits_broadcast, queries)) and sum(map(input_bytes, queries)) <= _SMALLEST_PARTITION_BYTES
+
+
 def is_scan(query: DataFrame) -> bool:
     """Whether `query` works on stored rows one by one, so that reading it again takes no shuffle."""
     node = analyzed_plan(query)
