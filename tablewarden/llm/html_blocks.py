@@ -171,6 +171,9 @@ class _BlockParser(HTMLParser):
         kind, above = " ".join((tag, *sorted(words))), self.containers[parent]
         above.children[kind] += 1
         path = signed_hash(f"{above.path} {kind} {above.children[kind]}")
+        if above.in_article:
+            # The header of an article holds its headline, and not the site's.
+            tag, words = "div" if tag == "header" else tag, words - {"header"}
         is_apart = tag in _APART_TAGS or not words.isdisjoint(_APART_WORDS)
         is_doubtful = tag == "form" or not words.isdisjoint(_DOUBTFUL_WORDS)
         in_article = above.in_article or tag == "article"

@@ -78,7 +78,7 @@ def test_markup_sets_apart_what_entropy_cannot(spark):
     html = """
         <form><div class="layout has-sidebar">
         <header>Site</header><nav>Menu</nav><div id="cookieNotice">Cookies</div><div role="navigation">More</div>
-        <article><h1>Title</h1><p class="lead">First of all</p><div class="ad">Buy</div>
+        <article><header><h1>Title</h1></header><p class="lead">First of all</p><div class="ad">Buy</div>
         <p>Second paragraph, which is longer than all the rest of this page taken together</p></article>
         <section class="comments"><article>A reader's comment, which may well be longer than the article that it is
         about, and which differs from page to page just as much</article></section>
