@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tablewarden.llm.arrays import offsets_of, owners, ranges
-from tablewarden.llm.columns import utf8
+from tablewarden.llm.columns import content_key, utf8
 from tablewarden.llm.components import component_roots
 from tablewarden.llm.hamming import spanning_links
 from tablewarden.llm.words import spaced_words
@@ -57,13 +57,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the `near_duplicate_groups`: that with the smallest id, null last."""
     rows = reusable(rows)
-    member = F.struct(F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text).alias("text"))
+    key = content_key(F.concat(F.to_json(F.struct(id_column)).cast("binary"), utf8(text))).alias("key")
+    member = F.struct(F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), key)
     value = fingerprint(rows.sparkSession, text, shingle_words)
     members = materialize(rows.select(member.alias("member"), value.alias("value")))
-    kept = _first_members(members, max_distance).where("is_root").select(F.col("first").alias("member"))
+    kept = materialize(_first_members(members, max_distance).where("is_root").select("first.key"))
     # Repeated rows shrink to one before the shuffle, which then serves the join as well.
-    distinct = rows.select(member.alias("member"), F.struct("*").alias("row")).dropDuplicates(["member"])
-    return distinct.join(materialize(kept), "member", "semi").select("row.*")
+    distinct = rows.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return distinct.join(kept, "key", "semi").select("row.*")
 
 
 def _first_members(members: DataFrame, max_distance: int) -> DataFrame:
