@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.draws import DEFAULT_SEED
-from tablewarden.llm.columns import look_up, uniform
+from tablewarden.llm.columns import look_up, uniform, unused_name
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize, reusable
 
@@ -47,35 +47,55 @@ def with_copies(
     Null is a source like any other, and a null size is 0. A source whose weight is missing, null or not positive
     gets nothing, and weights given twice add up. If the caps can't hold the budget, every source is at its cap.
     """
-    if share < 0 or max_epochs < 0:
-        raise ValueError("The share and the maximum of epochs can't be negative")
-    rows = reusable(rows)
-    key, draw = F.struct(F.col(source).alias("source")), uniform(seed, identity)
-    size = F.coalesce(size.cast("long"), F.lit(0))
-    documents = materialize(rows.select(key.alias("key"), draw.alias("draw"), size.alias("size")))
-    targets = materialize(_targets(documents, weights, share, max_epochs))
-    plan = materialize(targets.join(_cutoffs(documents, targets), "key", "left"))
+    rows, draw = reusable(rows), uniform(seed, identity)
 
-    def outputs(of_source: Column) -> dict[str, Column]:
-        once_more = F.coalesce(draw <= of_source["cutoff"], F.lit(False)).cast("int")
-        copies = of_source["whole_epochs"] + once_more
-        return {"source_size": of_source["source_size"], "target": of_source["target"], "copies": copies}
+    def outputs(plan: Column) -> dict[str, Column]:
+        return {"source_size": plan["source_size"], "target": plan["target"], "copies": _copies(plan, draw)}
 
-    return look_up(rows, key, plan, outputs)
+    return look_up(rows, _key(source), _plans(rows, weights, size, draw, source, share, max_epochs), outputs)
 
 
 def mix_sources(
-    rows: DataFrame, weights: DataFrame, size: Column, identity: Column, source: str = "source", **options
+    rows: DataFrame,
+    weights: DataFrame,
+    size: Column,
+    identity: Column,
+    source: str = "source",
+    share: float = 1.0,
+    max_epochs: float = 3.0,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The mix itself: each of `rows`, unchanged, as often as `with_copies` decides."""
-    packed = rows.select(F.struct("*"), source, size, identity).toDF("row", "source", "size", "identity")
-    planned = with_copies(packed, weights, F.col("size"), F.col("identity"), **options)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")
+    """The mix itself: each of `rows`, unchanged, as often as `with_copies` says."""
+    rows, draw, epoch = reusable(rows), uniform(seed, identity), unused_name(rows, "epoch")
+    plans = _plans(rows, weights, size, draw, source, share, max_epochs)
+    counted = look_up(rows, _key(source), plans, lambda plan: {epoch: _copies(plan, draw)})
+    return counted.withColumn(epoch, F.explode(F.array_repeat(F.lit(True), F.col(epoch)))).drop(epoch)
+
+
+def _key(source: str) -> Column:
+    """Inside a struct, null equals null in a join."""
+    return F.struct(F.col(source).alias("source")).alias("key")
+
+
+def _copies(plan: Column, draw: Column) -> Column:
+    return plan["whole_epochs"] + F.coalesce(draw <= plan["cutoff"], F.lit(False)).cast("int")
+
+
+def _plans(
+    rows: DataFrame, weights: DataFrame, size: Column, draw: Column, source: str, share: float, max_epochs: float
+) -> DataFrame:
+    """For each source, its `target`, its `whole_epochs`, and the `cutoff` of its partial one."""
+    if share < 0 or max_epochs < 0:
+        raise ValueError("The share and the maximum of epochs can't be negative")
+    size = F.coalesce(size.cast("long"), F.lit(0))
+    documents = materialize(rows.select(_key(source), draw.alias("draw"), size.alias("size")))
+    targets = materialize(_targets(documents, weights, share, max_epochs))
+    return materialize(targets.join(_cutoffs(documents, targets), "key", "left"))
 
 
 def _targets(documents: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """For each source, its target as `whole_epochs` and a `remainder`."""
-    positive = weights.where(F.col("weight") > 0).groupBy(F.struct("source").alias("key"))
+    positive = weights.where(F.col("weight") > 0).groupBy(_key("source"))
     sizes = documents.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     sources = sizes.join(positive.agg(F.sum("weight").cast("double").alias("weight")), "key", "left")
     sources = materialize(sources.fillna({"weight": 0.0}).withColumn("cap", F.col("source_size") * float(max_epochs)))

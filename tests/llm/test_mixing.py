@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.columns import word_count
 from tablewarden.llm.mixing import cycled_weights, mix_sources, with_copies
+from tablewarden.scratch import materialize
 from tests.helpers import assert_same_rows, frame, plan_of, plans_of_writes
 from tests.llm.helpers import assert_clashing_columns_survive, in_id_order, texts_frame, with_clashing_columns
 from tests.llm.plain import ODD_TEXTS, words_of
@@ -69,6 +70,12 @@ def test_the_mix_repeats_rows_unchanged(spark):
     assert_clashing_columns_survive(mix.collect())
 
 
+def test_sizes_are_computed_for_the_plan_only(spark):
+    rows = materialize(frame(spark, "source string, text string", [("a", "one two")]))
+    mix = mix_sources(rows, frame(spark, WEIGHTS, [("a", 1.0)]), word_count("text"), F.col("text"))
+    assert "regexp" not in plan_of(mix)
+
+
 def test_words_are_counted_in_odd_texts(spark):
     texts = [*ODD_TEXTS, "long " * 500_000]
     counted = in_id_order(texts_frame(spark, texts).select("doc_id", word_count("text").alias("words")))
