@@ -1,13 +1,14 @@
-"""Gap-free row numbers without a global sort."""
+"""Gap-free row numbers that no single task has to hand out."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewarden.scratch import materialize
 from tablewarden.session import shuffle_partitions
 from tablewarden.sources.literals import literal_rows
 
@@ -27,3 +28,18 @@ def with_row_numbers(rows: DataFrame, name: str, identity: Sequence[str]) -> Dat
     offsets = literal_rows(rows.sparkSession, rows_before, "_bucket int, _offset bigint")
     number = F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity))
     return bucketed.join(F.broadcast(offsets), "_bucket").select(*rows.columns, number.alias(name))
+
+
+def with_ranks(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number the rows from 1 in the given order. Rows that tie get consecutive numbers in any order.
+
+    Each task sorts and numbers one range of rows. Its numbers are stored, so they hold when an executor is lost.
+    Only the sizes of the ranges, one per shuffle partition, meet in one place.
+    """
+    place = F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("serial")
+    placed = materialize(rows.orderBy(*order).select(F.struct("*").alias("row"), *place))
+    ranges = sorted(placed.groupBy("range").agg(F.min("serial").alias("first"), F.count("*").alias("rows")).collect())
+    first_ranks = accumulate((one.rows for one in ranges), initial=1)
+    shifts = [(one.range, rank - one.first) for one, rank in zip(ranges, first_ranks, strict=False)]
+    shifted = placed.join(F.broadcast(literal_rows(rows.sparkSession, shifts, "range int, shift bigint")), "range")
+    return shifted.select("row.*", (F.col("serial") + F.col("shift")).alias(name))

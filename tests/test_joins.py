@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tablewarden.operators import joins
 from tablewarden.operators.folders import join_covering_folders
 from tablewarden.operators.joins import fan_out_join, prepare_fan_out, skew_join
-from tablewarden.operators.numbering import with_row_numbers
+from tablewarden.operators.numbering import with_ranks, with_row_numbers
 from tablewarden.scratch import materialize, sized
 from tablewarden.session import session_settings
-from tests.helpers import assert_same_rows, frame, plan_of
+from tests.helpers import assert_same_rows, frame, plan_of, plans_of_writes
 
 NOT_ADAPTIVE = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
 
@@ -115,3 +115,13 @@ def test_row_numbers_have_no_gaps_and_ignore_partitioning(spark):
     numbered = [with_row_numbers(spark.range(500, numPartitions=parts), "number", ["id"]) for parts in (1, 7)]
     assert sorted(row.number for row in numbered[0].collect()) == list(range(1, 501))
     assert_same_rows(*numbered)
+
+
+@pytest.mark.parametrize("settings", [ADAPTIVE, NOT_ADAPTIVE], ids=["adaptive", "fixed"])
+def test_ranks_follow_the_order_across_tasks(spark, settings):
+    values = spark.range(500, numPartitions=7).selectExpr("nullif(id * 37 % 500, 0) AS range")
+    with session_settings(spark, settings), plans_of_writes() as plans:
+        ranked = with_ranks(values, "rank", F.col("range").desc_nulls_last())
+        assert_same_rows(ranked, [(500 - rank or None, rank) for rank in range(1, 501)])
+        assert "SinglePartition" not in "".join([*plans, plan_of(ranked)])
+        assert with_ranks(values.limit(0), "rank", "range").isEmpty()
