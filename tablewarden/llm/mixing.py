@@ -18,14 +18,21 @@ from pyspark.sql import functions as F
 from tablewarden.functions.draws import DEFAULT_SEED
 from tablewarden.llm.columns import look_up, uniform, unused_name
 from tablewarden.operators.joins import skew_join
+from tablewarden.operators.numbering import with_ranks
 from tablewarden.scratch import materialize, reusable
 
 
 def cycled_weights(rows: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
-    """`source` and `weight`: the values of `cycle` in turn, over the sources by code point with null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.lit([float(value) for value in cycle]), rank % len(cycle))
-    return rows.select(F.col(source).alias("source")).distinct().withColumn("weight", weight)
+    """`source` and `weight`: the values of `cycle` in turn, over the sources by code point with null last.
+
+    The sources are ranked range by range, so there may be as many as there are hosts on the web.
+    """
+    if not cycle:
+        raise ValueError("A cycle needs at least one weight")
+    sources = rows.select(F.col(source).alias("source")).distinct()
+    ranked = with_ranks(sources, "rank", F.col("source").asc_nulls_last())
+    turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
+    return ranked.select("source", F.get(F.lit([float(value) for value in cycle]), turn).alias("weight"))
 
 
 def with_copies(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewarden.llm.columns import word_count
 from tablewarden.llm.mixing import cycled_weights, mix_sources, with_copies
 from tablewarden.scratch import materialize
+from tablewarden.session import session_settings
 from tests.helpers import assert_same_rows, frame, plan_of, plans_of_writes
 from tests.llm.helpers import assert_clashing_columns_survive, in_id_order, texts_frame, with_clashing_columns
 from tests.llm.plain import ODD_TEXTS, words_of
@@ -62,6 +63,14 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert_same_rows(cycled_weights(sources, [5, 2, 1]), [("", 5.0), ("B", 2.0), ("b", 1.0), ("é", 5.0), (None, 2.0)])
 
 
+def test_many_sources_are_ranked_without_meeting_in_one_task(spark):
+    sources = spark.range(4000, numPartitions=5).selectExpr("format_string('host%04d', id % 2000) AS source")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), plans_of_writes() as plans:
+        weights = cycled_weights(sources, [5, 2, 1])
+        assert "SinglePartition" not in "".join([*plans, plan_of(weights)])
+    assert_same_rows(weights, [(f"host{n:04d}", (5.0, 2.0, 1.0)[n % 3]) for n in range(2000)])
+
+
 def test_the_mix_repeats_rows_unchanged(spark):
     rows = with_clashing_columns(frame(spark, SIZES, [(1, "a", 10), (2, "b", 20)]), "copies", "identity")
     mix = mix_sources(rows, frame(spark, WEIGHTS, [("a", 1.0)]), F.col("size"), F.col("doc_id"))
