@@ -78,7 +78,7 @@ class LineageRecorder:
 def capture_lineage(warehouse: Warehouse) -> Iterator[LineageRecorder]:
     """Record the lineage of what the block writes: tables of `warehouse`, tables of Spark's catalog, and plain files.
 
-    The job needs no change for that. It may use `DataFrame.write` and `spark.sql` as it always did.
+    The job needs no change for that. It may use `write`, `writeTo` and `spark.sql` as it always did.
     """
     recorder = LineageRecorder(warehouse)
 

@@ -12,8 +12,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, DataFrameWriterV2, SparkSession
 
 
 class PlainWrite(NamedTuple):
@@ -24,13 +25,59 @@ class PlainWrite(NamedTuple):
     path: str | None = None
 
 
+class _Call(NamedTuple):
+    owner: Any
+    arguments: tuple
+    options: dict[str, Any]
+    result: Any
+
+    def argument(self, position: int, name: str) -> Any:
+        return self.arguments[position] if position < len(self.arguments) else self.options.get(name)
+
+
 _watchers: ContextVar[tuple[Callable[[PlainWrite], None], ...]] = ContextVar("write_watchers", default=())
-# Each method with the field of `PlainWrite` that its first argument fills, and the name of that argument.
-_METHODS = {
-    (SparkSession, "sql"): None,
-    (DataFrameWriter, "saveAsTable"): ("table", "name"),
-    (DataFrameWriter, "insertInto"): ("table", "tableName"),
-    **{(DataFrameWriter, name): ("path", "path") for name in ("save", "parquet", "orc", "json", "csv", "text", "xml")},
+# A `writeTo` writer is told its table when it is made, and doesn't give the name back.
+_targets: WeakKeyDictionary[DataFrameWriterV2, str] = WeakKeyDictionary()
+
+
+def _statement(call: _Call) -> PlainWrite:
+    return PlainWrite(call.result)
+
+
+def _to_table(call: _Call) -> PlainWrite:
+    return PlainWrite(call.owner._df, table=call.argument(0, "name"))
+
+
+def _to_table_by_position(call: _Call) -> PlainWrite:
+    query, table = call.owner._df, call.argument(0, "tableName")
+    return PlainWrite(query.toDF(*query.sparkSession.table(table).columns), table=table)
+
+
+def _to_path(call: _Call) -> PlainWrite | None:
+    path = call.argument(0, "path")
+    return PlainWrite(call.owner._df, path=path) if path else None
+
+
+def _remember_target(call: _Call) -> None:
+    _targets[call.owner] = call.argument(1, "table")
+
+
+def _to_remembered_target(call: _Call) -> PlainWrite | None:
+    table = _targets.get(call.owner)
+    return PlainWrite(call.owner._df, table=table) if table else None
+
+
+# Each method with the function that tells what a call of it has written.
+_METHODS: dict[tuple[type, str], Callable[[_Call], PlainWrite | None]] = {
+    (SparkSession, "sql"): _statement,
+    (DataFrameWriter, "saveAsTable"): _to_table,
+    (DataFrameWriter, "insertInto"): _to_table_by_position,
+    **{(DataFrameWriter, name): _to_path for name in ("save", "parquet", "orc", "json", "csv", "text", "xml")},
+    (DataFrameWriterV2, "__init__"): _remember_target,
+    **{
+        (DataFrameWriterV2, name): _to_remembered_target
+        for name in ("create", "replace", "createOrReplace", "append", "overwrite", "overwritePartitions")
+    },
 }
 
 
@@ -61,7 +108,7 @@ _wrapping = _Wrapping()
 
 @contextmanager
 def watching_plain_writes(watcher: Callable[[PlainWrite], None]) -> Iterator[None]:
-    """Call `watcher` after each `DataFrameWriter` write and each SQL statement inside the block."""
+    """Call `watcher` after each write through `write` or `writeTo`, and each SQL statement, inside the block."""
     token = _watchers.set((*_watchers.get(), watcher))
     try:
         with _wrapping:
@@ -70,21 +117,13 @@ def watching_plain_writes(watcher: Callable[[PlainWrite], None]) -> Iterator[Non
         _watchers.reset(token)
 
 
-def _reporting(method: Callable, target: tuple[str, str] | None) -> Callable:
+def _reporting(method: Callable, written_by: Callable[[_Call], PlainWrite | None]) -> Callable:
     @wraps(method)
     def call_and_report(owner: Any, *arguments: Any, **options: Any) -> Any:
         result = method(owner, *arguments, **options)
-        if target is None:
-            write = PlainWrite(result)
-        elif name := arguments[0] if arguments else options.get(target[1]):
-            write = PlainWrite(owner._df, **{target[0]: name})
-        else:
-            return result
-        if method.__name__ == "insertInto":
-            # It goes by position, whatever the columns are called.
-            write = write._replace(query=write.query.toDF(*write.query.sparkSession.table(write.table).columns))
-        for watcher in _watchers.get():
-            watcher(write)
+        if write := written_by(_Call(owner, arguments, options, result)):
+            for watcher in _watchers.get():
+                watcher(write)
         return result
 
     return call_and_report

@@ -3,7 +3,8 @@ from __future__ import annotations
 import statistics
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter, DataFrameWriterV2, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.lineage import dinners, edges, jobs, reach, suggestions
@@ -127,6 +128,19 @@ def test_plain_writes_are_captured_and_spark_is_left_as_it_was(spark, warehouse,
     assert (SparkSession.sql, DataFrameWriter.saveAsTable) == methods
 
 
+def test_write_to_is_captured_unless_it_fails(warehouse, inputs):
+    methods = DataFrameWriterV2.__init__, DataFrameWriterV2.create
+    with capture_lineage(warehouse) as recorder:
+        inputs.read("menu").selectExpr("sha1(main) AS dish").writeTo("secret_dishes").using("parquet").create()
+        with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+            inputs.read("menu").selectExpr("app AS dish").writeTo("secret_dishes").using("parquet").create()
+    assert_same_rows(
+        recorder.edges().select(*edges.COLUMN_EDGE, "transform_kind", "target_rows").dropna(),
+        [("menu", "main", "spark_catalog.default.secret_dishes", "dish", "HASH", inputs.read("menu").count())],
+    )
+    assert (DataFrameWriterV2.__init__, DataFrameWriterV2.create) == methods
+
+
 def test_the_lineage_of_a_stream_is_captured(warehouse, inputs):
     with capture_lineage(warehouse) as recorder:
         maintain_request_totals(warehouse, inputs.stream("audit_events"))
