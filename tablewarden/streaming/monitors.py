@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.audit.events import flatten, table_requests, was_denied
+from tablewarden.functions.times import HOUR_MS, floor_div
 from tablewarden.operators.joins import skew_join
-from tablewarden.operators.mutations import fold_into, layer_onto, read_layered
-from tablewarden.sources.stored_table import Batch
+from tablewarden.operators.mutations import layer_onto, read_layered
+from tablewarden.sources.stored_table import Batch, StoredTable
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.streaming.deduplication import WEEK, week_of
 from tablewarden.streaming.runner import run_batches
@@ -35,26 +36,38 @@ def maintain_denial_alerts(warehouse: Warehouse, audit_events: DataFrame, min_de
     """Keep an alert for each user and sliding ten-minute window with many denials, and return them.
 
     Distinct counts can't be added up, so the denials are stored too and a batch recounts the windows it touches.
+    It writes the alerts of those windows alone.
     """
+    start_ms = F.unix_millis("window_start")
+    hour = floor_div(start_ms, HOUR_MS).alias("hour")
     denials = (
         flatten(audit_events)
         .where(was_denied() & F.col("email").isNotNull())
         .withColumn("window_start", F.window("date_time", "10 minutes", "5 minutes")["start"])
-        .select("email", "window_start", week_of(F.unix_millis("window_start")), "event_id", "table_name")
+        .select("email", "window_start", week_of(start_ms), hour, "event_id", "table_name")
     )
     history = warehouse.table("denials", partition_by=WEEK).create(denials.schema)
     alerts = warehouse.table("denial_alerts", partition_by=WEEK).create(_denial_counts(history.read()).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         is_first = history.is_blank()
-        relevant = history.append(rows, batch, rebalance=False).read_back()
+        relevant = history.append(rows, batch, widen=True, rebalance=False).read_back()
         if not is_first:
-            touched = relevant.select(_USER_WINDOW).distinct()
-            relevant = skew_join(history.read(history.partitions_of(touched)), touched, _USER_WINDOW, "semi")
-        fold_into(alerts, _denial_counts(relevant).where(F.col("denials") >= min_denials), _highest_counts, batch)
+            relevant = _in_same_windows(history, relevant)
+        layer_onto(alerts, _denial_counts(relevant).where(F.col("denials") >= min_denials), _highest_counts, batch)
 
     run_batches(denials, warehouse.checkpoint(alerts.name), store)
-    return alerts.read().drop(WEEK)
+    return read_layered(alerts, _highest_counts).drop(WEEK)
+
+
+def _in_same_windows(history: StoredTable, arrivals: DataFrame) -> DataFrame:
+    """The stored denials that share a user and window with an arrival. Row groups of other hours are skipped.
+
+    At most the 168 hours of each touched week are collected. Denials that were stored without an hour are always read.
+    """
+    hours = ", ".join(map(str, arrivals.select(F.collect_set("hour")).first()[0])) or "NULL"
+    nearby = history.read(history.partitions_of(arrivals)).where(f"hour IN ({hours}) OR hour IS NULL")
+    return skew_join(nearby, arrivals.select(_USER_WINDOW).distinct(), _USER_WINDOW, "semi")
 
 
 def _sums(totals: DataFrame) -> DataFrame:

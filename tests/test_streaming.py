@@ -13,7 +13,18 @@ from tablewarden.operators import mutations
 from tablewarden.scratch import shared_folder
 from tablewarden.sources.inputs import Inputs
 from tablewarden.streaming import access, jobs, monitors
-from tests.helpers import assert_matches_sql, assert_same_rows, at, backdate, deliver, event, frame, grant, stopped
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    backdate,
+    deliver,
+    event,
+    frame,
+    grant,
+    plans_of_writes,
+    stopped,
+)
 
 # Each job with the tables that it streams, and the stored table at whose write it is stopped.
 STREAMS = [
@@ -96,6 +107,21 @@ def test_a_denial_that_is_weeks_late_completes_a_burst_and_a_copy_does_not(spark
     assert_same_rows(run(5, event_ms=monday), [(at(monday), 5, 2), (at(monday - 5 * MINUTE_MS), 5, 2)])
 
 
+def test_a_batch_of_denials_reads_its_own_hours_and_writes_its_own_alerts(spark, warehouse, tmp_path):
+    def run(*denials: tuple[int, int]):
+        events = [event(event_id, hour * HOUR_MS + 30 * MINUTE_MS, status=403) for event_id, hour in denials]
+        deliver(tmp_path, "audit_events", frame(spark, "audit_events", events))
+        return jobs.stream_denial_bursts(spark, str(tmp_path), warehouse.root)
+
+    assert run(*((n, n % 10) for n in range(50))).count() == 20
+    with plans_of_writes() as plans:
+        result = run((50, 3))
+    assert_same_rows(result.groupBy("denials").count(), [(5, 18), (6, 2)])
+    alerts = warehouse.table("denial_alerts")
+    assert alerts.read(after_version=alerts.version() - 1).count() == 2
+    assert "EqualTo(hour,3)" in "".join(plans)
+
+
 def test_changes_without_email_are_set_aside(spark, warehouse, tmp_path):
     feed = [(1, at(5), "a", "FR", 0), (2, at(5), "a", None, None), (3, at(4), "a", "DE", 1), (4, at(9), None, "UK", 1)]
     deliver(tmp_path, "permission_feed", frame(spark, "permission_feed", feed))
