@@ -1,7 +1,8 @@
 """From raw documents to training shards.
 
 Each stage takes what its predecessor kept, and is stored before the next one starts. All but the last return the
-columns of the documents, unchanged.
+columns of the documents, unchanged. In every stage, further columns pass through whatever they are called, a text is
+read whole however long it is, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -21,28 +22,47 @@ from tablewarden.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in which no language prevails."""
+    """Drop the documents without letters, and those in which no language prevails.
+
+    Null and empty texts have no letters. A document with a null `lang` teaches nothing but is judged like any other,
+    and if none has a `lang`, all with a letter stay. Repeated rows stay or go together.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    That is the one with the smallest id, null last; between equal ids a hash of the text decides. Of repeated rows one
+    stays. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out, or repeat them up to three times, until the words of the sources follow their weights."""
+    """Leave documents out, or repeat them up to three times, until the words of the sources follow their weights.
+
+    Null is a source of its own, and null and empty texts have no words. Rows with the same source, id and text are
+    taken equally often.
+    """
     weights = cycled_weights(docs, SOURCE_WEIGHTS)
     return mix_sources(docs, weights, word_count("text"), F.xxhash64("doc_id", "text"), max_epochs=3)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the mix into shards of nearly equal bytes, adding each row's `size`, `shard` and `slot`."""
+    """Shuffle the mix into shards of nearly equal bytes, adding each row's `size`, `shard` and `slot`.
+
+    These replace input columns of the same names. Null and empty texts have size 1. Every row gets a slot of its own,
+    also if it is repeated or has no id.
+    """
     return assign_shards(docs, SHARDS)
 
 

@@ -6,9 +6,11 @@ labels every word of every text in one pass without a shuffle.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.draws import DEFAULT_SEED
@@ -19,6 +21,8 @@ from tablewarden.llm.words import letter_words
 from tablewarden.llm.workers import text_function
 from tablewarden.sources.literals import literal_rows
 
+_log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 128
 
@@ -41,7 +45,7 @@ def fit_languages(
     `excerpt_characters` from a seeded place. It depends on the texts alone, and copies of a text count once.
     """
     labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", uniform(seed, "text"))
+    labelled = labelled.where(_has_letter("text")).withColumn("draw", uniform(seed, "text"))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"A model holds {MAX_LANGUAGES} languages at most")
@@ -72,11 +76,21 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_identified(rows: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, in which a learned language holds at least `min_score` of the words."""
+    """The rows, unchanged, in which a learned language holds at least `min_score` of the words.
+
+    A text that is null or has no letter goes. A model that had nothing to learn from has no ground to reject any other.
+    """
+    if not model.languages:
+        _log.warning("No language was learned, so every text with a letter is kept")
+        return rows.where(_has_letter(text))
     identified = identify_languages(rows.select(F.struct("*").alias("row"), F.col(text).alias("text")), model)
     return identified.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
 
 
+def _has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _identified(texts: pa.Array, model: LanguageModel) -> pa.Array:
     words = letter_words(texts if model.languages else pa.repeat(b"", len(texts)))
     counts = np.diff(words.first_word)

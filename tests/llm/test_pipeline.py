@@ -4,19 +4,37 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tablewarden.llm.tables import CORPUS_TABLES
 from tablewarden.scratch import materialize
 from tests.helpers import deliver, frame
+from tests.llm.helpers import assert_clashing_columns_survive, with_clashing_columns
 from tests.llm.plain import prose
 
+ITEM = prose(500, 30)
+ALL_NULL = (None, None, None, None, None)
+EMPTY = (1, "", "aa", None, 0)
+NO_ID = (None, prose(1, 40), "aa", None, None)
+REPEATED = (2, prose(2, 40), "aa", None, 7)
+SAME_ID = (2, prose(3, 40), None, None, 7)
+LONG_WITH_ITEM = (3, f"{prose(4, 100_000)} {ITEM}", "aa", None, 7)
+ODD_ROWS = [ALL_NULL, EMPTY, NO_ID, REPEATED, REPEATED, SAME_ID, LONG_WITH_ITEM]
+DROPPED_BY = {
+    "language_id": [ALL_NULL, EMPTY],
+    "near_dedup": [ALL_NULL, REPEATED],
+    "decontamination": [LONG_WITH_ITEM],
+    "mixing": [],
+    "sharding": [],
+}
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    item = prose(500, 30)
     texts = [prose(n, 900 if n == 0 else 30) for n in range(60)]
-    texts += [None, "1 2 3", texts[0], f"{texts[0]} more", f"{prose(501, 20)} {item}"]
+    texts += [None, "1 2 3", texts[0], f"{texts[0]} more", f"{prose(501, 20)} {ITEM}"]
     rows = [(n, text, "aa", "small" if 0 < n < 6 else None, len(text or "")) for n, text in enumerate(texts)]
-    deliver(tmp_path, "benchmark", frame(spark, CORPUS_TABLES["benchmark"], [(1, item)]))
+    deliver(tmp_path, "benchmark", frame(spark, CORPUS_TABLES["benchmark"], [(1, ITEM)]))
 
     docs, kept = frame(spark, CORPUS_TABLES["documents"], rows), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -32,6 +50,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "size", "shard", "slot"]
 
 
+@pytest.mark.parametrize("name", DROPPED_BY)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name):
+    deliver(tmp_path, "benchmark", frame(spark, CORPUS_TABLES["benchmark"], [(1, ITEM), (None, None)]))
+    docs = frame(spark, CORPUS_TABLES["documents"], ODD_ROWS)
+    docs = with_clashing_columns(docs, "score", "fingerprint", "contaminated", "rank", "weight", "epoch")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    rows = result.collect()
+    assert Counter(row[:5] for row in rows) == Counter(ODD_ROWS) - Counter(DROPPED_BY[name])
+    assert result.columns == docs.columns + (["size", "shard", "slot"] if name == "sharding" else [])
+    assert_clashing_columns_survive(rows)
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark, tmp_path):
+    docs = frame(spark, CORPUS_TABLES["documents"], [ALL_NULL, SAME_ID, (4, "1 2 3", None, None, 5)])
+    assert [tuple(row) for row in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()] == [SAME_ID]
+
+
 def test_empty_tables(spark, tmp_path):
     for table in ("documents", "benchmark"):
         deliver(tmp_path, table, frame(spark, CORPUS_TABLES[table], []))
