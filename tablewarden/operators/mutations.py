@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tablewarden.functions.columns import in_schema
 from tablewarden.operators.joins import skew_join
 from tablewarden.plans.size import fits_broadcast
-from tablewarden.scratch import materialize
 from tablewarden.sources.stored_table import Batch, StoredTable
 
 MAX_LAYERS = 32
@@ -91,24 +90,11 @@ def upsert(table: StoredTable, source: DataFrame, keys: Sequence[str]) -> None:
         table.overwrite(merged(table.read(partitions), source, keys).drop("outcome"), partitions)
 
 
-def fold_into(
-    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
-) -> None:
-    """Bring a table of aggregates up to date with further rows, rewriting only the partitions that they touch.
+def layer_onto(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
+    """Bring a table of aggregates up to date with further rows. Read it with `read_layered`.
 
     `combine` reduces rows to one per key and keeps their columns, so that it can be applied to its own result
     together with more rows. A row's partition must follow from its key.
-    """
-    if table.is_blank():
-        table.append(combine(rows), batch)
-    elif not table.has_batch(batch):
-        changes = materialize(combine(rows))
-        partitions = table.partitions_of(changes)
-        table.overwrite(combine(table.read(partitions).unionByName(changes)), partitions, batch)
-
-
-def layer_onto(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
-    """`fold_into` for batches that are small against the partitions that they touch. Read with `read_layered`.
 
     The batch is stored as a layer of its own. A partition is rewritten only when it has `MAX_LAYERS` of them.
     """

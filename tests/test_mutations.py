@@ -76,16 +76,16 @@ def test_a_few_rows_are_checked_against_a_large_table(spark):
     assert_same_rows(missing, [(-1,), (-1,), (None,)])
 
 
-def test_folding_treats_null_as_a_key_and_takes_a_batch_once(spark, warehouse):
+def test_layering_treats_null_as_a_key_and_takes_a_batch_once(spark, warehouse):
     def sums(rows):
         return rows.groupBy("key", "country").agg(F.sum("flag").alias("flag"))
 
-    table = warehouse.table("t", partition_by="country")
-    mutations.fold_into(table, frame(spark, SCHEMA, [("a", "FR", 1), (None, None, 1)] * 2), sums, Batch("s", 0))
+    table = warehouse.table("t", partition_by="country").create(SCHEMA)
+    mutations.layer_onto(table, frame(spark, SCHEMA, [("a", "FR", 1), (None, None, 1)] * 2), sums, Batch("s", 0))
     untouched = table.read({"FR"}).inputFiles()
     for _ in range(2):
-        mutations.fold_into(table, frame(spark, SCHEMA, [(None, None, 5), ("b", "SP", 0)]), sums, Batch("s", 1))
-    assert_same_rows(table.read(), [("a", "FR", 2), (None, None, 7), ("b", "SP", 0)])
+        mutations.layer_onto(table, frame(spark, SCHEMA, [(None, None, 5), ("b", "SP", 0)]), sums, Batch("s", 1))
+    assert_same_rows(mutations.read_layered(table, sums), [("a", "FR", 2), (None, None, 7), ("b", "SP", 0)])
     assert table.read({"FR"}).inputFiles() == untouched
 
 
