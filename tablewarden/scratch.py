@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -85,6 +85,23 @@ def sized(query: DataFrame) -> DataFrame:
     return query if fits_broadcast(query) else materialize(query)
 
 
+def chained(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply `stages` in turn, each to the stored result of the one before. The last result is left uncomputed.
+
+    Once a result is stored, the intermediate results that led to it are removed. So a chain of any length takes the
+    room of two results at most, beside what one stage needs for itself. Whatever `rows` reads is never touched.
+    """
+    steps: list[Step] = []
+    for number, stage in enumerate(stages):
+        with watching_steps(steps.append):
+            if number:
+                rows = materialize(rows)
+                _remove_folders(rows.sparkSession, steps[:-1])
+                del steps[:-1]
+            rows = stage(rows)
+    return rows
+
+
 def announce(step: Step) -> None:
     for listener in _step_listeners.get():
         listener(step)
@@ -108,6 +125,10 @@ def discarding_steps(spark: SparkSession) -> Iterator[None]:
         with watching_steps(steps.append):
             yield
     finally:
-        for step in steps:
-            if step.folder is not None:
-                Files(spark, step.folder).remove()
+        _remove_folders(spark, steps)
+
+
+def _remove_folders(spark: SparkSession, steps: Iterable[Step]) -> None:
+    for step in steps:
+        if step.folder is not None:
+            Files(spark, step.folder).remove()

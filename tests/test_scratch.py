@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.plans.size import fits_broadcast
-from tablewarden.scratch import discarding_steps, materialize, materialize_and_measure, reusable, shared_folder
+from tablewarden.scratch import chained, discarding_steps, materialize, materialize_and_measure, reusable, shared_folder
 from tablewarden.session import session_settings
 
 
@@ -53,6 +53,22 @@ def test_a_block_discards_its_own_steps_and_no_others(spark):
     assert earlier.count() == 3
 
 
+def test_a_chain_keeps_only_what_its_next_stage_reads(spark):
+    def steps() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("step_*"))
+
+    def increment(rows):
+        held.append(len(steps() - before))
+        return materialize(rows).select((F.col("id") + 1).alias("id"))
+
+    start = materialize(spark.range(3))
+    before, held = steps(), []
+    assert sorted(row.id for row in chained(start, [increment] * 4).collect()) == [4, 5, 6]
+    assert held == [0, 1, 1, 1]
+    assert start.count() == 3
+    assert chained(start, []) is start
+
+
 def test_settings_are_restored_after_a_failure(spark):
     changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.caseSensitive": "true"}
     with pytest.raises(KeyError), session_settings(spark, changes):
