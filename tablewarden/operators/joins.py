@@ -58,6 +58,17 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     return _salted_join(left, right, keys, "inner")
 
 
+def bulky_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An `inner` or `left` join with a right side of long values, which is never broadcast.
+
+    Files of similar texts can be a thousandth of their size in memory, so their size proves nothing. Hot keys are
+    always salted, since short left rows that each take a long value overload a task unseen by adaptive execution.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"Unsupported join type: {how}")
+    return _salted_join(reusable(left), reusable(right), _as_list(on), how, may_broadcast=False)
+
+
 def prepare_fan_out(right: DataFrame, key: str, unique_left_keys: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A fan-out join with `right` for a loop to apply many times, without counting each new left side.
 
@@ -83,12 +94,16 @@ def prepare_fan_out(right: DataFrame, key: str, unique_left_keys: bool = False)
     return lambda left: skew_join(with_slice(left, every_slice), sliced, [key, "_slice"]).drop("_slice")
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, may_broadcast: bool = True) -> DataFrame:
     """A shuffle join that cuts the work on each hot key into a grid of tasks. It reads both sides twice.
 
     A hot key's left rows are divided into slices and its right rows repeated once per slice. An inner join
     does the same the other way too, so that a key which is hot on both sides has neither side in one task.
     """
+
+    def joined(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        return one.join(other if may_broadcast else other.hint("merge"), on, how)
+
     key_hash = _key_hash(left, keys)
     has_keys = reduce(and_, (F.col(key).isNotNull() for key in keys))
     right = right.where(has_keys)
@@ -96,14 +111,14 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -
         left = left.where(has_keys)
     grid, hot_keys = materialize_and_measure(_hot_key_grid(left, right, key_hash, how == "inner"), F.count("*"))
     if not hot_keys:
-        return left.join(right, keys, how)
+        return joined(left, right, keys)
     slices = ["_left_slice", "_right_slice"]
     salted_left = _salted(left, grid, key_hash, own="_left_slice", other="_right_slice")
     salted_right = _salted(right, grid, key_hash, own="_right_slice", other="_left_slice")
     # A stated number of tasks keeps Spark from merging slices again because their input is small.
     tasks = shuffle_partitions(left.sparkSession)
     salted_left, salted_right = (side.repartition(tasks, *keys, *slices) for side in (salted_left, salted_right))
-    return salted_left.join(salted_right, keys + slices, how).drop(*slices)
+    return joined(salted_left, salted_right, keys + slices).drop(*slices)
 
 
 def _hot_key_grid(left: DataFrame, right: DataFrame, key_hash: Column, split_right: bool) -> DataFrame:

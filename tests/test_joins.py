@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import joins
 from tablewarden.operators.folders import join_covering_folders
-from tablewarden.operators.joins import fan_out_join, prepare_fan_out, skew_join
+from tablewarden.operators.joins import bulky_join, fan_out_join, prepare_fan_out, skew_join
 from tablewarden.operators.numbering import with_ranks, with_row_numbers
 from tablewarden.scratch import materialize, sized
 from tablewarden.session import session_settings
@@ -52,6 +52,14 @@ def test_salting_a_fan_out_changes_no_result(nothing_is_small, sides):
     assert_same_rows(fan_out_join(left, right, ["k", "s"]), left.join(right, ["k", "s"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_bulky_side_is_shuffled_however_small_its_files_are(sides, how):
+    left, right = map(materialize, sides)
+    joined = bulky_join(left, right, ["k", "s"], how)
+    assert_same_rows(joined, left.join(right, ["k", "s"], how))
+    assert "SortMergeJoin" in plan_of(joined)
+
+
 @pytest.mark.parametrize("settings", [ADAPTIVE, NOT_ADAPTIVE], ids=["adaptive", "salted"])
 def test_a_key_with_a_third_of_the_rows_is_spread_between_two_aggregates_on_it(spark, nothing_is_small, settings):
     numbers = spark.range(9_000, numPartitions=16)
