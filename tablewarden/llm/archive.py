@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.columns import utf8
 from tablewarden.llm.warc import UNKNOWN_DATE, page_headers, strong_digest
-from tablewarden.operators.joins import skew_join
+from tablewarden.operators.joins import bulky_join
 from tablewarden.scratch import materialize, reusable
 from tablewarden.session import releasing_shuffles
 
@@ -34,14 +34,15 @@ def archive_records(records: DataFrame, folder: str) -> None:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive. Each payload is hashed again, and one that is missing or altered is an error.
 
-    A revisit that `archive_pages` made comes with the payload that it stands for.
+    A revisit that `archive_pages` made comes with the payload that it stands for. The records of a frequent payload
+    are spread over tasks, and it is hashed once for all of them.
     """
     headers = spark.read.schema("header binary, inline boolean, digest binary").parquet(f"{folder}/headers")
     payloads = spark.read.schema("digest binary, payload binary").parquet(f"{folder}/payloads")
     complaint = F.concat(F.lit(f"The archive {folder} has no intact payload "), F.lower(F.hex("digest")))
-    is_intact = strong_digest("payload").eqNullSafe(F.col("digest"))
-    verified = F.when(is_intact, F.col("payload")).otherwise(F.raise_error(complaint))
-    return skew_join(headers, payloads, "digest", "left").select("header", verified.alias("payload"), "inline")
+    intact = payloads.withColumn("payload", F.when(strong_digest("payload") == F.col("digest"), F.col("payload")))
+    verified = F.when(F.isnotnull("digest"), F.coalesce("payload", F.raise_error(complaint)))
+    return bulky_join(headers, intact, "digest", "left").select("header", verified.alias("payload"), "inline")
 
 
 def _store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:

@@ -26,7 +26,7 @@ from tablewarden.llm.pigeonhole import (
     partition_count,
     projected,
 )
-from tablewarden.llm.workers import Batches, map_batches, map_groups, ship_library
+from tablewarden.llm.workers import Batches, map_batches, map_groups, map_partitions
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize, reusable
 
@@ -71,8 +71,7 @@ def _summed(values: DataFrame, count: Callable[[np.ndarray], np.ndarray], shape:
         total = sum((count(_unsigned(batch)).astype(np.int64) for batch in batches), np.zeros(shape, np.int64)).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(total), "count": total[total > 0]})
 
-    ship_library(values.sparkSession)
-    cells = values.mapInArrow(on_partition, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
+    cells = map_partitions(values, on_partition, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
     table = np.zeros(shape, np.int64)
     table.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     return table

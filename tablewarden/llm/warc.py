@@ -7,12 +7,12 @@ itself, which for a revisit it isn't.
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import string
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm.columns import utf8
-from tablewarden.llm.workers import Batches, map_batches
+from tablewarden.llm.workers import Batches, map_partitions
 from tablewarden.operators.joins import skew_join
 from tablewarden.scratch import materialize
+from tablewarden.session import session_settings
 
 RECORD_SCHEMA = "header binary, payload binary, inline boolean"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -36,6 +37,7 @@ _RADIX_DIGITS = string.digits + string.ascii_uppercase[:22]
 _BASE32_DIGITS = string.ascii_uppercase + "234567"
 _FIELD = re.compile(rb"^([\w-]+):[ \t]*(.*?)[ \t]*\r?$", re.MULTILINE)
 _RECORDS_PER_BATCH = 64
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 def page_headers(pages: DataFrame, date: str = UNKNOWN_DATE) -> DataFrame:
@@ -89,12 +91,19 @@ def write_warc(records: DataFrame, folder: str, compressed: bool = True) -> None
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records in the WARC files below `folder`, plain or gzipped. A damaged file is an error that names it.
+    """The records in the WARC files below `folder`, plain or `.gz`. A damaged file is an error that names it.
 
-    A task holds one file at a time as it is stored, so files have to fit an executor's memory.
+    A file is streamed, so it needn't fit an executor's memory. It is read by one task, because a payload may look
+    like the start of a record. Spark never divides a gzipped file. If there are plain ones, the records are stored
+    at once, under settings that keep those whole too.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return map_batches(files.select("path", "content"), _records_of_files, RECORD_SCHEMA)
+    pieces = spark.read.text(folder, lineSep=_BLANK_LINE.decode(), recursiveFileLookup=True)
+    content = F.concat(utf8("value"), F.lit(_BLANK_LINE)).alias("content")
+    records = map_partitions(pieces.select("_metadata.file_path", content), _records_of_files, RECORD_SCHEMA)
+    if all(path.endswith(".gz") for path in pieces.inputFiles()):
+        return records
+    with session_settings(spark, _ONE_TASK_PER_FILE):
+        return materialize(records)
 
 
 def _up_to_separator() -> Column:
@@ -132,10 +141,26 @@ def _record_id(page: str, record_type: Column) -> Column:
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _records_of_files(files: pa.RecordBatch) -> Batches:
-    for path, content in zip(files["path"].to_pylist(), files["content"], strict=True):
-        stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-        records = _records(gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
+class _JoinedPieces(io.RawIOBase):
+    """Pieces of bytes, none of them empty, as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _records_of_files(batches: Batches) -> Batches:
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for path, own_pieces in groupby(pieces, itemgetter("file_path")):
+        records = _records(io.BufferedReader(_JoinedPieces(map(itemgetter("content"), own_pieces))))
         try:
             while some := list(islice(records, _RECORDS_PER_BATCH)):
                 headers, payloads = (pa.array(column, pa.binary()) for column in zip(*some, strict=True))
@@ -145,7 +170,10 @@ def _records_of_files(files: pa.RecordBatch) -> Batches:
 
 
 def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes | None]]:
+    """The header and payload of each record. Spare blank lines after a record are passed over."""
     while header := stream.readline():
+        if header == b"\r\n":
+            continue
         if not header.startswith(b"WARC/"):
             raise ValueError("a record doesn't begin with its version")
         while not header.endswith(_BLANK_LINE) and (line := stream.readline()):

@@ -70,10 +70,15 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
     return bounded_slices(pc.binary_length(texts).to_numpy(), chunk_bytes)
 
 
+def map_partitions(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Replace the batches of each partition by those that `compute` makes of them as they stream by."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
     """Replace each batch of rows by the batches that `compute` makes of it."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (result for batch in batches for result in compute(batch)), schema)
+    return map_partitions(rows, lambda batches: (result for batch in batches for result in compute(batch)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
@@ -81,13 +86,12 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Ba
 
     Unlike `applyInArrow`, this hands over thousands of small groups in one call.
     """
-    ship_library(rows.sparkSession)
 
     def on_partition(batches: Batches) -> Batches:
         for groups in _whole_groups(batches, key):
             yield from compute(groups)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(on_partition, schema)
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key), on_partition, schema)
 
 
 def broadcast_blocks(rows: DataFrame, size: Column, block_size: int) -> Iterator[list[Row]]:

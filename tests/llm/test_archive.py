@@ -5,13 +5,15 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.llm import archive, warc
 from tablewarden.llm.tables import CORPUS_TABLES
-from tests.helpers import assert_same_rows, frame
+from tablewarden.session import session_settings
+from tests.helpers import assert_same_rows, frame, plan_of
 from tests.llm.helpers import with_clashing_columns
 
 LONG = "<p>long</p>" * 200_000
@@ -97,6 +99,28 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "archive" / "payloads")).count() == 3
 
 
+@pytest.mark.parametrize("suffix", ["warc", "warc.gz"])
+def test_files_that_exceed_a_split_and_a_batch_are_streamed_byte_for_byte(spark, tmp_path, suffix):
+    draw, parts = random.Random(0), [b"\r", b"\n", b"\r\n", b"\r\n\r", b"\xff\x00", record("resource", b"inner")]
+    blocks = (b"".join(draw.choices(parts, [40] * 5 + [1], k=draw.randint(0, 4000))) for _ in range(240))
+    records = [record("resource", block, "application/warc") for block in blocks]
+    for number in range(3):
+        stored = map(gzip.compress if suffix.endswith(".gz") else bytes, records[number::3])
+        (tmp_path / f"{number}.{suffix}").write_bytes(b"".join(stored))
+    small = {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
+    with session_settings(spark, {**small, "io.file.buffer.size": "61"}):
+        assert_same_rows(warc.read_warc(spark, str(tmp_path)).select(warc.record_bytes()), zip(records))
+
+
+def test_payloads_are_not_broadcast_and_the_records_of_a_frequent_one_are_spread(spark, tmp_path):
+    pages = [(number, "http://a/", "own " * number if number < 20 else "frequent") for number in range(1000)]
+    archive.archive_pages(frame(spark, CORPUS_TABLES["pages"], pages), str(tmp_path / "archive"))
+    records = archive.read_archive(spark, str(tmp_path / "archive"))
+    per_task = [rows for _, rows in records.groupBy(F.spark_partition_id()).agg(F.count("payload")).collect()]
+    assert sum(per_task) == 1000 and max(per_task) < 600
+    assert "SortMergeJoin" in plan_of(records)
+
+
 @pytest.mark.parametrize("damage", ["unhex('00')", "binary(null)"])
 def test_an_altered_or_missing_payload_is_an_error(spark, folder, tmp_path, damage):
     spark.read.parquet(str(folder / "headers")).write.parquet(str(tmp_path / "headers"))
