@@ -8,10 +8,11 @@ The items are broadcast in blocks of a checked size, so the corpus is never shuf
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -20,7 +21,7 @@ from tablewarden.llm.columns import unused_name, utf8
 from tablewarden.llm.tiling import greedy_tiles
 from tablewarden.llm.words import LetterWords, letter_words
 from tablewarden.llm.workers import broadcast_blocks, text_function
-from tablewarden.scratch import materialize
+from tablewarden.scratch import chained
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 # The fields are in order of precedence, so the least match is the best.
@@ -52,11 +53,14 @@ def flag_contaminated(
         raise ValueError("The threshold must be in (0, 1], and a seed at least one word long")
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
     best = unused_name(rows, "_match")
-    judged = rows.withColumn(best, F.lit(None).cast(_MATCH_TYPE))
-    for number, block in enumerate(filter(None, broadcast_blocks(items, F.length("text") + 1, block_bytes))):
+
+    def judge_by(block: list[Row], judged: DataFrame) -> DataFrame:
         index = ItemIndex(sorted(block, key=_by_id), seed_words, threshold, min_words)
-        judged = materialize(judged) if number else judged
-        judged = judged.withColumn(best, F.least(best, _best_match(rows.sparkSession, index, text)))
+        return judged.withColumn(best, F.least(best, _best_match(rows.sparkSession, index, text)))
+
+    blocks = filter(None, broadcast_blocks(items, F.length("text") + 1, block_bytes))
+    unjudged = rows.withColumn(best, F.lit(None).cast(_MATCH_TYPE))
+    judged = chained(unjudged, (partial(judge_by, block) for block in blocks))
     match = F.col(best)
     results = {
         "contaminated": match.isNotNull(),

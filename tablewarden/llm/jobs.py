@@ -79,7 +79,7 @@ def page_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
 def benchmark_contamination(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Whether each document holds a benchmark item, which one, and how much of it."""
     documents, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
-    flagged = flag_contaminated(documents, benchmark, threshold=threshold)
+    flagged = flag_contaminated(documents.select("doc_id", "text"), benchmark, threshold=threshold)
     return flagged.select("doc_id", "contaminated", "coverage", "item_id", F.size("tiles").alias("n_tiles"))
 
 
@@ -94,7 +94,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), literal_rows(spark, URL_RULES, RULE_SCHEMA))
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(urls, literal_rows(spark, URL_RULES, RULE_SCHEMA))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm.columns import unused_name, url_host, url_path
 from tablewarden.llm.workers import arrow_function, broadcast_blocks
-from tablewarden.scratch import materialize
+from tablewarden.scratch import chained
 
 RULE_SCHEMA = "verdict string, host string, path string"
 VERDICTS = ("allow", "block")
@@ -85,10 +86,13 @@ def judge_urls(
     rules = rules.dropna(subset=["verdict", "host"]).withColumn("host", F.concat(F.lit("://"), "host"))
     rules = rules.select("verdict", url_host("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     best = unused_name(rows, "_match")
-    judged = rows.withColumns({"host": url_host(url), "path": url_path(url), best: F.lit(None).cast(_MATCH_TYPE)})
-    for number, block in enumerate(broadcast_blocks(rules, F.octet_length(F.concat("host", "path")), block_bytes)):
-        judged = materialize(judged) if number else judged
-        judged = judged.withColumn(best, F.greatest(best, _longest_match(rows.sparkSession, RuleTrie(block))))
+
+    def judge_by(block: list[Row], judged: DataFrame) -> DataFrame:
+        return judged.withColumn(best, F.greatest(best, _longest_match(rows.sparkSession, RuleTrie(block))))
+
+    blocks = broadcast_blocks(rules, F.octet_length(F.concat("host", "path")), block_bytes)
+    unjudged = rows.withColumns({"host": url_host(url), "path": url_path(url), best: F.lit(None).cast(_MATCH_TYPE)})
+    judged = chained(unjudged, (partial(judge_by, block) for block in blocks))
     decided = {"rule": F.col(best)["rule"], "verdict": F.coalesce(F.col(best)["verdict"], F.lit(default))}
     return judged.withColumns(decided).drop(best)
 
