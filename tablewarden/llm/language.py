@@ -24,10 +24,11 @@ from tablewarden.sources.literals import literal_rows
 _log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 128
 
 # The arrays of a chunk have a row per language, so chunks shrink as languages are added.
 _BYTES_TIMES_LANGUAGES = 2**22
+# The chance that a word in a script which the model never saw is in one of its languages after all.
+_UNREAD_WEIGHT = 0.01
 _RESULT = "struct<lang_pred: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
 
 
@@ -38,17 +39,19 @@ def fit_languages(
     max_documents: int = 4000,
     excerpt_characters: int = 1500,
     seed: int = DEFAULT_SEED,
+    max_languages: int = 128,
 ) -> LanguageModel:
     """Learn the languages of the rows that have a `lang` and a text with a letter.
 
     The sample has `max_documents` at most, divided equally between the languages, and of each document an excerpt of
     `excerpt_characters` from a seeded place. It depends on the texts alone, and copies of a text count once.
+    Each language adds 2 MiB to what is broadcast, so more than `max_languages` of them are an error.
     """
     labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     labelled = labelled.where(_has_letter("text")).withColumn("draw", uniform(seed, "text"))
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"A model holds {MAX_LANGUAGES} languages at most")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The labels name more than max_languages, which is {max_languages}")
     quota = max(1, max_documents // max(1, len(sizes)))
     # Only about twice the quota of a language leave the scan, however large the language is.
     rates = [(name, (2 * quota + 20) / max(1, texts)) for name, texts in sizes]
@@ -66,6 +69,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
 
     The prediction is the language with the largest expected share of the words, and the score is that share. Ties go
     to the first language by name. Spans are runs of words with one most likely language, in code points from 0.
+    Words in a script that no learned language uses add next to nothing to any share, and their spans are `und`.
     A text that is null or has no letter is `und` with score 0 and no spans, and so is any for a model that had
     nothing to learn from. A result depends on the text alone, so repeated rows agree.
     """
@@ -95,12 +99,14 @@ def _identified(texts: pa.Array, model: LanguageModel) -> pa.Array:
     words = letter_words(texts if model.languages else pa.repeat(b"", len(texts)))
     counts = np.diff(words.first_word)
     text = owners(counts)
+    is_read = model.can_read(words)
     marginals = model.marginals(words) if len(text) else np.zeros((1, 0))
+    marginals[:, ~is_read] *= _UNREAD_WEIGHT
     shares = np.array([np.bincount(text, row, len(texts)) for row in marginals]) / np.maximum(counts, 1)
     shares = shares.round(4)
     names = pa.array([*model.languages, UNDETERMINED])
 
-    labels = marginals.argmax(axis=0)
+    labels = np.where(is_read, marginals.argmax(axis=0), len(model.languages))
     firsts = np.flatnonzero(changes(labels) | changes(text))
     lasts, text_starts = np.append(firsts, len(text))[1:] - 1, words.text_offsets[text[firsts]]
     spans = struct_of(

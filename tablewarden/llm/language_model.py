@@ -23,6 +23,8 @@ _FEATURE_BITS = 18
 _LONGEST_GRAM = 3
 _LONGEST_AFFIX = 4
 _LEXICON_MIN_COUNT = 5
+# Unicode lays out its scripts in blocks of about so many code points.
+_SCRIPT_BLOCK = 128
 
 _BATCH_BYTES = 2**15
 _MIN_STEPS = 100
@@ -42,9 +44,13 @@ class Features(NamedTuple):
 
 @dataclass
 class LanguageModel:
-    """`lexicon` has the sorted hashes of frequent words, and `listed_in` a hash of the languages that list each."""
+    """`lexicon` has the sorted hashes of frequent words, and `listed_in` a hash of the languages that list each.
+
+    `scripts` has the blocks of Unicode in which the words that it learned from begin.
+    """
 
     languages: list[str]
+    scripts: np.ndarray
     lexicon: np.ndarray
     listed_in: np.ndarray
     weights: np.ndarray
@@ -54,6 +60,10 @@ class LanguageModel:
         """The probability of each language (row) for each word (column), given the whole of its text."""
         return self.messages(self.features(words), changes(owners(np.diff(words.first_word)))).marginals()
 
+    def can_read(self, words: LetterWords) -> np.ndarray:
+        """Whether each word is in the script of a learned language."""
+        return np.isin(_scripts(words), self.scripts)
+
     def messages(self, features: Features, opens: np.ndarray) -> Messages:
         scores = np.array([np.bincount(features.owner, row.take(features.slot)) for row in self.weights], np.float32)
         return forward_backward(scores.take(features.word, axis=1), self.transitions, opens)
@@ -96,7 +106,8 @@ def fit_model(examples: Sequence[tuple[str, bytes]], seed: int) -> LanguageModel
     batches = [(words, of_words) for words, of_words in batches if len(of_words)]
 
     weights, transitions = np.zeros((len(languages), 2**_FEATURE_BITS)), np.zeros((len(languages),) * 2)
-    model = LanguageModel(languages, *_lexicon(batches, len(languages)), weights, transitions)
+    scripts = np.unique(np.concatenate([np.empty(0, np.uint32), *(_scripts(words) for words, _ in batches)]))
+    model = LanguageModel(languages, scripts, *_lexicon(batches, len(languages)), weights, transitions)
     steps = [(weights, _LEARNING_RATE), (transitions, _TRANSITION_LEARNING_RATE)]
     squares, random = [np.ones_like(weights), np.ones_like(transitions)], np.random.default_rng(seed)
     for words, of_words in islice(cycle(batches), max(_MIN_STEPS, len(batches))):
@@ -123,6 +134,10 @@ def likelihood_gradients(
     return np.array(of_weights), observed - expected_transitions(messages, model.transitions, opens)
 
 
+def _scripts(words: LetterWords) -> np.ndarray:
+    return words.characters[words.starts] // _SCRIPT_BLOCK
+
+
 def _lexicon(batches: list[tuple[LetterWords, np.ndarray]], languages: int) -> tuple[np.ndarray, np.ndarray]:
     listed_in = {0: 0}
     for language in range(languages if batches else 0):

@@ -103,6 +103,21 @@ def test_texts_without_a_prevailing_language_are_rejected(spark, model):
     assert [tuple(row) for row in keep_identified(texts_frame(spark, texts), model).collect()] == [(3, texts[3])]
 
 
+def test_a_script_that_was_never_learned_counts_for_no_language(spark, model):
+    foreign, known = prose(1, 30, ("κα", "λο", "μι")), written_in("aa", 1, 10)
+    texts = texts_frame(spark, [foreign, f"{known} {foreign}", f"{written_in('aa', 2, 90)} {foreign}"])
+    alone, mixed, _ = in_id_order(identify_languages(texts, model))
+    assert alone.lang_pred in SYLLABLES and 0 < alone.score <= 0.01
+    assert (mixed.lang_pred, mixed.score) == ("aa", pytest.approx(10 / 40, abs=0.02))
+    assert [(span.lang, mixed.text[span.start : span.end]) for span in mixed.spans] == [("aa", known), ("und", foreign)]
+    assert [row.doc_id for row in keep_identified(texts, model).collect()] == [2]
+
+
+def test_more_languages_than_allowed_are_refused(spark):
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(frame(spark, LABELLED, [(lang, "kalo") for lang in SYLLABLES]), max_languages=2)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(texts_frame(spark, []), model).collect() == []
     blank = fit_languages(frame(spark, LABELLED, []))
