@@ -7,6 +7,8 @@ read whole however long it is, and an empty table gives an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tablewarden.llm.mixing import cycled_weights, mix_sources
 from tablewarden.llm.sharding import assign_shards
 from tablewarden.llm.simhash import drop_near_duplicates
 from tablewarden.llm.tables import read_table
-from tablewarden.scratch import materialize
+from tablewarden.scratch import chained, materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +78,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents in a data folder. The shared folder holds two stages' results at most."""
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize(chained(read_table(spark, sf_dir, "documents"), stages))
