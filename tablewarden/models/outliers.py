@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.audit.events import each_once, flatten, was_denied
-from tablewarden.scratch import materialize
+from tablewarden.operators.spreading import shuffles_sized_for
+from tablewarden.scratch import materialize, reusable
 
 COUNTS = ["events", "denied", "tables_named", "addresses"]
 
@@ -17,17 +18,8 @@ def scored_user_days(audit_events: DataFrame, ridge: float = 0.01) -> DataFrame:
 
     `ridge` is added to every variance, so that a count which hardly varies can't dominate the score.
     """
-    events = flatten(audit_events).dropna(subset="email")
-    days = materialize(
-        each_once(events, "email", "event_date", "status_code", "table_name", "source_ip")
-        .groupBy("email", "event_date")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(was_denied()).alias("denied"),
-            F.count_distinct("table_name").alias("tables_named"),
-            F.count_distinct("source_ip").alias("addresses"),
-        )
-    )
+    with shuffles_sized_for(audit_events):
+        days = materialize(_counts_per_day(audit_events))
     vector = [F.log1p(name) for name in COUNTS]
     means, covariances = days.select(
         F.array(*map(F.avg, vector)), F.array(*(F.array(*(F.covar_pop(a, b) for b in vector)) for a in vector))
@@ -40,3 +32,17 @@ def scored_user_days(audit_events: DataFrame, ridge: float = 0.01) -> DataFrame:
     offsets = [value - mean for value, mean in zip(vector, means, strict=True)]
     axes = [sum(weight * offset for weight, offset in zip(row, offsets, strict=True)) for row in whitening.tolist()]
     return days.withColumn("score", sum(F.pow(axis, 2) for axis in axes))
+
+
+def _counts_per_day(audit_events: DataFrame) -> DataFrame:
+    """Events, tables and addresses are each made distinct by tasks of their own, and then counted together.
+
+    Two distinct counts in one aggregate would triple every event, in the very task that holds the distinct events.
+    """
+    day, details = ["email", "event_date"], ["status_code", "table_name", "source_ip"]
+    events = reusable(flatten(audit_events).dropna(subset="email").select("event_id", *day, *details))
+    marks = each_once(events, *day, *details).select(*day, F.lit(True).alias("events"), was_denied().alias("denied"))
+    for count, column in {"tables_named": "table_name", "addresses": "source_ip"}.items():
+        values = events.select(*day, column).dropna(subset=column).distinct()
+        marks = marks.unionByName(values.select(*day, F.lit(True).alias(count)), allowMissingColumns=True)
+    return marks.groupBy(*day).agg(*(F.count_if(name).alias(name) for name in COUNTS))

@@ -1,14 +1,20 @@
-"""Getting all cores to work on a step whose cost isn't in the size of its input."""
+"""Giving a step enough tasks to keep all cores at work, and to keep the share of each task small."""
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
 from tablewarden.plans.size import input_bytes, is_scan
-from tablewarden.session import shuffle_partitions
+from tablewarden.session import advisory_bytes, session_settings, shuffle_partitions
 
 # A file of up to this size may be a single row group, which only one task can read.
 _SPLIT_BYTES = 128 * 2**20
+# Stored or shuffled rows take many times their size in a hash table.
+_AGGREGATED_BYTES = 16 * 2**20
+# What Spark reports for rows that don't come from files and whose size it doesn't know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -18,3 +24,17 @@ def spread(rows: DataFrame) -> DataFrame:
     if input_bytes(rows) < cores * _SPLIT_BYTES:
         return rows.repartition(cores)
     return rows if is_scan(rows) else rows.repartition(shuffle_partitions(spark))
+
+
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Inside this block, shuffles have partitions in proportion to what `rows` reads, and the session's at least.
+
+    This is for aggregates that keep most of their rows. Adaptive execution combines only small partitions.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    needed = size // _AGGREGATED_BYTES if size < _UNKNOWN_BYTES else 0
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(needed, shuffle_partitions(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(_AGGREGATED_BYTES, advisory_bytes(spark))),
+    }
+    return session_settings(spark, settings)

@@ -54,6 +54,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advisory_bytes(spark: SparkSession) -> int:
+    """The size up to which adaptive execution combines the partitions of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def splits_skewed_joins(spark: SparkSession) -> bool:
     """Whether adaptive execution may split an oversized join partition, as it does by default."""
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.times import DAY_MS, day_start_ms
 from tablewarden.models import denial_risk, forecast, jobs, outliers, roles
+from tablewarden.operators import spreading
+from tablewarden.session import shuffle_partitions
 from tablewarden.sources.inputs import Inputs
-from tests.helpers import assert_same_rows, event, frame, run_sql
+from tests.helpers import assert_same_rows, deliver, event, frame, plans_of_writes, run_sql
 
 EVENTS = """(
     SELECT DISTINCT event_id, make_timestamp_ms(event_ms)::DATE AS day, user_identity.email AS email, source_ip,
@@ -95,6 +97,33 @@ def test_user_days_get_their_mahalanobis_distance(spark, test_data):
     assert [row.score for row in rows] == pytest.approx((offsets @ precision * offsets).sum(axis=1), rel=1e-9)
 
 
+def test_user_days_are_counted_without_multiplying_their_events(spark):
+    events = [
+        *[event(1, 0, status=403, source_ip="here")] * 3,
+        event(2, 0, source_ip="here"),
+        event(3, 0, table="T", source_ip=""),
+        event(4, 0, table=None, response=None, source_ip="there"),
+        event(5, DAY_MS, request_params=None),
+        event(6, 0, email=None),
+    ]
+    with plans_of_writes() as plans:
+        days = outliers.scored_user_days(frame(spark, "audit_events", events))
+    expected = [("a@x", dt.date(1970, 1, 1), 4, 1, 2, 3), ("a@x", dt.date(1970, 1, 2), 1, 0, 0, 0)]
+    assert_same_rows(days.drop("score"), expected)
+    assert plans and not any("Expand" in plan for plan in plans)
+
+
+def test_more_events_are_counted_by_more_tasks_if_their_size_is_known(spark, tmp_path, monkeypatch):
+    path = deliver(tmp_path, "audit_events", frame(spark, "audit_events", [event(n, 0) for n in range(9)]))
+    monkeypatch.setattr(spreading, "_AGGREGATED_BYTES", path.stat().st_size // 30)
+    stored, usual = Inputs(spark, str(tmp_path)).read("audit_events"), shuffle_partitions(spark)
+    for events, partitions in [(stored, 30), (spark.createDataFrame(stored.rdd, stored.schema), usual)]:
+        with plans_of_writes() as plans:
+            assert outliers.scored_user_days(events).first().events == 9
+        assert f", {partitions}), ENSURE_REQUIREMENTS" in plans[0]
+        assert shuffle_partitions(spark) == usual
+
+
 def test_a_single_user_day_is_normal(spark):
     events = frame(spark, "audit_events", [event(1, 0, response=None), event(2, 0, email=None)])
     assert [row.score for row in outliers.scored_user_days(events).collect()] == [0]
