@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import column_at
+from tablewarden.session import session_settings
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.stored_table import PERIOD_COLUMN, WRITE_COLUMN, StoredTable, Write, place_of
 
 TARGET_ROWS = 1_000_000
 # A partition of a marked table may have so many files of under half the target.
 SMALL_FILES_ALLOWED = 3
+# Shuffling fewer rows than this costs less than planning a scan of their own.
+_OWN_SCAN_ROWS = 25_000
+# Keeps the plan of one write small. The partitions that don't get scans of their own are shuffled.
+_MOST_SCANS = 512
+# Whole files are put together only if no new file exceeds the target by more than this factor.
+_OVERSIZE = 1.5
+
+
+class _Crowd(NamedTuple):
+    """The folders of one partition and period that are to be merged, their rows, and the files that these need."""
+
+    folders: tuple[str, ...]
+    rows: int
+    needed: int
 
 
 def opens_file(table: StoredTable) -> Column:
@@ -57,25 +74,65 @@ def _merge(
     neighbours = defaultdict(list)
     for name in sizes:
         neighbours[place_of(name)[1:]].append(name)
-    new_files = {}
-    for home, folders in neighbours.items():
+    crowds = []
+    for folders in neighbours.values():
         rows, files = map(sum, zip(*map(sizes.get, folders), strict=True))
         if is_crowded(files, needed := max(1, -(-rows // target_rows))):
-            new_files[home] = needed
-    if not new_files:
+            crowds.append(_Crowd(tuple(folders), rows, needed))
+    if not crowds:
         return
+    bundled, schema = _bundles(table, crowds, target_rows), table.schema()
+    parts = [table.scan(bundle, schema).coalesce(1) for bundles in bundled.values() for bundle in bundles]
+    parts = [part.drop(WRITE_COLUMN, PERIOD_COLUMN) for part in parts]
+    if others := [crowd for crowd in crowds if crowd not in bundled]:
+        parts.append(_dealt_evenly(table, others))
+    # Left alone, Spark would run a union of single partitions as one task.
+    with session_settings(table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        table.replace_folders(_folders_of(crowds), reduce(DataFrame.union, parts))
+
+
+def _bundles(table: StoredTable, crowds: Sequence[_Crowd], target_rows: int) -> dict[_Crowd, list[list[str]]]:
+    """For the crowds that need no shuffle, the files or whole folders that make up each of their new files.
+
+    Shuffled rows take several times the room of stored ones, so the task that writes a file reads its bundle itself.
+    """
+    chosen, scans = [], 0
+    for crowd in sorted(crowds, key=lambda crowd: -crowd.rows):
+        if crowd.rows >= _OWN_SCAN_ROWS * crowd.needed and scans + crowd.needed <= _MOST_SCANS:
+            chosen.append(crowd)
+            scans += crowd.needed
+    bundled = {crowd: [list(crowd.folders)] for crowd in chosen if crowd.needed == 1}
+    divided = [crowd for crowd in chosen if crowd.needed > 1]
+    file_sizes = table.file_sizes(_folders_of(divided))
+    for crowd in divided:
+        files = [(rows, name) for folder in crowd.folders for name, rows in file_sizes[folder].items()]
+        bundles, loads = [[] for _ in range(crowd.needed)], [0] * crowd.needed
+        for rows, name in sorted(files, reverse=True):
+            lightest = loads.index(min(loads))
+            bundles[lightest].append(name)
+            loads[lightest] += rows
+        if all(bundles) and max(loads) <= _OVERSIZE * target_rows:
+            bundled[crowd] = bundles
+    return bundled
+
+
+def _dealt_evenly(table: StoredTable, crowds: Sequence[_Crowd]) -> DataFrame:
+    """The rows of `crowds`, shuffled into one task for each new file."""
     # One row per partition, which is no more than the table's pointer file has entries.
-    tasks = zip(new_files.items(), accumulate(new_files.values()), strict=True)
+    tasks = zip(crowds, accumulate(crowd.needed for crowd in crowds), strict=True)
     shares = literal_rows(
         table.spark,
-        [(*home, files, so_far) for (home, files), so_far in tasks],
+        [(*place_of(crowd.folders[0])[1:], crowd.needed, so_far) for crowd, so_far in tasks],
         "home string, home_period string, files int, tasks_so_far int",
     )
-    crowded = [name for home in new_files for name in neighbours[home]]
-    stored = table.scan(crowded)
+    stored = table.scan(_folders_of(crowds))
     row = F.struct(*map(column_at, stored.drop(WRITE_COLUMN, PERIOD_COLUMN).columns))
     position = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
     packed = stored.select(row.alias("row"), position.alias("position"), *table.place_columns())
     placed = packed.join(F.broadcast(shares), F.expr("home <=> partition AND home_period <=> period"))
     task = F.expr("int(tasks_so_far - 1 - pmod(position, files))")
-    table.replace_folders(crowded, placed.repartitionById(sum(new_files.values()), task).select("row.*"))
+    return placed.repartitionById(sum(crowd.needed for crowd in crowds), task).select("row.*")
+
+
+def _folders_of(crowds: Sequence[_Crowd]) -> list[str]:
+    return [name for crowd in crowds for name in crowd.folders]

@@ -222,6 +222,16 @@ class StoredTable:
         """The rows and files in each folder. A table that compacts remembers them, so none is counted twice."""
         return self._measured(self._current())
 
+    def file_sizes(self, folders: Collection[str]) -> dict[str, dict[str, int]]:
+        """For each of some folders, the rows in each of its files that has any, under names that `scan` takes."""
+        sizes, folder_at = {name: {} for name in folders}, {place_of(name): name for name in folders}
+        if folders:
+            files = self.scan(folders).groupBy(*self.place_columns(), "_metadata.file_name").count()
+            for *place, file_name, rows in files.collect():
+                folder = folder_at[Place(*place)]
+                sizes[folder][f"{folder}/{file_name}"] = rows
+        return sizes
+
     def superseded_folders(self) -> list[str]:
         """The folders left by earlier versions and stopped writes. Deleted rows exist until these are removed."""
         live = set(self._folders())
@@ -236,7 +246,7 @@ class StoredTable:
         self._own_folders -= superseded
 
     def scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
-        """The rows in some folders, with their write and their period, if they have one, as further columns."""
+        """The rows in some folders or files, with their write and their period, if any, as further columns."""
         hidden = [WRITE_COLUMN, PERIOD_COLUMN] if self.period else [WRITE_COLUMN]
         schema = StructType([*(schema or self.schema()), *(StructField(name, StringType()) for name in hidden)])
         if not folders:

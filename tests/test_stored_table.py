@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from tablewarden import Warehouse
 from tablewarden.operators import compaction
 from tablewarden.operators.compaction import compact, file_counts
 from tablewarden.sources.stored_table import Batch
-from tests.helpers import assert_same_rows, frame, stopped
+from tests.helpers import assert_same_rows, frame, plans_of_writes, stopped
 
 SCHEMA = "part bigint, value string"
 
@@ -120,6 +121,53 @@ def test_appends_to_a_marked_table_merge_its_small_files_and_leave_the_full_ones
     assert_same_rows(warehouse.table("t").read(), [(None, "0")] * 50 + [(None, str(n)) for n in range(1, 9)])
 
 
+def append_numbers(table, counts: list[int], parts: list[str | None]) -> None:
+    """One append for each count, with so many further numbers for each of the parts."""
+    part = F.explode(F.lit(parts).cast("array<string>")).alias("part")
+    for count, end in zip(counts, accumulate(counts), strict=True):
+        table.append(table.spark.range(end - count, end, numPartitions=1).select(part, "id"), rebalance=False)
+
+
+def rows_per_file(table) -> list[int]:
+    return sorted(rows for _, rows in table.read().groupBy("_metadata.file_path").count().collect())
+
+
+def test_large_partitions_are_merged_without_a_shuffle_and_by_one_task_per_file(warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "TARGET_ROWS", 60_000)
+    table, parts = warehouse.table("t", partition_by="part"), ["a b/[c]%", None]
+    append_numbers(table, [25_000, 25_000, 20_000, 20_000], parts)
+    table.mark_for_compaction()
+    before = table.read()
+    with plans_of_writes() as plans:
+        table.append(before.limit(0))
+    _, merge = plans
+    assert "Exchange" not in merge
+    assert rows_per_file(table) == [45_000] * 4
+    assert len({Path(path).name.split("-")[1] for path in table.read().inputFiles()}) == 4
+    assert table.read().schema == before.schema and before.exceptAll(table.read()).isEmpty()
+
+
+def test_a_file_that_is_too_large_is_still_divided(warehouse):
+    table = warehouse.table("t")
+    append_numbers(table, [99_998, 1, 1], ["a"])
+    compact(table, target_rows=60_000)
+    assert rows_per_file(table) == pytest.approx([50_000] * 2, abs=1)
+
+
+def test_shuffled_and_unshuffled_partitions_are_replaced_in_one_step(warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "_MOST_SCANS", 2)
+    table = warehouse.table("t", partition_by="part", period="int(id % 20001 = 0)")
+    append_numbers(table, [20_001] * 4, ["a", "b"])
+    before, version = table.read(), table.version()
+    with stopped("t"):
+        compact(table, target_rows=50_000)
+    assert set(table.read().inputFiles()) == set(before.inputFiles())
+
+    compact(table, target_rows=50_000)
+    assert (table.version(), rows_per_file(table)) == (version + 1, [4] * 2 + [40_000] * 4)
+    assert before.exceptAll(table.read()).isEmpty()
+
+
 def test_warehouses_default_to_the_shared_folder(spark, warehouse):
     assert Path(warehouse.root).parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert Warehouse(spark).root != warehouse.root
