@@ -32,7 +32,15 @@ def anchor_runs(texts: pa.Array, length: int, width: int) -> Runs:
     shorter are the runs.
     """
     data, offsets = joined_bytes(texts)
-    hashes = _gram_hashes(data, length - width + 1)
+    return _runs(_gram_hashes(data, length - width + 1), offsets, length, width)
+
+
+def word_anchor_runs(hashes: np.ndarray, offsets: np.ndarray, length: int, width: int) -> Runs:
+    """`anchor_runs` for windows of words, whose `hashes` are laid out like the result of `joined_bytes`."""
+    return _runs(_lengthened(hashes, 1, length - width + 1), offsets, length, width)
+
+
+def _runs(hashes: np.ndarray, offsets: np.ndarray, length: int, width: int) -> Runs:
     anchors = _sliding(np.minimum, hashes, width)
     opens_run = changes(anchors)
     opens_run[offsets[:-1]] = True
@@ -52,11 +60,15 @@ def anchor_runs(texts: pa.Array, length: int, width: int) -> Runs:
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of each `gram` consecutive bytes, built up from hashes of half as many."""
+    """A hash of each `gram` consecutive bytes."""
     covered = min(gram, 8)
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     words = np.ndarray(len(data) - covered + 1, "<u8", padded, strides=(1,))
-    hashes = scrambled(words & np.uint64(256**covered - 1))
+    return _lengthened(scrambled(words & np.uint64(256**covered - 1)), covered, gram)
+
+
+def _lengthened(hashes: np.ndarray, covered: int, gram: int) -> np.ndarray:
+    """Hashes of `gram` consecutive symbols, built up by doubling from `hashes` of `covered` symbols."""
     while covered < gram:
         shift = min(covered, gram - covered)
         hashes, later = hashes[:-shift] * np.uint64(pow(int(MULTIPLIER), shift, 2**64)), hashes[shift:]

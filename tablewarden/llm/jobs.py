@@ -43,9 +43,15 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
-    """Remove every long string that the corpus has twice, and report what each document loses and keeps."""
-    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=length)
+def repeated_passages(spark: SparkSession, data_dir: str, length: int = 400, shared_words: int = 51) -> DataFrame:
+    """Remove every long string that the corpus has twice, and report what each document loses and keeps.
+
+    `n_shared_words` counts its words in passages of `shared_words` or more that another document has too, whether or
+    not they have enough bytes to be removed.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeats(documents, length=length, shared_words=shared_words)
+    n_shared_words = F.aggregate("shared", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     n_bytes = F.length(utf8("text")).cast("long")
     return cleaned.select(
         "doc_id",
@@ -53,6 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, length: int = 400) ->
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_shared_words.alias("n_shared_words"),
     )
 
 

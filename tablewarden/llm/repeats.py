@@ -9,7 +9,8 @@ suffixes fall into buckets by anchor that can be sorted apart:
 4. Where a bucket is too large for one task, keep one of each distinct piece, and treat those as a corpus of their own
    with longer anchors. In the end an anchor covers its whole window, so that distinct pieces hardly share one.
 
-Hashes of windows only decide where they are compared, so the result is exact.
+Hashes of windows only decide where they are compared, so the result is exact. The same search over words in place of
+bytes finds the passages that texts share, however short their words are and however they are spaced.
 """
 
 from __future__ import annotations
@@ -23,123 +24,157 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.anchors import anchor_runs
 from tablewarden.llm.arrays import bounded_slices, changes, offsets_of, owners, ranges, struct_of, true_runs
 from tablewarden.llm.columns import content_key, look_up, utf8, with_fields
-from tablewarden.llm.suffix_array import repeated_windows
+from tablewarden.llm.suffix_array import equal_windows
+from tablewarden.llm.windows import HASHED_BYTES, ByteWindow, Window, WordWindow
 from tablewarden.llm.workers import Batches, arrow_function, map_batches, map_groups, text_chunks
 from tablewarden.operators.joins import skew_join
-from tablewarden.scratch import materialize, materialize_and_measure, reusable
+from tablewarden.scratch import chained, materialize, materialize_and_measure, reusable
 
 _RUN = "key binary, start bigint, windows bigint"
-_PIECE = "key binary, start bigint, anchor bigint, is_crowded boolean, content binary"
-_CUT = "struct<removed: array<struct<start: bigint, end: bigint>>, kept: binary>"
+_PIECE = "key binary, origin bigint, start bigint, anchor bigint, is_crowded boolean, content binary"
+_SPAN_LIST = "array<struct<start: bigint, end: bigint>>"
+_CUT = f"struct<removed: {_SPAN_LIST}, kept: binary>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-# Chunks of these sizes keep their working arrays in the processor's cache.
-_HASHED_BYTES = 2**16
+# Equal windows are repeats only if their origins differ. This origin differs from every one, itself included.
+_ANYWHERE = -1
+# Chunks of this size keep their working arrays in the processor's cache.
 _SORTED_BYTES = 2**17
 
 
-def remove_repeats(rows: DataFrame, text: str = "text", length: int = 400, bucket_pieces: int = 4096) -> DataFrame:
+def remove_repeats(
+    rows: DataFrame, text: str = "text", length: int = 400, bucket_pieces: int = 4096, shared_words: int | None = None
+) -> DataFrame:
     """`rows` with the byte spans `removed` from their text, as `start` and `end`, and with the bytes `kept`.
 
     A byte goes if it lies in `length` bytes that also start anywhere else, in the same text or another. Every
     occurrence goes, the first included. Matches may overlap but never cross texts, and a span may end inside a
     character. A null text is empty, a shorter one than `length` stays whole, and repeated rows are repeats of each
     other. No task sorts a bucket of more than `bucket_pieces` pieces; the result doesn't depend on that number.
+
+    With `shared_words`, the rows also get the spans `shared`, counted in words of the whole text. They cover every
+    passage of at least so many words that another row has too, with any ASCII white space between them. That is a
+    report only: such a passage stays in `kept` unless it holds `length` repeated bytes.
     """
     if length < 1:
         raise ValueError("A repeat is at least one byte long")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("A shared passage is at least one word long")
     rows, content = reusable(rows), utf8(text)
-    texts = rows.where(F.octet_length(text) >= length).select(content_key(content), content).toDF("key", "content")
-    widths = sorted({max(1, 2 * length // 3), max(1, length // 16), 1}, reverse=True)
-    runs = _repeated_runs(texts, length, widths, bucket_pieces)
-    by_text = materialize(runs.groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("removed")))
+    by_text = _runs_by_text(rows, text, F.lit(_ANYWHERE), ByteWindow(length), bucket_pieces).toDF("key", "removed")
+    if shared_words is not None:
+        by_text = materialize(by_text.join(_shared_spans(rows, text, shared_words, bucket_pieces), "key", "full"))
 
     is_touched = F.col("removed").isNotNull()
     cut = arrow_function(rows.sparkSession, partial(_without_runs, length=length), _CUT)
 
     def outputs(result: Column) -> dict[str, Column]:
-        return {"removed": result["removed"], "kept": F.coalesce(result["kept"], content)}
+        shared = {} if shared_words is None else {"shared": F.coalesce("shared", F.array())}
+        return {"removed": result["removed"], "kept": F.coalesce(result["kept"], content), **shared}
 
     marked = look_up(rows, content_key(content), by_text)
     return with_fields(marked, cut(F.when(is_touched, content), "removed"), outputs)
 
 
-def _repeated_runs(texts: DataFrame, length: int, widths: Sequence[int], bucket_pieces: int) -> DataFrame:
-    """The runs of repeated windows in rows of `key` and `content`."""
-    pieces = _pieces_with_shared_anchors(texts, length, widths[0], bucket_pieces)
+def _shared_spans(rows: DataFrame, text: str, words: int, bucket_pieces: int) -> DataFrame:
+    by_text = _runs_by_text(rows, text, F.monotonically_increasing_id(), WordWindow(words), bucket_pieces)
+    merge = arrow_function(rows.sparkSession, partial(_as_spans, length=words), _SPAN_LIST)
+    return by_text.select("key", merge("runs").alias("shared"))
+
+
+def _runs_by_text(rows: DataFrame, text: str, origin: Column, window: Window, bucket_pieces: int) -> DataFrame:
+    """The `key` and the repeated `runs` of each text that has any. Of the whole search, only these stay stored."""
+    length, content = window.length, utf8(text)
+    texts = rows.where(F.octet_length(text) >= length).select(content_key(content), origin.cast("long"), content)
+    widths = sorted({max(1, 2 * length // 3), max(1, length // 16), 1}, reverse=True)
+
+    def search(texts: DataFrame) -> DataFrame:
+        runs = _repeated_runs(texts, window, widths, bucket_pieces)
+        return runs.groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
+
+    return chained(texts.toDF("key", "origin", "content"), [search, lambda stored: stored])
+
+
+def _repeated_runs(texts: DataFrame, window: Window, widths: Sequence[int], bucket_pieces: int) -> DataFrame:
+    """The runs of repeated windows in rows of `key`, `origin` and `content`."""
+    pieces = _pieces_with_shared_anchors(texts, window, widths[0], bucket_pieces)
     pieces, any_crowded = materialize_and_measure(pieces, F.bool_or("is_crowded"))
-    runs = _sorted_by_anchor(pieces.where(~F.col("is_crowded")), length)
+    runs = _sorted_by_anchor(pieces.where(~F.col("is_crowded")), window)
     if not any_crowded:
         return runs
 
     crowded = pieces.where("is_crowded").withColumn("piece", content_key("content"))
-    one_of_each = [F.first(name).alias(name) for name in ("anchor", "content")]
+    origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise(_ANYWHERE)
+    one_of_each = [origin.alias("origin"), *(F.first(name).alias(name) for name in ("anchor", "content"))]
     distinct = materialize(crowded.groupBy(F.col("piece").alias("key")).agg(*one_of_each, F.count("*").alias("copies")))
     distinct = distinct.withColumn("start", F.lit(0).cast("long"))
     if widths[1:]:
-        inner = _repeated_runs(distinct.select("key", "content"), length, widths[1:], bucket_pieces)
+        inner = _repeated_runs(distinct.select("key", "origin", "content"), window, widths[1:], bucket_pieces)
     else:
-        inner = _sorted_by_anchor(distinct, length)
-    whole = distinct.where(F.col("copies") > 1).select("key", "start", F.length("content") - length + 1)
+        inner = _sorted_by_anchor(distinct, window)
+    copied = distinct.where((F.col("copies") > 1) & (F.col("origin") == _ANYWHERE))
+    whole = copied.select("key", "start", window.count_in("content"))
     in_pieces = inner.union(whole).toDF("piece", "shift", "windows")
     placed = skew_join(crowded.select("piece", "key", "start"), in_pieces, "piece")
     return runs.union(placed.select("key", F.col("start") + F.col("shift"), "windows"))
 
 
-def _pieces_with_shared_anchors(texts: DataFrame, length: int, width: int, bucket_pieces: int) -> DataFrame:
-    find_runs = partial(_find_runs, length=length, width=width)
+def _pieces_with_shared_anchors(texts: DataFrame, window: Window, width: int, bucket_pieces: int) -> DataFrame:
+    find_runs = partial(_find_runs, window=window, width=width)
     runs = materialize(map_batches(texts, find_runs, f"{_RUN}, anchor bigint, recurs boolean"))
     buckets = runs.groupBy("anchor").agg(F.count("*").alias("pieces"), F.bool_or("recurs").alias("recurs"))
     shared = buckets.where((F.col("pieces") > 1) | F.col("recurs"))
     shared = materialize(shared.select("anchor", (F.col("pieces") > bucket_pieces).alias("is_crowded")))
     wanted = F.collect_set(F.struct("start", "windows", "anchor", "is_crowded")).alias("runs")
     by_text = materialize(skew_join(runs, shared, "anchor").groupBy("key").agg(wanted))
-    return map_batches(skew_join(texts, by_text, "key"), partial(_cut_pieces, length=length), _PIECE)
+    return map_batches(skew_join(texts, by_text, "key"), partial(_cut_pieces, window=window), _PIECE)
 
 
-def _sorted_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
-    pieces = pieces.select("key", "start", "anchor", "content")
-    return map_groups(pieces, "anchor", partial(_sort_buckets, length=length), _RUN)
+def _sorted_by_anchor(pieces: DataFrame, window: Window) -> DataFrame:
+    pieces = pieces.select("key", "origin", "start", "anchor", "content")
+    return map_groups(pieces, "anchor", partial(_sort_buckets, window=window), _RUN)
 
 
-def _find_runs(texts: pa.RecordBatch, length: int, width: int) -> Batches:
+def _find_runs(texts: pa.RecordBatch, window: Window, width: int) -> Batches:
     found = []
-    for chunk in text_chunks(texts["content"], _HASHED_BYTES):
-        contents = texts["content"][chunk]
-        # A longer text is alone in its chunk, and is taken in overlapping parts.
-        for shift in range(0, pc.max(pc.binary_length(contents)).as_py() - length + 1, _HASHED_BYTES):
-            runs = anchor_runs(pc.binary_slice(contents, shift, shift + _HASHED_BYTES + length - 1), length, width)
-            columns = runs._replace(start=runs.start + shift)._asdict()
+    for chunk in text_chunks(texts["content"], HASHED_BYTES):
+        for runs in window.runs(texts["content"][chunk], width):
+            columns = runs._asdict()
             found.append(pa.record_batch({"key": texts["key"][chunk].take(columns.pop("text")), **columns}))
-    yield pa.concat_batches(found)
+    if found:
+        yield pa.concat_batches(found)
 
 
-def _cut_pieces(texts: pa.RecordBatch, length: int) -> Batches:
+def _cut_pieces(texts: pa.RecordBatch, window: Window) -> Batches:
     for chunk in (texts[rows] for rows in text_chunks(texts["content"])):
-        contents, runs = chunk["content"].to_pylist(), chunk["runs"].flatten()
+        runs = chunk["runs"].flatten()
         text, starts = owners(chunk["runs"].value_lengths().to_numpy()), runs.field("start").to_numpy()
-        ends = starts + runs.field("windows").to_numpy() + length - 1
-        pieces = [contents[row][start:end] for row, start, end in zip(text, starts, ends, strict=True)]
-        passed_on = {name: runs.field(name) for name in ("start", "anchor", "is_crowded")}
-        yield pa.record_batch({"key": chunk["key"].take(text), **passed_on, "content": pa.array(pieces, pa.binary())})
+        ends = starts + runs.field("windows").to_numpy() + window.length - 1
+        pieces = pa.array(window.cut(chunk["content"], text, starts, ends), pa.binary())
+        of_text = {name: chunk[name].take(text) for name in ("key", "origin")}
+        of_run = {name: runs.field(name) for name in ("start", "anchor", "is_crowded")}
+        yield pa.record_batch({**of_text, **of_run, "content": pieces})
 
 
-def _sort_buckets(pieces: pa.RecordBatch, length: int) -> Batches:
+def _sort_buckets(pieces: pa.RecordBatch, window: Window) -> Batches:
     bounds = np.append(np.flatnonzero(changes(pieces["anchor"].to_numpy())), len(pieces))
     bucket_bytes = np.diff(offsets_of(pc.binary_length(pieces["content"]).to_numpy())[bounds])
     chunks = (pieces[bounds[some.start] : bounds[some.stop]] for some in bounded_slices(bucket_bytes, _SORTED_BYTES))
-    yield pa.concat_batches([_runs_in_pieces(chunk, length) for chunk in chunks])
+    yield pa.concat_batches([_runs_in_pieces(chunk, window) for chunk in chunks])
 
 
-def _runs_in_pieces(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _runs_in_pieces(pieces: pa.RecordBatch, window: Window) -> pa.RecordBatch:
     """The repeated windows in whole buckets. Equal pieces enter the suffix array once."""
     encoded = pieces["content"].dictionary_encode()
     distinct = encoded.indices.to_numpy()
-    is_repeated, offsets = repeated_windows(encoded.dictionary, length)
-    copied = np.flatnonzero(np.bincount(distinct) > 1)
-    is_repeated[ranges(offsets[copied], np.diff(offsets)[copied] - length)] = True
+    origins, is_copied = _origins_of_groups(distinct, pieces["origin"].to_numpy())
+    data, offsets = window.symbols(encoded.dictionary)
+    positions, groups = equal_windows(data, offsets, window.length)
+    _, repeats = _origins_of_groups(groups, np.repeat(origins, np.diff(offsets))[positions])
+    is_repeated = np.zeros(len(data), bool)
+    is_repeated[positions] = repeats[groups]
+    is_repeated[ranges(offsets[:-1][is_copied], np.diff(offsets)[is_copied] - window.length)] = True
 
     starts, ends = true_runs(is_repeated)
     first_run = np.searchsorted(starts, offsets)
@@ -149,17 +184,36 @@ def _runs_in_pieces(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({"key": pieces["key"].take(piece), "start": start, "windows": (ends - starts)[run]})
 
 
+def _origins_of_groups(groups: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each group of equal strings, the origin of all of them or else `_ANYWHERE`, and whether they are repeats."""
+    sizes = np.bincount(groups)
+    common = np.empty(len(sizes), np.int64)
+    common[groups] = origins
+    common[groups[common[groups] != origins]] = _ANYWHERE
+    return common, (sizes > 1) & (common == _ANYWHERE)
+
+
 def _without_runs(contents: pa.Array, runs: pa.Array, length: int) -> pa.Array:
     removed, kept = [], []
     for content, own_runs in zip(contents, runs, strict=True):
-        spans: list[tuple[int, int]] = []
-        for start, windows in sorted((run["start"], run["windows"]) for run in own_runs.as_py() or ()):
-            end = start + windows + length - 1
-            if spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
-            else:
-                spans.append((start, end))
+        spans = _merged(own_runs, length)
         data, edges = content.as_py(), [0, *(edge for span in spans for edge in span), None]
         removed.append(spans)
         kept.append(data and b"".join(data[start:end] for start, end in zip(edges[0::2], edges[1::2], strict=True)))
     return struct_of(removed=pa.array(removed, _SPANS), kept=pa.array(kept, pa.binary()))
+
+
+def _as_spans(runs: pa.Array, length: int) -> pa.Array:
+    return pa.array([_merged(own_runs, length) for own_runs in runs], _SPANS)
+
+
+def _merged(runs: pa.ListScalar, length: int) -> list[tuple[int, int]]:
+    """The maximal spans that the windows in one text's runs cover."""
+    spans: list[tuple[int, int]] = []
+    for start, windows in sorted((run["start"], run["windows"]) for run in runs.as_py() or ()):
+        end = start + windows + length - 1
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
+        else:
+            spans.append((start, end))
+    return spans

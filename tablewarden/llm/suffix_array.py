@@ -9,10 +9,9 @@ come after, sort on them and so get the benefit of all that has been refined so
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tablewarden.llm.arrays import changes, joined_bytes
+from tablewarden.llm.arrays import changes
 
 _Q = 7
 # The buckets in so many slots are refined together, which keeps the work in numpy and in the processor's cache.
@@ -20,9 +19,13 @@ _BLOCK = 2**14
 
 
 def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The positions in the result of `joined_bytes`, ordered by the bytes from each to the end of its text."""
-    order, is_first = _initial_buckets(data, _bytes_left(offsets))
-    pointer, depth = np.empty(len(data), np.int64), np.full(len(data), _Q)
+    """The positions in the result of `joined_bytes`, ordered by the symbols from each to the end of its text.
+
+    The symbols are bytes, or wider numbers from zero upwards, for which q is one.
+    """
+    initial_buckets, q = (_buckets_by_gram, _Q) if data.dtype == np.uint8 else (_buckets_by_symbol, 1)
+    order, is_first = initial_buckets(data, _symbols_left(offsets))
+    pointer, depth = np.empty(len(data), np.int64), np.full(len(data), q)
 
     def split(slots: np.ndarray, suffixes: np.ndarray, opens_bucket: np.ndarray) -> np.ndarray:
         """Point `suffixes` at the first slots of their new buckets, and return the slots that are still tied."""
@@ -42,26 +45,30 @@ def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeated_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each position in `joined_bytes(texts)`, whether its next `length` bytes start elsewhere too; and offsets."""
-    data, offsets = joined_bytes(texts)
+def equal_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions at which `length` symbols of one text start, and for each a number that equal windows share."""
     order = suffix_array(data, offsets)
-    order = order[(_bytes_left(offsets) >= length)[order]]
-    is_repeated = np.zeros(len(data), bool)
+    order = order[(_symbols_left(offsets) >= length)[order]]
+    differs = np.zeros(len(order), bool)
     step = max(1, 2**20 // length)
     for start in range(0, len(order) - 1, step):
-        neighbours = order[start : start + step + 1]
-        windows = sliding_window_view(data, length)[neighbours]
-        equal = np.flatnonzero((windows[1:] == windows[:-1]).all(axis=1))
-        is_repeated[neighbours[equal]] = is_repeated[neighbours[equal + 1]] = True
-    return is_repeated, offsets
+        windows = sliding_window_view(data, length)[order[start : start + step + 1]]
+        differs[start + 1 : start + len(windows)] = (windows[1:] != windows[:-1]).any(axis=1)
+    return order, np.cumsum(differs)
 
 
-def _bytes_left(offsets: np.ndarray) -> np.ndarray:
+def _symbols_left(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(offsets[-1])
 
 
-def _initial_buckets(data: np.ndarray, bytes_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _buckets_by_symbol(data: np.ndarray, symbols_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions by symbol, and whether each opens a bucket. The end of a text is alone in its own."""
+    keys = np.where(symbols_left > 0, data, -1)
+    order = np.argsort(keys)
+    return order, changes(keys[order]) | (keys < 0)[order]
+
+
+def _buckets_by_gram(data: np.ndarray, bytes_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions by q-gram, and whether each opens a bucket. A suffix shorter than q is alone in its own."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     grams = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)

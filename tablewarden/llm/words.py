@@ -48,6 +48,10 @@ def spaced_words(texts: pa.Array) -> SpacedWords:
     return SpacedWords(data, offsets, in_word, starts, ends, np.searchsorted(starts, offsets))
 
 
+def word_hashes(words: SpacedWords) -> np.ndarray:
+    return scrambled(_stretch_hashes(words.data, words.starts, words.ends))
+
+
 def letter_words(texts: pa.Array, digits: bool = False) -> LetterWords:
     """The words of texts given as UTF-8. With `digits`, these count as letters. Broken bytes separate words."""
     decoded = [text.decode(errors="replace") + "\n" for text in texts.to_pylist()]

@@ -36,6 +36,21 @@ def without_repeats(texts: Iterable[str | None], length: int) -> list[tuple[list
     return results
 
 
+def shared_spans(texts: Iterable[str | None], length: int) -> list[list[tuple[int, int]]]:
+    windows = [
+        [" ".join(words[at : at + length]) for at in range(len(words) - length + 1)] for words in map(words_of, texts)
+    ]
+    holders = Counter(window for own in windows for window in set(own))
+    results = []
+    for own in windows:
+        shared = bytearray(len(own) + length)
+        for at, window in enumerate(own):
+            if holders[window] > 1:
+                shared[at : at + length] = b"x" * length
+        results.append([match.span() for match in re.finditer(b"x+", shared)])
+    return results
+
+
 def simhash(text: str | None, size: int = 3) -> int:
     words = [word.encode().lower() for word in words_of(text)]
     shingles = [words[at : at + size] for at in range(max(len(words) - size + 1, min(len(words), 1)))]

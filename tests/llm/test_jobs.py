@@ -50,6 +50,8 @@ def test_repeated_passages(spark, data_dir, texts):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in cuts
     ]
+    shared = [sum(end - start for start, end in spans) for spans in plain.shared_spans(texts.values(), 51)]
+    expected = [(*row, n_shared_words) for row, n_shared_words in zip(expected, shared, strict=True)]
     assert_same_rows(jobs.repeated_passages(spark, data_dir), expected)
 
 

@@ -11,7 +11,7 @@ from tablewarden.llm.arrays import joined_bytes
 from tablewarden.llm.repeats import remove_repeats
 from tests.helpers import frame
 from tests.llm.helpers import assert_clashing_columns_survive, in_id_order, texts_frame, with_clashing_columns
-from tests.llm.plain import ODD_TEXTS, prose, without_repeats
+from tests.llm.plain import ODD_TEXTS, prose, shared_spans, without_repeats
 
 
 def assert_like_brute_force(rows, length: int) -> None:
@@ -76,5 +76,33 @@ def test_crowded_buckets_are_divided_without_changing_the_result(spark, nothing_
     assert_like_brute_force(in_id_order(remove_repeats(texts_frame(spark, texts), length=40, bucket_pieces=4)), 40)
 
 
+def test_a_shared_passage_of_short_words_is_reported_and_kept(spark):
+    just_enough, too_short, own = (" ".join(f"{a}{n}" for n in range(size)) for a, size in zip("abc", (51, 50, 60)))
+    texts = [f"one two {just_enough} three {too_short}", just_enough.replace(" ", "\r\n"), too_short, f"{own} {own}"]
+    result = in_id_order(remove_repeats(texts_frame(spark, texts), shared_words=51))
+    assert [row.shared for row in result] == [[(2, 53)], [(0, 51)], [], []]
+    assert [(row.removed, row.kept.decode()) for row in result] == [([], text) for text in texts]
+
+
+@pytest.mark.parametrize(("words", "bucket_pieces"), [(1, 4096), (9, 4096), (9, 2), (51, 3)])
+def test_shared_passages_in_odd_rows_copies_and_crowded_buckets(spark, nothing_is_small, words, bucket_pieces):
+    draw = random.Random(words)
+    parts = [prose(seed, draw.randint(1, 70)) for seed in range(8)]
+    texts = [draw.choice([" ", "\n", "\t "]).join([prose(n, 3), *draw.choices(parts, k=3)]) for n in range(100, 140)]
+    texts += [*ODD_TEXTS, " " * 200, "na " * 300, "na\n" * 99 + "hey", "solo " * 400, f"{prose(20, 60)} " * 9]
+    rows = [*enumerate(texts), (None, prose(21, 90)), (None, prose(22, 90)), (99, prose(23, 90)), (99, prose(23, 90))]
+    documents = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "Shared", "origin")
+    result = in_id_order(remove_repeats(documents, bucket_pieces=bucket_pieces, shared_words=words))
+    assert len(result) == len(rows)
+    assert [row.shared for row in result] == shared_spans([row.text for row in result], words)
+    assert_like_brute_force(result, 400)
+    assert_clashing_columns_survive(result)
+
+
+def test_texts_with_too_few_words_share_nothing(spark):
+    result = in_id_order(remove_repeats(texts_frame(spark, [None, "x" * 60, "x" * 60, " " * 60]), shared_words=51))
+    assert [row.shared for row in result] == [[]] * 4
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(texts_frame(spark, [])).collect() == []
